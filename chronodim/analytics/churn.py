@@ -24,7 +24,7 @@ RIDGE_PENALTY = 0.5
 
 @dataclass(frozen=True)
 class Churn:
-    """What churning means: a key whose ``status`` is ``at_risk`` turns ``churned`` in ``horizon``."""
+    """A key churns if its ``status``, now ``at_risk``, turns ``churned`` within ``horizon``."""
 
     status: str
     at_risk: tuple[str, ...]

@@ -38,12 +38,14 @@ def daily_counts(
         F.least(next_count("valid_to"), F.lit(days)).cast("int").alias("_until"),
     )
     by_day = Window.partitionBy(*columns).orderBy("_tick")
+    running = {"key_count": F.sum("_net").over(by_day), "_next": F.lead("_tick").over(by_day)}
+    snapshot_date = F.date_add(F.lit(first.date()), "_day").alias("snapshot_date")
     return (
         _net_changes(_steps(ranges, columns), columns)
-        .withColumns({"key_count": F.sum("_net").over(by_day), "_next": F.lead("_tick").over(by_day)})
+        .withColumns(running)
         .where("key_count > 0")
         .withColumn("_day", F.expr("explode(sequence(_tick, _next - 1))"))
-        .select(F.date_add(F.lit(first.date()), "_day").alias("snapshot_date"), *columns, "key_count")
+        .select(snapshot_date, *columns, "key_count")
     )
 
 
@@ -128,7 +130,8 @@ def project_mix(moves: DataFrame, segments: Sequence[str], months: int) -> DataF
         f"transform(names, b -> transform(names, a -> coalesce({rate}, double(a = b)))) AS inflows",
     )
     next_mix = """transform(inflows, rates -> aggregate(
-        zip_with(element_at(mixes, -1), rates, (size, rate) -> size * rate), 0D, (x, y) -> x + y))"""
+        zip_with(element_at(mixes, -1), rates, (size, rate) -> size * rate),
+        0D, (sum, inflow) -> sum + inflow))"""
     all_mixes = f"""aggregate(array_repeat(0, {months}), CAST(array(start) AS ARRAY<ARRAY<DOUBLE>>),
         (mixes, month) -> array_append(mixes, {next_mix}))"""
     return chain.selectExpr("names", f"posexplode({all_mixes}) AS (months_ahead, mix)").selectExpr(

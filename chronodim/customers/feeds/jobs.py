@@ -43,6 +43,4 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         .where("change_action = 'INSERT'")
         .select("change_id", *KEY, "committed_at")
     )
-    return with_consecutive_keys(
-        inserts.distinct(), history, "history_key", feeds.FEED_ORDER, sized_by=inserts
-    )
+    return with_consecutive_keys(inserts, history, "history_key", feeds.FEED_ORDER)

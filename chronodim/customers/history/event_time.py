@@ -76,9 +76,9 @@ def scd2_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd3_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """A Type 3 table from the update log, with a previous city, plan and status."""
     remembered = (
-        Remembered("city", previous="prev_city", changed_at="city_changed_at"),
+        Remembered("city", "prev_city", "city_changed_at"),
         PREVIOUS_PLAN,
-        Remembered("account_status", previous="prev_account_status", changed_at="status_changed_at"),
+        Remembered("account_status", "prev_account_status", "status_changed_at"),
     )
     spec = replace(fed_by_updates(CUSTOMER), tracked=PROFILE, remembered=remembered)
     updates = read(spark, data_dir, "src_customer_updates")

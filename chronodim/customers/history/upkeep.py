@@ -62,7 +62,7 @@ def scd4_to_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add placeholder versions for charges that precede their customer; returns the placeholders."""
+    """Add placeholder versions for charges that precede their customer, and return them."""
     charges, store = read(spark, data_dir, "usage_charges"), store_of(spark, data_dir, "scd2")
     store.run_once(
         "placeholders",

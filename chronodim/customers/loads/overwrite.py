@@ -108,9 +108,8 @@ def keyed_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     revisions = read(spark, data_dir, "src_subscriptions")
     spec = replace(SUBSCRIPTION, tracked=("seats", "monthly_fee", "renews_on"))
     is_old = F.col("updated_at") < instant(AUDIT_TIME)
-    target, delta = (
-        latest_per_key(revisions.where(side), spec).drop("revision_id") for side in (is_old, ~is_old)
-    )
+    target = latest_per_key(revisions.where(is_old), spec).drop("revision_id")
+    delta = latest_per_key(revisions.where(~is_old), spec).drop("revision_id")
     require_key(delta, spec.keys)
     repricing = {
         "update": merge.from_source(["seats", "monthly_fee", "updated_at"]),

@@ -32,12 +32,15 @@ from chronodim.plans.steps import load_split_type2, load_type2, stage
 from chronodim.sources.store import Run
 
 TOMBSTONE_MISSING = Type2Rules(on_missing="tombstone", tombstone={"account_status": "deleted"})
-EMAIL_CORRECTED = replace(CUSTOMER, tracked=PROFILE, overwritten=("email",), surrogate="customer_key")
+EMAIL_CORRECTED = replace(
+    CUSTOMER, tracked=PROFILE, overwritten=("email",), surrogate="customer_key"
+)
 
 
 def change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a load: the snapshot's rows that are new or changed against the current versions."""
-    dim, snapshot = read(spark, data_dir, "dim_customer_scd2"), read(spark, data_dir, "src_customers")
+    dim = read(spark, data_dir, "dim_customer_scd2")
+    snapshot = read(spark, data_dir, "src_customers")
     changes = scd2_changes(dim, snapshot, TYPE2)
     return changes.select(*KEY, "change_type", *ATTRIBUTES, "updated_at", "hashdiff")
 
@@ -78,7 +81,8 @@ def scd2_expire_then_insert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns the new current rows and the rows that the load closed.
     """
-    dim, snapshot = read(spark, data_dir, "dim_customer_scd2"), read(spark, data_dir, "src_customers")
+    dim = read(spark, data_dir, "dim_customer_scd2")
+    snapshot = read(spark, data_dir, "src_customers")
     store = new_store(spark)
 
     def split(run: Run) -> None:

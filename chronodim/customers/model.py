@@ -75,6 +75,7 @@ SUBSCRIPTION = DimSpec(
     tiebreak=("revision_id",),
 )
 CHARGE = FactSpec(id="charge_id", time="charged_at")
+CHARGE_COLUMNS = ("charge_id", "customer_id", "charged_at", "amount")
 CUSTOMER_LINE = LineFormat(
     columns=COLUMNS["src_customers"],
     required=("customer_id", "updated_at"),
@@ -99,7 +100,7 @@ def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def read_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the billing facts that revenue reports need, redeliveries included."""
-    return read(spark, data_dir, "usage_charges").select("charge_id", *KEY, "charged_at", "amount")
+    return read(spark, data_dir, "usage_charges").select(*CHARGE_COLUMNS)
 
 
 def adopt_dimensions(store: Store, data_dir: str, *tables: str) -> None:

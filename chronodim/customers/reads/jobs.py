@@ -79,7 +79,7 @@ def scd4_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_layout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the Type 2 table for cheap lookups, and fetch the snapshot's current versions from it."""
+    """Store the Type 2 table for cheap lookups, and fetch the snapshot's customers from it."""
     table = LookupTable(
         name=f"customer_versions_{uuid.uuid4().hex}",
         location=f"{new_workspace(spark)}/scd2",

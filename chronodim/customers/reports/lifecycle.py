@@ -78,7 +78,8 @@ def plan_mix_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each customer's risk of churning in 180 days, beside whether they then did."""
-    dim, charges = read(spark, data_dir, "dim_customer_scd2"), read(spark, data_dir, "usage_charges")
+    dim = read(spark, data_dir, "dim_customer_scd2")
+    charges = read(spark, data_dir, "usage_charges")
 
     def examples(at: datetime) -> DataFrame:
         billing = (

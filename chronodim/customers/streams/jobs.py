@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chronodim.customers.model import (
     CHARGE,
+    CHARGE_COLUMNS,
     CUSTOMER,
     CUSTOMER_LINE,
     KEY,
@@ -21,8 +22,7 @@ from chronodim.customers.model import (
     store_of,
 )
 from chronodim.customers.reports.revenue import REVENUE
-from chronodim.operators.facts import join_periods
-from chronodim.operators.joins import with_keys_of
+from chronodim.operators.facts import join_periods, periods_around
 from chronodim.operators.periods import effective_periods
 from chronodim.plans.incremental import version_table
 from chronodim.session import new_workspace
@@ -65,7 +65,9 @@ def stream_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     replay(
         extracts,
         in_time_order(extracts, "extracted_at"),
-        lambda stream: dimensions.stream_scd3_extracts(stream, store, "scd3", TYPE3, "extracted_at"),
+        lambda stream: dimensions.stream_scd3_extracts(
+            stream, store, "scd3", TYPE3, "extracted_at"
+        ),
     )
     return store.read("scd3")
 
@@ -130,7 +132,7 @@ def stream_charge_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     periods = store.read("periods")
 
     def daily_revenue(batch: DataFrame) -> DataFrame:
-        needed = with_keys_of(periods, batch, KEY)
+        needed = periods_around(batch, CHARGE, periods, KEY)
         return (
             join_periods(batch, CHARGE, needed, KEY, version, sized_by=periods)
             .withColumn("charge_date", F.to_date("charged_at"))
@@ -146,7 +148,7 @@ def stream_charge_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
         charges,
         in_time_order(charges, "posted_at"),
         lambda stream: totals.stream_totals(
-            stream.drop("charge_type", "posted_at"), store, "revenue", CHARGE.id, daily_revenue, groups
+            stream.select(*CHARGE_COLUMNS), store, "revenue", CHARGE.id, daily_revenue, groups
         ),
     )
     return store.read("revenue")

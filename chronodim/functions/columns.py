@@ -33,8 +33,8 @@ def as_column(value: Column | str) -> Column:
 
 def field_as_text(struct: str, fields: Iterable[str], chosen_by: str) -> Column:
     """The field of a struct column whose name stands in column ``chosen_by``, as text."""
-    cases = " ".join(f"WHEN {name!r} THEN CAST({struct}.{quote(name)} AS STRING)" for name in fields)
-    return F.expr(f"CASE {quote(chosen_by)} {cases} END")
+    cases = (f"WHEN {name!r} THEN CAST({struct}.{quote(name)} AS STRING)" for name in fields)
+    return F.expr(f"CASE {quote(chosen_by)} {' '.join(cases)} END")
 
 
 def fan_out(names: Sequence[str], *rows: Sequence[str]) -> str:

@@ -22,30 +22,48 @@ _JSON_FORMS = {
 }
 
 
-def object_fields(column: str) -> Column:
-    """A text's fields as ``map<string, variant>``.
+def json_object(text: str) -> Column:
+    """Column ``text`` as a variant; null unless it is exactly one object without repeated names.
 
-    Null unless the text is exactly one JSON object without repeated field names. The parser
-    ignores whatever follows the first value, so the text is put in an array before its own
-    digest: the digest comes out second only if nothing else stood in between.
+    The parser ignores whatever follows the first value, so the text is put in an array before its
+    own digest: the digest comes out second only if nothing else stood in between.
     """
-    text = quote(column)
+    text = quote(text)
     return F.expr(
         f"""transform(
             array(try_parse_json(concat('[', {text}, ',"', md5({text}), '"]'))),
-            pair -> CASE WHEN try_variant_get(pair, '$[1]', 'string') = md5({text})
-                         THEN try_variant_get(pair, '$[0]', 'map<string, variant>') END
+            pair -> CASE WHEN {text} RLIKE r'^\\s*[{{]'
+                          AND try_variant_get(pair, '$[1]', 'string') = md5({text})
+                         THEN try_variant_get(pair, '$[0]') END
         )[0]"""
     )
 
 
-def typed_value(value: Column, data_type: DataType) -> Column:
-    """A variant as ``data_type``, or null if that would take any coercion."""
-    name = data_type.simpleString()
-    if name not in _JSON_FORMS:
-        raise ValueError(f"no strict JSON form for {name}; supported: {', '.join(_JSON_FORMS)}")
-    variant_type, shape = _JSON_FORMS[name]
-    fits = F.schema_of_variant(value) == variant_type
+def field_names(variant: str) -> Column:
+    """The top-level field names of an object."""
+    return F.expr(f"json_object_keys(to_json({quote(variant)}))")
+
+
+def field_kind(variant: str, name: str) -> Column:
+    """A field's variant type, such as ``STRING``: ``VOID`` if it is null, null if it is absent."""
+    return F.expr(f"schema_of_variant(try_variant_get({quote(variant)}, {_path(name)}))")
+
+
+def typed_field(variant: str, name: str, data_type: DataType) -> Column:
+    """A field as ``data_type``, or null if that would take any coercion."""
+    wanted = data_type.simpleString()
+    if wanted not in _JSON_FORMS:
+        raise ValueError(f"no strict JSON form for {wanted}; supported: {', '.join(_JSON_FORMS)}")
+
+    def read_as(target: str) -> Column:
+        return F.expr(f"try_variant_get({quote(variant)}, {_path(name)}, '{target}')")
+
+    kind, shape = _JSON_FORMS[wanted]
+    fits = field_kind(variant, name) == kind
     if shape:
-        fits &= value.try_cast("string").rlike(rf"\A{shape}\z")
-    return F.when(fits, F.try_variant_get(value, "$", name))
+        fits &= read_as("string").rlike(rf"\A{shape}\z")
+    return F.when(fits, read_as(wanted))
+
+
+def _path(name: str) -> str:
+    return repr(f'$["{name}"]')

@@ -5,9 +5,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from chronodim.functions.columns import quote
 from chronodim.functions.time import instant, instant_sql
-from chronodim.operators.joins import union_all
+from chronodim.operators.schema import literal_rows
 from chronodim.session import checkpointed
 
 
@@ -42,24 +44,20 @@ def judge_completeness(
         .groupBy("seen")
         .agg(F.expr("count(*) AS holders"))
     )
-
-    def verdict(time: datetime, baseline: datetime | None) -> DataFrame:
-        now = instant_sql(time)
-        then = instant_sql(baseline) if baseline else "CAST(NULL AS TIMESTAMP_NTZ)"
-        present, expected = f"array_contains(seen, {now})", f"(array_contains(seen, {then}) IS TRUE)"
-        missing = f"sum(if({expected} AND NOT {present}, holders, 0))"
-        return patterns.selectExpr(
-            f"{now} AS taken_at",
-            f"{then} AS baseline_at",
-            f"sum(if({present}, holders, 0)) AS key_count",
-            f"{missing} AS missing",
-            f"sum(if({present} AND NOT {expected}, holders, 0)) AS arrived",
-            f"100 * {missing} <= {max_missing_percent} * sum(if({expected}, holders, 0)) AS accepted",
-        ).withColumnRenamed("taken_at", taken_at)
-
-    verdicts, baseline = [verdict(datetime.min, None).where("false")], None
-    for time in extract_times(patterns.select(F.explode("seen").alias(taken_at)), taken_at):
-        verdicts.append(verdict(time, baseline))
-        if verdicts[-1].first().accepted:
-            baseline = time
-    return union_all(verdicts)
+    sizes = patterns.select(F.explode("seen").alias("time"), "holders").groupBy("time").sum()
+
+    def shared_keys(*times: datetime) -> int:
+        in_all = " AND ".join(f"array_contains(seen, {instant_sql(time)})" for time in times)
+        return patterns.where(in_all).selectExpr("coalesce(sum(holders), 0)").first()[0]
+
+    verdicts, baseline_at, baseline_size = [], None, 0
+    for time, size in sorted(sizes.collect()):
+        shared = shared_keys(baseline_at, time) if baseline_at else 0
+        missing = baseline_size - shared
+        accepted = 100 * missing <= max_missing_percent * baseline_size
+        verdicts.append((time, baseline_at, size, missing, size - shared, accepted))
+        if accepted:
+            baseline_at, baseline_size = time, size
+    columns = f"""{quote(taken_at)} TIMESTAMP_NTZ, baseline_at TIMESTAMP_NTZ,
+        key_count BIGINT, missing BIGINT, arrived BIGINT, accepted BOOLEAN"""
+    return literal_rows(extracts.sparkSession, StructType.fromDDL(columns), verdicts)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from chronodim.functions.columns import all_filled, quote
 from chronodim.functions.compare import null_safe_change
 from chronodim.operators.dedupe import last_per_group, with_hashdiff
-from chronodim.operators.joins import as_of_join, lookup, union_all
+from chronodim.operators.joins import as_of_join, broadcast_if_small, lookup, union_all
 from chronodim.operators.keys import with_new_keys
 from chronodim.operators.periods import effective_periods
 from chronodim.operators.schema import with_defaults
@@ -70,6 +70,18 @@ def join_periods(
     )
 
 
+def periods_around(
+    facts: DataFrame, fact: FactSpec, periods: DataFrame, keys: Sequence[str]
+) -> DataFrame:
+    """The periods that a small batch of facts can fall in, so that the rest are not shuffled."""
+    spans = facts.groupBy(*keys).agg(F.min(fact.time).alias("_from"), F.max(fact.time).alias("_to"))
+    return (
+        lookup(periods, broadcast_if_small(spans), keys, "inner")
+        .where("valid_from <= _to AND (valid_to IS NULL OR valid_to > _from)")
+        .select(*periods.columns)
+    )
+
+
 def _version_in_effect(fact: FactSpec) -> str:
     return f"if(_period.valid_to <= {quote(fact.time)}, NULL, _period.version)"
 
@@ -82,7 +94,8 @@ def fact_restatement(
     Adds two structs: ``booked``, the version in effect, and ``restated``, the last log row from
     that version's start up to the fact.
     """
-    dated = log.select(*spec.keys, *spec.tiebreak, column, F.col(spec.event_time).alias("valid_from"))
+    starts = F.col(spec.event_time).alias("valid_from")
+    dated = log.select(*spec.keys, *spec.tiebreak, column, starts)
     histories = {
         "_period": effective_periods(dim, spec, [column]),
         "restated": last_per_group(dated, [*spec.keys, "valid_from"], spec.tiebreak),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chronodim.functions.columns import fan_out, pack, quote
-from chronodim.functions.compare import null_safe_change
+from chronodim.functions.compare import comparable_struct, null_safe_change
 from chronodim.functions.time import instant
 from chronodim.operators.dedupe import last_per_group
 from chronodim.operators.joins import lookup, union_all
@@ -39,9 +39,8 @@ def change_feed(
     old, new = last_per_group(old, keys, []), last_per_group(new, keys, [])
     values = [name for name in new.columns if name not in keys]
     if append_only:
-        return new.join(old, list(keys), "left_anti").selectExpr(
-            *map(quote, keys), "'INSERT' AS change_action", "false AS is_update", *map(quote, values)
-        )
+        labels = (F.lit("INSERT").alias("change_action"), F.lit(False).alias("is_update"))
+        return new.join(old, list(keys), "left_anti").select(*keys, *labels, *values)
     images = old.select(*keys, pack(values).alias("_old")).join(
         new.select(*keys, pack(values).alias("_new")), list(keys), "full"
     )
@@ -119,24 +118,22 @@ def check_feed_integrity(
 def _replay_findings(
     records: DataFrame, snapshot: DataFrame, keys: Sequence[str], values: Sequence[str]
 ) -> DataFrame:
-    image = pack(values).alias("_image")
-    delivered = records.select(*keys, *FEED_ORDER, "change_action", *values)
+    image = comparable_struct(records, values).alias("_image")
     steps = union_all(
         [
-            last_per_group(delivered, ["change_id"], []).withColumn("_image", image).drop(*values),
+            records.select(*keys, *FEED_ORDER, image, "change_action"),
             # Without a commit time, a snapshot row sorts before its key's records.
             snapshot.select(*keys, image, F.lit("INSERT").alias("change_action")),
         ]
     )
     existed = "_before.change_action <=> 'INSERT'"
-    differs = null_safe_change("_before._image", "_image", values, records.schema)
-    finding = (
-        F.when(F.expr("change_action = 'INSERT'"), F.when(F.expr(existed), "insert_over_existing"))
-        .when(F.expr(f"NOT {existed}"), "delete_of_absent")
-        .when(differs, "stale_image")
+    finding = F.expr(
+        f"""CASE WHEN change_action = 'INSERT' THEN if({existed}, 'insert_over_existing', NULL)
+                 WHEN NOT {existed} THEN 'delete_of_absent'
+                 WHEN _before._image != _image THEN 'stale_image' END"""
     )
     return (
-        Timeline.of(steps, keys, FEED_ORDER, sized_by=records)
+        Timeline.of(steps, keys, FEED_ORDER, dedupe=lambda rows: rows.distinct())
         .scan(_before=Previous("struct(change_action, _image)"))
         .rows.select(*keys, "change_id", finding.alias("finding"))
         .where("change_id IS NOT NULL AND finding IS NOT NULL")

@@ -51,7 +51,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     is polylogarithmic in the size of a group.
     """
     while True:
-        links = checkpointed(_contract_chunks(links))
+        links = checkpointed(_stars_per_chunk(links))
         if _is_star_forest(links):
             return links
         links = _small_star(_large_star(links))
@@ -84,11 +84,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     )
 
 
-def _contract_chunks(links: DataFrame) -> DataFrame:
+def _stars_per_chunk(links: DataFrame) -> DataFrame:
     """Turn each bounded chunk of a task's links into stars, as a combiner before the shuffles."""
 
     # Nested, so that it travels to the executors by value and they need not import this package.
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for first in batches:
             chunk = pa.Table.from_batches(chain([first], islice(batches, BATCHES_PER_CHUNK - 1)))
             nodes, ends = np.unique([c.to_numpy() for c in chunk.columns], return_inverse=True)
@@ -102,4 +102,4 @@ def _contract_chunks(links: DataFrame) -> DataFrame:
             leaves = np.flatnonzero(root != np.arange(len(nodes)))
             yield pa.record_batch([nodes[leaves], nodes[root[leaves]]], schema=chunk.schema)
 
-    return links.mapInArrow(contract, links.schema)
+    return links.mapInArrow(to_stars, links.schema)

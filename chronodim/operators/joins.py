@@ -54,11 +54,6 @@ def lookup(
     return rows.join(right, F.expr(same_key), how).drop(*renamed.values())
 
 
-def with_keys_of(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key occurs in ``batch``. They are not shuffled if its keys are few."""
-    return lookup(rows, broadcast_if_small(batch.select(*keys).distinct()), keys, "left_semi")
-
-
 def as_of_join(
     facts: DataFrame,
     histories: Mapping[str, DataFrame],
@@ -93,9 +88,10 @@ def as_of_join(
     ]
     # History rows have no fact id, so they sort before the facts of the same instant.
     timeline = Timeline.of(
-        union_all([timed.distinct(), *starts]),
+        union_all([timed, *starts]),
         keys,
         ["_at", fact_id],
+        dedupe=lambda rows: rows.distinct(),
         sized_by=union_all([timed, *stand_ins]),
     )
     carried = timeline.scan(**{name: LastFilled(quote(name)) for name in histories})
@@ -121,12 +117,12 @@ def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
         "_host", F.expr("if(_at_home, 'right', 'left')")
     )
     start, end = "greatest(_left.start, _right.start)", "least(_left.end, _right.end)"
-    own_columns = [c for c in [*left.columns, *right.columns] if c not in ("valid_from", "valid_to")]
+    others = [c for c in [*left.columns, *right.columns] if c not in ("valid_from", "valid_to")]
     return (
         left_cells.join(right_cells, [*keys, "_bits", "_cell", "_host"])
         .where(f"{start} < {end} AND shiftright({start}, _bits) = _cell")
         .selectExpr(
-            *map(quote, dict.fromkeys(own_columns)),
+            *map(quote, dict.fromkeys(others)),
             "greatest(_left.valid_from, _right.valid_from) AS valid_from",
             "least(_left.valid_to, _right.valid_to) AS valid_to",
         )

@@ -40,18 +40,16 @@ def with_new_keys(
 
 
 def with_consecutive_keys(
-    rows: DataFrame,
-    stored: DataFrame,
-    name: str,
-    order: Sequence[str],
-    sized_by: DataFrame | None = None,
+    rows: DataFrame, stored: DataFrame, name: str, order: Sequence[str]
 ) -> DataFrame:
     """Add column ``name``, counting on from the highest key in ``stored`` without gaps.
 
-    Keys follow ``order``, which must be unique. Ranges of it are numbered side by side and then
-    offset by the sizes of the ranges before them, which takes more than one pass over the rows.
+    Copies of a row count once; ``order``, which the keys follow, must be unique otherwise. Ranges
+    of it are numbered side by side and then offset by the sizes of the ranges before them, which
+    takes more than one pass over the rows.
     """
-    numbered = Timeline.of(rows, [], order, sized_by).scan(_number=RunningCount()).rows
+    sequence = Timeline.of(rows, [], order, dedupe=lambda copies: copies.distinct())
+    numbered = sequence.scan(_number=RunningCount()).rows
     return numbered.withColumn(name, highest_key(stored, name) + F.col("_number")).drop("_number")
 
 

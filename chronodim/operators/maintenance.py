@@ -10,7 +10,7 @@ from chronodim.functions.columns import pack, quote
 from chronodim.functions.compare import comparable_struct
 from chronodim.functions.hashing import hashdiff
 from chronodim.functions.time import HAS_DURATION, instant_sql
-from chronodim.operators.dedupe import last_per_group, with_hashdiff
+from chronodim.operators.dedupe import last_per_instant, with_hashdiff
 from chronodim.operators.reads import version_timeline
 from chronodim.operators.timeline import Following, Previous, RunningCount, Timeline
 from chronodim.spec import DimSpec, HashEncoding
@@ -24,8 +24,7 @@ def scd2_repair(dim: DataFrame, spec: DimSpec) -> DataFrame:
     the first one's surrogate key.
     """
     lasting = dim.where(HAS_DURATION).drop("hashdiff", "is_current")
-    distinct_starts = last_per_group(lasting, [*spec.keys, "valid_from"], spec.surrogates)
-    timeline = Timeline.of(distinct_starts, spec.keys, ["valid_from"], sized_by=dim)
+    timeline = last_per_instant(lasting, spec.keys, "valid_from", spec.surrogates)
     spells = _number_spells(timeline.scan(_next_start=Following("valid_from")), spec.tracked)
     first = pack(name for name in lasting.columns if name not in (*spec.keys, "valid_to"))
     merged = (

@@ -84,8 +84,9 @@ def _resurfaced(timeline: Timeline, spec: DimSpec) -> DataFrame:
 def _numbered_steps(timeline: Timeline, spec: DimSpec) -> DataFrame:
     """Both edges of every hole and outliving version, each starting a step ``[_at, _until)``."""
     next_start = f"coalesce(_next.valid_from, {END_OF_TIME})"
+    is_hole = f"(_end < {next_start} AND _end < _reach) IS TRUE"
     edges = (
-        timeline.rows.selectExpr("*", f"(_end < {next_start} AND _end < _reach) IS TRUE AS _is_hole")
+        timeline.rows.selectExpr("*", f"{is_hole} AS _is_hole")
         .where("_is_hole OR _end > _next._end")
         .selectExpr(
             *map(quote, [*spec.keys, *spec.version_order]),

@@ -4,18 +4,17 @@ Each function lays out *points* in time, at which a key takes a state or is dele
 that repeats the one before it is dropped, and every other lasts until the next.
 """
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronodim.functions.columns import quote
-from chronodim.functions.compare import version_state
+from chronodim.functions.columns import fan_out, quote
+from chronodim.functions.compare import comparable_struct, version_state
 from chronodim.functions.time import HAS_DURATION, WINDOW_END, instant
-from chronodim.operators.dedupe import last_per_group, usable_rows, with_hashdiff
+from chronodim.operators.dedupe import last_per_group, last_per_instant, usable_rows, with_hashdiff
 from chronodim.operators.feeds import state_changes
-from chronodim.operators.joins import lookup, union_all
+from chronodim.operators.joins import broadcast_if_small, lookup, union_all
 from chronodim.operators.keys import with_new_keys
 from chronodim.operators.schema import with_defaults
 from chronodim.operators.timeline import Following, MaxBefore, Previous, Timeline
@@ -26,8 +25,32 @@ from chronodim.spec import DimSpec
 def scd2_backfill(log: DataFrame, spec: DimSpec) -> DataFrame:
     """Gapless history from a raw log. Of a key's rows at one instant, the last tiebreak counts."""
     points = _log_points(log, spec)
-    timeline = _one_point_per_instant(points, spec, spec.tiebreak)
-    return _versions(timeline, spec)
+    return _versions(last_per_instant(points, spec.keys, "valid_from", spec.tiebreak), spec)
+
+
+def scd2_log_delta(dim: DataFrame, log: DataFrame, arrived: DataFrame, spec: DimSpec) -> DataFrame:
+    """The versions to write or, where ``removed``, to delete, for ``dim`` to match ``log`` again.
+
+    ``dim`` is the backfill of the log as it was before it gained the rows ``arrived``. Only their
+    keys are rebuilt, each from its earliest new row on.
+    """
+    time = spec.event_time
+    since = broadcast_if_small(arrived.groupBy(*spec.keys).agg(F.min(time).alias("_since")))
+    reopened = checkpointed(
+        lookup(union_all([dim, log]), since, spec.keys, "inner").where(
+            f"(coalesce({quote(time)}, valid_to) < _since) IS NOT TRUE"
+        )
+    )
+    outdated = reopened.where("valid_from IS NOT NULL").select(*dim.columns)
+    # The version in effect just before a key's earliest new row stands in for all older rows.
+    replayed = reopened.where("valid_from IS NULL OR valid_from < _since")
+    rebuilt = scd2_backfill(replayed.withColumn(time, F.coalesce(time, "valid_from")), spec)
+
+    both = union_all([rebuilt.withColumn("_kept", F.lit(True)), outdated])
+    content = comparable_struct(both, [*spec.version_values, "valid_to"])
+    is_same = F.expr("count(*) = 2") & (F.min(content) == F.max(content))
+    compared = last_per_group(both, [*spec.keys, "valid_from"], ["_kept"], _same=is_same)
+    return compared.where("NOT _same").select(*dim.columns, F.expr("_kept IS NULL AS removed"))
 
 
 def scd2_from_feed(
@@ -43,7 +66,7 @@ def scd2_from_feed(
         *map(quote, columns), "committed_at AS valid_from", "change_id", "is_deleted AS _deleted"
     )
     points = with_hashdiff(union_all([start, changes]), spec)
-    return _versions(_one_point_per_instant(points, spec, ["change_id"]), spec)
+    return _versions(last_per_instant(points, spec.keys, "valid_from", ["change_id"]), spec)
 
 
 def scd2_late_arrival(dim: DataFrame, late: DataFrame, spec: DimSpec) -> DataFrame:
@@ -58,20 +81,16 @@ def scd2_late_arrival(dim: DataFrame, late: DataFrame, spec: DimSpec) -> DataFra
     """
     updates = _log_points(late, spec)
     touched, untouched = _split_by_key(dim, updates, spec)
-    points = union_all(
-        [
-            _window_ends(touched, spec).withColumn("_rank", F.lit(0)),
-            _stored_points(touched, spec).withColumn("_rank", F.lit(1)),
-            updates.withColumn("_rank", F.lit(2)),
-        ]
-    )
-    survivors = last_per_group(
+    stored = touched.select(*spec.keys, *spec.version_values, *spec.version_order, "valid_to")
+    points = union_all([_stored_points(stored), updates.withColumn("_late", F.lit(True))])
+    timeline = last_per_instant(
         points,
-        [*spec.keys, "valid_from"],
-        ["_rank", *spec.tiebreak, *spec.surrogates],
+        spec.keys,
+        "valid_from",
+        priority=["_late", "_stored", *spec.tiebreak, *spec.surrogates],
+        sized_by=union_all([dim, updates]),
         _end=F.max("_end"),
     )
-    timeline = Timeline.of(survivors, spec.keys, ["valid_from"], union_all([dim, updates]))
     rebuilt = _versions(_without_covered_ends(timeline), spec)
     return rebuilt.unionByName(untouched.select(*rebuilt.columns))
 
@@ -87,18 +106,18 @@ def scd2_late_arrival_keyed(
     """
     updates = _log_points(late, spec)
     touched, untouched = _split_by_key(dim.where(HAS_DURATION), updates, spec)
-    stored = touched.withColumns({"_end": F.expr(WINDOW_END), "_rank": F.lit(0)})
-    ends = _window_ends(touched, spec).distinct().withColumn("_rank", F.lit(1))
     winners = last_per_group(updates, [*spec.keys, "valid_from"], spec.tiebreak)
-    points = union_all([stored, ends, winners.withColumn("_rank", F.lit(2))])
-
+    # At one instant: stored versions by surrogate key, then window ends, then the late row.
+    rank = F.expr("CASE WHEN _stored THEN 0 WHEN _deleted THEN 1 ELSE 2 END")
+    points = union_all([_stored_points(touched), winners]).withColumn("_rank", rank)
     order = ["valid_from", "_rank", spec.surrogate]
     stand_in = union_all([dim, updates]).withColumn("_rank", F.lit(0))
+
     state = _point_state(points, spec)
     versions = checkpointed(
         _without_covered_ends(Timeline.of(points, spec.keys, order, sized_by=stand_in))
         .scan(_before=Previous(state))
-        .where(F.expr("_rank = 0") | ~state.eqNullSafe(F.col("_before")))
+        .where(F.col("_stored") | ~state.eqNullSafe(F.col("_before")))
         .scan(valid_to=Following("valid_from"))
         .rows.where("_deleted IS NOT TRUE")
         .withColumn("is_current", F.expr("valid_to IS NULL"))
@@ -123,27 +142,23 @@ def _log_points(log: DataFrame, spec: DimSpec) -> DataFrame:
     return hashed.select(*columns, F.col(spec.event_time).alias("valid_from"))
 
 
-def _stored_points(dim: DataFrame, spec: DimSpec) -> DataFrame:
-    columns = [*spec.keys, *spec.version_values, *spec.version_order]
-    return dim.select(*columns, F.expr(f"{WINDOW_END} AS _end"))
-
-
-def _window_ends(dim: DataFrame, spec: DimSpec) -> DataFrame:
-    ends = dim.where("valid_to IS NOT NULL")
-    return ends.selectExpr(*map(quote, spec.keys), "valid_to AS valid_from", "true AS _deleted")
+def _stored_points(versions: DataFrame) -> DataFrame:
+    """A point at each version's start, which knows its ``_end``, and a deletion at that end."""
+    edges = fan_out(
+        ("_at", "_end", "_stored", "_deleted"),
+        ("valid_from", WINDOW_END, "true", "false"),
+        ("valid_to", "NULL", "false", "true"),
+    )
+    points = versions.selectExpr("* EXCEPT (valid_from, valid_to)", edges)
+    return points.where("_at IS NOT NULL").withColumnRenamed("_at", "valid_from")
 
 
 def _split_by_key(dim: DataFrame, rows: DataFrame, spec: DimSpec) -> tuple[DataFrame, DataFrame]:
     """The versions of keys that occur in ``rows``, and all the others."""
-    keys = rows.select(*spec.keys).distinct()
+    keys = broadcast_if_small(rows.select(*spec.keys).distinct())
     return lookup(dim, keys, spec.keys, "left_semi"), lookup(dim, keys, spec.keys, "left_anti")
 
 
-def _one_point_per_instant(points: DataFrame, spec: DimSpec, priority: Sequence[str]) -> Timeline:
-    survivors = last_per_group(points, [*spec.keys, "valid_from"], priority)
-    return Timeline.of(survivors, spec.keys, ["valid_from"], sized_by=points)
-
-
 def _without_covered_ends(timeline: Timeline) -> Timeline:
     """Drop the window ends that are no deletion, because an earlier window is still open."""
     return timeline.scan(_reach=MaxBefore("_end")).where(

@@ -3,9 +3,10 @@
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    ArrayType,
     BooleanType,
     DataType,
     LongType,
@@ -65,6 +66,12 @@ def literal(value: object) -> Column:
     return instant(value) if isinstance(value, datetime) else F.lit(value)
 
 
+def literal_rows(spark: SparkSession, schema: StructType, rows: Iterable[tuple] = ()) -> DataFrame:
+    """A handful of rows, or none, as a ``VALUES`` list that needs no Python on the executors."""
+    values = F.array(*(F.struct(*map(literal, row)) for row in rows))
+    return spark.range(1, numPartitions=1).select(F.inline(values.cast(ArrayType(schema))))
+
+
 def with_defaults(
     rows: DataFrame, schema: StructType, defaults: Mapping[str, object] | None = None
 ) -> DataFrame:

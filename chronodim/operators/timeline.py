@@ -1,11 +1,11 @@
 """Window functions over each key's rows in order, without giving a hot key to one task.
 
 A plain window sends all rows of a key to one task. A :class:`Timeline` first samples the keys.
-If none holds more than a task's fair share, it is that plain window. Otherwise each hot key is
-cut, along its order, into slices that are spread over the cluster:
+Those that hold less than a task's fair share go through that plain window. The others are set
+aside and cut, along their order, into slices that are spread over the cluster:
 
 1. the window runs within each slice;
-2. each slice of a hot key is aggregated to one summary row;
+2. each slice is aggregated to one summary row;
 3. a window over the summaries gives what each slice inherits from its neighbours;
 4. that is broadcast back and combined with step 1.
 
@@ -13,27 +13,17 @@ The sample only places the cuts. Results are exact wherever they fall.
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from chronodim.functions.columns import as_column, pack, quote, quoted
+from chronodim.functions.columns import as_column, pack, quote
+from chronodim.operators.hot_keys import slice_hot_keys
 from chronodim.session import checkpointed
 
-# Session setting: the number of rows above which a key is hot. Unset, it is the input's rows
-# per shuffle partition, but at least MIN_HOT_ROWS, below which slicing costs more than it saves.
-HOT_ROWS_SETTING = "spark.chronodim.hotKeyRows"
-MIN_HOT_ROWS = 200_000
-
-# Bounds the sample, the cuts held in the plan and the broadcast summaries at any input size.
-MAX_SLICES = 20_000
-SLICES_PER_TASK = 4
-SAMPLES_PER_SLICE = 32
-
 
 class Measure(ABC):
     """A value that a row takes from other rows of its key."""
@@ -156,15 +146,14 @@ class MaxOfKey(MaxBefore):
 class Timeline:
     """Rows grouped by ``keys`` and put in ``order``, which must be unique within a key.
 
-    Chained scans share one shuffle and one sort. The rows may be read more than once, so they
-    must be deterministic. Null keys form a group like any other; with no keys at all, the whole
-    input is one sequence.
+    Chained scans share one shuffle and one sort. Null keys form a group like any other; with no
+    keys at all, the whole input is one sequence.
     """
 
-    _rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
-    is_sliced: bool = False
+    ordinary: DataFrame
+    hot: DataFrame | None = None
 
     @classmethod
     def of(
@@ -172,120 +161,73 @@ class Timeline:
         rows: DataFrame,
         keys: Sequence[str],
         order: Sequence[str],
+        *,
+        dedupe: Callable[[DataFrame], DataFrame] | None = None,
         sized_by: DataFrame | None = None,
     ) -> Self:
         """Look for hot keys and slice them. This counts the input and, if large, samples it.
 
-        Where ``rows`` are costly to compute, pass as ``sized_by`` a cheap frame with the same
-        key and order columns in about the same distribution, such as the table they come from.
+        Args:
+            dedupe: An aggregation, by the keys and more, that makes the order unique. For
+                ordinary keys it shares the window's shuffle. Hot keys, which may be mostly
+                copies, are reduced by it before theirs.
+            sized_by: Where ``rows`` are costly to compute, a cheap frame to sample instead, with
+                the same key and order columns in about the same distribution.
         """
-        slice_number = _slice_number(rows if sized_by is None else sized_by, keys, order)
-        if slice_number is None:
-            return cls(rows, keys, order)
-        return cls(rows.withColumn("_slice", slice_number), keys, order, is_sliced=True)
+        slicing = slice_hot_keys(rows if sized_by is None else sized_by, keys, order)
+        hot = None
+        if slicing:
+            hot, rows = rows.where(slicing.is_hot), rows.where(~slicing.is_hot)
+            hot = dedupe(hot) if dedupe else hot
+            hot = checkpointed(hot.withColumn("_slice", slicing.number))
+        if dedupe:
+            rows = dedupe(rows.repartition(*keys) if keys else rows)
+        return cls(keys, order, rows, hot)
 
     def regroup(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """A timeline of rows derived from this one, grouped by the same keys or more.
 
         If no key was hot here, no group can be hot there, and nothing is sampled.
         """
-        if self.is_sliced:
-            return self.of(checkpointed(rows), keys, order)
-        return type(self)(rows, keys, order)
+        if self.hot is None:
+            return type(self)(keys, order, rows)
+        return self.of(checkpointed(rows), keys, order)
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with every column that scans have added."""
-        return self._rows.drop("_slice") if self.is_sliced else self._rows
+        if self.hot is None:
+            return self.ordinary
+        return self.ordinary.unionByName(self.hot.drop("_slice"))
 
     def where(self, condition: Column | str) -> Self:
         """Keep only some rows, so that later scans see different neighbours."""
-        return replace(self, _rows=self._rows.where(condition))
+        hot = None if self.hot is None else self.hot.where(condition)
+        return replace(self, ordinary=self.ordinary.where(condition), hot=hot)
 
     def scan(self, **measures: Measure) -> Self:
         """Add one column per measure."""
-        groups = [*self.keys, "_slice"] if self.is_sliced else self.keys
-        window = Window.partitionBy(*groups).orderBy(*self.order)
-        within = {name: measure.within(window) for name, measure in measures.items()}
-        if not self.is_sliced:
-            return replace(self, _rows=self._rows.withColumns(within))
+        window = Window.partitionBy(*self.keys).orderBy(*self.order)
+        values = {name: measure.within(window) for name, measure in measures.items()}
+        hot = None if self.hot is None else self._scan_slices(measures)
+        return replace(self, ordinary=self.ordinary.withColumns(values), hot=hot)
 
-        same_slice = F.expr(" AND ".join(f"{quote(g)} <=> _group.{quote(g)}" for g in groups))
-        combined = {
-            name: measure.combine(within[name], F.col("_inherited")[name])
-            for name, measure in measures.items()
-        }
-        joined = self._rows.join(F.broadcast(self._inheritance(measures)), same_slice, "left")
-        return replace(self, _rows=joined.withColumns(combined).drop("_group", "_inherited"))
-
-    def _inheritance(self, measures: dict[str, Measure]) -> DataFrame:
-        """One row per slice of a hot key, so about MAX_SLICES rows at most."""
+    def _scan_slices(self, measures: dict[str, Measure]) -> DataFrame:
         groups = [*self.keys, "_slice"]
+        in_slice = Window.partitionBy(*groups).orderBy(*self.order)
         slices = Window.partitionBy(*self.keys).orderBy("_slice")
-        order = pack(self.order)
-        summaries = [measure.summary(order).alias(name) for name, measure in measures.items()]
-        inherited = [
-            measure.inherited(F.col("_summary")[name], slices).alias(name)
-            for name, measure in measures.items()
-        ]
-        # Rows that are null in every measure pass nothing on. Saying so lets Spark skip whole
-        # inputs, such as the facts of an as-of join.
-        contributes = F.lit(False)
-        for measure in measures.values():
-            contributes |= measure.value.isNotNull()
-        return checkpointed(
-            self._rows.where(F.col("_slice").isNotNull() & contributes)
-            .groupBy(*groups)
+        summaries, inherited, values = [], [], {}
+        for name, measure in measures.items():
+            summaries.append(measure.summary(pack(self.order)).alias(name))
+            inherited.append(measure.inherited(F.col("_summary")[name], slices).alias(name))
+            values[name] = measure.combine(measure.within(in_slice), F.col("_inherited")[name])
+
+        # One row per slice, and hot_keys.MAX_SLICES bounds those, so it is safe to broadcast.
+        inheritance = checkpointed(
+            self.hot.groupBy(*groups)
             .agg(F.struct(*summaries).alias("_summary"))
             .select(pack(groups).alias("_group"), F.struct(*inherited).alias("_inherited"))
         )
-
-
-def _slice_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Column | None:
-    """An expression that rises along each hot key's order and is null for other keys.
-
-    Returns None if no key is hot.
-    """
-    total = rows.count()
-    hot_rows = _hot_rows(rows, total, floor=MIN_HOT_ROWS if keys else 1)
-    if total <= hot_rows:
-        return None
-
-    key_hash = F.expr(f"xxhash64({quoted(keys) or 0})")
-    point = F.struct(key_hash.alias("_key_hash"), *order)
-    slice_rows = max(hot_rows / SLICES_PER_TASK, 1)
-    fraction = min(SAMPLES_PER_SLICE / slice_rows, 1.0)
-    sample = rows.select(point.alias("point")).sample(fraction=fraction, seed=0)
-    of_key = Window.partitionBy("point._key_hash").orderBy("point")
-    hot_keys, cut_count, cuts_json = (
-        sample.withColumns(
-            {"rank": F.row_number().over(of_key), "drawn": F.count("*").over(_throughout(of_key))}
-        )
-        .where(f"drawn > {hot_rows * fraction} AND rank % {round(slice_rows * fraction)} = 0")
-        .selectExpr(
-            "collect_set(point._key_hash)", "count(*)", "to_json(sort_array(collect_list(point)))"
-        )
-        .first()
-    )
-    if not hot_keys:
-        return None
-    cuts = F.from_json(F.lit(cuts_json), ArrayType(sample.schema["point"].dataType))
-    return F.when(key_hash.isin(hot_keys), _count_up_to(cuts, cut_count, point))
-
-
-def _hot_rows(rows: DataFrame, total: int, floor: int) -> float:
-    conf = rows.sparkSession.conf
-    fair_share = max(total / int(conf.get("spark.sql.shuffle.partitions")), floor)
-    wanted = float(conf.get(HOT_ROWS_SETTING, None) or fair_share)
-    return max(wanted, total * SLICES_PER_TASK / MAX_SLICES)
-
-
-def _count_up_to(ascending: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array are at most ``value``, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
-
-    def advance(found: Column, stride: Column) -> Column:
-        further = found + stride
-        return F.when(F.try_element_at(ascending, further) <= value, further).otherwise(found)
-
-    return F.aggregate(strides, F.lit(0), advance)
+        same_slice = F.expr(" AND ".join(f"{quote(g)} <=> _group.{quote(g)}" for g in groups))
+        joined = self.hot.join(F.broadcast(inheritance), same_slice, "left")
+        return joined.withColumns(values).drop("_group", "_inherited")

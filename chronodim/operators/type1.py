@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from chronodim.functions.columns import pack, quote
 from chronodim.functions.compare import ChangeTest, null_safe_change
 from chronodim.functions.time import instant
-from chronodim.operators.joins import broadcast_if_small, with_keys_of
+from chronodim.operators.joins import broadcast_if_small
 from chronodim.operators.keys import with_new_keys
 from chronodim.operators.merge import from_source, keyed_merge
 from chronodim.operators.schema import with_defaults
@@ -62,7 +62,7 @@ def scd1_upserts(dim: DataFrame, delta: DataFrame, spec: DimSpec, run_ts: dateti
     broadcast, the dimension is scanned but never shuffled.
     """
     keys = list(spec.keys)
-    conflicts = with_keys_of(dim, delta, keys)
+    conflicts = dim.join(broadcast_if_small(delta.select(*keys)), keys, "left_semi")
     differs = null_safe_change("target", "source", spec.tracked, dim.schema)
     written = checkpointed(
         stamped(delta, spec, run_ts)

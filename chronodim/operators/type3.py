@@ -1,5 +1,6 @@
 """Type 3: overwrite a changed row, but remember one previous value of chosen columns."""
 
+from dataclasses import astuple
 from datetime import datetime
 from typing import Literal
 
@@ -9,9 +10,9 @@ from pyspark.sql import functions as F
 from chronodim.functions.columns import pack, quote
 from chronodim.functions.compare import null_safe_change
 from chronodim.functions.time import instant
-from chronodim.operators.dedupe import last_per_group, usable_rows
+from chronodim.operators.dedupe import last_per_instant, usable_rows
 from chronodim.operators.merge import from_source, keyed_merge
-from chronodim.operators.timeline import Previous, Timeline
+from chronodim.operators.timeline import Previous
 from chronodim.operators.type1 import stamped
 from chronodim.spec import DimSpec
 
@@ -39,9 +40,7 @@ def scd3_merge(
         raise ValueError(f"unknown shift rule {shift!r}")
     update = from_source([*spec.tracked, *spec.stamps])
     for kept in spec.remembered:
-        replaced, previous, changed_at = (
-            F.expr(f"target.{quote(name)}") for name in (kept.column, kept.previous, kept.changed_at)
-        )
+        replaced, previous, changed_at = (F.expr(f"target.{quote(c)}") for c in astuple(kept))
         moved = null_safe_change("target", "source", [kept.column], dim.schema)
         update[kept.changed_at] = F.when(moved, instant(run_ts)).otherwise(changed_at)
         update[kept.previous] = (
@@ -64,10 +63,10 @@ def scd3_backfill(log: DataFrame, spec: DimSpec) -> DataFrame:
     Each key has its last tracked values and, for every remembered column on its own, the value
     that the column's last change replaced.
     """
-    usable = usable_rows(log, spec).select(*spec.keys, *spec.tracked, *spec.source_order)
-    observations = last_per_group(usable, [*spec.keys, spec.event_time], spec.tiebreak)
-    states = observations.select(*spec.keys, spec.event_time, pack(spec.tracked).alias("_now"))
-    timeline = Timeline.of(states, spec.keys, [spec.event_time], sized_by=usable)
+    states = usable_rows(log, spec).select(
+        *spec.keys, *spec.source_order, pack(spec.tracked).alias("_now")
+    )
+    timeline = last_per_instant(states, spec.keys, spec.event_time, spec.tiebreak)
 
     time = F.col(spec.event_time)
     columns = []

@@ -16,7 +16,7 @@ from chronodim.functions.compare import null_safe_change
 from chronodim.functions.time import END_OF_TIME, instant
 from chronodim.operators.dedupe import first_per_group, last_per_group
 from chronodim.operators.joins import union_all
-from chronodim.operators.timeline import MaxBefore, RunningCount, Timeline
+from chronodim.operators.timeline import Previous, RunningCount, Timeline
 from chronodim.spec import DimSpec
 
 # The authors recorded in ``changed_by`` by batch loads and by feed consumers.
@@ -90,19 +90,18 @@ def scd4_to_scd2(current: DataFrame, history: DataFrame, spec: DimSpec) -> DataF
     a null ``valid_from``, because nothing records when it began.
     """
     columns = [*spec.keys, *spec.tracked]
-    logged = history.select(*columns, "changed_at", "history_key")
-    closed = first_per_group(logged, [*spec.keys, "changed_at"], ["history_key"])
     still_open = current.select(
-        *columns,
-        F.expr(f"{END_OF_TIME} AS changed_at"),
-        F.col(spec.loaded_at).alias("_loaded_at"),
-        *(F.col(name).alias("history_key") for name in spec.surrogates),
+        *columns, F.expr(f"{END_OF_TIME} AS changed_at"), F.col(spec.loaded_at).alias("_loaded_at")
+    )
+    timeline = Timeline.of(
+        union_all([history.select(*columns, "changed_at", "history_key"), still_open]),
+        spec.keys,
+        ["changed_at"],
+        dedupe=lambda rows: first_per_group(rows, [*spec.keys, "changed_at"], ["history_key"]),
     )
     ended = f"nullif(changed_at, {END_OF_TIME})"
-    order = ["changed_at", "history_key"]
     return (
-        Timeline.of(union_all([closed, still_open]), spec.keys, order, sized_by=history)
-        .scan(version_no=RunningCount(), _began=MaxBefore(ended))
+        timeline.scan(version_no=RunningCount(), _began=Previous("changed_at"))
         .rows.select(
             *spec.keys,
             "version_no",

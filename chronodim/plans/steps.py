@@ -95,7 +95,8 @@ def load_split_type2(
         raise ValueError("overwritten columns need closed rows rewritten; use load_type2")
     current, source = run.read(current_table), one_row_per_key(source, spec, repeats)
     dim = current.unionByName(run.read(closed_table))
-    changes = stage(run, f"{current_table}_changes", type2.scd2_changes(current, source, spec, rules))
+    changes = type2.scd2_changes(current, source, spec, rules)
+    changes = stage(run, f"{current_table}_changes", changes)
     expired = type2.scd2_expire(current, changes, spec, run.at, rules)
     successors = type2.scd2_successors(dim, changes, spec, run.at, rules)
     run.append(closed_table, expired.where("NOT is_current"))

@@ -7,7 +7,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-# Spark's text defaults trim values, cut times to milliseconds and misread line breaks.
+# Spark's text defaults trim values, cut times to milliseconds, drop NUL characters and rewrite
+# line breaks. A CSV source whose lines end in CRLF must say so with its own lineSep.
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
 _LOSSLESS_OPTIONS = {
     "json": _MICROSECONDS,
@@ -16,7 +17,9 @@ _LOSSLESS_OPTIONS = {
         "header": "true",
         "enforceSchema": "false",
         "multiLine": "true",
+        "lineSep": "\n",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
     },

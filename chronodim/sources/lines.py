@@ -3,13 +3,12 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chronodim.errors import SchemaDrift
-from chronodim.functions.columns import quote
-from chronodim.functions.strict_json import object_fields, typed_value
+from chronodim.functions.strict_json import field_kind, field_names, json_object, typed_field
 from chronodim.operators.constraints import refuse
 from chronodim.operators.schema import literal
 
@@ -44,29 +43,30 @@ def parse_lines(lines: DataFrame, line_format: LineFormat, text: str = "raw_line
     ``too_long`` and ``accepted``. The fields are meaningful only on accepted lines.
     """
     schema = line_format.schema
-    values = {}
+    values, mistyped = [], []
     for column in schema:
-        given = F.col("_fields")[column.name]
-        values[column.name] = typed_value(given, column.dataType)
+        value = typed_field("_object", column.name, column.dataType)
+        kind = field_kind("_object", column.name)
         if column.name in line_format.defaults:
             default = literal(line_format.defaults[column.name]).cast(column.dataType)
-            values[column.name] = F.when(given.isNull(), default).otherwise(values[column.name])
+            value = F.when(F.isnull(kind), default).otherwise(value)
+        values.append(value.alias(column.name))
+        mistyped.append(F.isnull(column.name) & (kind != "VOID"))
 
     faults = {
-        "malformed": ["_fields IS NULL"],
-        "bad_type": [
-            f"({quote(name)} IS NULL AND schema_of_variant(_fields[{name!r}]) != 'VOID')"
-            for name in schema.names
-        ],
-        "missing_required": [f"{quote(name)} IS NULL" for name in line_format.required],
-        "too_long": [f"length({quote(c)}) > {n}" for c, n in line_format.max_lengths.items()],
+        "bad_type": mistyped,
+        "missing_required": [F.isnull(name) for name in line_format.required],
+        "too_long": [F.length(name) > limit for name, limit in line_format.max_lengths.items()],
     }
-    cases = [f"WHEN {' OR '.join(tests)} THEN '{name}'" for name, tests in faults.items() if tests]
+    verdict = F.when(F.isnull("_object"), "malformed")
+    for fault, tests in faults.items():
+        for test in tests:
+            verdict = verdict.when(test, fault)
     return (
-        _with_fields(lines, text)
-        .withColumns(values)
-        .withColumn("verdict", F.expr(f"CASE {' '.join(cases)} ELSE 'accepted' END"))
-        .select(*lines.columns, "verdict", *schema.names)
+        lines.withColumn("_object", _once(json_object(text)))
+        .withColumn("_values", _once(F.struct(*values)))
+        .select(*lines.columns, "_object", "_values.*")
+        .select(*lines.columns, verdict.otherwise("accepted").alias("verdict"), *schema.names)
     )
 
 
@@ -77,10 +77,10 @@ def schema_drift(
 
     Gives ``lines``, ``objects``, ``extra_columns``, ``missing_columns`` and ``loadable``.
     """
-    names = _with_fields(lines, text).selectExpr(
-        quote(file),
-        "_fields IS NOT NULL AS is_object",
-        "posexplode_outer(map_keys(_fields)) AS (position, name)",
+    names = lines.withColumn("_object", _once(json_object(text))).select(
+        file,
+        F.expr("_object IS NOT NULL AS is_object"),
+        F.posexplode_outer(field_names("_object")).alias("position", "name"),
     )
     # A line is counted under its first name only, so that the counts per name add up per file.
     per_name = names.groupBy(file, "name").agg(
@@ -106,7 +106,6 @@ def require_no_drift(lines: DataFrame, line_format: LineFormat) -> None:
     refuse(drifted.drop("lines", "objects", "loadable"), "drifted files", SchemaDrift)
 
 
-def _with_fields(lines: DataFrame, text: str) -> DataFrame:
-    # A generator is a barrier to the optimiser, which would otherwise repeat the parse in every
-    # test of a filter that it pushes down.
-    return lines.withColumn("_fields", F.explode_outer(F.array(object_fields(text))))
+def _once(costly: Column) -> Column:
+    """The value through a generator, so that no filter is pushed below it to compute it again."""
+    return F.explode_outer(F.array(costly))

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chronodim.errors import OutsideRetention, RunOutOfOrder
-from chronodim.operators.schema import require_schema, with_defaults
+from chronodim.operators.schema import literal_rows, require_schema
 from chronodim.sources.files import Folder
 
 RETENTION = timedelta(days=90)
@@ -79,7 +79,7 @@ class Tables:
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
-            return with_defaults(self.spark.range(0).select().limit(0), schema)
+            return literal_rows(self.spark, schema).limit(0)
         return self.spark.read.schema(schema).parquet(*folders)
 
 

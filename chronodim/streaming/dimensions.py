@@ -7,16 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from chronodim.functions.columns import quote
 from chronodim.operators.dedupe import last_per_group, latest_per_key, usable_rows
 from chronodim.operators.extracts import each_extract
 from chronodim.operators.feeds import FEED_ORDER, state_changes
-from chronodim.operators.joins import lookup, union_all
-from chronodim.operators.rebuild import scd2_backfill
+from chronodim.operators.rebuild import scd2_backfill, scd2_log_delta
 from chronodim.operators.type3 import scd3_merge
 from chronodim.operators.type4 import scd4_history_from_feed
 from chronodim.plans.ingest import quarantine_bad_lines
-from chronodim.session import checkpointed
 from chronodim.sources.lines import LineFormat
 from chronodim.sources.store import Run, Store, Tables
 from chronodim.sources.upserts import UpsertTable
@@ -33,9 +30,11 @@ def stream_scd1_upsert(
     updates: DataFrame, store: Store, table: UpsertTable, spec: DimSpec
 ) -> DataStreamWriter:
     """Upsert out-of-order updates into a :func:`newest_wins_table`."""
-    return each_batch(
-        updates, store, table.name, lambda run, batch: table.upsert(run, latest_per_key(batch, spec))
-    )
+
+    def step(run: Run, batch: DataFrame) -> None:
+        table.upsert(run, latest_per_key(batch, spec))
+
+    return each_batch(updates, store, table.name, step)
 
 
 def stream_landed_lines(
@@ -65,7 +64,8 @@ def stream_scd3_extracts(
 
     def step(run: Run, batch: DataFrame) -> None:
         for time, extract in each_extract(batch, taken_at):
-            run.replace(table, scd3_merge(run.read(table), latest_per_key(extract, spec), spec, time))
+            source = latest_per_key(extract, spec)
+            run.replace(table, scd3_merge(run.read(table), source, spec, time))
 
     return each_batch(extracts, store, table, step)
 
@@ -85,20 +85,7 @@ def stream_scd2_late_updates(
         if table.name not in run:
             table.reset(run, scd2_backfill(arrived, spec))
             return
-        since = arrived.groupBy(*spec.keys).agg(F.min(spec.event_time).alias("_since"))
-        stored = union_all([table.read(run), run.read(log)])
-        reopened = checkpointed(
-            lookup(stored, since, spec.keys, "inner").where(
-                f"(coalesce({quote(spec.event_time)}, valid_to) < _since) IS NOT TRUE"
-            )
-        )
-        outdated = reopened.where("valid_from IS NOT NULL")
-        # The version in effect just before a key's earliest update stands in for all older ones.
-        seeds = outdated.where("valid_from < _since").withColumn(spec.event_time, F.col("valid_from"))
-        rebuilt = scd2_backfill(seeds.unionByName(reopened.where("valid_from IS NULL")), spec)
-        changes = rebuilt.withColumn("removed", F.lit(False)).unionByName(
-            outdated.select(*rebuilt.columns, F.lit(True).alias("removed"))
-        )
+        changes = scd2_log_delta(table.read(run), run.read(log), arrived, spec)
         table.upsert(run, changes, removed="removed")
 
     return each_batch(updates, store, table.name, step)
@@ -107,7 +94,7 @@ def stream_scd2_late_updates(
 def stream_scd4_history(
     feed: DataFrame, location: str, spec: DimSpec, clock: datetime
 ) -> DataStreamWriter:
-    """Append every inserted row image of a change feed, once, to the Parquet log at ``location``."""
+    """Append every inserted row image of a change feed, once, to Parquet at ``location``."""
     return (
         scd4_history_from_feed(feed, spec, clock)
         .writeStream.format("parquet")
