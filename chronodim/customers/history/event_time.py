@@ -16,11 +16,11 @@ from chronodim.customers.model import (
     SUBSCRIPTION,
     TYPE2,
     fed_by_updates,
-    new_store,
+    open_store,
     published,
     read,
     read_charges,
-    store_of,
+    with_dimensions,
 )
 from chronodim.operators import event_time, rebuild, type3
 from chronodim.operators.extracts import each_extract
@@ -34,9 +34,10 @@ from chronodim.sources.store import Run
 from chronodim.spec import Remembered
 
 
-def scd2_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_full_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Discard the Type 2 table's history, leaving one current version per snapshot row."""
-    snapshot, store = read(spark, data_dir, "src_customers"), store_of(spark, data_dir, "scd2")
+    snapshot = read(spark, data_dir, "src_customers")
+    store = with_dimensions(open_store(spark, target), data_dir, "scd2")
     table = version_table("scd2", HASHED)
     store.run_once("refresh", SNAPSHOT_TIME, lambda run: full_refresh(run, table, snapshot, HASHED))
     return table.read(store.latest())
@@ -48,32 +49,37 @@ def scd2_incremental_delta(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_time.scd2_incremental_delta(dim, read(spark, data_dir, "src_customers"), TYPE2)
 
 
-def scd2_incremental_materialize(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_incremental_materialize(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Build a table from the first extract and patch it with each later one, backdated rows too."""
-    extracts, store = read(spark, data_dir, "src_customers_daily"), new_store(spark)
+    extracts = read(spark, data_dir, "src_customers_daily")
+    store = open_store(spark, target)
     table = version_table("versions", HASHED)
 
     def load(run: Run, extract: DataFrame) -> None:
         incremental_materialize(run, table, extract, HASHED, repeats="newest")
 
-    if not catch_up(store, each_extract(extracts, "extracted_at"), load):
+    backlog = each_extract(extracts, "extracted_at")
+    if not backlog:
         return event_time.scd2_initial_load(extracts, HASHED)
+    catch_up(store, backlog, load)
     return table.read(store.latest())
 
 
-def scd2_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rebuild complete Type 2 history from the update log alone."""
     updates = read(spark, data_dir, "src_customer_updates")
-    return published(rebuild.scd2_backfill(updates, fed_by_updates(HASHED)), "scd2")
+    return published(rebuild.scd2_backfill(updates, fed_by_updates(HASHED)), "scd2", target)
 
 
-def scd2_composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_composite_key(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Type 2 history of subscriptions: a two-column key, with list and struct attributes."""
     revisions = read(spark, data_dir, "src_subscriptions")
-    return published(rebuild.scd2_backfill(revisions, SUBSCRIPTION), "subscriptions")
+    return published(rebuild.scd2_backfill(revisions, SUBSCRIPTION), "subscriptions", target)
 
 
-def scd3_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd3_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """A Type 3 table from the update log, with a previous city, plan and status."""
     remembered = (
         Remembered("city", "prev_city", "city_changed_at"),
@@ -82,13 +88,14 @@ def scd3_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     spec = replace(fed_by_updates(CUSTOMER), tracked=PROFILE, remembered=remembered)
     updates = read(spark, data_dir, "src_customer_updates")
-    return published(type3.scd3_backfill(updates, spec), "scd3")
+    return published(type3.scd3_backfill(updates, spec), "scd3", target)
 
 
-def scd2_late_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_late_arrival(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Slot the update log into the stored history by event time, keeping deletion gaps."""
     updates = read(spark, data_dir, "src_customer_updates")
-    store, spec = store_of(spark, data_dir, "scd2"), fed_by_updates(TYPE2)
+    spec = fed_by_updates(TYPE2)
+    store = with_dimensions(open_store(spark, target), data_dir, "scd2")
 
     def step(run: Run) -> None:
         stage(run, "scd2", rebuild.scd2_late_arrival(run.read("scd2"), updates, spec))
@@ -97,7 +104,9 @@ def scd2_late_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("scd2")
 
 
-def late_arrival_rekey_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_arrival_rekey_facts(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Slot the update log into the dimension under its stored keys, and repoint the charges.
 
     The charges are first keyed against the dimension as stored. One run then publishes both
@@ -106,7 +115,8 @@ def late_arrival_rekey_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     updates = read(spark, data_dir, "src_customer_updates")
     charges = read_charges(spark, data_dir)
-    store, spec = store_of(spark, data_dir, "scd2"), fed_by_updates(TYPE2)
+    spec = fed_by_updates(TYPE2)
+    store = with_dimensions(open_store(spark, target), data_dir, "scd2")
 
     def book(run: Run) -> None:
         keyed = scd2_point_in_time_join(charges, CHARGE, run.read("scd2"), spec, ["customer_key"])

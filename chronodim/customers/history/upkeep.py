@@ -10,60 +10,62 @@ from chronodim.customers.model import (
     CHARGE,
     KEY,
     LOG_LOAD_TIME,
+    SNAPSHOT_TIME,
     TYPE2,
     TYPE4,
+    open_store,
     published,
     read,
-    store_of,
+    with_dimensions,
 )
 from chronodim.functions.text import ascii_fold
 from chronodim.operators import maintenance, type4
 from chronodim.operators.identity import durable_keys
 from chronodim.operators.joins import union_all
 from chronodim.plans.late_records import add_inferred_members
+from chronodim.sources.store import Store
 from chronodim.spec import WINDOW_COLUMNS
 
 # An address that more customers than this have held is a placeholder, not a person.
 MAX_EMAIL_HOLDERS = 20
 
 
-def scd2_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_repair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Rewrite the Type 2 table without overlaps, needless versions, or wrong flags and hashes."""
-    repaired = _rewrite(spark, data_dir, "repair", lambda dim: maintenance.scd2_repair(dim, TYPE2))
-    return repaired.drop(*TYPE2.stamps)
+    store = with_dimensions(open_store(spark, target), data_dir, "scd2")
+    _rewrite(store, "repair", lambda dim: maintenance.scd2_repair(dim, TYPE2))
+    return store.read("scd2").drop(*TYPE2.stamps)
 
 
-def scd2_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_rollback(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Undo every Type 2 load made after the audit time."""
-    return _rewrite(
-        spark, data_dir, "rollback", lambda dim: maintenance.scd2_rollback(dim, TYPE2, AUDIT_TIME)
-    )
+    store = with_dimensions(open_store(spark, target), data_dir, "scd2")
+    _rewrite(store, "rollback", lambda dim: maintenance.scd2_rollback(dim, TYPE2, AUDIT_TIME))
+    return store.read("scd2")
 
 
-def scd2_rehash(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_rehash(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Move the Type 2 table to the collision-safe hash; returns each version's old and new hash."""
-    _rewrite(spark, data_dir, "rehash", lambda dim: maintenance.scd2_rehash(dim, TYPE2, "safe"))
+    store = with_dimensions(open_store(spark, target), data_dir, "scd2")
+    _rewrite(store, "rehash", lambda dim: maintenance.scd2_rehash(dim, TYPE2, "safe"))
     return maintenance.rehash_report(read(spark, data_dir, "dim_customer_scd2"), TYPE2, "safe")
 
 
-def _rewrite(
-    spark: SparkSession, data_dir: str, run_id: str, change: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    store = store_of(spark, data_dir, "scd2")
-    store.run_once(run_id, None, lambda run: run.replace("scd2", change(run.read("scd2"))))
-    return store.read("scd2")
+def _rewrite(store: Store, run_id: str, change: Callable[[DataFrame], DataFrame]) -> None:
+    store.run_once(run_id, SNAPSHOT_TIME, lambda run: run.replace("scd2", change(run.read("scd2"))))
 
 
-def scd4_to_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd4_to_scd2(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Convert the Type 4 tables into versions with validity windows."""
     current = read(spark, data_dir, "dim_customer_scd4_current")
     history = read(spark, data_dir, "dim_customer_scd4_history")
-    return published(type4.scd4_to_scd2(current, history, TYPE4), "scd2")
+    return published(type4.scd4_to_scd2(current, history, TYPE4), "scd2", target)
 
 
-def inferred_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def inferred_members(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Add placeholder versions for charges that precede their customer, and return them."""
-    charges, store = read(spark, data_dir, "usage_charges"), store_of(spark, data_dir, "scd2")
+    charges = read(spark, data_dir, "usage_charges")
+    store = with_dimensions(open_store(spark, target), data_dir, "scd2")
     store.run_once(
         "placeholders",
         LOG_LOAD_TIME,

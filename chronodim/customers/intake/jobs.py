@@ -11,7 +11,7 @@ from chronodim.customers.model import (
     LOG_LOAD_TIME,
     SNAPSHOT_TIME,
     fed_by_updates,
-    new_store,
+    open_store,
     read,
 )
 from chronodim.operators import dedupe
@@ -38,9 +38,10 @@ def source_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_union("source_format", {each.format: each.read(spark) for each in sources})
 
 
-def source_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_lines_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Parse landed JSON lines into a typed table and a quarantine; returns every line's verdict."""
-    lines, store = read(spark, data_dir, "src_customer_lines"), new_store(spark)
+    lines = read(spark, data_dir, "src_customer_lines")
+    store = open_store(spark, target)
     store.run_once(
         "ingest",
         SNAPSHOT_TIME,
@@ -62,9 +63,10 @@ def source_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return schema_drift(read(spark, data_dir, "src_customer_lines"), CUSTOMER_LINE)
 
 
-def stage_source(spark: SparkSession, data_dir: str) -> DataFrame:
+def stage_source(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Write each customer's newest update, hashed and stamped, as a table for loads to share."""
-    updates, store = read(spark, data_dir, "src_customer_updates"), new_store(spark)
+    updates = read(spark, data_dir, "src_customer_updates")
+    store = open_store(spark, target)
     staged = dedupe.stage_source(updates, fed_by_updates(HASHED), LOG_LOAD_TIME)
     store.run_once("stage", LOG_LOAD_TIME, lambda run: stage(run, "staged", staged))
     return store.read("staged").select(
@@ -72,9 +74,12 @@ def stage_source(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def extract_completeness_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+def extract_completeness_guard(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Release complete daily extracts and hold back truncated ones; returns the verdicts."""
-    extracts, store = read(spark, data_dir, "src_customers_daily"), new_store(spark)
+    extracts = read(spark, data_dir, "src_customers_daily")
+    store = open_store(spark, target)
     store.run_once(
         "guard",
         SNAPSHOT_TIME,

@@ -17,9 +17,9 @@ from chronodim.customers.model import (
     SNAPSHOT_TIME,
     TYPE2,
     TYPE4,
-    new_store,
+    open_store,
     read,
-    store_of,
+    with_dimensions,
 )
 from chronodim.functions.time import instant
 from chronodim.operators.dedupe import latest_per_key
@@ -29,30 +29,41 @@ from chronodim.operators.keys import highest_key
 from chronodim.operators.schema import overwrite_schema, versioned_schema
 from chronodim.operators.type2 import CLOSE_MISSING
 from chronodim.plans.backlog import ExtractStep, catch_up, extract_run_id
-from chronodim.plans.steps import append_history, load_type1, load_type2, load_type4
+from chronodim.plans.steps import (
+    append_history,
+    load_split_type2,
+    load_type1,
+    load_type4,
+    read_split_type2,
+)
 from chronodim.sources.store import Run, Store
 from chronodim.spec import WINDOW_COLUMNS
 
+# Over many runs, Type 2 keeps its closed rows apart, so that each is written only once.
+SPLIT_TABLES = ("scd2", "scd2_closed")
 TIME_TRAVEL_READS = (datetime(2024, 4, 3), datetime(2024, 4, 5, 12))
 
 
-def scd2_snapshot_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_snapshot_check(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Build forward-only history from the extracts, comparing columns and closing deletions."""
-    extracts, store = read(spark, data_dir, "src_customers_daily"), new_store(spark)
+    extracts = read(spark, data_dir, "src_customers_daily")
+    store = open_store(spark, target)
     spec = replace(CUSTOMER, insert_only=("updated_at",))
     schema = versioned_schema(extracts.schema, spec)
 
     def load(run: Run, extract: DataFrame) -> None:
-        load_type2(run, "snapshot", extract, spec, CLOSE_MISSING, repeats="newest")
+        load_split_type2(run, *SPLIT_TABLES, extract, spec, CLOSE_MISSING, repeats="newest")
 
-    store.run_once("create", None, lambda run: run.create("snapshot", schema))
+    store.run_once("create", None, lambda run: run.create("scd2", schema))
     catch_up(store, each_extract(extracts, "extracted_at"), load)
-    return store.read("snapshot").select(*KEY, *ATTRIBUTES, "updated_at", *WINDOW_COLUMNS)
+    versions = read_split_type2(store.latest(), *SPLIT_TABLES)
+    return versions.select(*KEY, *ATTRIBUTES, "updated_at", *WINDOW_COLUMNS)
 
 
-def table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+def table_as_of(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Overwrite a current table with each extract, then read it as it stood at two past times."""
-    extracts, store = read(spark, data_dir, "src_customers_daily"), new_store(spark)
+    extracts = read(spark, data_dir, "src_customers_daily")
+    store = open_store(spark, target)
     spec = replace(TYPE4, surrogate=None)
     schema = overwrite_schema(extracts.schema, spec)
 
@@ -68,24 +79,28 @@ def table_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([as_of(time) for time in TIME_TRAVEL_READS])
 
 
-def scd2_catch_up_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_catch_up_resume(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Load all extracts into the Type 2 dimension across a stop; returns the final table."""
     extracts = read(spark, data_dir, "src_customers_daily")
-    store = store_of(spark, data_dir, "scd2")
+    store = with_dimensions(open_store(spark, target), data_dir, "scd2")
 
     def load(run: Run, extract: DataFrame) -> None:
-        load_type2(run, "scd2", extract, TYPE2, CLOSE_MISSING, repeats="newest")
+        load_split_type2(run, *SPLIT_TABLES, extract, TYPE2, CLOSE_MISSING, repeats="newest")
 
     _catch_up_across_a_stop(store, extracts, load, done_before_stop=load)
-    return store.read("scd2")
+    return read_split_type2(store.latest(), *SPLIT_TABLES)
 
 
-def scd4_catch_up_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd4_catch_up_resume(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Load all extracts into Type 4 across a stop between its two writes; returns new history."""
     extracts = read(spark, data_dir, "src_customers_daily")
     tables = ("scd4_current", "scd4_history")
-    store = store_of(spark, data_dir, *tables)
-    last_stored_key = highest_key(store.read("scd4_history"), "history_key")
+    store = with_dimensions(open_store(spark, target), data_dir, *tables)
+    last_stored_key = highest_key(read(spark, data_dir, "dim_customer_scd4_history"), "history_key")
 
     def load(run: Run, extract: DataFrame) -> None:
         load_type4(run, *tables, extract, TYPE4, repeats="newest")
@@ -106,5 +121,6 @@ def _catch_up_across_a_stop(
         halfway = len(backlog) // 2
         catch_up(store, backlog[:halfway], load)
         time, extract = backlog[halfway]
-        done_before_stop(store.begin(extract_run_id(time), time), extract)
+        if not store.finished(extract_run_id(time)):
+            done_before_stop(store.begin(extract_run_id(time), time), extract)
     catch_up(Store(store.spark, store.location), backlog, load)

@@ -7,18 +7,20 @@ from chronodim.customers.model import (
     KEY,
     SNAPSHOT_TIME,
     WAREHOUSE,
-    adopt_dimensions,
     read,
+    with_dimensions,
 )
 from chronodim.operators.joins import labelled_union
 from chronodim.plans.daily import DIMENSION_TABLES, Warehouse, daily_load
 from chronodim.session import new_workspace
 
 
-def dimensions_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def dimensions_first_load(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Create the five tables in an empty location and load the snapshot; returns them stacked."""
     snapshot = read(spark, data_dir, "src_customers")
-    warehouse = Warehouse(spark, new_workspace(spark), WAREHOUSE)
+    warehouse = Warehouse(spark, target or new_workspace(spark), WAREHOUSE)
     warehouse.load(snapshot, "first", SNAPSHOT_TIME)
     load_times = dict.fromkeys(["dbt_updated_at", "valid_from", "changed_at"], "loaded_at")
     tables = {
@@ -31,10 +33,12 @@ def dimensions_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_load_all_types(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_load_all_types(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Load the snapshot into all stored dimensions; returns what was written to each table."""
-    location = new_workspace(spark)
+    location = target or new_workspace(spark)
     for dimension, store in Warehouse(spark, location, WAREHOUSE).stores.items():
-        adopt_dimensions(store, data_dir, *DIMENSION_TABLES[dimension])
+        with_dimensions(store, data_dir, *DIMENSION_TABLES[dimension])
     snapshot = read(spark, data_dir, "src_customers")
     return daily_load(snapshot, location, "snapshot", SNAPSHOT_TIME, WAREHOUSE)

@@ -14,30 +14,34 @@ from chronodim.customers.model import (
     TYPE3,
     TYPE4,
     fed_by_updates,
+    open_store,
     read,
-    store_of,
+    with_dimensions,
 )
 from chronodim.functions.compare import loose_change, null_safe_change
 from chronodim.functions.time import instant
-from chronodim.operators import merge
+from chronodim.operators import merge, type3
 from chronodim.operators.constraints import require_key
 from chronodim.operators.dedupe import latest_per_key
 from chronodim.operators.joins import labelled_union
 from chronodim.operators.type1 import saved_since_last_load
 from chronodim.plans.steps import load_type1, load_type3, load_type4, upsert_type1
+from chronodim.sources.store import Run
 
 
-def scd1_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd1_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Overwrite changed customers from the snapshot and insert new ones; returns the new table."""
-    snapshot, store = read(spark, data_dir, "src_customers"), store_of(spark, data_dir, "scd1")
+    snapshot = read(spark, data_dir, "src_customers")
+    store = with_dimensions(open_store(spark, target), data_dir, "scd1")
     store.run_once("snapshot", SNAPSHOT_TIME, lambda run: load_type1(run, "scd1", snapshot, TYPE1))
     return store.read("scd1")
 
 
-def scd1_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd1_dedup_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load Type 1 from each customer's newest update, under the loose test of change."""
     updates = read(spark, data_dir, "src_customer_updates")
-    store, spec = store_of(spark, data_dir, "scd1"), fed_by_updates(TYPE1)
+    spec = fed_by_updates(TYPE1)
+    store = with_dimensions(open_store(spark, target), data_dir, "scd1")
     store.run_once(
         "updates",
         LOG_LOAD_TIME,
@@ -46,17 +50,39 @@ def scd1_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("scd1")
 
 
-def scd1_upsert_on_conflict(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd1_upsert_on_conflict(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Upsert only the customers saved since the last load; returns the rows that were written."""
-    snapshot, store = read(spark, data_dir, "src_customers"), store_of(spark, data_dir, "scd1")
-    delta = saved_since_last_load(store.read("scd1"), snapshot, TYPE1)
-    store.run_once("delta", SNAPSHOT_TIME, lambda run: upsert_type1(run, "scd1", delta, TYPE1))
+    snapshot = read(spark, data_dir, "src_customers")
+    store = with_dimensions(open_store(spark, target), data_dir, "scd1")
+
+    def step(run: Run) -> None:
+        upsert_type1(run, "scd1", saved_since_last_load(run.read("scd1"), snapshot, TYPE1), TYPE1)
+
+    store.run_once("delta", SNAPSHOT_TIME, step)
     return store.read("scd1_changes")
 
 
-def scd3_shift_on_any_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd3_insert_new(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Add the snapshot's unknown customers to the Type 3 table, leaving stored rows alone."""
+    snapshot = read(spark, data_dir, "src_customers")
+    store = with_dimensions(open_store(spark, target), data_dir, "scd3")
+
+    def step(run: Run) -> None:
+        require_key(snapshot, TYPE3.keys)
+        run.replace("scd3", type3.scd3_insert_new(run.read("scd3"), snapshot, TYPE3, run.at))
+
+    store.run_once("newcomers", SNAPSHOT_TIME, step)
+    return store.read("scd3")
+
+
+def scd3_shift_on_any_change(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Load Type 3 from the snapshot, remembering the plan held before any kind of change."""
-    snapshot, store = read(spark, data_dir, "src_customers"), store_of(spark, data_dir, "scd3")
+    snapshot = read(spark, data_dir, "src_customers")
+    store = with_dimensions(open_store(spark, target), data_dir, "scd3")
     store.run_once(
         "snapshot",
         SNAPSHOT_TIME,
@@ -65,10 +91,13 @@ def scd3_shift_on_any_change(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("scd3")
 
 
-def scd3_shift_on_column_change(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd3_shift_on_column_change(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Load Type 3 from the newest updates, moving the previous plan only with the plan itself."""
     updates = read(spark, data_dir, "src_customer_updates")
-    store, spec = store_of(spark, data_dir, "scd3"), fed_by_updates(TYPE3)
+    spec = fed_by_updates(TYPE3)
+    store = with_dimensions(open_store(spark, target), data_dir, "scd3")
     store.run_once(
         "updates",
         LOG_LOAD_TIME,
@@ -77,10 +106,10 @@ def scd3_shift_on_column_change(spark: SparkSession, data_dir: str) -> DataFrame
     return store.read("scd3")
 
 
-def scd4_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd4_history_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Log changed customers' old values, then overwrite them; returns both tables, stacked."""
     snapshot = read(spark, data_dir, "src_customers")
-    store = store_of(spark, data_dir, "scd4_current", "scd4_history")
+    store = with_dimensions(open_store(spark, target), data_dir, "scd4_current", "scd4_history")
     store.run_once(
         "snapshot",
         SNAPSHOT_TIME,

@@ -14,20 +14,15 @@ from chronodim.customers.model import (
     TYPE2,
     declared,
     fed_by_updates,
-    new_store,
+    open_store,
     read,
-    store_of,
+    with_dimensions,
 )
+from chronodim.operators import type2
 from chronodim.operators.dedupe import stage_source
 from chronodim.operators.joins import labelled_union
 from chronodim.operators.schema import versioned_schema
-from chronodim.operators.type2 import (
-    CLOSE_MISSING,
-    KEEP_MATCHING,
-    Type2Rules,
-    scd2_changes,
-    scd2_soft_delete,
-)
+from chronodim.operators.type2 import CLOSE_MISSING, KEEP_MATCHING, Type2Rules
 from chronodim.plans.steps import load_split_type2, load_type2, stage
 from chronodim.sources.store import Run
 
@@ -41,32 +36,36 @@ def change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview a load: the snapshot's rows that are new or changed against the current versions."""
     dim = read(spark, data_dir, "dim_customer_scd2")
     snapshot = read(spark, data_dir, "src_customers")
-    changes = scd2_changes(dim, snapshot, TYPE2)
+    changes = type2.scd2_changes(dim, snapshot, TYPE2)
     return changes.select(*KEY, "change_type", *ATTRIBUTES, "updated_at", "hashdiff")
 
 
-def scd2_hashdiff_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_hashdiff_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Version changed customers by hash, open new ones and close missing ones."""
-    return _load_snapshot(spark, data_dir, CLOSE_MISSING)
+    return _load_snapshot(spark, data_dir, target, CLOSE_MISSING)
 
 
-def scd2_tombstone(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_tombstone(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the snapshot, ending each missing customer's history with a ``deleted`` version."""
-    return _load_snapshot(spark, data_dir, TOMBSTONE_MISSING)
+    return _load_snapshot(spark, data_dir, target, TOMBSTONE_MISSING)
 
 
-def _load_snapshot(spark: SparkSession, data_dir: str, rules: Type2Rules) -> DataFrame:
-    snapshot, store = read(spark, data_dir, "src_customers"), store_of(spark, data_dir, "scd2")
+def _load_snapshot(
+    spark: SparkSession, data_dir: str, target: str | None, rules: Type2Rules
+) -> DataFrame:
+    snapshot = read(spark, data_dir, "src_customers")
+    store = with_dimensions(open_store(spark, target), data_dir, "scd2")
     store.run_once(
         "snapshot", SNAPSHOT_TIME, lambda run: load_type2(run, "scd2", snapshot, TYPE2, rules)
     )
     return store.read("scd2")
 
 
-def scd2_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_dedup_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Stage each customer's newest update, expire the versions it changes and open successors."""
     updates = read(spark, data_dir, "src_customer_updates")
-    store, spec = store_of(spark, data_dir, "scd2"), fed_by_updates(TYPE2)
+    spec = fed_by_updates(TYPE2)
+    store = with_dimensions(open_store(spark, target), data_dir, "scd2")
 
     def step(run: Run) -> None:
         staged = stage(run, "staged", stage_source(updates, spec, run.at))
@@ -76,20 +75,21 @@ def scd2_dedup_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read("scd2")
 
 
-def scd2_expire_then_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_expire_then_insert(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Split the dimension into current and closed rows, then load it without rewriting history.
 
     Returns the new current rows and the rows that the load closed.
     """
     dim = read(spark, data_dir, "dim_customer_scd2")
     snapshot = read(spark, data_dir, "src_customers")
-    store = new_store(spark)
-
-    def split(run: Run) -> None:
-        run.replace("current", dim.where("is_current"))
-        run.replace("closed", dim.where("NOT is_current"))
-
-    store.run_once("split", None, split)
+    store = open_store(spark, target)
+    store.run_once(
+        "split",
+        None,
+        lambda run: run.replace_and_archive("current", "closed", dim, done=~dim.is_current),
+    )
     store.run_once(
         "snapshot",
         SNAPSHOT_TIME,
@@ -100,23 +100,34 @@ def scd2_expire_then_insert(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_union("destination", written)
 
 
-def scd2_delete_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_soft_delete(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Close the current versions of customers who left the source, and change nothing else."""
+    return _close_missing(spark, data_dir, target, flag=False)
+
+
+def scd2_delete_flag(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Close the current versions of customers who left the source, and mark them ``is_deleted``."""
-    snapshot, store = read(spark, data_dir, "src_customers"), store_of(spark, data_dir, "scd2")
+    return _close_missing(spark, data_dir, target, flag=True)
+
+
+def _close_missing(spark: SparkSession, data_dir: str, target: str | None, flag: bool) -> DataFrame:
+    snapshot = read(spark, data_dir, "src_customers")
+    store = with_dimensions(open_store(spark, target), data_dir, "scd2")
 
     def step(run: Run) -> None:
-        stage(run, "scd2", scd2_soft_delete(run.read("scd2"), snapshot, TYPE2, run.at, flag=True))
+        stage(run, "scd2", type2.scd2_soft_delete(run.read("scd2"), snapshot, TYPE2, run.at, flag))
 
     store.run_once("deletions", SNAPSHOT_TIME, step)
     return store.read("scd2")
 
 
-def scd2_mixed_tracking(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_mixed_tracking(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Load the snapshot with email corrected throughout history and the rest versioned.
 
     The stored hash covers email and would go stale, so this table does without it.
     """
-    snapshot, store = read(spark, data_dir, "src_customers"), new_store(spark)
+    snapshot = read(spark, data_dir, "src_customers")
+    store = open_store(spark, target)
     stored = declared(data_dir, "dim_customer_scd2").location
     schema = versioned_schema(snapshot.schema, EMAIL_CORRECTED)
     store.run_once("adopt", None, lambda run: run.adopt("scd2", stored, schema))

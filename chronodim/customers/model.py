@@ -10,7 +10,7 @@ from chronodim.plans.daily import WarehouseSpec
 from chronodim.session import new_workspace
 from chronodim.sources.declared import Source
 from chronodim.sources.lines import LineFormat
-from chronodim.sources.store import Store
+from chronodim.sources.store import Run, Store
 from chronodim.spec import DimSpec, Remembered
 
 KEY = ("customer_id",)
@@ -103,29 +103,25 @@ def read_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     return read(spark, data_dir, "usage_charges").select(*CHARGE_COLUMNS)
 
 
-def adopt_dimensions(store: Store, data_dir: str, *tables: str) -> None:
-    """Start ``store`` from the stored ``dim_customer_<table>`` tables, without copying them."""
-    run = store.begin("adopt", None)
-    for table in tables:
-        stored = declared(data_dir, f"dim_customer_{table}")
-        run.adopt(table, stored.location, stored.schema)
-    run.commit()
+def open_store(spark: SparkSession, target: str | None = None) -> Store:
+    """The store at ``target``, or an empty one in a new shared folder."""
+    return Store(spark, target or new_workspace(spark))
 
 
-def new_store(spark: SparkSession) -> Store:
-    """An empty store in a new shared folder."""
-    return Store(spark, new_workspace(spark))
+def with_dimensions(store: Store, data_dir: str, *tables: str) -> Store:
+    """Start ``tables``, such as ``scd2``, from the stored dimensions, without copying those."""
 
+    def adopt(run: Run) -> None:
+        for table in tables:
+            stored = declared(data_dir, f"dim_customer_{table}")
+            run.adopt(table, stored.location, stored.schema)
 
-def store_of(spark: SparkSession, data_dir: str, *tables: str) -> Store:
-    """A new store whose ``tables``, such as ``scd2``, start as the stored dimensions."""
-    store = new_store(spark)
-    adopt_dimensions(store, data_dir, *tables)
+    store.run_once("adopt", None, adopt)
     return store
 
 
-def published(rows: DataFrame, table: str) -> DataFrame:
-    """Write ``rows`` as the one table of a new store, and return them as read back."""
-    store = new_store(rows.sparkSession)
+def published(rows: DataFrame, table: str, target: str | None) -> DataFrame:
+    """Write ``rows`` as the one table of a store, and return them as read back."""
+    store = open_store(rows.sparkSession, target)
     store.run_once("build", None, lambda run: run.replace(table, rows))
     return store.read(table)

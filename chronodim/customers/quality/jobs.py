@@ -67,6 +67,11 @@ def version_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.version_counts(read(spark, data_dir, "dim_customer_scd2"), TYPE2)
 
 
+def check_multiple_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with several current versions: the check after a load that needs no source."""
+    return audits.check_multiple_current(read(spark, data_dir, "dim_customer_scd2"), TYPE2)
+
+
 def check_exactly_one_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers with several current versions, and source customers with none."""
     dim = read(spark, data_dir, "dim_customer_scd2")

@@ -91,11 +91,13 @@ def dim_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return reads.current_rows(stored).join(wanted, list(KEY), "left_semi").select(*stored.columns)
 
 
-def scd2_point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_point_in_time_join(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Write every charge with the customer version that was valid when it happened."""
     charges, dim = read_charges(spark, data_dir), read(spark, data_dir, "dim_customer_scd2")
     keyed = facts.scd2_point_in_time_join(charges, CHARGE, dim, TYPE2, ["customer_key", *PROFILE])
-    return published(keyed, "charges")
+    return published(keyed, "charges", target)
 
 
 def scd2_temporal_join(spark: SparkSession, data_dir: str) -> DataFrame:

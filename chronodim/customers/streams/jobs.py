@@ -17,9 +17,9 @@ from chronodim.customers.model import (
     TYPE3,
     TYPE4,
     fed_by_updates,
-    new_store,
+    open_store,
     read,
-    store_of,
+    with_dimensions,
 )
 from chronodim.customers.reports.revenue import REVENUE
 from chronodim.operators.facts import join_periods, periods_around
@@ -32,7 +32,8 @@ from chronodim.streaming.replay import in_any_order, in_time_order, replay
 
 def stream_scd1_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the snapshot fresh from the update log; an older save never overwrites a newer one."""
-    updates, store = read(spark, data_dir, "src_customer_updates"), new_store(spark)
+    updates = read(spark, data_dir, "src_customer_updates")
+    store = open_store(spark)
     spec = fed_by_updates(CUSTOMER)
     table = dimensions.newest_wins_table("customers", spec)
     start = read(spark, data_dir, "src_customers").withColumn("update_id", F.lit(None).cast("long"))
@@ -47,7 +48,8 @@ def stream_scd1_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_scd2_late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep event-time history from the update log, whose rows can be late by years."""
-    updates, store = read(spark, data_dir, "src_customer_updates"), new_store(spark)
+    updates = read(spark, data_dir, "src_customer_updates")
+    store = open_store(spark)
     spec = fed_by_updates(CUSTOMER)
     table = version_table("versions", spec)
     replay(
@@ -61,7 +63,7 @@ def stream_scd2_late_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the daily extracts to the Type 3 dimension as they arrive."""
     extracts = read(spark, data_dir, "src_customers_daily")
-    store = store_of(spark, data_dir, "scd3")
+    store = with_dimensions(open_store(spark), data_dir, "scd3")
     replay(
         extracts,
         in_time_order(extracts, "extracted_at"),
@@ -85,7 +87,8 @@ def stream_scd4_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a replica of the CRM table from its change feed, delivered out of order."""
-    snapshot, store = read(spark, data_dir, "src_customers"), new_store(spark)
+    snapshot = read(spark, data_dir, "src_customers")
+    store = open_store(spark)
     replica = dimensions.FeedReplica("customers", KEY)
     store.run_once("snapshot", SNAPSHOT_TIME, lambda run: replica.start_from(run, snapshot))
     replay(
@@ -98,7 +101,7 @@ def stream_feed_replica(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_landed_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick up JSON exports file by file, quarantine bad lines and upsert the rest."""
-    store = new_store(spark)
+    store = open_store(spark)
     spec = replace(CUSTOMER, tiebreak=("line_id", "file_name"))
     table = dimensions.newest_wins_table("customers", spec)
     replay(
@@ -113,7 +116,7 @@ def stream_landed_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_feed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily counts of inserted, updated and deleted customers from the change feed."""
-    store = new_store(spark)
+    store = open_store(spark)
     replay(
         read(spark, data_dir, "src_customers_stream"),
         in_any_order("change_id"),
@@ -124,7 +127,8 @@ def stream_feed_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_charge_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue by the plan and status that each customer had when charged."""
-    charges, store = read(spark, data_dir, "usage_charges"), new_store(spark)
+    charges = read(spark, data_dir, "usage_charges")
+    store = open_store(spark)
     version = ["customer_key", "plan_tier", "account_status"]
     groups = ["charge_date", "plan_tier", "account_status"]
     resolved = effective_periods(read(spark, data_dir, "dim_customer_scd2"), TYPE2, version)

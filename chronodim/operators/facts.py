@@ -14,6 +14,7 @@ from chronodim.operators.joins import as_of_join, broadcast_if_small, lookup, un
 from chronodim.operators.keys import with_new_keys
 from chronodim.operators.periods import effective_periods
 from chronodim.operators.schema import with_defaults
+from chronodim.session import checkpointed
 from chronodim.spec import DimSpec
 
 
@@ -140,7 +141,7 @@ def repoint_facts(
     The surrogate key that each fact had is kept as ``previous_key``.
     """
     window = [*spec.keys, spec.surrogate, "valid_from", "valid_to"]
-    altered = (
+    altered = checkpointed(
         union_all([before.select(*window), after.select(*window)])
         .groupBy(*window)
         .count()
@@ -148,8 +149,10 @@ def repoint_facts(
         .groupBy(*spec.keys)
         .agg(F.expr("min(valid_from) AS _since"))
     )
+    altered = broadcast_if_small(altered)
     marked = lookup(facts.withColumn("previous_key", F.col(spec.surrogate)), altered, spec.keys)
     is_affected = F.expr(f"({quote(fact.time)} >= _since) IS TRUE")
-    affected = marked.where(is_affected).drop("_since", spec.surrogate)
-    repointed = scd2_point_in_time_join(affected, fact, after, spec, [spec.surrogate])
+    affected = checkpointed(marked.where(is_affected).drop("_since", spec.surrogate))
+    versions = checkpointed(lookup(after.select(*window), altered, spec.keys, "left_semi"))
+    repointed = scd2_point_in_time_join(affected, fact, versions, spec, [spec.surrogate])
     return marked.where(~is_affected).drop("_since").unionByName(repointed)

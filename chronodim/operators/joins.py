@@ -32,7 +32,7 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Dat
     """Measure ``rows``, and mark them for broadcast only if they fit in ``max_bytes``.
 
     Larger inputs come back unmarked and are joined by shuffle. The measure is the size of the
-    rows as JSON, which overstates their size in memory.
+    rows as JSON, which is close to their size in memory.
     """
     as_json = "to_json(struct(*), map('ignoreNullFields', 'false'))"
     size = rows.selectExpr(f"coalesce(sum(octet_length({as_json})), 0)").first()[0]

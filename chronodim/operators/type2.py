@@ -106,18 +106,27 @@ def scd2_apply(
     spec: DimSpec,
     run_ts: datetime,
     rules: Type2Rules = IGNORE_MISSING,
+    archive: DataFrame | None = None,
 ) -> DataFrame:
-    """The dimension after closing and opening the versions that ``changes`` call for."""
+    """The dimension after closing and opening the versions that ``changes`` call for.
+
+    Pass closed rows that are stored apart from ``dim`` as ``archive``. They are not returned,
+    but their surrogate keys are not given out again.
+    """
     if rules.on_missing == "flag":
         dim = _with_delete_flag(dim)
+    stored = dim if archive is None else union_all([dim, archive])
+    opened = with_new_keys(_to_open(dim, changes, spec, rules), stored, spec.surrogate, spec.keys)
+    defaults = {"is_current": True, "is_deleted": False}
+    defaults |= dict.fromkeys(["valid_from", *spec.stamps], run_ts)
     return (
         dim.where("NOT is_current")
-        .unionByName(scd2_expire(current_rows(dim), changes, spec, run_ts, rules))
-        .unionByName(scd2_successors(dim, changes, spec, run_ts, rules))
+        .unionByName(_expire(current_rows(dim), changes, spec, run_ts, rules))
+        .unionByName(with_defaults(opened, dim.schema, defaults))
     )
 
 
-def scd2_expire(
+def _expire(
     current: DataFrame, changes: DataFrame, spec: DimSpec, run_ts: datetime, rules: Type2Rules
 ) -> DataFrame:
     """Every row of ``current``, with those that ``changes`` supersede closed at ``run_ts``."""
@@ -133,26 +142,17 @@ def scd2_expire(
     return _close(marked, run_ts, rules).drop("_change", "_state")
 
 
-def scd2_successors(
-    dim: DataFrame, changes: DataFrame, spec: DimSpec, run_ts: datetime, rules: Type2Rules
-) -> DataFrame:
-    """The versions that ``changes`` open at ``run_ts``, with surrogate keys above ``dim``'s."""
+def _to_open(dim: DataFrame, changes: DataFrame, spec: DimSpec, rules: Type2Rules) -> DataFrame:
+    """The keys and values of the versions that ``changes`` open."""
     opened = changes.where("change_type != 'missing'").select(*spec.keys, *spec.version_values)
-    if rules.keep_matching:
-        same_version = [*spec.keys, "_state"]
-        opened = opened.withColumn("_state", version_state(opened, spec))
-        still_open = (
-            current_rows(dim)
-            .select(*spec.keys, version_state(dim, spec).alias("_state"))
-            .join(opened, same_version, "left_semi")
-            .select(*spec.keys)
-            .distinct()
-        )
-        opened = opened.join(still_open, list(spec.keys), "left_anti")
-    defaults = {"is_current": True, "is_deleted": False}
-    defaults |= dict.fromkeys(["valid_from", *spec.stamps], run_ts)
-    keyed = with_new_keys(opened, dim, spec.surrogate, spec.keys)
-    return with_defaults(keyed, dim.schema, defaults)
+    if not rules.keep_matching:
+        return opened
+    wanted, held = (
+        rows.select(*spec.keys, version_state(rows, spec).alias("_state"))
+        for rows in (opened, current_rows(dim))
+    )
+    still_open = held.join(wanted, wanted.columns, "left_semi").select(*spec.keys).distinct()
+    return opened.join(still_open, list(spec.keys), "left_anti")
 
 
 def scd2_soft_delete(

@@ -8,7 +8,7 @@ a change *replaced*, stamped when they ended, and the reads here rely on that.
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronodim.functions.columns import pack
@@ -38,23 +38,24 @@ def scd4_history_log(
         .join(incoming, list(spec.keys))
         .where(null_safe_change("target", "source", spec.tracked, current.schema))
     )
-    return _logged(changed, [*spec.keys, *spec.tracked], run_ts, changed_by)
+    return _logged(changed, [*spec.keys, *spec.tracked], instant(run_ts), changed_by)
 
 
 def scd4_history_from_feed(
-    feed: DataFrame, spec: DimSpec, run_ts: datetime, changed_by: str = FEED_AUTHOR
+    feed: DataFrame, spec: DimSpec, run_ts: datetime | None, changed_by: str = FEED_AUTHOR
 ) -> DataFrame:
     """The new values of every insert and update in a change feed, once per ``change_id``.
 
-    ``feed`` may be a stream, in which case the ids seen so far are its state.
+    ``feed`` may be a stream, in which case the ids seen so far are its state. Without ``run_ts``,
+    rows take the session's local time.
     """
     columns = ["change_id", *spec.keys, *spec.tracked]
     images = feed.where("change_action = 'INSERT'").select(*columns).dropDuplicates(["change_id"])
-    return _logged(images, columns, run_ts, changed_by)
+    return _logged(images, columns, instant(run_ts) if run_ts else F.localtimestamp(), changed_by)
 
 
-def _logged(rows: DataFrame, columns: Sequence[str], at: datetime, author: str) -> DataFrame:
-    return rows.select(*columns, instant(at).alias("changed_at"), F.lit(author).alias("changed_by"))
+def _logged(rows: DataFrame, columns: Sequence[str], at: Column, author: str) -> DataFrame:
+    return rows.select(*columns, at.alias("changed_at"), F.lit(author).alias("changed_by"))
 
 
 def scd4_last_change(history: DataFrame, spec: DimSpec, at: datetime) -> DataFrame:

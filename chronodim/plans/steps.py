@@ -12,9 +12,10 @@ from chronodim.functions.compare import ChangeTest, null_safe_change
 from chronodim.operators import type1, type2, type3, type4
 from chronodim.operators.constraints import require_key
 from chronodim.operators.dedupe import latest_per_key
+from chronodim.operators.joins import union_all
 from chronodim.operators.keys import with_new_keys
 from chronodim.operators.type2 import IGNORE_MISSING, Type2Rules
-from chronodim.sources.store import Run
+from chronodim.sources.store import Run, Tables
 from chronodim.spec import DimSpec
 
 Repeats = Literal["refuse", "newest", "none"]
@@ -90,17 +91,23 @@ def load_split_type2(
     """Load a Type 2 dimension whose current and closed rows are stored apart.
 
     Old history is never rewritten, so the cost follows the number of keys, not of versions.
+    ``current_table`` may start as a whole dimension; the first load moves its closed rows out.
     """
     if spec.overwritten:
         raise ValueError("overwritten columns need closed rows rewritten; use load_type2")
     current, source = run.read(current_table), one_row_per_key(source, spec, repeats)
-    dim = current.unionByName(run.read(closed_table))
+    archive = run.read(closed_table) if closed_table in run else None
     changes = type2.scd2_changes(current, source, spec, rules)
     changes = stage(run, f"{current_table}_changes", changes)
-    expired = type2.scd2_expire(current, changes, spec, run.at, rules)
-    successors = type2.scd2_successors(dim, changes, spec, run.at, rules)
-    run.append(closed_table, expired.where("NOT is_current"))
-    run.replace(current_table, expired.where("is_current").unionByName(successors))
+    loaded = type2.scd2_apply(current, changes, spec, run.at, rules, archive)
+    run.drop(current_table)
+    run.replace_and_archive(current_table, closed_table, loaded, done=~loaded.is_current)
+
+
+def read_split_type2(tables: Tables, current_table: str, closed_table: str) -> DataFrame:
+    """The whole of a dimension that :func:`load_split_type2` maintains."""
+    parts = [name for name in (current_table, closed_table) if name in tables]
+    return union_all([tables.read(name) for name in parts])
 
 
 def load_type3(

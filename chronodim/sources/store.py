@@ -16,7 +16,7 @@ from datetime import datetime, timedelta
 from typing import Self
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chronodim.errors import OutsideRetention, RunOutOfOrder
@@ -106,25 +106,46 @@ class Run(Tables):
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as read back."""
-        return self._write(table, rows, keep_stored=False)
+        folder = self._new_folder(rows, table)
+        rows.write.parquet(folder)
+        self._set_folders(table, [folder])
+        return self.read_last_write(table)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to the table, and return just them as read back."""
-        return self._write(table, rows, keep_stored=True)
+        folder = self._new_folder(rows, table)
+        rows.write.parquet(folder)
+        self._set_folders(table, [*self.files[table].folders, folder])
+        return self.read_last_write(table)
+
+    def replace_and_archive(self, table: str, archive: str, rows: DataFrame, done: Column) -> None:
+        """Append the ``rows`` that are ``done`` to ``archive``, and make the others ``table``.
+
+        One job writes both parts, so ``rows`` are computed only once.
+        """
+        folder = Folder(self.spark, self._new_folder(rows, table, archive))
+        parts = rows.withColumn("_archived", done.eqNullSafe(True))
+        parts.write.partitionBy("_archived").parquet(folder.location)
+        for name, part, kept in (
+            (table, "_archived=false", []),
+            (archive, "_archived=true", self.files[archive].folders),
+        ):
+            folder.make(part)
+            self._set_folders(name, [*kept, f"{folder.location}/{part}"])
 
     def commit(self) -> None:
         """Make all of the run's writes visible at once."""
         self._store.publish(self)
 
-    def _write(self, table: str, rows: DataFrame, keep_stored: bool) -> DataFrame:
-        self.create(table, rows.schema)
-        stored, schema = self.files[table], self.schema(table)
-        require_schema(rows.schema, schema, table)
-        folder = f"{self._store.location}/{table}/{self.receipt.number:010d}-{uuid.uuid4().hex}"
-        rows.write.parquet(folder)
-        kept = stored.folders if keep_stored else []
-        self.files[table] = TableFiles(stored.schema, [*kept, folder])
-        return self._scan(schema, [folder])
+    def _new_folder(self, rows: DataFrame, *tables: str) -> str:
+        """A place for ``rows``, once it is clear that they fit the ``tables``, if those exist."""
+        for table in tables:
+            self.create(table, rows.schema)
+            require_schema(rows.schema, self.schema(table), table)
+        return f"{self._store.location}/{tables[0]}/{self.receipt.number:010d}-{uuid.uuid4().hex}"
+
+    def _set_folders(self, table: str, folders: list[str]) -> None:
+        self.files[table] = TableFiles(self.files[table].schema, folders)
 
 
 class Store:
@@ -132,7 +153,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = location.rstrip("/")
+        self.location = Folder(spark, location).absolute_location()
         self._receipts = Folder(spark, f"{self.location}/_receipts")
 
     def runs(self) -> list[Receipt]:

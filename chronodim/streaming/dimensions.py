@@ -92,9 +92,12 @@ def stream_scd2_late_updates(
 
 
 def stream_scd4_history(
-    feed: DataFrame, location: str, spec: DimSpec, clock: datetime
+    feed: DataFrame, location: str, spec: DimSpec, clock: datetime | None = None
 ) -> DataStreamWriter:
-    """Append every inserted row image of a change feed, once, to Parquet at ``location``."""
+    """Append every inserted row image of a change feed, once, to Parquet at ``location``.
+
+    Rows are stamped with ``clock``, or by default with the time of their batch.
+    """
     return (
         scd4_history_from_feed(feed, spec, clock)
         .writeStream.format("parquet")

@@ -9,7 +9,7 @@ import pytest
 
 from chronodim import customers
 from chronodim.customers import Job, expected_sql
-from tests.support import bag, database, plan_of
+from tests.support import bag, database, files_under, plan_of
 
 
 def jobs_with_sql() -> list[Job]:
@@ -26,8 +26,9 @@ def jobs_with_sql() -> list[Job]:
 every_job = pytest.mark.parametrize("job", jobs_with_sql(), ids=lambda job: job.__name__)
 
 
-def assert_matches_sql(spark, job: Job, data_dir: str) -> None:
-    result, expected = job(spark, data_dir), database(data_dir).execute(expected_sql(job))
+def assert_matches_sql(spark, job: Job, data_dir: str, **options) -> None:
+    result = job(spark, data_dir, **options)
+    expected = database(data_dir).execute(expected_sql(job))
     assert result.columns == [column[0] for column in expected.description]
     assert bag(result) == bag(expected.fetchall())
     plan = plan_of(result)
@@ -40,8 +41,14 @@ def test_every_sql_file_belongs_to_a_job():
 
 
 @every_job
-def test_on_rough_tables(spark, job, rough_dir):
-    assert_matches_sql(spark, job, rough_dir)
+def test_on_rough_tables_and_when_retried(spark, job, rough_dir, tmp_path):
+    if "target" not in inspect.signature(job).parameters:
+        assert_matches_sql(spark, job, rough_dir)
+        return
+    assert_matches_sql(spark, job, rough_dir, target=str(tmp_path))
+    written = files_under(tmp_path)
+    assert_matches_sql(spark, job, rough_dir, target=str(tmp_path))
+    assert written and files_under(tmp_path) == written
 
 
 @pytest.mark.exhaustive

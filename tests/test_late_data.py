@@ -5,7 +5,14 @@ from dataclasses import replace
 import pytest
 
 from chronodim import DimSpec
-from chronodim.customers.model import CHARGE, TYPE2, fed_by_updates, read, read_charges, store_of
+from chronodim.customers.model import (
+    CHARGE,
+    TYPE2,
+    fed_by_updates,
+    read,
+    read_charges,
+    with_dimensions,
+)
 from chronodim.operators.facts import inferred_members, scd2_point_in_time_join
 from chronodim.operators.rebuild import scd2_backfill, scd2_late_arrival, scd2_late_arrival_keyed
 from chronodim.plans.late_records import absorb_late_records, add_inferred_members
@@ -61,9 +68,9 @@ def test_versions_that_facts_may_point_at_survive_even_if_needless_or_replaced()
     assert spans(result.where("sk > 3")) == [("B", 2, 3), ("D", 5, 7)]
 
 
-def test_absorbing_late_records_equals_keying_all_facts_afresh(spark, rough_dir):
-    store, spec = store_of(spark, rough_dir, "scd2"), fed_by_updates(TYPE2)
-    updates, before = read(spark, rough_dir, "src_customer_updates"), store.read("scd2")
+def test_absorbing_late_records_equals_keying_all_facts_afresh(spark, rough_dir, store):
+    before = with_dimensions(store, rough_dir, "scd2").read("scd2")
+    updates, spec = read(spark, rough_dir, "src_customer_updates"), fed_by_updates(TYPE2)
 
     def keyed_against(dim):
         charges = read_charges(spark, rough_dir)
@@ -80,8 +87,8 @@ def test_absorbing_late_records_equals_keying_all_facts_afresh(spark, rough_dir)
     assert bag(scd2_late_arrival_keyed(after, updates, spec, day(401))) == bag(after)
 
 
-def test_placeholders_leave_no_early_facts(spark, rough_dir):
-    run = store_of(spark, rough_dir, "scd2").begin("placeholders", day(400))
+def test_placeholders_leave_no_early_facts(spark, rough_dir, store):
+    run = with_dimensions(store, rough_dir, "scd2").begin("placeholders", day(400))
     charges = read_charges(spark, rough_dir)
     add_inferred_members(run, "scd2", charges, TYPE2, CHARGE)
     added = run.read_last_write("scd2").select("email", "plan_tier", "dbt_created_at").distinct()

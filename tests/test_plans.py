@@ -1,7 +1,5 @@
 """Loads against stored tables: refusals, stops and restarts."""
 
-from pathlib import Path
-
 import pytest
 
 from chronodim import DimSpec
@@ -10,10 +8,11 @@ from chronodim.customers.model import COLUMNS, WAREHOUSE
 from chronodim.errors import DataCheckFailed, RunOutOfOrder, SchemaDrift
 from chronodim.operators.extracts import each_extract
 from chronodim.operators.schema import history_schema, overwrite_schema, versioned_schema
-from chronodim.operators.type2 import CLOSE_MISSING
+from chronodim.operators.type2 import FLAG_MISSING
 from chronodim.plans import daily, steps
 from chronodim.plans.backlog import catch_up, guard_extracts
 from chronodim.plans.incremental import full_refresh, incremental_materialize, version_table
+from chronodim.sources.store import Run
 from tests.support import bag, day, files_under, frame, spans
 
 SOURCE = "id INT, v STRING, updated_at TIMESTAMP_NTZ"
@@ -81,22 +80,18 @@ def test_catching_up_skips_finished_extracts_and_refuses_older_ones(store):
         catch_up(store, backlog(("C", 2)), load)
 
 
-def load_across_a_stop(store, monkeypatch, load, appended_table):
-    """Load A, B and C, the last one first failing after its append. Returns what was visible."""
+def load_across_a_stop(store, monkeypatch, load, history, failing_call):
+    """Load A, B and C. The run for C first fails once, after it has written to ``history``."""
     catch_up(store, backlog(("A", 1), ("B", 2)), load)
-    settled = files_under(Path(store.location) / appended_table)
-
-    def stop_after_append(run, extract):
-        append = run.append
-        monkeypatch.setattr(run, "append", lambda *args: lose_connection(append(*args)))
-        load(run, extract)
+    settled, written = set(store.read(history).inputFiles()), files_under(store.location)
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(Run, failing_call, lose_connection)
+        catch_up(store, backlog(("C", 3)), load)
+    assert written.items() < files_under(store.location).items()
+    assert set(store.read(history).inputFiles()) == settled
 
-    with pytest.raises(ConnectionError):
-        catch_up(store, backlog(("C", 3)), stop_after_append)
-    visible = store.read(appended_table).count()
     catch_up(store, backlog(("C", 3)), load)
-    assert settled.items() < files_under(Path(store.location) / appended_table).items()
-    return visible
+    assert set(store.read(history).inputFiles()) > settled
 
 
 def test_type4_history_is_appended_once_across_a_stop(store, monkeypatch):
@@ -105,19 +100,18 @@ def test_type4_history_is_appended_once_across_a_stop(store, monkeypatch):
         run.create("history", history_schema(extract.schema, SPEC))
         steps.load_type4(run, "current", "history", extract, SPEC)
 
-    assert load_across_a_stop(store, monkeypatch, load, "history") == 1
+    load_across_a_stop(store, monkeypatch, load, "history", failing_call="replace")
     logged = store.read("history").orderBy("history_key").select("v", "changed_at").collect()
     assert logged == [("A", day(2)), ("B", day(3))]
 
 
 def load_split(run, extract):
-    for table in ("current", "closed"):
-        run.create(table, versioned_schema(extract.schema, KEYED))
-    steps.load_split_type2(run, "current", "closed", extract, KEYED, CLOSE_MISSING)
+    run.create("current", versioned_schema(extract.schema, KEYED))
+    steps.load_split_type2(run, "current", "closed", extract, KEYED, FLAG_MISSING)
 
 
 def test_closed_versions_are_appended_once_across_a_stop(store, monkeypatch):
-    assert load_across_a_stop(store, monkeypatch, load_split, "closed") == 1
+    load_across_a_stop(store, monkeypatch, load_split, "closed", failing_call="commit")
     assert spans(store.read("closed")) == [("A", 1, 2), ("B", 2, 3)]
     assert spans(store.read("current")) == [("C", 3, None)]
 
