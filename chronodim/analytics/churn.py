@@ -19,7 +19,8 @@ HISTORY_FEATURES = ("tenure_days", "settled_days", "versions", "recent_versions"
 
 # A segment's own churn rate counts as much as the overall rate once it has this many members.
 SMOOTHING_MEMBERS = 5
-RIDGE_PENALTY = 0.5
+# Likewise, features get about half their fitted weight with this many churners to learn from.
+SMOOTHING_CHURNERS = 100
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,7 @@ def churn_scores(
         featuresCol="_features",
         offsetCol="_log_odds",
         predictionCol="churn_score",
-        regParam=RIDGE_PENALTY,
+        regParam=SMOOTHING_CHURNERS / churners,
         tol=1e-3,
     )
     labelled = with_rates(training).withColumns(inputs)

@@ -71,9 +71,10 @@ def heavy_keys(log: DataFrame, key: str, min_share: float) -> DataFrame:
     Only those are then counted one by one, so the many light keys are never shuffled.
     """
     keys = log.where(all_filled([key])).select(key)
-    candidates = keys.freqItems([key], min_share / 2).select(
-        F.explode(f"{key}_freqItems").alias(key), F.lit(True).alias("_candidate")
-    )
+    # One task merges the sketches, so their number must not grow with the number of input files.
+    tasks = int(log.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sketch = keys.coalesce(tasks).freqItems([key], min_share / 2).toDF("items")
+    candidates = sketch.select(F.explode("items").alias(key), F.lit(True).alias("_candidate"))
     counts = (
         keys.join(F.broadcast(candidates), key, "left")
         .groupBy(F.when(F.col("_candidate"), F.col(key)).alias(key))

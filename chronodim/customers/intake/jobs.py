@@ -17,11 +17,10 @@ from chronodim.customers.model import (
 from chronodim.operators import dedupe
 from chronodim.operators.joins import labelled_union, union_all
 from chronodim.plans.backlog import guard_extracts
-from chronodim.plans.ingest import ingest_lines
+from chronodim.plans.ingest import ingest_lines, ingest_loadable_files
 from chronodim.plans.steps import stage
 from chronodim.session import concurrently, new_workspace
 from chronodim.sources.declared import Source
-from chronodim.sources.lines import schema_drift
 
 EXCHANGE_FORMATS = ("csv", "json", "parquet")
 MAX_MISSING_PERCENT = 5
@@ -54,13 +53,23 @@ def source_lines_ingest(spark: SparkSession, data_dir: str, target: str | None =
     return union_all([tables.read("quarantine").drop("raw_line"), accepted])
 
 
-def source_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per landed file, the columns that it adds or lacks.
+def source_schema_drift(
+    spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Load the landed files that have the declared columns; returns how each file differs.
 
-    :func:`~chronodim.plans.ingest.ingest_lines` runs the same check, and by default refuses a
-    file that is not ``loadable`` before writing anything.
+    Nothing of a drifted file is written. With ``strict``, it fails the whole load.
     """
-    return schema_drift(read(spark, data_dir, "src_customer_lines"), CUSTOMER_LINE)
+    lines = read(spark, data_dir, "src_customer_lines")
+    store = open_store(spark, target)
+    store.run_once(
+        "ingest",
+        SNAPSHOT_TIME,
+        lambda run: ingest_loadable_files(
+            run, "customers", "quarantine", "files", lines, CUSTOMER_LINE, strict=strict
+        ),
+    )
+    return store.read("files")
 
 
 def stage_source(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

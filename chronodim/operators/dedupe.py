@@ -75,7 +75,7 @@ def last_per_instant(
 def usable_rows(source: DataFrame, spec: DimSpec) -> DataFrame:
     """The dimension's columns of the source rows that have both a key and an event time."""
     columns = dict.fromkeys([*spec.keys, *spec.attributes, *spec.source_order])
-    return source.where(all_filled([*spec.keys, spec.event_time])).select(*columns)
+    return source.where(all_filled([*spec.keys, spec.event_time])).selectExpr(*map(quote, columns))
 
 
 def latest_per_key(source: DataFrame, spec: DimSpec) -> DataFrame:

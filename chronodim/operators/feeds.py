@@ -133,7 +133,7 @@ def _replay_findings(
                  WHEN _before._image != _image THEN 'stale_image' END"""
     )
     return (
-        Timeline.of(steps, keys, FEED_ORDER, dedupe=lambda rows: rows.distinct())
+        Timeline.of_distinct(steps, keys, FEED_ORDER)
         .scan(_before=Previous("struct(change_action, _image)"))
         .rows.select(*keys, "change_id", finding.alias("finding"))
         .where("change_id IS NOT NULL AND finding IS NOT NULL")

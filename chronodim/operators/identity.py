@@ -22,12 +22,13 @@ def durable_keys(holdings: DataFrame, key: str, handle: str, max_holders: int) -
     A handle with more than ``max_holders`` keys is a placeholder and links nobody.
     """
     held = holdings.select(F.col(key).alias("member"), F.col(handle).alias("handle"))
+    named = held.where("handle IS NOT NULL")
     shared = (
-        held.groupBy("handle")
+        named.groupBy("handle")
         .agg(F.expr("min(member) AS anchor"), F.expr("count(DISTINCT member) AS holders"))
         .where(f"holders BETWEEN 2 AND {max_holders}")
     )
-    links = lookup(held, shared, ["handle"], "inner").where("member != anchor")
+    links = lookup(named, shared, ["handle"], "inner").where("member != anchor")
     stars = connected_components(links.select("member", "anchor").distinct())
     sizes = stars.groupBy("anchor").agg(F.expr("count(*) + 1 AS group_size"))
     anchored = (

@@ -73,29 +73,24 @@ def as_of_join(
             struct column of that name, null where no row has started yet.
         sized_by: Cheap stand-ins for costly histories, used only to find hot keys.
     """
-    timed = facts.withColumn("_at", F.col(at))
-    starts = [
-        history.where(all_filled([*keys, "valid_from"])).select(
-            *keys,
-            F.col("valid_from").alias("_at"),
-            pack(c for c in history.columns if c not in keys).alias(name),
-        )
-        for name, history in histories.items()
-    ]
-    stand_ins = [
-        history.select(*keys, F.col("valid_from").alias("_at"))
-        for history in sized_by or histories.values()
-    ]
-    # History rows have no fact id, so they sort before the facts of the same instant.
-    timeline = Timeline.of(
-        union_all([timed, *starts]),
-        keys,
-        ["_at", fact_id],
-        dedupe=lambda rows: rows.distinct(),
-        sized_by=union_all([timed, *stand_ins]),
+
+    def timed(rows: DataFrame, time: str, turn: int, *columns: Column | str) -> DataFrame:
+        return rows.select(*columns, F.col(time).alias("_at"), F.lit(turn).alias("_turn"))
+
+    # At one instant, the histories take their turns before the facts.
+    events = [timed(facts, at, len(histories), "*")]
+    stand_ins = events + [timed(h, "valid_from", 0, *keys) for h in sized_by or histories.values()]
+    for turn, (name, history) in enumerate(histories.items()):
+        row = pack(c for c in history.columns if c not in keys).alias(name)
+        usable = history.where(all_filled([*keys, "valid_from"]))
+        events.append(timed(usable, "valid_from", turn, *keys, row))
+    order = ["_at", "_turn", fact_id]
+    return (
+        Timeline.of_distinct(union_all(events), keys, order, sized_by=union_all(stand_ins))
+        .scan(**{name: LastFilled(quote(name)) for name in histories})
+        .rows.where(f"_turn = {len(histories)}")
+        .drop("_at", "_turn")
     )
-    carried = timeline.scan(**{name: LastFilled(quote(name)) for name in histories})
-    return carried.rows.where(all_filled([fact_id])).drop("_at")
 
 
 def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chronodim.functions.columns import quote
 from chronodim.functions.hashing import hashdiff
 from chronodim.operators.timeline import RunningCount, Timeline
 
@@ -48,11 +47,11 @@ def with_consecutive_keys(
     of it are numbered side by side and then offset by the sizes of the ranges before them, which
     takes more than one pass over the rows.
     """
-    sequence = Timeline.of(rows, [], order, dedupe=lambda copies: copies.distinct())
-    numbered = sequence.scan(_number=RunningCount()).rows
+    numbered = Timeline.of_distinct(rows, [], order).scan(_number=RunningCount()).rows
     return numbered.withColumn(name, highest_key(stored, name) + F.col("_number")).drop("_number")
 
 
 def highest_key(stored: DataFrame, name: str) -> Column:
     """The greatest stored key, or 0 for an empty table, as a scalar subquery."""
-    return stored.selectExpr(f"coalesce(max({quote(name)}), 0L)").scalar()
+    greatest = stored.select(name).orderBy(name, ascending=False).limit(1)
+    return F.coalesce(greatest.scalar(), F.lit(0)).cast("long")

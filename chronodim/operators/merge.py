@@ -51,7 +51,7 @@ def keyed_merge(
             for name, value in update.items()
         }
         paired = target.alias("target").join(incoming, list(keys), "left")
-        merged = paired.withColumns(updated).select(*target.columns)
+        merged = paired.withColumns(updated).selectExpr(*map(quote, target.columns))
     if insert:
         unmatched = delta.join(target.select(*keys), list(keys), "left_anti")
         keyed = with_new_keys(unmatched, target, surrogate, keys)

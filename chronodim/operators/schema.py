@@ -17,6 +17,7 @@ from pyspark.sql.types import (
 )
 
 from chronodim.errors import SchemaDrift
+from chronodim.functions.columns import quote
 from chronodim.functions.time import instant
 from chronodim.spec import DimSpec
 
@@ -85,7 +86,8 @@ def with_defaults(
         for field in schema
         if field.name not in rows.columns
     }
-    return rows.withColumns(omitted).select(*schema.names)
+    filled = rows.withColumns(omitted) if omitted else rows
+    return filled.selectExpr(*map(quote, schema.names))
 
 
 def require_schema(actual: StructType, expected: StructType, table: str) -> None:

@@ -15,6 +15,8 @@ The sample only places the cuts. Results are exact wherever they fall.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -174,15 +176,31 @@ class Timeline:
             sized_by: Where ``rows`` are costly to compute, a cheap frame to sample instead, with
                 the same key and order columns in about the same distribution.
         """
-        slicing = slice_hot_keys(rows if sized_by is None else sized_by, keys, order)
-        hot = None
-        if slicing:
-            hot, rows = rows.where(slicing.is_hot), rows.where(~slicing.is_hot)
-            hot = dedupe(hot) if dedupe else hot
-            hot = checkpointed(hot.withColumn("_slice", slicing.number))
+        ordinary, hot = _set_hot_keys_aside(rows, keys, order, dedupe, sized_by)
         if dedupe:
-            rows = dedupe(rows.repartition(*keys) if keys else rows)
-        return cls(keys, order, rows, hot)
+            ordinary = dedupe(ordinary.repartition(*keys) if keys else ordinary)
+        return cls(keys, order, ordinary, hot)
+
+    @classmethod
+    def of_distinct(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        *,
+        sized_by: DataFrame | None = None,
+    ) -> Self:
+        """Like :meth:`of`, where rows that tie in key and order are copies, to be kept once.
+
+        The sort puts the copies of an ordinary key side by side, so they need no aggregation.
+        """
+        ordinary, hot = _set_hot_keys_aside(rows, keys, order, lambda r: r.distinct(), sized_by)
+        window = Window.partitionBy(*keys).orderBy(*order)
+        is_first = F.row_number().over(window) == 1
+        ties = (F.equal_null(name, F.lag(name).over(window)) for name in order)
+        is_copy = reduce(and_, ties, ~is_first)
+        firsts = ordinary.withColumn("_is_copy", is_copy).where("NOT _is_copy").drop("_is_copy")
+        return cls(keys, order, firsts, hot)
 
     def regroup(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Self:
         """A timeline of rows derived from this one, grouped by the same keys or more.
@@ -231,3 +249,22 @@ class Timeline:
         same_slice = F.expr(" AND ".join(f"{quote(g)} <=> _group.{quote(g)}" for g in groups))
         joined = self.hot.join(F.broadcast(inheritance), same_slice, "left")
         return joined.withColumns(values).drop("_group", "_inherited")
+
+
+def _set_hot_keys_aside(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    dedupe: Callable[[DataFrame], DataFrame] | None,
+    sized_by: DataFrame | None,
+) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of ordinary keys, and those of hot ones with their ``_slice``.
+
+    Every scan reads the hot rows twice, so they are checkpointed.
+    """
+    slicing = slice_hot_keys(rows if sized_by is None else sized_by, keys, order)
+    if slicing is None:
+        return rows, None
+    hot = rows.where(slicing.is_hot)
+    sliced = (dedupe(hot) if dedupe else hot).withColumn("_slice", slicing.number)
+    return rows.where(~slicing.is_hot), checkpointed(sliced)

@@ -1,8 +1,8 @@
 """Type 2 by the load's clock: close a changed key's version and open its successor.
 
 A load has two halves. :func:`scd2_changes` compares the source with a narrow summary of the
-current rows. :func:`scd2_apply` then needs only that change set, which is usually small, so a job
-that stores it in between never shuffles the dimension's attributes. Closed rows join nothing.
+current rows. :func:`scd2_apply` then needs only that change set. If it is stored in between, and
+small enough to broadcast, the dimension's attributes are never shuffled. Closed rows join nothing.
 
 Sources have one row per key. The dimension may be damaged: "current" means ``is_current``, and
 a key may have any number of such rows.

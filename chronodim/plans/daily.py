@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chronodim.errors import ChronodimError
-from chronodim.functions.columns import quote, quoted
+from chronodim.functions.columns import quote
 from chronodim.functions.time import instant_sql
 from chronodim.operators.constraints import require_key
-from chronodim.operators.joins import union_all
+from chronodim.operators.joins import labelled_union, union_all
 from chronodim.operators.schema import history_schema, overwrite_schema, versioned_schema
 from chronodim.operators.type2 import CLOSE_MISSING
 from chronodim.plans.steps import load_type1, load_type2, load_type3, load_type4
@@ -69,12 +69,14 @@ class Warehouse:
     def load(self, source: DataFrame, run_id: str, at: datetime) -> list[str]:
         """Load a complete snapshot into every dimension that has not yet finished ``run_id``.
 
-        A source with a null or repeated key is refused before anything is written. Returns the
-        dimensions that this call loaded.
+        A source with a null or repeated key is refused before anything is written. A restart
+        keeps the load time of the dimensions that did finish. Returns those that it loaded.
         """
         specs = self.specs
         require_key(source, specs.type1.keys)
         self.create(source.schema)
+        receipts = (store.finished(run_id) for store in self.stores.values())
+        at = next((receipt.at for receipt in receipts if receipt), at)
 
         def step(dimension: str, run: Run) -> None:
             tables = DIMENSION_TABLES[dimension]
@@ -105,46 +107,40 @@ class Warehouse:
             "scd4_current": self.specs.type4.stamps,
             "scd4_history": ("changed_at",),
         }
-        tallies = []
+        counts = {}
         for dimension, tables in DIMENSION_TABLES.items():
             receipt = self.stores[dimension].finished(run_id)
             if receipt is None:
                 raise ChronodimError(f"run {run_id} has not finished in {dimension}")
             before, after = self.stores[dimension].around(receipt)
             for table in tables:
-                tallies += [
-                    _tally(before.read(table), table, stamps[table], receipt.at, sign=-1),
-                    _tally(after.read(table), table, stamps[table], receipt.at, sign=1),
-                ]
-        every_table = self.spark.range(1).select(
-            F.explode(F.lit(list(stamps))).alias("table_name"), F.lit(0).alias("sign")
-        )
+                tests = (f"{quote(stamp)} = {instant_sql(receipt.at)}" for stamp in stamps[table])
+                counts[table] = _tally(before.read(table), after.read(table), " OR ".join(tests))
         return (
-            union_all([every_table, *tallies])
+            labelled_union("table_name", counts)
             .groupBy("table_name", "stamped_row")
-            .agg(F.expr("sum(sign) AS gained"), F.expr("count_if(sign = 1) AS stored"))
+            .agg(F.expr("sum(sign) AS gained"), F.expr("count_if(sign = 1) AS held"))
             .groupBy("table_name")
             .agg(
-                F.expr("sum(gained) AS inserted"),
-                F.expr("count_if(stamped_row IS NOT NULL AND gained > 0) - sum(gained) AS updated"),
-                F.expr("sum(stored) AS rows_after"),
+                F.expr("sum(gained) FILTER (WHERE stamped_row IS NULL) AS inserted"),
+                F.expr("count(stamped_row) FILTER (WHERE gained > 0) AS written"),
+                F.expr("sum(held) FILTER (WHERE stamped_row IS NULL) AS rows_after"),
             )
+            .selectExpr("table_name", "inserted", "written - inserted AS updated", "rows_after")
         )
 
 
-def _tally(
-    rows: DataFrame, table: str, stamps: tuple[str, ...], at: datetime, sign: int
-) -> DataFrame:
-    """Signed rows, of which only those stamped ``at`` are told apart.
+def _tally(before: DataFrame, after: DataFrame, is_stamped: str) -> DataFrame:
+    """A ``sign`` for each row before (-1) and after (1), and again for each ``stamped_row``.
 
-    Summed, they leave a positive count for exactly the rows that the run at that time wrote.
+    The first kind sums to the table's growth and reads no column. The second leaves a positive
+    sum for exactly the rows that the run wrote, and skips the files that hold no such stamp.
     """
-    is_stamped = " OR ".join(f"{quote(stamp)} = {instant_sql(at)}" for stamp in stamps)
-    return rows.selectExpr(
-        f"'{table}' AS table_name",
-        f"{sign} AS sign",
-        f"if({is_stamped}, to_json(struct({quoted(rows.columns)})), NULL) AS stamped_row",
-    )
+    parts = [before.sparkSession.sql("SELECT 0 AS sign")]
+    for rows, sign in ((before, "-1 AS sign"), (after, "1 AS sign")):
+        stamped = rows.where(is_stamped).selectExpr(sign, "to_json(struct(*)) AS stamped_row")
+        parts += [rows.selectExpr(sign), stamped]
+    return union_all(parts)
 
 
 def daily_load(

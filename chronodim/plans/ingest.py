@@ -2,7 +2,14 @@
 
 from pyspark.sql import DataFrame
 
-from chronodim.sources.lines import ACCEPTED, LineFormat, parse_lines, require_no_drift
+from chronodim.operators.joins import lookup
+from chronodim.sources.lines import (
+    ACCEPTED,
+    LineFormat,
+    parse_lines,
+    require_no_drift,
+    schema_drift,
+)
 from chronodim.sources.store import Run
 
 
@@ -32,3 +39,25 @@ def ingest_lines(
     if refuse_drift:
         require_no_drift(lines, line_format)
     run.append(table, quarantine_bad_lines(run, quarantine, lines, line_format))
+
+
+def ingest_loadable_files(
+    run: Run,
+    table: str,
+    quarantine: str,
+    report: str,
+    lines: DataFrame,
+    line_format: LineFormat,
+    *,
+    strict: bool = False,
+) -> None:
+    """Ingest the files that have the declared columns, and refuse each of the others whole.
+
+    Table ``report`` gains a row per file that says how it differs. With ``strict``, one drifted
+    file fails the whole run before it writes.
+    """
+    if strict:
+        require_no_drift(lines, line_format)
+    refused = run.append(report, schema_drift(lines, line_format)).where("NOT loadable")
+    admitted = lookup(lines, refused, ["file_name"], "left_anti")
+    ingest_lines(run, table, quarantine, admitted, line_format, refuse_drift=False)

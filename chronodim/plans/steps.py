@@ -75,7 +75,8 @@ def load_type2(
     dim, source = run.read(table), one_row_per_key(source, spec, repeats)
     changes = stage(run, f"{table}_changes", type2.scd2_changes(dim, source, spec, rules))
     loaded = type2.scd2_apply(dim, changes, spec, run.at, rules)
-    stage(run, table, type2.overwrite_history(loaded, source, spec))
+    _allow_delete_flag(run, table, rules)
+    run.replace(table, type2.overwrite_history(loaded, source, spec))
 
 
 def load_split_type2(
@@ -100,10 +101,16 @@ def load_split_type2(
     changes = type2.scd2_changes(current, source, spec, rules)
     changes = stage(run, f"{current_table}_changes", changes)
     loaded = type2.scd2_apply(current, changes, spec, run.at, rules, archive)
-    run.drop(current_table)
+    _allow_delete_flag(run, current_table, rules)
     run.replace_and_archive(current_table, closed_table, loaded, done=~loaded.is_current)
 
 
+def _allow_delete_flag(run: Run, table: str, rules: Type2Rules) -> None:
+    """The first load that flags deletions adds a column, which would otherwise count as drift."""
+    if rules.on_missing == "flag" and "is_deleted" not in run.schema(table).names:
+        run.drop(table)
+
+
 def read_split_type2(tables: Tables, current_table: str, closed_table: str) -> DataFrame:
     """The whole of a dimension that :func:`load_split_type2` maintains."""
     parts = [name for name in (current_table, closed_table) if name in tables]

@@ -17,10 +17,8 @@ class Folder:
     def _path(self, name: str = ""):
         return self._path_class(f"{self.location}/{name}")
 
-    def absolute_location(self) -> str:
+    def uri(self) -> str:
         """The location in a form that does not depend on the working directory."""
-        if self.location.startswith("/") or ":/" in self.location:
-            return self.location
         return self._files.makeQualified(self._path()).toString()
 
     def names(self, glob: str) -> list[str]:

@@ -56,6 +56,11 @@ class TableFiles:
     schema: dict
     folders: list[str]
 
+    def rebased(self, old: str, new: str) -> Self:
+        """With the folders under ``old`` named as under ``new``."""
+        moved = [new + f[len(old) :] if f.startswith(f"{old}/") else f for f in self.folders]
+        return type(self)(self.schema, moved)
+
 
 class Tables:
     """The tables of a store as one run left them."""
@@ -98,7 +103,7 @@ class Run(Tables):
 
     def adopt(self, table: str, location: str, schema: StructType) -> None:
         """Start a table from Parquet files kept elsewhere, without copying or touching them."""
-        self.files[table] = TableFiles(schema.jsonValue(), [location])
+        self.files[table] = TableFiles(schema.jsonValue(), [Folder(self.spark, location).uri()])
 
     def drop(self, *tables: str) -> None:
         """Forget tables from this run on, if they exist. Their files stay, for earlier runs."""
@@ -153,7 +158,7 @@ class Store:
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self.location = Folder(spark, location).absolute_location()
+        self.location = location.rstrip("/")
         self._receipts = Folder(spark, f"{self.location}/_receipts")
 
     def runs(self) -> list[Receipt]:
@@ -216,7 +221,10 @@ class Store:
         """Write the receipt of ``run``, provided that it still follows the last finished one."""
         if self._last(f"{run.receipt.number:010d}_"):
             raise RunOutOfOrder(f"another run finished while {run.receipt.run_id} was under way")
-        tables = {table: asdict(files) for table, files in run.files.items()}
+        # Receipts name the store's own folders relative to it, so that it can be moved or copied.
+        tables = {
+            table: asdict(files.rebased(self.location, ".")) for table, files in run.files.items()
+        }
         self._receipts.publish_text(run.receipt.file_name, json.dumps(tables))
 
     def _last(self, prefix: str = "") -> Receipt | None:
@@ -225,4 +233,5 @@ class Store:
 
     def _after(self, run: Receipt | None) -> Tables:
         tables = json.loads(self._receipts.read_text(run.file_name)) if run else {}
-        return Tables(self.spark, {table: TableFiles(**files) for table, files in tables.items()})
+        files = {name: TableFiles(**tables[name]).rebased(".", self.location) for name in tables}
+        return Tables(self.spark, files)

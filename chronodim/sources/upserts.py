@@ -35,12 +35,13 @@ class UpsertTable:
     def upsert(self, run: Run, rows: DataFrame, removed: str | None = None) -> None:
         """Apply ``rows``. Those whose boolean column ``removed`` is true delete their key.
 
-        Within one run, a row that keeps a key beats one that deletes it.
+        Within one run, a row that keeps a key beats one that deletes it. Compaction forgets
+        deleted keys; where older rows may still arrive, mark deletions in a column instead.
         """
-        keeps = ~F.col(removed) if removed else F.lit(True)
-        marks = {"_run": F.lit(run.receipt.number), "_keeps": keeps}
-        changes = rows.withColumns(marks).drop(*[removed] if removed else [])
-        schema = changes.drop(*marks).schema
+        changes = rows.withColumns({"_run": F.lit(run.receipt.number), "_keeps": F.lit(True)})
+        if removed:
+            changes = changes.withColumn("_keeps", ~F.col(removed)).drop(removed)
+        schema = changes.drop("_run", "_keeps").schema
         run.create(self.name, schema)
         require_schema(schema, run.schema(self.name), self.name)
         run.append(self._changes, changes)

@@ -50,7 +50,8 @@ def test_a_restarted_daily_load_finishes_only_what_is_left(spark, tmp_path, monk
         warehouse.load(snapshot, "run", day(1))
     assert (warehouse.read("scd2").count(), warehouse.read("scd3").count()) == (2, 0)
 
-    assert warehouse.load(snapshot, "run", day(1)) == ["type3"]
+    assert warehouse.load(snapshot, "run", day(2)) == ["type3"]
+    assert warehouse.read("scd3").first().dbt_updated_at == day(1)
     written = files_under(tmp_path)
     assert warehouse.load(snapshot, "run", day(1)) == []
     warehouse.create(snapshot.schema)

@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from chronodim.customers.model import CUSTOMER_LINE, SNAPSHOT_TIME, TYPE2, read
+from chronodim.customers.reads.jobs import scd2_history
 from chronodim.errors import DataCheckFailed, SchemaDrift
 from chronodim.operators.constraints import check_columns
-from chronodim.plans.ingest import ingest_lines
+from chronodim.plans.ingest import ingest_lines, ingest_loadable_files
 from chronodim.sources.declared import Source
 from chronodim.sources.layout import LookupTable
 from chronodim.sources.lines import parse_lines
@@ -102,6 +103,27 @@ def test_a_drifted_file_fails_before_anything_is_written(store):
     assert not files_under(store.location)
 
 
+def test_only_files_with_the_declared_columns_are_loaded(store):
+    fields = dict.fromkeys(CUSTOMER_LINE.schema.names) | {"updated_at": "2024-01-01 00:00:00"}
+    sound = json.dumps(fields | {"customer_id": 1})
+    drifted = json.dumps(fields | {"customer_id": 2, "loyalty": "A"})
+    landed = frame(LINES, [(1, "sound", sound), (2, "drifted", sound), (3, "drifted", drifted)])
+    run = store.begin("ingest", day(1))
+    with pytest.raises(SchemaDrift):
+        ingest_loadable_files(run, "good", "bad", "files", landed, CUSTOMER_LINE, strict=True)
+    ingest_loadable_files(run, "good", "bad", "files", landed, CUSTOMER_LINE)
+    assert bag(run.read("good").select("line_id")) == bag([(1,)])
+    assert run.read("bad").isEmpty()
+
+
+def test_the_history_export_is_in_order_across_its_files(spark, rough_dir):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        files = sorted(scd2_history(spark, rough_dir).inputFiles())
+    rows = [row[:2] for file in files for row in spark.read.parquet(file).collect()]
+    assert len(files) > 1
+    assert rows == sorted(rows)
+
+
 def test_strict_source_tests_raise_only_on_failure():
     rows = frame("id INT, email STRING", [(1, ""), (2, "")])
     assert check_columns(rows, {"id": ["unique"], "email": ["not_null"]}, strict=True).count() == 2

@@ -45,6 +45,12 @@ def test_a_failed_run_changes_no_table_and_can_be_retried(store):
     assert (bag(store.read("t")), bag(store.read("log"))) == (bag([(2,)]), bag([(7,)]))
 
 
+def test_a_store_can_be_moved(store, tmp_path):
+    put(store, "first", 1, 7)
+    moved = Path(store.location).rename(tmp_path / "moved")
+    assert bag(Store(store.spark, str(moved)).read("t")) == bag([(7,)])
+
+
 def test_a_run_from_the_past_is_refused(store):
     put(store, "first", 2, 1)
     with pytest.raises(RunOutOfOrder):

@@ -75,9 +75,7 @@ def test_a_delayed_insert_does_not_revive_a_deleted_key(feeding, store):
 
 def test_a_record_redelivered_after_a_restart_is_logged_once(spark, feeding, tmp_path):
     history = str(tmp_path / "history")
-    deliver = feeding(
-        FEED, lambda feed: dimensions.stream_scd4_history(feed, history, SPEC, day(9))
-    )
+    deliver = feeding(FEED, lambda feed: dimensions.stream_scd4_history(feed, history, SPEC))
     deliver(record(1, "INSERT"), record(2, "DELETE"))
     deliver(record(1, "INSERT"), record(3, "INSERT"))
     assert bag(spark.read.parquet(history).select("change_id")) == bag([(1,), (3,)])

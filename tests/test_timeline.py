@@ -74,8 +74,8 @@ def test_a_filter_may_empty_whole_slices(events, small_slices):
 
 
 def test_a_flood_of_copies_is_reduced_before_it_is_sliced(events, small_slices):
-    flooded = frame(COLUMNS, events[:20] + events[:1] * 500)
-    timeline = Timeline.of(flooded, KEYS, ORDER, dedupe=lambda rows: rows.distinct())
+    flooded = frame(COLUMNS, events[:20] * 2 + events[:1] * 500)
+    timeline = Timeline.of_distinct(flooded, KEYS, ORDER)
     assert timeline.hot.count() < 20
     assert bag(timeline.rows) == bag(events[:20])
 
