@@ -1,6 +1,7 @@
 """One-off work on the stored dimensions: repairs, migrations and added keys."""
 
 from collections.abc import Callable
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ from chronodim.spec import WINDOW_COLUMNS
 
 # An address that more customers than this have held is a placeholder, not a person.
 MAX_EMAIL_HOLDERS = 20
+# Loads are a day apart, so the same entry again within half a day comes from a retry.
+RETRY_WINDOW = timedelta(hours=12)
 
 
 def scd2_repair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -55,6 +58,12 @@ def _rewrite(store: Store, run_id: str, change: Callable[[DataFrame], DataFrame]
     store.run_once(run_id, SNAPSHOT_TIME, lambda run: run.replace("scd2", change(run.read("scd2"))))
 
 
+def scd4_drop_retries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Write a copy of the Type 4 history without the rows that retried loads logged twice."""
+    history = read(spark, data_dir, "dim_customer_scd4_history")
+    return published(type4.scd4_drop_retries(history, TYPE4, RETRY_WINDOW), "scd4_history", target)
+
+
 def scd4_to_scd2(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Convert the Type 4 tables into versions with validity windows."""
     current = read(spark, data_dir, "dim_customer_scd4_current")

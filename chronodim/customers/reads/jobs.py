@@ -25,7 +25,7 @@ from chronodim.operators import facts, reads, type3, type4
 from chronodim.operators.joins import overlap_join
 from chronodim.operators.rebuild import scd2_backfill
 from chronodim.session import new_workspace
-from chronodim.sources.layout import LookupTable
+from chronodim.sources.layout import LookupTable, buckets_for
 from chronodim.spec import WINDOW_COLUMNS
 
 
@@ -80,13 +80,14 @@ def scd4_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the Type 2 table for cheap lookups, and fetch the snapshot's customers from it."""
+    dim = read(spark, data_dir, "dim_customer_scd2")
     table = LookupTable(
         name=f"customer_versions_{uuid.uuid4().hex}",
         location=f"{new_workspace(spark)}/scd2",
         spec=TYPE2,
-        buckets=int(spark.conf.get("spark.sql.shuffle.partitions")),
+        buckets=buckets_for(dim),
     )
-    stored = table.write(read(spark, data_dir, "dim_customer_scd2"))
+    stored = table.write(dim)
     wanted = read(spark, data_dir, "src_customers").select(*KEY)
     return reads.current_rows(stored).join(wanted, list(KEY), "left_semi").select(*stored.columns)
 

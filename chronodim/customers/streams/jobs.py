@@ -27,6 +27,7 @@ from chronodim.operators.periods import effective_periods
 from chronodim.plans.incremental import version_table
 from chronodim.session import new_workspace
 from chronodim.streaming import dimensions, totals
+from chronodim.streaming.followers import FeedHistory, FeedReplica
 from chronodim.streaming.replay import in_any_order, in_time_order, replay
 
 
@@ -89,7 +90,7 @@ def stream_feed_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a replica of the CRM table from its change feed, delivered out of order."""
     snapshot = read(spark, data_dir, "src_customers")
     store = open_store(spark)
-    replica = dimensions.FeedReplica("customers", KEY)
+    replica = FeedReplica("customers", KEY)
     store.run_once("snapshot", SNAPSHOT_TIME, lambda run: replica.start_from(run, snapshot))
     replay(
         read(spark, data_dir, "src_customers_stream"),
@@ -99,6 +100,20 @@ def stream_feed_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     return replica.read(store.latest())
 
 
+def stream_scd2_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep Type 2 history, with deletes and returns, from the feed delivered out of order."""
+    snapshot = read(spark, data_dir, "src_customers")
+    store = open_store(spark)
+    history = FeedHistory("versions", CUSTOMER)
+    store.run_once("snapshot", SNAPSHOT_TIME, lambda run: history.start_from(run, snapshot))
+    replay(
+        read(spark, data_dir, "src_customers_stream"),
+        in_any_order("change_id"),
+        lambda stream: history.follow(stream, store),
+    )
+    return history.read(store.latest())
+
+
 def stream_landed_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick up JSON exports file by file, quarantine bad lines and upsert the rest."""
     store = open_store(spark)

@@ -19,7 +19,10 @@ def extract_times(extracts: DataFrame, taken_at: str) -> list[datetime]:
 
 
 def each_extract(extracts: DataFrame, taken_at: str) -> list[tuple[datetime, DataFrame]]:
-    """Each extract's time and rows, oldest first."""
+    """Each extract's time and rows, oldest first.
+
+    The filter reaches the scan, so a table partitioned by ``taken_at`` is read only once in all.
+    """
     return [
         (time, extracts.where(F.col(taken_at) == instant(time)).drop(taken_at))
         for time in extract_times(extracts, taken_at)

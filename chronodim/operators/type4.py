@@ -6,14 +6,14 @@ a change *replaced*, stamped when they ended, and the reads here rely on that.
 """
 
 from collections.abc import Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronodim.functions.columns import pack
-from chronodim.functions.compare import null_safe_change
-from chronodim.functions.time import END_OF_TIME, instant
+from chronodim.functions.compare import comparable_struct, null_safe_change
+from chronodim.functions.time import END_OF_TIME, instant, seconds_between
 from chronodim.operators.dedupe import first_per_group, last_per_group
 from chronodim.operators.joins import union_all
 from chronodim.operators.timeline import Previous, RunningCount, Timeline
@@ -84,6 +84,23 @@ def scd4_as_of(current: DataFrame, history: DataFrame, spec: DimSpec, at: dateti
     )
 
 
+def scd4_drop_retries(history: DataFrame, spec: DimSpec, within: timedelta) -> DataFrame:
+    """The history without the rows that a retried load logged a second time.
+
+    A load that stops between its two writes logs the same old values again when it is rerun.
+    Such a row repeats its predecessor's values and author, at most ``within`` later.
+    """
+    entry = comparable_struct(history, [*spec.tracked, "changed_by"])
+    pause = seconds_between(F.col("_before.changed_at"), F.col("changed_at"))
+    is_retry = F.expr("_entry <=> _before._entry") & (pause <= within.total_seconds())
+    return (
+        Timeline.of(history.withColumn("_entry", entry), spec.keys, ["changed_at", "history_key"])
+        .scan(_before=Previous("struct(_entry, changed_at)"))
+        .rows.where(~is_retry)
+        .select(*history.columns)
+    )
+
+
 def scd4_to_scd2(current: DataFrame, history: DataFrame, spec: DimSpec) -> DataFrame:
     """Numbered Type 2 versions from a Type 4 pair of tables.
 

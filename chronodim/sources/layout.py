@@ -14,6 +14,15 @@ from pyspark.sql.types import StructType
 from chronodim.functions.columns import quoted
 from chronodim.spec import DimSpec
 
+ROWS_PER_BUCKET = 5_000_000
+MIN_BUCKETS = 8
+MAX_BUCKETS = 65_536
+
+
+def buckets_for(dim: DataFrame) -> int:
+    """A bucket count that keeps a bucket, which a join reads in one task, to a few million rows."""
+    return min(max(dim.count() // ROWS_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
+
 
 @dataclass(frozen=True)
 class LookupTable:

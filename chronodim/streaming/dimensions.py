@@ -1,21 +1,18 @@
-"""Keeping dimensions and replicas up to date from streams."""
+"""Keeping dimensions up to date from streams."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from chronodim.operators.dedupe import last_per_group, latest_per_key, usable_rows
+from chronodim.operators.dedupe import latest_per_key
 from chronodim.operators.extracts import each_extract
-from chronodim.operators.feeds import FEED_ORDER, state_changes
-from chronodim.operators.rebuild import scd2_backfill, scd2_log_delta
 from chronodim.operators.type3 import scd3_merge
 from chronodim.operators.type4 import scd4_history_from_feed
+from chronodim.plans.incremental import absorb_updates
 from chronodim.plans.ingest import quarantine_bad_lines
 from chronodim.sources.lines import LineFormat
-from chronodim.sources.store import Run, Store, Tables
+from chronodim.sources.store import Run, Store
 from chronodim.sources.upserts import UpsertTable
 from chronodim.spec import DimSpec
 from chronodim.streaming.batches import each_batch
@@ -73,22 +70,10 @@ def stream_scd3_extracts(
 def stream_scd2_late_updates(
     updates: DataFrame, store: Store, table: UpsertTable, spec: DimSpec
 ) -> DataStreamWriter:
-    """Keep an event-time Type 2 table equal to a backfill from all updates received so far.
-
-    Updates that changed nothing matter once a late one lands between them, so all are kept, in
-    ``<table>_log``. A batch rebuilds only its own keys, and each only from its earliest update.
-    """
-    log = f"{table.name}_log"
-
-    def step(run: Run, batch: DataFrame) -> None:
-        arrived = run.append(log, usable_rows(batch, spec))
-        if table.name not in run:
-            table.reset(run, scd2_backfill(arrived, spec))
-            return
-        changes = scd2_log_delta(table.read(run), run.read(log), arrived, spec)
-        table.upsert(run, changes, removed="removed")
-
-    return each_batch(updates, store, table.name, step)
+    """Keep an event-time Type 2 table equal to a backfill from all updates received so far."""
+    return each_batch(
+        updates, store, table.name, lambda run, batch: absorb_updates(run, table, batch, spec)
+    )
 
 
 def stream_scd4_history(
@@ -103,36 +88,3 @@ def stream_scd4_history(
         .writeStream.format("parquet")
         .options(path=location, checkpointLocation=f"{location}/_checkpoint")
     )
-
-
-class FeedReplica:
-    """A copy of a source table, kept from its change feed in whatever order that arrives.
-
-    Deleted keys stay behind as hidden rows, so that a delayed older insert cannot revive them.
-    """
-
-    def __init__(self, name: str, keys: Sequence[str]):
-        self._table = UpsertTable(name, tuple(keys), newest_by=FEED_ORDER)
-
-    def start_from(self, run: Run, snapshot: DataFrame) -> None:
-        """Fill the replica with the source's rows as of the start of the feed."""
-        bookkeeping = {
-            "committed_at": F.lit(None).cast("timestamp_ntz"),
-            "change_id": F.lit(None).cast("bigint"),
-            "is_deleted": F.lit(False),
-        }
-        self._table.reset(run, snapshot.withColumns(bookkeeping))
-
-    def follow(self, feed: DataFrame, store: Store) -> DataStreamWriter:
-        """Apply each batch of the feed to the replica."""
-        table = self._table
-
-        def step(run: Run, batch: DataFrame) -> None:
-            deciding = state_changes(batch).select(*run.schema(table.name).names)
-            table.upsert(run, last_per_group(deciding, table.keys, FEED_ORDER))
-
-        return each_batch(feed, store, table.name, step)
-
-    def read(self, tables: Tables) -> DataFrame:
-        """The live rows, each with the ``change_id`` that wrote it, or null from the snapshot."""
-        return self._table.read(tables).where("NOT is_deleted").drop("committed_at", "is_deleted")

@@ -2,17 +2,17 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from chronodim.functions.time import instant
-from chronodim.session import new_workspace
+from chronodim.session import STATE_SETTINGS, new_workspace, settings
 from chronodim.sources.declared import Source
 from chronodim.sources.files import Folder
-from chronodim.streaming.batches import drain
 
 DELIVERIES = 3
+_ALL_SUBFOLDERS = {"recursiveFileLookup": "true"}
 
 
 def in_time_order(rows: DataFrame, time: str, deliveries: int = DELIVERIES) -> Column:
@@ -38,18 +38,31 @@ def replay(rows: DataFrame, delivery: Column, job: Callable[[DataFrame], DataStr
     """
     spark = rows.sparkSession
     folder = Folder(spark, new_workspace(spark))
-    waiting = f"{folder.location}/waiting"
-    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
-    folder.make("landed")
-    landed = Source(
-        f"{folder.location}/landed", rows.schema.toDDL(), options={"recursiveFileLookup": "true"}
+    waiting, landed = (
+        Source(f"{folder.location}/{name}", rows.schema.toDDL(), options=_ALL_SUBFOLDERS)
+        for name in ("waiting", "landed")
     )
-    writer = job(landed.stream(spark))
-    names = sorted(Folder(spark, waiting).names("delivery=*"), key=len)
-    for name in names:
-        folder.move(f"waiting/{name}", f"landed/{name.replace('=', '-')}")
-        drain(writer)
-    if not names:
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.location)
+    files = len(waiting.read(spark).inputFiles())
+    if not files:
         # An empty file still makes a batch, in which the job creates its tables.
-        rows.write.parquet(f"{landed.location}/delivery-0")
-        drain(writer)
+        rows.write.parquet(f"{waiting.location}/delivery=0")
+
+    folder.make("landed")
+    writer = job(landed.stream(spark)).trigger(availableNow=True)
+    for name in sorted(Folder(spark, waiting.location).names("delivery=*"), key=len):
+        folder.move(f"waiting/{name}", f"landed/{name.replace('=', '-')}")
+        with settings(spark, _state_settings(spark, files)):
+            stream = writer.start()
+        stream.awaitTermination()
+
+
+def _state_settings(spark: SparkSession, files: int) -> dict[str, str]:
+    """State on disk, unless the session says otherwise, in no more partitions than the input fills.
+
+    Every state partition is committed in every batch, and adaptive execution never merges them.
+    """
+    allowed = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    needed = max(files, spark.sparkContext.defaultParallelism)
+    chosen = {name: spark.conf.get(name, None) or value for name, value in STATE_SETTINGS.items()}
+    return {**chosen, "spark.sql.shuffle.partitions": str(min(allowed, needed))}

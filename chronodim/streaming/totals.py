@@ -1,7 +1,7 @@
 """Running totals over streams in which a record may arrive twice, and late by any amount.
 
 The ids seen so far are streaming state. With no bound on lateness they cannot expire, so use the
-RocksDB state store of :data:`~chronodim.session.RECOMMENDED_SETTINGS`, which keeps them on disk.
+RocksDB state store of :data:`~chronodim.session.STATE_SETTINGS`, which keeps them on disk.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from chronodim.session import checkpointed
 from chronodim.sources.store import Run, Store
 from chronodim.streaming.batches import each_batch
 
@@ -31,8 +30,9 @@ def stream_totals(
     """
 
     def step(run: Run, batch: DataFrame) -> None:
-        # Every action on the batch itself would run the stateful deduplication again.
-        increments = summarize(checkpointed(batch))
+        # Work on the batch itself would repeat the deduplication for every action, and would run
+        # without adaptive execution, which Spark turns off for stateful streams.
+        increments = summarize(run.replace(f"{table}_batch", batch))
         run.create(table, increments.schema)
         combined = [
             (F.max if c.name in maxima else F.sum)(c.name).cast(c.dataType).alias(c.name)

@@ -5,9 +5,8 @@ import pytest
 
 from chronodim import Store
 from chronodim.operators.hot_keys import HOT_ROWS_SETTING
-from chronodim.session import build_session
+from chronodim.session import build_session, settings
 from tests.rough_data import RoughWarehouse, write_warehouse
-from tests.support import settings
 
 
 @pytest.fixture(scope="session", autouse=True)

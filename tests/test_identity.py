@@ -1,7 +1,8 @@
 import random
 
 from chronodim.operators import identity
-from tests.support import bag, frame, settings
+from chronodim.session import settings
+from tests.support import bag, frame
 
 
 def test_long_chains_converge_when_no_task_sees_them_whole(spark, monkeypatch):

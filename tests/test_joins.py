@@ -6,7 +6,8 @@ from chronodim import DimSpec
 from chronodim.operators.facts import FactSpec, scd2_point_in_time_join
 from chronodim.operators.joins import broadcast_if_small, lookup, overlap_join
 from chronodim.operators.periods import effective_periods
-from tests.support import bag, day, frame, plan_of, settings
+from chronodim.session import settings
+from tests.support import bag, day, frame, plan_of
 
 SPEC = DimSpec(keys=("id",), tracked=("v",), surrogate="sk")
 FACT = FactSpec(id="fact", time="at")

@@ -10,8 +10,8 @@ from chronodim.functions.compare import loose_change
 from chronodim.operators import type1, type3
 from chronodim.operators.schema import literal_rows, overwrite_schema
 from chronodim.operators.type4 import scd4_history_log
-from chronodim.session import checkpointed
-from tests.support import bag, day, frame, plan_of, settings
+from chronodim.session import checkpointed, settings
+from tests.support import bag, day, frame, plan_of
 
 SOURCE = "id INT, email STRING, city STRING, plan STRING"
 SPEC = DimSpec(keys=("id",), tracked=("city", "plan"), insert_only=("email",), loaded_at="at")

@@ -10,10 +10,11 @@ from chronodim.customers.reads.jobs import scd2_history
 from chronodim.errors import DataCheckFailed, SchemaDrift
 from chronodim.operators.constraints import check_columns
 from chronodim.plans.ingest import ingest_lines, ingest_loadable_files
+from chronodim.session import settings
 from chronodim.sources.declared import Source
 from chronodim.sources.layout import LookupTable
 from chronodim.sources.lines import parse_lines
-from tests.support import bag, day, files_under, frame, plan_of, settings
+from tests.support import bag, day, files_under, frame, plan_of
 
 LINES = "line_id BIGINT, file_name STRING, raw_line STRING"
 

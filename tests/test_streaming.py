@@ -10,6 +10,7 @@ from chronodim.sources.declared import Source
 from chronodim.sources.lines import LineFormat
 from chronodim.streaming import dimensions, totals
 from chronodim.streaming.batches import drain
+from chronodim.streaming.followers import FeedReplica
 from tests.support import arrow_table, bag, day, frame, spans
 
 SPEC = DimSpec(keys=("id",), tracked=("v",), tiebreak=("seq",))
@@ -62,7 +63,7 @@ def test_history_is_right_after_every_batch(feeding, store):
 
 
 def test_a_delayed_insert_does_not_revive_a_deleted_key(feeding, store):
-    replica, snapshot = dimensions.FeedReplica("copy", ["id"]), [(1, "A"), (2, "B")]
+    replica, snapshot = FeedReplica("copy", ["id"]), [(1, "A"), (2, "B")]
     rows = frame("id INT, v STRING", snapshot)
     store.run_once("snapshot", None, lambda run: replica.start_from(run, rows))
     deliver = feeding(FEED, lambda feed: replica.follow(feed, store))

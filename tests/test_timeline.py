@@ -3,6 +3,7 @@ from collections import defaultdict
 
 import pytest
 
+from chronodim.functions.time import END_OF_TIME
 from chronodim.operators import hot_keys
 from chronodim.operators.timeline import (
     Following,
@@ -80,6 +81,14 @@ def test_a_flood_of_copies_is_reduced_before_it_is_sliced(events, small_slices):
     assert bag(timeline.rows) == bag(events[:20])
 
 
+def test_cuts_may_fall_on_null_and_on_the_end_of_time(spark, small_slices):
+    rows = spark.range(200).selectExpr("id", f"if(id < 100, NULL, {END_OF_TIME}) AS at")
+    timeline = Timeline.of(rows, [], ["at", "id"])
+    assert timeline.hot.groupBy("_slice").count().where("count > 30").isEmpty()
+    numbered = timeline.scan(number=RunningCount()).rows.drop("at")
+    assert bag(numbered) == bag((n, n + 1) for n in range(200))
+
+
 def test_without_hot_keys_everything_shares_one_shuffle_and_sort(events):
     timeline = Timeline.of(frame(COLUMNS, events), KEYS, ORDER, dedupe=lambda rows: rows.distinct())
     chained = timeline.scan(a=Previous("seq")).where("a > 5").scan(b=Following("seq"))
