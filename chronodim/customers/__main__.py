@@ -24,9 +24,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     )
     args = parser.parse_args(argv)
 
-    snapshot = Source(args.source, COLUMNS["src_customers"], args.format).read(build_session())
+    spark, source = build_session(), Source(args.source, COLUMNS["src_customers"], args.format)
     try:
-        report = daily_load(snapshot, args.target, args.run_id, args.load_time, WAREHOUSE)
+        source.require_columns(spark)
+        report = daily_load(source.read(spark), args.target, args.run_id, args.load_time, WAREHOUSE)
     except ChronodimError as refusal:
         parser.exit(1, f"load refused: {refusal}\n")
     report.orderBy("table_name").show()

@@ -7,11 +7,13 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from chronodim.errors import SchemaDrift
+
 # Spark's text defaults trim values, cut times to milliseconds, drop NUL characters and rewrite
 # line breaks. A CSV source whose lines end in CRLF must say so with its own lineSep.
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]"}
 _LOSSLESS_OPTIONS = {
-    "json": _MICROSECONDS,
+    "json": {**_MICROSECONDS, "ignoreNullFields": "false"},
     "csv": {
         **_MICROSECONDS,
         "header": "true",
@@ -55,6 +57,17 @@ class Source:
             return spark.read.load(format="jdbc", **options).to(self.schema)
         return spark.read.load(self.location, self.format, self.columns, **self._read_options())
 
+    def require_columns(self, spark: SparkSession) -> None:
+        """Raise :class:`SchemaDrift` if the source's files lack a declared column altogether.
+
+        Parquet, ORC and JSON would read it as all null, which a load takes for a change in every
+        row. This costs a look at one footer, or a pass over JSON. Other formats fail when read.
+        """
+        if self.format in ("parquet", "orc", "json"):
+            found = spark.read.load(self.location, self.format, **self.options).columns
+            if missing := [name for name in self.schema.names if name not in found]:
+                raise SchemaDrift(f"{self.location} lacks the declared columns {missing}")
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """The files that appear at the location, as a stream."""
         options = self._read_options()

@@ -77,6 +77,15 @@ def test_a_file_that_does_not_fit_its_declaration_fails(spark, tmp_path, text):
         Source(str(tmp_path), "id INT, v STRING", "csv").read(spark).collect()
 
 
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_an_absent_column_is_told_from_an_empty_one(spark, tmp_path, file_format):
+    source = Source(str(tmp_path / "export"), "id INT, town STRING", file_format)
+    source.export(frame(source.columns, [(1, None)]))
+    source.require_columns(spark)
+    with pytest.raises(SchemaDrift, match="city"):
+        Source(source.location, "id INT, city STRING", file_format).require_columns(spark)
+
+
 def test_a_catalog_table_is_cut_to_the_declared_columns(spark):
     frame("extra INT, id INT", [(0, 1)]).createOrReplaceTempView("crm_export")
     rows = Source("crm_export", "id BIGINT", "table").read(spark)
