@@ -26,7 +26,7 @@ _BUILT_IN = {
         égorger frapper tuer
         apuñalar golpear matar matarte""",
     Role.INTENT: """
-        going gonna ll shall should want will
+        going gonna ll shall want will
         werde werden
         allons vais veux
         quiero vamos voy""",
