@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from chronodim.llm.batches import lists, row_slices
 from chronodim.llm.dedup.groups import components_of, with_component
 from chronodim.llm.dedup.sketches import ShingleSets
-from chronodim.llm.expressions import whole_row
+from chronodim.llm.expressions import carried, restored
 from chronodim.llm.runtime import ship_package, side_table, stored
+from chronodim.operators.dedupe import last_per_group
 from chronodim.operators.joins import lookup
 
 
@@ -75,15 +76,14 @@ def drop_near_duplicates(
     """Keep one row of each group of :func:`near_duplicate_groups`, and all rows without a key."""
     groups = _groups(docs, method, key, text)
     affected = stored(groups.where("id != component OR id IS NOT NULL AND n_rows > 1"))
-    rows = docs.select(whole_row(), F.col(key).alias("id"), F.col(text).alias("text"))
-    kept = rows.join(side_table(affected.select("id")), "id", "left_anti").select("row")
+    rows = docs.select(*carried(docs), F.col(key).alias("id"))
+    kept = rows.join(side_table(affected.select("id")), "id", "left_anti")
 
     repeated = affected.where("id = component").select("id")
     if not repeated.isEmpty():
-        one_row = F.max_by("row", F.struct("text")).alias("row")
-        chosen = rows.join(side_table(repeated), "id", "left_semi").groupBy("id").agg(one_row)
-        kept = kept.union(chosen.select("row"))
-    return kept.select("row.*")
+        copies = rows.join(side_table(repeated), "id", "left_semi")
+        kept = kept.unionByName(last_per_group(copies, ["id"], []))
+    return kept.select(restored(docs))
 
 
 def _groups(docs: DataFrame, method: MinHash, key: str, text: str) -> DataFrame:

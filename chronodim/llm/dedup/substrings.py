@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronodim.llm.batches import WordRuns, binaries, byte_view, ranges, row_slices, slice_ranges
-from chronodim.llm.expressions import unpack_row, whole_row
+from chronodim.llm.expressions import carried, carried_column, restored
 from chronodim.llm.runtime import ship_package, stored
 from chronodim.operators.joins import lookup
 
@@ -99,11 +99,10 @@ def remove_repeats(
             for rows in slice_ranges(texts):
                 yield _cut(texts[rows], found[rows])
 
-    joined = docs.select(whole_row(), F.col(key).alias("id")).join(repeats, "id", "left")
-    cut = without_repeats(F.col("row")[text], "repeats")
-    return unpack_row(
-        joined, {text: cut["text"], "n_words": cut["n_words"], "n_removed": cut["n_removed"]}
-    )
+    joined = docs.select(*carried(docs), F.col(key).alias("id")).join(repeats, "id", "left")
+    cut = without_repeats(carried_column(docs, text), "repeats")
+    added = {text: cut["text"], "n_words": cut["n_words"], "n_removed": cut["n_removed"]}
+    return joined.select(restored(docs, **added))
 
 
 def _seeds(texts: DataFrame, min_words: int, anchor_words: int) -> DataFrame:

@@ -1,6 +1,6 @@
 """Column expressions over texts and arrays, for the operators that stay in the JVM."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,17 +25,20 @@ def single_spaced(text: Column | str) -> Column:
     return F.trim(F.regexp_replace(or_empty(text), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
 
 
-def whole_row() -> Column:
-    """All columns as one struct, ``row``, in which their names cannot clash with working ones."""
-    return F.struct("*").alias("row")
+def carried(docs: DataFrame) -> list[Column]:
+    """All columns under neutral names, which cannot clash with an operator's working columns."""
+    return [F.col(quote(name)).alias(f"_carried_{n}") for n, name in enumerate(docs.columns)]
 
 
-def unpack_row(rows: DataFrame, added: Mapping[str, Column]) -> DataFrame:
-    """The columns in :func:`whole_row` again, with some added or replaced."""
-    row = F.col("row")
-    for name, value in added.items():
-        row = row.withField(quote(name), value)
-    return rows.select(row.alias("row")).select("row.*")
+def carried_column(docs: DataFrame, name: str) -> Column:
+    """One of the :func:`carried` columns, by the name that it had."""
+    return F.col(f"_carried_{[each.lower() for each in docs.columns].index(name.lower())}")
+
+
+def restored(docs: DataFrame, **added: Column) -> list[Column]:
+    """The :func:`carried` columns under their own names again, with some added or replaced."""
+    columns = [(name, carried_column(docs, name)) for name in docs.columns] + list(added.items())
+    return list({name.lower(): column.alias(name) for name, column in columns}.values())
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from chronodim.llm.expressions import (
     WORD,
     array_sum,
+    carried,
+    carried_column,
     let,
     or_empty,
-    unpack_row,
-    whole_row,
+    restored,
     words_of,
 )
 from chronodim.llm.runtime import side_table, stored
@@ -140,8 +141,8 @@ def apply_quality_rules(
     """
     pool = references.where("lang IS NULL").select("character_shares").first()
     character_shares = F.coalesce("character_shares", F.lit(pool and pool[0]))
-    rows = docs.select(whole_row(), F.col(lang).cast("string").alias("lang"))
-    content = or_empty(F.col("row")[text])
+    rows = docs.select(*carried(docs), F.col(lang).cast("string").alias("lang"))
+    content = or_empty(carried_column(docs, text))
 
     def measure(words: Column) -> Column:
         n_words, word_chars = F.size(words), _word_chars(words)
@@ -175,13 +176,11 @@ def apply_quality_rules(
         & is_within("character_distance", rules.max_character_distance, _CHARACTER_BINS)
         & is_within("word_distance", rules.max_word_distance, rules.common_words + 1)
     )
+    joined = rows.join(side_table(references), "lang", "left")
     # A generator evaluates the measures once, whatever is later selected or filtered on.
-    judged = (
-        rows.join(side_table(references), "lang", "left")
-        .select("row", F.inline(let(words_of(content), measure)))
-        .withColumns({"base_failed": base_failed, "kept": kept})
-    )
-    return unpack_row(judged, {name: F.col(name) for name in judged.columns if name != "row"})
+    measured = joined.select("*", F.inline(let(words_of(content), measure)))
+    measures = {name: F.col(name) for name in measured.columns[len(joined.columns) :]}
+    return measured.select(restored(docs, **measures, base_failed=base_failed, kept=kept))
 
 
 def _shares(counts: Column) -> Column:

@@ -15,7 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chronodim.llm.expressions import whole_row, words_of
+from chronodim.llm.expressions import carried, restored, words_of
 from chronodim.llm.runtime import side_table, stored
 from chronodim.operators.timeline import RunningCount, Timeline
 
@@ -96,12 +96,12 @@ def mix_sources(
     """
     seed = F.col("seed") if "seed" in rates.columns else F.lit(0)
     plan = side_table(rates.select("source", "rate", seed.alias("seed")))
-    rows = docs.select(whole_row(), F.col(key).alias("key"), F.col(source).alias("origin"))
+    rows = docs.select(*carried(docs), F.col(key).alias("key"), F.col(source).alias("origin"))
     copies = _copies(F.col("key"), F.col("rate"), F.col("seed"))
     return (
         rows.join(plan, F.expr("origin <=> source"))
-        .select("row", F.explode(F.array_repeat(F.lit(True), copies)))
-        .select("row.*")
+        .withColumn("copy", F.explode(F.array_repeat(F.lit(True), copies)))
+        .select(restored(docs))
     )
 
 
