@@ -4,25 +4,38 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from chronodim.functions.columns import quote
+from chronodim.functions.compare import comparable
 from chronodim.spec import HashEncoding
 
-# How each encoding writes one value; the results are joined by a pipe.
-_FIELD_FORMATS = {
-    "plain": "coalesce({text}, '')",
-    "safe": "coalesce(concat(octet_length({text}), ':', {text}), 'N')",
-}
+# JSON that keeps null fields, and times to the microsecond in any session time zone.
+_EXACT_JSON = """map('ignoreNullFields', 'false', 'timeZone', 'UTC',
+    'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS',
+    'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"""
 
 
-def hashdiff(columns: Sequence[str], encoding: HashEncoding = "plain") -> Column:
-    """The lower-case hex MD5 of the columns, in the given order.
+def hashdiff(
+    columns: Sequence[str], encoding: HashEncoding = "plain", schema: StructType | None = None
+) -> Column:
+    """The lower-case hex MD5 of the columns, in the given order and joined by a pipe.
 
     ``plain`` writes null as the empty string and does not escape the separator. It matches the
     digests that most warehouses hold, but cannot tell null from ``''``, nor ``('a|', 'b')`` from
-    ``('a', '|b')``. ``safe`` prefixes each value with its length in bytes and writes null as
-    ``N``, so different scalar values never share an encoding.
+    ``('a', '|b')``. ``safe`` prefixes each value with its length in bytes, writes null as ``N``
+    and nested values as JSON, so different values never share an encoding. Given the ``schema``,
+    it also ignores the order of a map's entries.
     """
-    field = _FIELD_FORMATS[encoding]
-    fields = ", ".join(field.format(text=f"CAST({quote(c)} AS STRING)") for c in columns)
-    return F.expr(f"md5(concat_ws('|', {fields}))")
+    fields = (_plain(c) if encoding == "plain" else _safe(comparable(c, schema)) for c in columns)
+    return F.expr(f"md5(concat_ws('|', {', '.join(fields)}))")
+
+
+def _plain(name: str) -> str:
+    return f"coalesce(CAST({quote(name)} AS STRING), '')"
+
+
+def _safe(value: str) -> str:
+    text = f"""if(typeof({value}) RLIKE '^(array|map|struct)<',
+        to_json(array({value}), {_EXACT_JSON}), CAST({value} AS STRING))"""
+    return f"if({value} IS NULL, 'N', concat(octet_length({text}), ':', {text}))"

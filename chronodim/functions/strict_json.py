@@ -25,6 +25,8 @@ _JSON_FORMS = {
 def json_object(text: str) -> Column:
     """Column ``text`` as a variant; null unless it is exactly one object without repeated names.
 
+    That holds for nested objects too: a repeated name anywhere shows a faulty producer.
+
     The parser ignores whatever follows the first value, so the text is put in an array before its
     own digest: the digest comes out second only if nothing else stood in between.
     """

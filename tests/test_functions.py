@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chronodim import DimSpec, Remembered
 from chronodim.functions.compare import loose_change, null_safe_change
 from chronodim.functions.hashing import hashdiff
+from chronodim.functions.strict_json import json_object
 from chronodim.functions.text import ascii_fold
 from chronodim.functions.time import covers, instant, seconds_between
 from tests.support import day, frame
@@ -23,6 +24,31 @@ def test_only_the_safe_hash_tells_null_from_empty_and_sees_a_moved_pipe():
     assert len(set(values(rows, hashdiff(["a", "b"], "safe")))) == 4
 
 
+@pytest.mark.parametrize(
+    ("kind", "different"),
+    [
+        ("ARRAY<STRING>", [["a, b"], ["a", "b"], [None], ["null"], [], [""], None]),
+        ("STRUCT<a: STRING, b: STRING>", [("x, y", "z"), ("x", "y, z"), (None, None), None]),
+        ("ARRAY<TIMESTAMP_NTZ>", [[day(0)], [day(1e-10)]]),
+    ],
+)
+def test_the_safe_hash_tells_nested_values_apart(kind, different):
+    rows = frame(f"v {kind}", zip(different))
+    assert len(set(values(rows, hashdiff(["v"], "safe")))) == len(different)
+
+
+def test_the_safe_hash_ignores_the_order_of_map_entries(spark):
+    rows = spark.sql("VALUES (map('a', 1, 'b', 2)), (map('b', 2, 'a', 1)) AS maps (v)")
+    assert len(set(values(rows, hashdiff(["v"], "safe", rows.schema)))) == 1
+
+
+def test_a_name_repeated_at_any_depth_makes_a_line_malformed():
+    # Made-up lines, the last two broken on purpose.
+    lines = ['{"a": {"a": 1}}', '{"a": 1, "a": 2}', '{"unknown": {"b": 1, "b": 2}}']
+    parsed = json_object("line").isNotNull()
+    assert values(frame("line STRING", zip(lines)), parsed) == [True, False, False]
+
+
 def test_the_safe_encoding_counts_bytes():
     rows = frame("a STRING, b STRING, c STRING, d INT", [("é", None, "", 7)])
     expected = hashlib.md5("2:é|N|0:|1:7".encode()).hexdigest()
