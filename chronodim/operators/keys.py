@@ -27,15 +27,19 @@ def with_new_keys(
     """
     if name is None:
         return rows
-    lane = F.conv(F.substring(hashdiff(identity), 1, _LANE_HEX_DIGITS), 16, 10).cast("long")
     turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*identity))
-    offset = F.expr(f"(_turn - 1L) * {_LANES} + _lane + 1")
-    return (
-        rows.withColumn("_lane", lane)
-        .withColumn("_turn", turn)
-        .withColumn(name, highest_key(stored, name) + offset)
-        .drop("_lane", "_turn")
-    )
+    in_lanes = rows.withColumn("_lane", lane_of(identity))
+    return in_lanes.withColumn(name, new_key(stored, name, F.col("_lane"), turn)).drop("_lane")
+
+
+def lane_of(identity: Sequence[str]) -> Column:
+    """The lane in which :func:`with_new_keys` counts a row."""
+    return F.conv(F.substring(hashdiff(identity), 1, _LANE_HEX_DIGITS), 16, 10).cast("long")
+
+
+def new_key(stored: DataFrame, name: str, lane: Column, turn: Column) -> Column:
+    """The key of a lane's ``turn``-th new row, counted from 1."""
+    return highest_key(stored, name) + (turn.cast("long") - 1) * _LANES + lane + 1
 
 
 def with_consecutive_keys(

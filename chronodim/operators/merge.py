@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chronodim.functions.columns import as_column, pack, quote
 from chronodim.operators.constraints import require_key
-from chronodim.operators.keys import with_new_keys
+from chronodim.operators.joins import union_all
+from chronodim.operators.keys import lane_of, new_key, with_new_keys
 from chronodim.operators.schema import with_defaults
 
 
@@ -29,8 +30,8 @@ def keyed_merge(
 ) -> DataFrame:
     """Update the target rows that the delta matches, insert the delta's other rows, or both.
 
-    Updates and inserts are separate joins rather than one full join: a small delta can then be
-    broadcast, and only the inserted rows are shuffled to get their surrogate keys.
+    Updates and inserts are separate joins, so a small delta can be broadcast and a bucketed target
+    stays put. For a delta about as large as the target, use :func:`snapshot_merge`.
 
     Args:
         update: New values by column. Expressions see both rows, as ``target`` and ``source``.
@@ -57,3 +58,47 @@ def keyed_merge(
         keyed = with_new_keys(unmatched, target, surrogate, keys)
         merged = merged.unionByName(with_defaults(keyed, target.schema))
     return merged
+
+
+def snapshot_merge(
+    target: DataFrame,
+    snapshot: DataFrame,
+    keys: Sequence[str],
+    update: Mapping[str, Column | str],
+    update_when: Column | str,
+    surrogate: str | None,
+) -> DataFrame:
+    """The upsert of :func:`keyed_merge` in one shuffle, for a source of unique, non-null keys.
+
+    Both tables are dealt into the lanes that surrogate keys are counted in, and sorted by key.
+    That one order pairs the rows and numbers the new ones.
+    """
+    sides = {"target": target, "source": snapshot}
+    both = union_all([t.select(*keys, pack(t.columns).alias(side)) for side, t in sides.items()])
+    same_key = Window.partitionBy("_lane", *keys)
+    so_far = Window.partitionBy("_lane").orderBy(*keys).rowsBetween(Window.unboundedPreceding, 0)
+    paired = (
+        both.withColumn("_lane", lane_of(keys))
+        .repartition("_lane")
+        .withColumns(
+            {
+                "source": F.first("source", ignorenulls=True).over(same_key),
+                "_is_new": F.count("target").over(same_key) == 0,
+            }
+        )
+        .where("_is_new OR target IS NOT NULL")
+        .withColumn("_turn", F.count_if("_is_new").over(so_far))
+        .withColumn("_applies", F.expr("source IS NOT NULL") & as_column(update_when))
+    )
+
+    def merged(name: str) -> Column:
+        value = F.expr(f"target.{quote(name)}")
+        if name in update:
+            value = F.when(F.col("_applies"), as_column(update[name])).otherwise(value)
+        if name == surrogate:
+            inserted = new_key(target, name, F.col("_lane"), F.col("_turn"))
+        else:
+            inserted = F.expr(f"source.{quote(name)}" if name in snapshot.columns else "NULL")
+        return F.when(F.col("_is_new"), inserted).otherwise(value).alias(name)
+
+    return paired.select(*map(merged, target.columns))

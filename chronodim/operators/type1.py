@@ -13,7 +13,7 @@ from chronodim.functions.compare import ChangeTest, null_safe_change
 from chronodim.functions.time import instant
 from chronodim.operators.joins import broadcast_if_small
 from chronodim.operators.keys import with_new_keys
-from chronodim.operators.merge import from_source, keyed_merge
+from chronodim.operators.merge import from_source, snapshot_merge
 from chronodim.operators.schema import with_defaults
 from chronodim.session import checkpointed
 from chronodim.spec import DimSpec
@@ -36,14 +36,13 @@ def scd1_merge(
 
     Unchanged rows, and keys that the source lacks, stay as they are.
     """
-    return keyed_merge(
+    return snapshot_merge(
         dim,
         stamped(source, spec, run_ts),
         spec.keys,
         update=from_source([*spec.tracked, *spec.stamps]),
         update_when=changed("target", "source", spec.tracked, dim.schema),
         surrogate=spec.surrogate,
-        check_keys=False,
     )
 
 

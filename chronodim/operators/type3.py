@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from chronodim.functions.columns import pack, quote
 from chronodim.functions.compare import null_safe_change
 from chronodim.functions.time import instant
-from chronodim.operators.dedupe import last_per_instant, usable_rows
-from chronodim.operators.merge import from_source, keyed_merge
-from chronodim.operators.timeline import Previous
+from chronodim.operators.dedupe import usable_rows
+from chronodim.operators.merge import from_source, keyed_merge, snapshot_merge
+from chronodim.operators.timeline import Previous, last_per_instant
 from chronodim.operators.type1 import stamped
 from chronodim.spec import DimSpec
 
@@ -46,14 +46,13 @@ def scd3_merge(
         update[kept.previous] = (
             replaced if shift == "any_change" else F.when(moved, replaced).otherwise(previous)
         )
-    return keyed_merge(
+    return snapshot_merge(
         dim,
         stamped(source, spec, run_ts),
         spec.keys,
         update=update,
         update_when=null_safe_change("target", "source", spec.tracked, dim.schema),
         surrogate=spec.surrogate,
-        check_keys=False,
     )
 
 

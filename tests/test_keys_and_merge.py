@@ -5,7 +5,7 @@ from chronodim import DimSpec
 from chronodim.errors import DataCheckFailed
 from chronodim.operators.dedupe import latest_per_key
 from chronodim.operators.keys import with_consecutive_keys, with_new_keys
-from chronodim.operators.merge import keyed_merge
+from chronodim.operators.merge import keyed_merge, snapshot_merge
 from chronodim.operators.schema import with_defaults
 from tests.support import bag, day, frame, plan_of
 
@@ -62,3 +62,17 @@ def test_the_newest_row_is_taken_whole_and_ties_never_depend_on_layout():
         newest = latest_per_key(frame("id INT, v STRING, updated_at TIMESTAMP_NTZ", layout), spec)
         assert bag(newest) == bag([(1, None, day(2)), (2, "b", day(1))])
     assert "partial_max" in plan_of(newest)
+
+
+def test_a_snapshot_is_merged_in_one_shuffle_with_the_same_result(spark):
+    stored = [(1, 1, "a", 0), (2, 1, "b", 0), (3, None, "c", 0), (4, 2, "d", 0), (5, 3, "e", 0)]
+    target = frame("sk BIGINT, id INT, v STRING, updates INT", stored)
+    snapshot = frame("id INT, v STRING", [(1, "a"), (2, None), *((n, "f") for n in range(9, 900))])
+    clauses = {
+        "update": {"v": "source.v", "updates": "target.updates + 1"},
+        "update_when": "target.v IS DISTINCT FROM source.v",
+        "surrogate": "sk",
+    }
+    merged = snapshot_merge(target, snapshot, ["id"], **clauses)
+    assert plan_of(merged).count("Exchange hash") == 1
+    assert bag(merged) == bag(keyed_merge(target, snapshot, ["id"], **clauses))
