@@ -9,8 +9,9 @@ Nothing is ever overwritten or deleted. A store has one writer at a time.
 """
 
 import json
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 from typing import Self
@@ -22,8 +23,13 @@ from pyspark.sql.types import StructType
 from chronodim.errors import OutsideRetention, RunOutOfOrder
 from chronodim.operators.schema import literal_rows, require_schema
 from chronodim.sources.files import Folder
+from chronodim.sources.parts import FolderTest, Parts
 
 RETENTION = timedelta(days=90)
+# How many appends of about equal age are merged into one.
+MERGE_FAN_IN = 8
+
+_WRITE_FOLDER = re.compile(r"(?P<write>.*/(?P<run>\d{10})-[0-9a-f]{32})(/[^/]+)?")
 
 
 @dataclass(frozen=True)
@@ -61,6 +67,15 @@ class TableFiles:
         moved = [new + f[len(old) :] if f.startswith(f"{old}/") else f for f in self.folders]
         return type(self)(self.schema, moved)
 
+    def writes(self) -> list[tuple[int, list[str]]]:
+        """The run number and folders of each write, oldest first; adopted files are from run 0."""
+        grouped: dict[str, tuple[int, list[str]]] = {}
+        for folder in self.folders:
+            own = _WRITE_FOLDER.fullmatch(folder)
+            write, run = (own["write"], int(own["run"])) if own else (folder, 0)
+            grouped.setdefault(write, (run, []))[1].append(folder)
+        return list(grouped.values())
+
 
 class Tables:
     """The tables of a store as one run left them."""
@@ -75,12 +90,19 @@ class Tables:
     def schema(self, table: str) -> StructType:
         return StructType.fromJson(self.files[table].schema)
 
-    def read(self, table: str) -> DataFrame:
-        return self._scan(self.schema(table), self.files[table].folders)
+    def read(self, table: str, only: FolderTest | None = None) -> DataFrame:
+        """The table's rows, or ``only`` those in some of its folders."""
+        return self._scan(self.schema(table), list(filter(only, self.files[table].folders)))
 
     def read_last_write(self, table: str) -> DataFrame:
         """Only the rows that were last appended to the table, or that last replaced it."""
-        return self._scan(self.schema(table), self.files[table].folders[-1:])
+        writes = self.files[table].writes()
+        return self._scan(self.schema(table), writes[-1][1] if writes else [])
+
+    def read_keys(self, table: str, key: str) -> DataFrame:
+        """Values of ``key`` that include its highest: one row after :meth:`Run.note_highest`."""
+        note = _highest_key_table(table)
+        return self.read(note if note in self else table).select(key)
 
     def _scan(self, schema: StructType, folders: list[str]) -> DataFrame:
         if not folders:
@@ -103,54 +125,115 @@ class Run(Tables):
 
     def adopt(self, table: str, location: str, schema: StructType) -> None:
         """Start a table from Parquet files kept elsewhere, without copying or touching them."""
+        self.drop(table)
         self.files[table] = TableFiles(schema.jsonValue(), [Folder(self.spark, location).uri()])
 
     def drop(self, *tables: str) -> None:
         """Forget tables from this run on, if they exist. Their files stay, for earlier runs."""
-        self.files = {name: files for name, files in self.files.items() if name not in tables}
-
-    def replace(self, table: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table, and return them as read back."""
-        folder = self._new_folder(rows, table)
-        rows.write.parquet(folder)
-        self._set_folders(table, [folder])
+        dropped = {*tables, *map(_highest_key_table, tables)}
+        self.files = {name: files for name, files in self.files.items() if name not in dropped}
+
+    def replace(
+        self,
+        table: str,
+        rows: DataFrame,
+        parts: Parts | None = None,
+        only: FolderTest | None = None,
+    ) -> DataFrame:
+        """Put ``rows`` in place of the table, or of ``only`` some folders; returns them as read."""
+        written = self._write(rows, table, parts)
+        kept = [folder for folder in self.files[table].folders if only and not only(folder)]
+        self._set_folders(table, [*kept, *written])
         return self.read_last_write(table)
 
-    def append(self, table: str, rows: DataFrame) -> DataFrame:
+    def append(self, table: str, rows: DataFrame, parts: Parts | None = None) -> DataFrame:
         """Add ``rows`` to the table, and return just them as read back."""
-        folder = self._new_folder(rows, table)
-        rows.write.parquet(folder)
-        self._set_folders(table, [*self.files[table].folders, folder])
-        return self.read_last_write(table)
+        return self.replace(table, rows, parts, only=lambda folder: False)
 
     def replace_and_archive(self, table: str, archive: str, rows: DataFrame, done: Column) -> None:
-        """Append the ``rows`` that are ``done`` to ``archive``, and make the others ``table``.
-
-        One job writes both parts, so ``rows`` are computed only once.
+        """Append the ``rows`` that are ``done`` to ``archive``, and make the others ``table``."""
+        self.append_apart(rows, done, (archive, rows.columns), (table, rows.columns))
+        self._set_folders(table, self.files[table].folders[-1:])
+
+    def append_apart(
+        self,
+        rows: DataFrame,
+        test: Column,
+        passing: tuple[str, Sequence[str]],
+        failing: tuple[str, Sequence[str]],
+    ) -> None:
+        """Append each row to one of two tables, each given with its columns.
+
+        One job writes both, so ``rows`` are computed only once.
         """
-        folder = Folder(self.spark, self._new_folder(rows, table, archive))
-        parts = rows.withColumn("_archived", done.eqNullSafe(True))
-        parts.write.partitionBy("_archived").parquet(folder.location)
-        for name, part, kept in (
-            (table, "_archived=false", []),
-            (archive, "_archived=true", self.files[archive].folders),
-        ):
+        for table, columns in (passing, failing):
+            self._require_fit(table, rows.select(*columns).schema)
+        folder = self._new_folder(failing[0])
+        marked = rows.withColumn("_passes", test.eqNullSafe(True))
+        marked.write.partitionBy("_passes").parquet(folder.location)
+        for table, part in ((passing[0], "_passes=true"), (failing[0], "_passes=false")):
             folder.make(part)
-            self._set_folders(name, [*kept, f"{folder.location}/{part}"])
+            self._set_folders(table, [*self.files[table].folders, f"{folder.location}/{part}"])
+
+    def merge_appends(self, table: str, parts: Parts | None = None) -> None:
+        """Merge the table's latest appends, once ``MERGE_FAN_IN`` span about equally many runs.
+
+        Called before every append, this keeps both the number of folders and the times that a row
+        is rewritten logarithmic in the number of runs. No row is dropped.
+        """
+        writes = self.files[table].writes() if table in self else []
+        runs = [0, *(run for run, _ in writes)]
+        for first in range(len(writes) - 1):
+            if 0 < (runs[first + 1] - runs[first]) * MERGE_FAN_IN <= runs[-1] - runs[first]:
+                merged = [folder for _, folders in writes[first:] for folder in folders]
+                rows = self._scan(self.schema(table), merged)
+                written = self._write(rows, table, parts, up_to_run=runs[-1])
+                folders = [*self.files[table].folders[: -len(merged)], *written]
+                self.files[table] = TableFiles(self.files[table].schema, folders)
+                return
+
+    def note_highest(self, table: str, key: str, keys_before: DataFrame | None) -> None:
+        """After an append, keep the table's highest ``key`` in one row, to spare later scans.
+
+        ``keys_before`` is what :meth:`read_keys` gave before it, or None for a new table. Any
+        other write to the table voids the note.
+        """
+        keys = self.read_last_write(table).select(key)
+        if keys_before is not None:
+            keys = keys.union(keys_before)
+        self.replace(_highest_key_table(table), keys.orderBy(key, ascending=False).limit(1))
 
     def commit(self) -> None:
         """Make all of the run's writes visible at once."""
         self._store.publish(self)
 
-    def _new_folder(self, rows: DataFrame, *tables: str) -> str:
-        """A place for ``rows``, once it is clear that they fit the ``tables``, if those exist."""
-        for table in tables:
-            self.create(table, rows.schema)
-            require_schema(rows.schema, self.schema(table), table)
-        return f"{self._store.location}/{tables[0]}/{self.receipt.number:010d}-{uuid.uuid4().hex}"
+    def _write(
+        self, rows: DataFrame, table: str, parts: Parts | None, up_to_run: int | None = None
+    ) -> list[str]:
+        self._require_fit(table, rows.schema)
+        folder = self._new_folder(table, up_to_run)
+        if parts is None:
+            rows.write.parquet(folder.location)
+            return [folder.location]
+        parts.write(rows, folder.location)
+        names = folder.names(f"{parts.name}=*")
+        return [f"{folder.location}/{name}" for name in names] or [folder.location]
+
+    def _require_fit(self, table: str, schema: StructType) -> None:
+        self.create(table, schema)
+        require_schema(schema, self.schema(table), table)
+
+    def _new_folder(self, table: str, up_to_run: int | None = None) -> Folder:
+        name = f"{up_to_run or self.receipt.number:010d}-{uuid.uuid4().hex}"
+        return Folder(self.spark, f"{self._store.location}/{table}/{name}")
 
     def _set_folders(self, table: str, folders: list[str]) -> None:
         self.files[table] = TableFiles(self.files[table].schema, folders)
+        self.files.pop(_highest_key_table(table), None)
+
+
+def _highest_key_table(table: str) -> str:
+    return f"{table}_highest_key"
 
 
 class Store:
@@ -171,6 +254,11 @@ class Store:
         receipts = map(Receipt.from_file_name, names)
         return next((receipt for receipt in receipts if receipt.run_id == run_id), None)
 
+    def last_stamp(self) -> datetime:
+        """The time of the last finished run, before which no run may be stamped."""
+        last = self._last()
+        return last.at if last else datetime.min
+
     def latest(self) -> Tables:
         """The tables now. Read several from one result to get them from the same run."""
         return self._after(self._last())
@@ -209,6 +297,10 @@ class Store:
         run.commit()
         return True
 
+    def require_in_order(self, run_id: str, at: datetime) -> None:
+        """Raise :class:`RunOutOfOrder` if a run stamped ``at`` could not start now."""
+        self.begin(run_id, at)
+
     def begin(self, run_id: str, at: datetime | None) -> Run:
         """Start a run stamped ``at``. One without a time of its own shares the last run's."""
         last = self._last()

@@ -1,5 +1,6 @@
 """Frequent small upserts into a large table, without rewriting it each time."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -10,6 +11,8 @@ from chronodim.operators.joins import union_all
 from chronodim.operators.schema import require_schema
 from chronodim.sources.store import Run, Tables
 
+_KEEPS = "_keeps IS NOT FALSE"
+
 
 @dataclass(frozen=True)
 class UpsertTable:
@@ -32,11 +35,15 @@ class UpsertTable:
     def _changes(self) -> str:
         return f"{self.name}_changes"
 
-    def upsert(self, run: Run, rows: DataFrame, removed: str | None = None) -> None:
-        """Apply ``rows``. Those whose boolean column ``removed`` is true delete their key.
+    @property
+    def _deletions(self) -> str:
+        return f"{self.name}_deletions"
+
+    def upsert(self, run: Run, rows: DataFrame, removed: str | None = None) -> DataFrame:
+        """Apply ``rows``, and return as read back those that do not delete their key.
 
-        Within one run, a row that keeps a key beats one that deletes it. Compaction forgets
-        deleted keys; where older rows may still arrive, mark deletions in a column instead.
+        A row does if its boolean column ``removed`` is true. Within one run, a row that keeps a
+        key beats an equally new one that deletes it.
         """
         changes = rows.withColumns({"_run": F.lit(run.receipt.number), "_keeps": F.lit(True)})
         if removed:
@@ -44,27 +51,51 @@ class UpsertTable:
         schema = changes.drop("_run", "_keeps").schema
         run.create(self.name, schema)
         require_schema(schema, run.schema(self.name), self.name)
-        run.append(self._changes, changes)
+        written = run.append(self._changes, changes)
         if len(run.files[self._changes].folders) >= self.compact_every:
             self.compact(run)
+        return written.where(_KEEPS).select(*schema.names)
 
     def compact(self, run: Run) -> None:
-        """Fold the changes into the base, which plain readers can then use alone."""
-        if self._changes in run:
-            self.reset(run, self.read(run))
+        """Fold the changes into the base, which plain readers can then use alone.
+
+        With ``newest_by``, deletions are kept aside, so that an older row cannot undo them.
+        """
+        if self._changes not in run:
+            return
+        deletions = self._winners(self._stored(run)).where("NOT _keeps")
+        self.reset(run, self.read(run))
+        if self.newest_by and not deletions.isEmpty():
+            run.replace(self._deletions, deletions)
 
-    def reset(self, run: Run, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table, whatever its columns were."""
-        run.drop(self.name, self._changes)
-        run.replace(self.name, rows)
+    def reset(self, run: Run, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table, whatever its columns were; returns them as read back."""
+        run.drop(self.name, self._changes, self._deletions)
+        return run.replace(self.name, rows)
 
     def read(self, tables: Tables) -> DataFrame:
         base = tables.read(self.name)
         if self._changes not in tables:
             return base
-        changes, keys = tables.read(self._changes), list(self.keys)
-        changed_keys = changes.select(*keys).distinct()
-        contenders = union_all([changes, base.join(changed_keys, keys, "left_semi")])
-        winners = last_per_group(contenders, keys, [*self.newest_by, "_run", "_keeps"])
-        unchanged = base.join(changed_keys, keys, "left_anti")
-        return union_all([unchanged, winners.where("_keeps IS NOT FALSE")]).select(*base.columns)
+        keys = list(self.keys)
+        changed_keys = tables.read(self._changes).select(*keys).distinct()
+        changed = self.read_some(tables, lambda rows: rows.join(changed_keys, keys, "left_semi"))
+        return changed.unionByName(base.join(changed_keys, keys, "left_anti"))
+
+    def read_some(self, tables: Tables, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Reconcile only the rows that ``choose`` keeps, which must be all or none of a key's."""
+        contenders = choose(self._stored(tables))
+        if self._changes in tables or self._deletions in tables:
+            contenders = self._winners(contenders).where(_KEEPS)
+        return contenders.select(*tables.schema(self.name).names)
+
+    def used_values(self, tables: Tables, column: str) -> DataFrame:
+        """The values of ``column`` in all stored rows, superseded ones too, without a shuffle."""
+        return self._stored(tables).select(column)
+
+    def _stored(self, tables: Tables) -> DataFrame:
+        names = (self.name, self._changes, self._deletions)
+        return union_all([tables.read(name) for name in names if name in tables])
+
+    def _winners(self, contenders: DataFrame) -> DataFrame:
+        return last_per_group(contenders, self.keys, [*self.newest_by, "_run", "_keeps"])

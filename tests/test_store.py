@@ -7,6 +7,7 @@ import pytest
 from chronodim import Store
 from chronodim.errors import ChronodimError, OutsideRetention, RunOutOfOrder, SchemaDrift
 from chronodim.session import new_workspace, shared_folder
+from chronodim.sources.parts import Parts
 from chronodim.sources.upserts import UpsertTable
 from tests.support import bag, day, files_under, frame
 
@@ -113,7 +114,49 @@ def test_upserts_write_only_their_own_rows_until_they_are_compacted(store):
     assert upsert((3, 6, None, True), (4, 1, "new", False)) == {1: "a", 2: "tie", 4: "new"}
     assert files_under(Path(store.location) / "t") == base
     assert upsert((4, 2, "newer", False)) == {1: "a", 2: "tie", 4: "newer"}
-    assert list(store.latest().files) == ["t"]
+    assert list(store.latest().files) == ["t", "t_deletions"]
+
+
+@pytest.mark.parametrize("compact_every", [1, 2, 24])
+def test_a_deleted_key_stays_deleted_however_often_the_table_is_compacted(store, compact_every):
+    table = UpsertTable("t", ("id",), newest_by=("version",), compact_every=compact_every)
+
+    def upsert(version, gone):
+        change = frame("id INT, version INT, gone BOOLEAN", [(1, version, gone)])
+        store.run_once(str(version), None, lambda run: table.upsert(run, change, removed="gone"))
+        return table.read(store.latest()).count()
+
+    assert [upsert(2, False), upsert(3, True), upsert(1, False), upsert(4, False)] == [1, 0, 0, 1]
+
+
+def test_only_the_chosen_parts_are_read_or_replaced(store):
+    parity, run = Parts("_parity", "n % 2", ["n"]), store.begin("run", None)
+    run.append("t", numbers(1, 2, 3), parity)
+    run.append("t", numbers(4), Parts("_other_rule", "1", ["n"]))
+    assert run.append("t", numbers(), parity).isEmpty()
+    assert bag(run.read("t", parity.holding([0]))) == bag([(2,), (4,)])
+    run.replace("t", numbers(6), parity, only=parity.holding([0]))
+    assert bag(run.read("t")) == bag([(1,), (3,), (6,)])
+
+
+def test_fifty_appends_are_merged_into_few_folders_without_losing_a_row(store):
+    def step(run):
+        run.merge_appends("log")
+        run.append("log", store.spark.sql(f"SELECT {run.receipt.number} AS n"))
+        assert len(run.files["log"].folders) <= 14
+
+    for number in range(50):
+        store.run_once(str(number), None, step)
+    assert bag(store.read("log")) == bag((n + 1,) for n in range(50))
+
+
+def test_a_noted_highest_key_is_void_after_any_other_write(store):
+    run = store.begin("run", None)
+    run.append("t", numbers(1, 2))
+    run.note_highest("t", "n", None)
+    assert bag(run.read_keys("t", "n")) == bag([(2,)])
+    run.append("t", numbers(9))
+    assert max(run.read_keys("t", "n").collect()).n == 9
 
 
 def test_workspaces_are_new_folders_in_the_shared_one(spark):
