@@ -3,7 +3,9 @@
 Every job is a function of ``(spark, data_dir)``, where ``data_dir`` holds the tables declared in
 :mod:`chronodim.customers.model`, and returns a DataFrame. A job never changes those tables.
 One that writes takes a ``target`` location of its own, by default a new folder under
-``spark.checkpoint.dir``. Called again with the same target, it resumes or does nothing.
+``spark.checkpoint.dir``. Called again with the same target and ``run_id``, it resumes or does
+nothing; a new ``run_id`` and ``load_time`` load the next input on top. A file that lacks or retypes
+a declared column is refused before anything is written.
 
 Where plain SQL can state a job's result, a file of the same name beside the job does, in
 DuckDB's dialect, and the tests hold the job to it.

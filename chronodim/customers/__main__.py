@@ -4,9 +4,10 @@ import argparse
 from collections.abc import Sequence
 from datetime import datetime
 
-from chronodim.customers.model import COLUMNS, WAREHOUSE
+from chronodim.customers.model import COLUMNS, CUSTOMER_GATE, WAREHOUSE
 from chronodim.errors import ChronodimError
-from chronodim.plans.daily import daily_load
+from chronodim.plans.daily import Warehouse
+from chronodim.plans.gated import gated_load
 from chronodim.session import build_session
 from chronodim.sources.declared import Source
 
@@ -22,15 +23,25 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument(
         "--load-time", required=True, type=datetime.fromisoformat, help="as in 2024-04-07T12:00"
     )
+    parser.add_argument(
+        "--failing-rows",
+        default="load",
+        choices=["load", "quarantine", "refuse"],
+        help="what to do about rows with a missing or overlong value",
+    )
     args = parser.parse_args(argv)
 
     spark, source = build_session(), Source(args.source, COLUMNS["src_customers"], args.format)
+    warehouse = Warehouse(spark, args.target, WAREHOUSE)
     try:
-        source.require_columns(spark)
-        report = daily_load(source.read(spark), args.target, args.run_id, args.load_time, WAREHOUSE)
+        if args.failing_rows == "load":
+            warehouse.load(source.read_checked(spark), args.run_id, args.load_time)
+        else:
+            strict = args.failing_rows == "refuse"
+            gated_load(source, warehouse, args.run_id, args.load_time, CUSTOMER_GATE, strict)
     except ChronodimError as refusal:
         parser.exit(1, f"load refused: {refusal}\n")
-    report.orderBy("table_name").show()
+    warehouse.report(args.run_id).orderBy("table_name").show()
 
 
 if __name__ == "__main__":

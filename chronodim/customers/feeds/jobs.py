@@ -28,12 +28,14 @@ def feed_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.check_feed_integrity(feed, read(spark, data_dir, "src_customers"), KEY, ROW_IMAGE)
 
 
-def scd2_from_feed(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def scd2_from_feed(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_id: str = "build"
+) -> DataFrame:
     """Type 2 history from the snapshot and the feed that follows it, with deletes and returns."""
     snapshot = read(spark, data_dir, "src_customers")
     feed = read(spark, data_dir, "src_customers_stream")
     versions = rebuild.scd2_from_feed(snapshot, SNAPSHOT_TIME, feed, CUSTOMER)
-    return published(versions, "scd2", target)
+    return published(versions, "scd2", target, run_id)
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:

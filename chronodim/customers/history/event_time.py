@@ -1,6 +1,7 @@
 """History whose clock is the source's: when a change took effect, not when it was loaded."""
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,23 +24,29 @@ from chronodim.customers.model import (
     with_dimensions,
 )
 from chronodim.operators import event_time, rebuild, type3
-from chronodim.operators.extracts import each_extract
+from chronodim.operators.extracts import staged_extracts
 from chronodim.operators.facts import scd2_point_in_time_join
 from chronodim.operators.joins import lookup
 from chronodim.plans.backlog import catch_up
 from chronodim.plans.incremental import full_refresh, incremental_materialize, version_table
-from chronodim.plans.late_records import absorb_late_records
+from chronodim.plans.late_records import absorb_late_records, fact_parts
 from chronodim.plans.steps import stage
 from chronodim.sources.store import Run
 from chronodim.spec import Remembered
 
 
-def scd2_full_refresh(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def scd2_full_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "refresh",
+    load_time: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
     """Discard the Type 2 table's history, leaving one current version per snapshot row."""
     snapshot = read(spark, data_dir, "src_customers")
     store = with_dimensions(open_store(spark, target), data_dir, "scd2")
     table = version_table("scd2", HASHED)
-    store.run_once("refresh", SNAPSHOT_TIME, lambda run: full_refresh(run, table, snapshot, HASHED))
+    store.run_once(run_id, load_time, lambda run: full_refresh(run, table, snapshot, HASHED))
     return table.read(store.latest())
 
 
@@ -52,34 +59,45 @@ def scd2_incremental_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 def scd2_incremental_materialize(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Build a table from the first extract and patch it with each later one, backdated rows too."""
-    extracts = read(spark, data_dir, "src_customers_daily")
+    """Build a table from the first extract and patch it with each later one, backdated rows too.
+
+    If any file's columns or types are not exactly the declared ones, nothing is written.
+    """
+    extracts = read(spark, data_dir, "src_customers_daily", exact=True)
     store = open_store(spark, target)
     table = version_table("versions", HASHED)
 
     def load(run: Run, extract: DataFrame) -> None:
-        incremental_materialize(run, table, extract, HASHED, repeats="newest")
+        incremental_materialize(run, table, extract, HASHED, repeats="none")
 
-    backlog = each_extract(extracts, "extracted_at")
+    backlog = staged_extracts(extracts, "extracted_at", HASHED)
     if not backlog:
         return event_time.scd2_initial_load(extracts, HASHED)
     catch_up(store, backlog, load)
     return table.read(store.latest())
 
 
-def scd2_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def scd2_backfill(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_id: str = "build"
+) -> DataFrame:
     """Rebuild complete Type 2 history from the update log alone."""
     updates = read(spark, data_dir, "src_customer_updates")
-    return published(rebuild.scd2_backfill(updates, fed_by_updates(HASHED)), "scd2", target)
+    rows = rebuild.scd2_backfill(updates, fed_by_updates(HASHED))
+    return published(rows, "scd2", target, run_id)
 
 
-def scd2_composite_key(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def scd2_composite_key(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_id: str = "build"
+) -> DataFrame:
     """Type 2 history of subscriptions: a two-column key, with list and struct attributes."""
     revisions = read(spark, data_dir, "src_subscriptions")
-    return published(rebuild.scd2_backfill(revisions, SUBSCRIPTION), "subscriptions", target)
+    rows = rebuild.scd2_backfill(revisions, SUBSCRIPTION)
+    return published(rows, "subscriptions", target, run_id)
 
 
-def scd3_backfill(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def scd3_backfill(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_id: str = "build"
+) -> DataFrame:
     """A Type 3 table from the update log, with a previous city, plan and status."""
     remembered = (
         Remembered("city", "prev_city", "city_changed_at"),
@@ -88,10 +106,17 @@ def scd3_backfill(spark: SparkSession, data_dir: str, target: str | None = None)
     )
     spec = replace(fed_by_updates(CUSTOMER), tracked=PROFILE, remembered=remembered)
     updates = read(spark, data_dir, "src_customer_updates")
-    return published(type3.scd3_backfill(updates, spec), "scd3", target)
+    rows = type3.scd3_backfill(updates, spec)
+    return published(rows, "scd3", target, run_id)
 
 
-def scd2_late_arrival(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def scd2_late_arrival(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "updates",
+    load_time: datetime = LOG_LOAD_TIME,
+) -> DataFrame:
     """Slot the update log into the stored history by event time, keeping deletion gaps."""
     updates = read(spark, data_dir, "src_customer_updates")
     spec = fed_by_updates(TYPE2)
@@ -100,12 +125,16 @@ def scd2_late_arrival(spark: SparkSession, data_dir: str, target: str | None = N
     def step(run: Run) -> None:
         stage(run, "scd2", rebuild.scd2_late_arrival(run.read("scd2"), updates, spec))
 
-    store.run_once("updates", LOG_LOAD_TIME, step)
+    store.run_once(run_id, load_time, step)
     return store.read("scd2")
 
 
 def late_arrival_rekey_facts(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "updates",
+    load_time: datetime = LOG_LOAD_TIME,
 ) -> DataFrame:
     """Slot the update log into the dimension under its stored keys, and repoint the charges.
 
@@ -120,20 +149,22 @@ def late_arrival_rekey_facts(
 
     def book(run: Run) -> None:
         keyed = scd2_point_in_time_join(charges, CHARGE, run.read("scd2"), spec, ["customer_key"])
-        run.replace("charges", keyed)
+        run.replace("charges", keyed, fact_parts(CHARGE, spec))
 
     store.run_once("book", None, book)
     store.run_once(
-        "updates",
-        LOG_LOAD_TIME,
+        run_id,
+        load_time,
         lambda run: absorb_late_records(run, "scd2", "charges", updates, spec, CHARGE),
     )
     tables = store.latest()
     version = ["customer_key", "plan_tier", "valid_from", "valid_to"]
     versions = tables.read("scd2").select(*version)
-    return lookup(tables.read("charges"), versions, ["customer_key"]).select(
+    moves = tables.read("charges_changes").selectExpr("charge_id", "struct(previous_key) AS move")
+    with_moves = lookup(tables.read("charges"), moves, ["charge_id"])
+    return lookup(with_moves, versions, ["customer_key"]).select(
         *charges.columns,
-        "previous_key",
-        F.expr("customer_key IS DISTINCT FROM previous_key AS repointed"),
+        F.expr("if(move IS NULL, customer_key, move.previous_key) AS previous_key"),
+        F.expr("move IS NOT NULL AS repointed"),
         *version,
     )

@@ -1,7 +1,7 @@
 """One-off work on the stored dimensions: repairs, migrations and added keys."""
 
 from collections.abc import Callable
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,51 +33,85 @@ MAX_EMAIL_HOLDERS = 20
 RETRY_WINDOW = timedelta(hours=12)
 
 
-def scd2_repair(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def scd2_repair(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "repair",
+    load_time: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
     """Rewrite the Type 2 table without overlaps, needless versions, or wrong flags and hashes."""
     store = with_dimensions(open_store(spark, target), data_dir, "scd2")
-    _rewrite(store, "repair", lambda dim: maintenance.scd2_repair(dim, TYPE2))
+    _rewrite(store, run_id, load_time, lambda dim: maintenance.scd2_repair(dim, TYPE2))
     return store.read("scd2").drop(*TYPE2.stamps)
 
 
-def scd2_rollback(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def scd2_rollback(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "rollback",
+    load_time: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
     """Undo every Type 2 load made after the audit time."""
     store = with_dimensions(open_store(spark, target), data_dir, "scd2")
-    _rewrite(store, "rollback", lambda dim: maintenance.scd2_rollback(dim, TYPE2, AUDIT_TIME))
+    _rewrite(
+        store, run_id, load_time, lambda dim: maintenance.scd2_rollback(dim, TYPE2, AUDIT_TIME)
+    )
     return store.read("scd2")
 
 
-def scd2_rehash(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def scd2_rehash(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "rehash",
+    load_time: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
     """Move the Type 2 table to the collision-safe hash; returns each version's old and new hash."""
     store = with_dimensions(open_store(spark, target), data_dir, "scd2")
-    _rewrite(store, "rehash", lambda dim: maintenance.scd2_rehash(dim, TYPE2, "safe"))
+    _rewrite(store, run_id, load_time, lambda dim: maintenance.scd2_rehash(dim, TYPE2, "safe"))
     return maintenance.rehash_report(read(spark, data_dir, "dim_customer_scd2"), TYPE2, "safe")
 
 
-def _rewrite(store: Store, run_id: str, change: Callable[[DataFrame], DataFrame]) -> None:
-    store.run_once(run_id, SNAPSHOT_TIME, lambda run: run.replace("scd2", change(run.read("scd2"))))
+def _rewrite(
+    store: Store, run_id: str, at: datetime, change: Callable[[DataFrame], DataFrame]
+) -> None:
+    store.run_once(run_id, at, lambda run: run.replace("scd2", change(run.read("scd2"))))
 
 
-def scd4_drop_retries(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def scd4_drop_retries(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_id: str = "build"
+) -> DataFrame:
     """Write a copy of the Type 4 history without the rows that retried loads logged twice."""
     history = read(spark, data_dir, "dim_customer_scd4_history")
-    return published(type4.scd4_drop_retries(history, TYPE4, RETRY_WINDOW), "scd4_history", target)
+    rows = type4.scd4_drop_retries(history, TYPE4, RETRY_WINDOW)
+    return published(rows, "scd4_history", target, run_id)
 
 
-def scd4_to_scd2(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def scd4_to_scd2(
+    spark: SparkSession, data_dir: str, target: str | None = None, run_id: str = "build"
+) -> DataFrame:
     """Convert the Type 4 tables into versions with validity windows."""
     current = read(spark, data_dir, "dim_customer_scd4_current")
     history = read(spark, data_dir, "dim_customer_scd4_history")
-    return published(type4.scd4_to_scd2(current, history, TYPE4), "scd2", target)
+    rows = type4.scd4_to_scd2(current, history, TYPE4)
+    return published(rows, "scd2", target, run_id)
 
 
-def inferred_members(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def inferred_members(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "placeholders",
+    load_time: datetime = LOG_LOAD_TIME,
+) -> DataFrame:
     """Add placeholder versions for charges that precede their customer, and return them."""
     charges = read(spark, data_dir, "usage_charges")
     store = with_dimensions(open_store(spark, target), data_dir, "scd2")
     store.run_once(
-        "placeholders",
-        LOG_LOAD_TIME,
+        run_id,
+        load_time,
         lambda run: add_inferred_members(run, "scd2", charges, TYPE2, CHARGE),
     )
     return store.read("scd2_changes").selectExpr(

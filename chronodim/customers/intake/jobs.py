@@ -1,5 +1,8 @@
 """From files, lines and logs to sources that a load can trust."""
 
+import uuid
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,13 +40,19 @@ def source_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled_union("source_format", {each.format: each.read(spark) for each in sources})
 
 
-def source_lines_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def source_lines_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "ingest",
+    load_time: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
     """Parse landed JSON lines into a typed table and a quarantine; returns every line's verdict."""
     lines = read(spark, data_dir, "src_customer_lines")
     store = open_store(spark, target)
     store.run_once(
-        "ingest",
-        SNAPSHOT_TIME,
+        run_id,
+        load_time,
         lambda run: ingest_lines(
             run, "customers", "quarantine", lines, CUSTOMER_LINE, refuse_drift=False
         ),
@@ -54,7 +63,12 @@ def source_lines_ingest(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def source_schema_drift(
-    spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "ingest",
+    load_time: datetime = SNAPSHOT_TIME,
+    strict: bool = False,
 ) -> DataFrame:
     """Load the landed files that have the declared columns; returns how each file differs.
 
@@ -63,8 +77,8 @@ def source_schema_drift(
     lines = read(spark, data_dir, "src_customer_lines")
     store = open_store(spark, target)
     store.run_once(
-        "ingest",
-        SNAPSHOT_TIME,
+        run_id,
+        load_time,
         lambda run: ingest_loadable_files(
             run, "customers", "quarantine", "files", lines, CUSTOMER_LINE, strict=strict
         ),
@@ -72,26 +86,39 @@ def source_schema_drift(
     return store.read("files")
 
 
-def stage_source(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Write each customer's newest update, hashed and stamped, as a table for loads to share."""
+def stage_source(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str | None = None,
+    load_time: datetime = LOG_LOAD_TIME,
+) -> DataFrame:
+    """Write each customer's newest update, hashed and stamped, as a table for loads to share.
+
+    Every call replaces the table, unless it repeats a ``run_id``.
+    """
     updates = read(spark, data_dir, "src_customer_updates")
     store = open_store(spark, target)
-    staged = dedupe.stage_source(updates, fed_by_updates(HASHED), LOG_LOAD_TIME)
-    store.run_once("stage", LOG_LOAD_TIME, lambda run: stage(run, "staged", staged))
+    staged = dedupe.stage_source(updates, fed_by_updates(HASHED), load_time)
+    store.run_once(run_id or uuid.uuid4().hex, None, lambda run: stage(run, "staged", staged))
     return store.read("staged").select(
         *KEY, "update_id", *HASHED.attributes, "updated_at", "hashdiff", "effective_from"
     )
 
 
 def extract_completeness_guard(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "guard",
+    load_time: datetime = SNAPSHOT_TIME,
 ) -> DataFrame:
     """Release complete daily extracts and hold back truncated ones; returns the verdicts."""
     extracts = read(spark, data_dir, "src_customers_daily")
     store = open_store(spark, target)
     store.run_once(
-        "guard",
-        SNAPSHOT_TIME,
+        run_id,
+        load_time,
         lambda run: guard_extracts(run, extracts, KEY, "extracted_at", MAX_MISSING_PERCENT),
     )
     return store.read("verdicts").withColumnRenamed("key_count", "customers")

@@ -22,13 +22,12 @@ from chronodim.customers.model import (
     with_dimensions,
 )
 from chronodim.functions.time import instant
-from chronodim.operators.dedupe import latest_per_key
-from chronodim.operators.extracts import each_extract
+from chronodim.operators.extracts import staged_extracts
 from chronodim.operators.joins import union_all
 from chronodim.operators.keys import highest_key
 from chronodim.operators.schema import overwrite_schema, versioned_schema
 from chronodim.operators.type2 import CLOSE_MISSING
-from chronodim.plans.backlog import ExtractStep, catch_up, extract_run_id
+from chronodim.plans.backlog import Backlog, ExtractStep, catch_up, extract_run_id
 from chronodim.plans.steps import (
     append_history,
     load_split_type2,
@@ -52,10 +51,10 @@ def scd2_snapshot_check(spark: SparkSession, data_dir: str, target: str | None =
     schema = versioned_schema(extracts.schema, spec)
 
     def load(run: Run, extract: DataFrame) -> None:
-        load_split_type2(run, *SPLIT_TABLES, extract, spec, CLOSE_MISSING, repeats="newest")
+        load_split_type2(run, *SPLIT_TABLES, extract, spec, CLOSE_MISSING, repeats="none")
 
     store.run_once("create", None, lambda run: run.create("scd2", schema))
-    catch_up(store, each_extract(extracts, "extracted_at"), load)
+    catch_up(store, staged_extracts(extracts, "extracted_at", spec), load)
     versions = read_split_type2(store.latest(), *SPLIT_TABLES)
     return versions.select(*KEY, *ATTRIBUTES, "updated_at", *WINDOW_COLUMNS)
 
@@ -68,14 +67,14 @@ def table_as_of(spark: SparkSession, data_dir: str, target: str | None = None) -
     schema = overwrite_schema(extracts.schema, spec)
 
     def load(run: Run, extract: DataFrame) -> None:
-        load_type1(run, "current", extract, spec, repeats="newest")
+        load_type1(run, "current", extract, spec, repeats="none")
 
     def as_of(time: datetime) -> DataFrame:
         table = store.as_of(time, now=SNAPSHOT_TIME).read("current")
         return table.select(instant(time).alias("as_of"), "*")
 
     store.run_once("create", None, lambda run: run.create("current", schema))
-    catch_up(store, each_extract(extracts, "extracted_at"), load)
+    catch_up(store, staged_extracts(extracts, "extracted_at", spec), load)
     return union_all([as_of(time) for time in TIME_TRAVEL_READS])
 
 
@@ -87,9 +86,10 @@ def scd2_catch_up_resume(
     store = with_dimensions(open_store(spark, target), data_dir, "scd2")
 
     def load(run: Run, extract: DataFrame) -> None:
-        load_split_type2(run, *SPLIT_TABLES, extract, TYPE2, CLOSE_MISSING, repeats="newest")
+        load_split_type2(run, *SPLIT_TABLES, extract, TYPE2, CLOSE_MISSING, repeats="none")
 
-    _catch_up_across_a_stop(store, extracts, load, done_before_stop=load)
+    backlog = staged_extracts(extracts, "extracted_at", TYPE2)
+    _catch_up_across_a_stop(store, backlog, load, done_before_stop=load)
     return read_split_type2(store.latest(), *SPLIT_TABLES)
 
 
@@ -103,20 +103,20 @@ def scd4_catch_up_resume(
     last_stored_key = highest_key(read(spark, data_dir, "dim_customer_scd4_history"), "history_key")
 
     def load(run: Run, extract: DataFrame) -> None:
-        load_type4(run, *tables, extract, TYPE4, repeats="newest")
+        load_type4(run, *tables, extract, TYPE4, repeats="none")
 
     def first_write(run: Run, extract: DataFrame) -> None:
-        append_history(run, *tables, latest_per_key(extract, TYPE4), TYPE4)
+        append_history(run, *tables, extract, TYPE4)
 
-    _catch_up_across_a_stop(store, extracts, load, done_before_stop=first_write)
+    backlog = staged_extracts(extracts, "extracted_at", TYPE4)
+    _catch_up_across_a_stop(store, backlog, load, done_before_stop=first_write)
     return store.read("scd4_history").where(F.col("history_key") > last_stored_key)
 
 
 def _catch_up_across_a_stop(
-    store: Store, extracts: DataFrame, load: ExtractStep, done_before_stop: ExtractStep
+    store: Store, backlog: Backlog, load: ExtractStep, done_before_stop: ExtractStep
 ) -> None:
     """Get halfway, leave one run uncommitted, and start over on the whole backlog."""
-    backlog = each_extract(extracts, "extracted_at")
     if backlog:
         halfway = len(backlog) // 2
         catch_up(store, backlog[:halfway], load)

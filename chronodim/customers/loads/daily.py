@@ -1,27 +1,35 @@
 """All five customer tables at once."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chronodim.customers.model import (
     ATTRIBUTES,
+    CUSTOMER_GATE,
     KEY,
     SNAPSHOT_TIME,
     WAREHOUSE,
+    declared,
     read,
-    with_dimensions,
 )
 from chronodim.operators.joins import labelled_union
-from chronodim.plans.daily import DIMENSION_TABLES, Warehouse, daily_load
+from chronodim.plans.daily import DIMENSION_TABLES, Warehouse
+from chronodim.plans.gated import gated_load
 from chronodim.session import new_workspace
 
 
 def dimensions_first_load(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "first",
+    load_time: datetime = SNAPSHOT_TIME,
 ) -> DataFrame:
     """Create the five tables in an empty location and load the snapshot; returns them stacked."""
     snapshot = read(spark, data_dir, "src_customers")
     warehouse = Warehouse(spark, target or new_workspace(spark), WAREHOUSE)
-    warehouse.load(snapshot, "first", SNAPSHOT_TIME)
+    warehouse.load(snapshot, run_id, load_time)
     load_times = dict.fromkeys(["dbt_updated_at", "valid_from", "changed_at"], "loaded_at")
     tables = {
         table: warehouse.read(table).withColumnsRenamed(load_times)
@@ -34,11 +42,37 @@ def dimensions_first_load(
 
 
 def daily_load_all_types(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "snapshot",
+    load_time: datetime = SNAPSHOT_TIME,
 ) -> DataFrame:
     """Load the snapshot into all stored dimensions; returns what was written to each table."""
-    location = target or new_workspace(spark)
-    for dimension, store in Warehouse(spark, location, WAREHOUSE).stores.items():
-        with_dimensions(store, data_dir, *DIMENSION_TABLES[dimension])
-    snapshot = read(spark, data_dir, "src_customers")
-    return daily_load(snapshot, location, "snapshot", SNAPSHOT_TIME, WAREHOUSE)
+    warehouse = _stored_warehouse(spark, data_dir, target)
+    warehouse.load(read(spark, data_dir, "src_customers"), run_id, load_time)
+    return warehouse.report(run_id)
+
+
+def daily_load_gated(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "snapshot",
+    load_time: datetime = SNAPSHOT_TIME,
+    strict: bool = False,
+) -> DataFrame:
+    """Test the snapshot, quarantine its failing rows and load the rest into all stored dimensions.
+
+    Returns what happened to each customer in each table. With ``strict``, one failing row refuses
+    the whole run.
+    """
+    source = declared(data_dir, "src_customers")
+    warehouse = _stored_warehouse(spark, data_dir, target)
+    return gated_load(source, warehouse, run_id, load_time, CUSTOMER_GATE, strict)
+
+
+def _stored_warehouse(spark: SparkSession, data_dir: str, target: str | None) -> Warehouse:
+    tables = (table for names in DIMENSION_TABLES.values() for table in names)
+    stored = {table: declared(data_dir, f"dim_customer_{table}") for table in tables}
+    return Warehouse(spark, target or new_workspace(spark), WAREHOUSE, start_from=stored)

@@ -1,6 +1,7 @@
 """Loads of the tables that hold one row per key: Types 1, 3 and 4."""
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from chronodim.customers.model import (
     AUDIT_TIME,
     LOG_LOAD_TIME,
     SNAPSHOT_TIME,
+    STACKED_TYPE4_NAMES,
     SUBSCRIPTION,
     TYPE1,
     TYPE3,
@@ -29,29 +31,45 @@ from chronodim.plans.steps import load_type1, load_type3, load_type4, upsert_typ
 from chronodim.sources.store import Run
 
 
-def scd1_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def scd1_merge(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "snapshot",
+    load_time: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
     """Overwrite changed customers from the snapshot and insert new ones; returns the new table."""
     snapshot = read(spark, data_dir, "src_customers")
     store = with_dimensions(open_store(spark, target), data_dir, "scd1")
-    store.run_once("snapshot", SNAPSHOT_TIME, lambda run: load_type1(run, "scd1", snapshot, TYPE1))
+    store.run_once(run_id, load_time, lambda run: load_type1(run, "scd1", snapshot, TYPE1))
     return store.read("scd1")
 
 
-def scd1_dedup_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def scd1_dedup_merge(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "updates",
+    load_time: datetime = LOG_LOAD_TIME,
+) -> DataFrame:
     """Load Type 1 from each customer's newest update, under the loose test of change."""
     updates = read(spark, data_dir, "src_customer_updates")
     spec = fed_by_updates(TYPE1)
     store = with_dimensions(open_store(spark, target), data_dir, "scd1")
     store.run_once(
-        "updates",
-        LOG_LOAD_TIME,
+        run_id,
+        load_time,
         lambda run: load_type1(run, "scd1", updates, spec, changed=loose_change, repeats="newest"),
     )
     return store.read("scd1")
 
 
 def scd1_upsert_on_conflict(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "delta",
+    load_time: datetime = SNAPSHOT_TIME,
 ) -> DataFrame:
     """Upsert only the customers saved since the last load; returns the rows that were written."""
     snapshot = read(spark, data_dir, "src_customers")
@@ -60,11 +78,17 @@ def scd1_upsert_on_conflict(
     def step(run: Run) -> None:
         upsert_type1(run, "scd1", saved_since_last_load(run.read("scd1"), snapshot, TYPE1), TYPE1)
 
-    store.run_once("delta", SNAPSHOT_TIME, step)
+    store.run_once(run_id, load_time, step)
     return store.read("scd1_changes")
 
 
-def scd3_insert_new(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def scd3_insert_new(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "newcomers",
+    load_time: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
     """Add the snapshot's unknown customers to the Type 3 table, leaving stored rows alone."""
     snapshot = read(spark, data_dir, "src_customers")
     store = with_dimensions(open_store(spark, target), data_dir, "scd3")
@@ -73,57 +97,65 @@ def scd3_insert_new(spark: SparkSession, data_dir: str, target: str | None = Non
         require_key(snapshot, TYPE3.keys)
         run.replace("scd3", type3.scd3_insert_new(run.read("scd3"), snapshot, TYPE3, run.at))
 
-    store.run_once("newcomers", SNAPSHOT_TIME, step)
+    store.run_once(run_id, load_time, step)
     return store.read("scd3")
 
 
 def scd3_shift_on_any_change(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "snapshot",
+    load_time: datetime = SNAPSHOT_TIME,
 ) -> DataFrame:
     """Load Type 3 from the snapshot, remembering the plan held before any kind of change."""
     snapshot = read(spark, data_dir, "src_customers")
     store = with_dimensions(open_store(spark, target), data_dir, "scd3")
     store.run_once(
-        "snapshot",
-        SNAPSHOT_TIME,
+        run_id,
+        load_time,
         lambda run: load_type3(run, "scd3", snapshot, TYPE3, shift="any_change"),
     )
     return store.read("scd3")
 
 
 def scd3_shift_on_column_change(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "updates",
+    load_time: datetime = LOG_LOAD_TIME,
 ) -> DataFrame:
     """Load Type 3 from the newest updates, moving the previous plan only with the plan itself."""
     updates = read(spark, data_dir, "src_customer_updates")
     spec = fed_by_updates(TYPE3)
     store = with_dimensions(open_store(spark, target), data_dir, "scd3")
     store.run_once(
-        "updates",
-        LOG_LOAD_TIME,
+        run_id,
+        load_time,
         lambda run: load_type3(run, "scd3", updates, spec, repeats="newest"),
     )
     return store.read("scd3")
 
 
-def scd4_history_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def scd4_history_merge(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "snapshot",
+    load_time: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
     """Log changed customers' old values, then overwrite them; returns both tables, stacked."""
     snapshot = read(spark, data_dir, "src_customers")
     store = with_dimensions(open_store(spark, target), data_dir, "scd4_current", "scd4_history")
     store.run_once(
-        "snapshot",
-        SNAPSHOT_TIME,
+        run_id,
+        load_time,
         lambda run: load_type4(run, "scd4_current", "scd4_history", snapshot, TYPE4),
     )
-    shared_names = {
-        "customer_key": "row_key",
-        "history_key": "row_key",
-        "dbt_updated_at": "stamped_at",
-        "changed_at": "stamped_at",
-    }
     tables = store.latest()
     parts = {
-        part: tables.read(f"scd4_{part}").withColumnsRenamed(shared_names)
+        part: tables.read(f"scd4_{part}").withColumnsRenamed(STACKED_TYPE4_NAMES)
         for part in ("current", "history")
     }
     return labelled_union("table_name", parts)

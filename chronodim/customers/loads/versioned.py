@@ -1,6 +1,7 @@
 """Loads of the Type 2 dimension, under each way of detecting changes and deletions."""
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,7 @@ from chronodim.operators.dedupe import stage_source
 from chronodim.operators.joins import labelled_union
 from chronodim.operators.schema import versioned_schema
 from chronodim.operators.type2 import CLOSE_MISSING, KEEP_MATCHING, Type2Rules
-from chronodim.plans.steps import load_split_type2, load_type2, stage
+from chronodim.plans.steps import load_split_type2, load_type2, stage, store_split_type2
 from chronodim.sources.store import Run
 
 TOMBSTONE_MISSING = Type2Rules(on_missing="tombstone", tombstone={"account_status": "deleted"})
@@ -40,28 +41,49 @@ def change_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.select(*KEY, "change_type", *ATTRIBUTES, "updated_at", "hashdiff")
 
 
-def scd2_hashdiff_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def scd2_hashdiff_merge(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "snapshot",
+    load_time: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
     """Version changed customers by hash, open new ones and close missing ones."""
-    return _load_snapshot(spark, data_dir, target, CLOSE_MISSING)
+    return _load_snapshot(spark, data_dir, target, run_id, load_time, CLOSE_MISSING)
 
 
-def scd2_tombstone(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def scd2_tombstone(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "snapshot",
+    load_time: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
     """Load the snapshot, ending each missing customer's history with a ``deleted`` version."""
-    return _load_snapshot(spark, data_dir, target, TOMBSTONE_MISSING)
+    return _load_snapshot(spark, data_dir, target, run_id, load_time, TOMBSTONE_MISSING)
 
 
 def _load_snapshot(
-    spark: SparkSession, data_dir: str, target: str | None, rules: Type2Rules
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None,
+    run_id: str,
+    at: datetime,
+    rules: Type2Rules,
 ) -> DataFrame:
     snapshot = read(spark, data_dir, "src_customers")
     store = with_dimensions(open_store(spark, target), data_dir, "scd2")
-    store.run_once(
-        "snapshot", SNAPSHOT_TIME, lambda run: load_type2(run, "scd2", snapshot, TYPE2, rules)
-    )
+    store.run_once(run_id, at, lambda run: load_type2(run, "scd2", snapshot, TYPE2, rules))
     return store.read("scd2")
 
 
-def scd2_dedup_merge(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def scd2_dedup_merge(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "updates",
+    load_time: datetime = LOG_LOAD_TIME,
+) -> DataFrame:
     """Stage each customer's newest update, expire the versions it changes and open successors."""
     updates = read(spark, data_dir, "src_customer_updates")
     spec = fed_by_updates(TYPE2)
@@ -71,12 +93,16 @@ def scd2_dedup_merge(spark: SparkSession, data_dir: str, target: str | None = No
         staged = stage(run, "staged", stage_source(updates, spec, run.at))
         load_type2(run, "scd2", staged, spec, KEEP_MATCHING, repeats="none")
 
-    store.run_once("updates", LOG_LOAD_TIME, step)
+    store.run_once(run_id, load_time, step)
     return store.read("scd2")
 
 
 def scd2_expire_then_insert(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "snapshot",
+    load_time: datetime = SNAPSHOT_TIME,
 ) -> DataFrame:
     """Split the dimension into current and closed rows, then load it without rewriting history.
 
@@ -86,13 +112,11 @@ def scd2_expire_then_insert(
     snapshot = read(spark, data_dir, "src_customers")
     store = open_store(spark, target)
     store.run_once(
-        "split",
-        None,
-        lambda run: run.replace_and_archive("current", "closed", dim, done=~dim.is_current),
+        "split", None, lambda run: store_split_type2(run, "current", "closed", dim, TYPE2)
     )
     store.run_once(
-        "snapshot",
-        SNAPSHOT_TIME,
+        run_id,
+        load_time,
         lambda run: load_split_type2(run, "current", "closed", snapshot, TYPE2, KEEP_MATCHING),
     )
     tables = store.latest()
@@ -100,28 +124,48 @@ def scd2_expire_then_insert(
     return labelled_union("destination", written)
 
 
-def scd2_soft_delete(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def scd2_soft_delete(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "deletions",
+    load_time: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
     """Close the current versions of customers who left the source, and change nothing else."""
-    return _close_missing(spark, data_dir, target, flag=False)
+    return _close_missing(spark, data_dir, target, run_id, load_time, flag=False)
 
 
-def scd2_delete_flag(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def scd2_delete_flag(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "deletions",
+    load_time: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
     """Close the current versions of customers who left the source, and mark them ``is_deleted``."""
-    return _close_missing(spark, data_dir, target, flag=True)
+    return _close_missing(spark, data_dir, target, run_id, load_time, flag=True)
 
 
-def _close_missing(spark: SparkSession, data_dir: str, target: str | None, flag: bool) -> DataFrame:
+def _close_missing(
+    spark: SparkSession, data_dir: str, target: str | None, run_id: str, at: datetime, flag: bool
+) -> DataFrame:
     snapshot = read(spark, data_dir, "src_customers")
     store = with_dimensions(open_store(spark, target), data_dir, "scd2")
 
     def step(run: Run) -> None:
         stage(run, "scd2", type2.scd2_soft_delete(run.read("scd2"), snapshot, TYPE2, run.at, flag))
 
-    store.run_once("deletions", SNAPSHOT_TIME, step)
+    store.run_once(run_id, at, step)
     return store.read("scd2")
 
 
-def scd2_mixed_tracking(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def scd2_mixed_tracking(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "snapshot",
+    load_time: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
     """Load the snapshot with email corrected throughout history and the rest versioned.
 
     The stored hash covers email and would go stale, so this table does without it.
@@ -132,8 +176,8 @@ def scd2_mixed_tracking(spark: SparkSession, data_dir: str, target: str | None =
     schema = versioned_schema(snapshot.schema, EMAIL_CORRECTED)
     store.run_once("adopt", None, lambda run: run.adopt("scd2", stored, schema))
     store.run_once(
-        "snapshot",
-        SNAPSHOT_TIME,
+        run_id,
+        load_time,
         lambda run: load_type2(run, "scd2", snapshot, EMAIL_CORRECTED, KEEP_MATCHING),
     )
     return store.read("scd2")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chronodim.operators.facts import FactSpec
 from chronodim.plans.daily import WarehouseSpec
+from chronodim.plans.gated import Gate
 from chronodim.session import new_workspace
 from chronodim.sources.declared import Source
 from chronodim.sources.lines import LineFormat
@@ -44,6 +45,8 @@ COLUMNS = {
         updated_at TIMESTAMP_NTZ""",
     "usage_charges": """charge_id BIGINT, customer_id BIGINT, charge_type STRING,
         amount DECIMAL(12, 2), charged_at TIMESTAMP_NTZ, posted_at TIMESTAMP_NTZ""",
+    "fct_invoices": """invoice_id BIGINT, customer_id BIGINT, customer_key BIGINT,
+        amount DECIMAL(12, 2), invoiced_at TIMESTAMP_NTZ, loaded_at TIMESTAMP_NTZ""",
     "dim_customer_scd1": _OVERWRITTEN,
     "dim_customer_scd2": f"""customer_key BIGINT, {_CUSTOMER}, hashdiff STRING,
         valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ, is_current BOOLEAN,
@@ -69,13 +72,23 @@ TYPE4 = replace(TYPE1, tracked=PROFILE, insert_only=("email",))
 TYPE3 = replace(TYPE4, remembered=(PREVIOUS_PLAN,))
 WAREHOUSE = WarehouseSpec(TYPE1, TYPE2, TYPE3, TYPE4)
 
+# The common names under which the two Type 4 tables are returned as one.
+STACKED_TYPE4_NAMES = {
+    "customer_key": "row_key",
+    "history_key": "row_key",
+    "dbt_updated_at": "stamped_at",
+    "changed_at": "stamped_at",
+}
+
 SUBSCRIPTION = DimSpec(
     keys=("customer_id", "product_code"),
     tracked=("seats", "monthly_fee", "renews_on", "auto_renew", "add_ons", "billing"),
     tiebreak=("revision_id",),
 )
 CHARGE = FactSpec(id="charge_id", time="charged_at")
+INVOICE = FactSpec(id="invoice_id", time="invoiced_at")
 CHARGE_COLUMNS = ("charge_id", "customer_id", "charged_at", "amount")
+CUSTOMER_GATE = Gate(not_null=("email", "updated_at"), max_lengths=MAX_LENGTHS)
 CUSTOMER_LINE = LineFormat(
     columns=COLUMNS["src_customers"],
     required=("customer_id", "updated_at"),
@@ -94,8 +107,9 @@ def declared(data_dir: str, table: str) -> Source:
     return Source(f"{data_dir}/{table}.parquet", COLUMNS[table])
 
 
-def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return declared(data_dir, table).read(spark)
+def read(spark: SparkSession, data_dir: str, table: str, exact: bool = False) -> DataFrame:
+    """A table, refused if any file lacks or retypes a column or, with ``exact``, adds one."""
+    return declared(data_dir, table).read_checked(spark, exact)
 
 
 def read_charges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,14 +128,14 @@ def with_dimensions(store: Store, data_dir: str, *tables: str) -> Store:
     def adopt(run: Run) -> None:
         for table in tables:
             stored = declared(data_dir, f"dim_customer_{table}")
-            run.adopt(table, stored.location, stored.schema)
+            run.adopt(table, stored.location, stored.read_checked(store.spark).schema)
 
     store.run_once("adopt", None, adopt)
     return store
 
 
-def published(rows: DataFrame, table: str, target: str | None) -> DataFrame:
+def published(rows: DataFrame, table: str, target: str | None, run_id: str) -> DataFrame:
     """Write ``rows`` as the one table of a store, and return them as read back."""
     store = open_store(rows.sparkSession, target)
-    store.run_once("build", None, lambda run: run.replace(table, rows))
+    store.run_once(run_id, None, lambda run: run.replace(table, rows))
     return store.read(table)

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from chronodim.customers.model import (
+    INVOICE,
     KEY,
     MAX_LENGTHS,
     PROFILE,
@@ -14,7 +15,7 @@ from chronodim.customers.model import (
     read,
 )
 from chronodim.functions.compare import loose_change
-from chronodim.operators import audits, constraints
+from chronodim.operators import audits, constraints, facts
 from chronodim.operators.joins import labelled_union
 from chronodim.operators.type1 import scd1_merge
 from chronodim.operators.type2 import KEEP_MATCHING, scd2_merge
@@ -117,3 +118,13 @@ def check_idempotent(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, lambda trial: audits.check_idempotent(*trial, *times), trials.values()
     )
     return labelled_union("load_rule", dict(zip(trials, verdicts)))
+
+
+def fact_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices whose ``customer_key`` is not that of the version valid when invoiced."""
+    invoices = read(spark, data_dir, "fct_invoices").select(
+        "invoice_id", *KEY, "customer_key", "invoiced_at", "amount"
+    )
+    dim = read(spark, data_dir, "dim_customer_scd2")
+    findings = facts.fact_key_audit(invoices, INVOICE, dim, TYPE2)
+    return findings.replace("wrong_entity", "wrong_customer", subset="finding")

@@ -93,12 +93,12 @@ def dim_layout(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scd2_point_in_time_join(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, run_id: str = "build"
 ) -> DataFrame:
     """Write every charge with the customer version that was valid when it happened."""
     charges, dim = read_charges(spark, data_dir), read(spark, data_dir, "dim_customer_scd2")
     keyed = facts.scd2_point_in_time_join(charges, CHARGE, dim, TYPE2, ["customer_key", *PROFILE])
-    return published(keyed, "charges", target)
+    return published(keyed, "charges", target, run_id)
 
 
 def scd2_temporal_join(spark: SparkSession, data_dir: str) -> DataFrame:

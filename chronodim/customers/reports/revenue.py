@@ -1,10 +1,20 @@
 """Revenue by the plan that a customer had when they were charged."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronodim.customers.loads.versioned import scd2_hashdiff_merge
-from chronodim.customers.model import CHARGE, KEY, TYPE2, fed_by_updates, read, read_charges
+from chronodim.customers.model import (
+    CHARGE,
+    KEY,
+    SNAPSHOT_TIME,
+    TYPE2,
+    fed_by_updates,
+    read,
+    read_charges,
+)
 from chronodim.functions.time import start_of
 from chronodim.operators import facts
 from chronodim.operators.dedupe import last_per_group
@@ -13,9 +23,16 @@ from chronodim.operators.joins import lookup
 REVENUE = "coalesce(sum(amount), 0) AS revenue"
 
 
-def revenue_by_plan_at_charge(spark: SparkSession, data_dir: str) -> DataFrame:
+def revenue_by_plan_at_charge(
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    run_id: str = "snapshot",
+    load_time: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
     """From snapshot to report: load the Type 2 table, then total monthly charges by plan."""
-    charges, dim = read_charges(spark, data_dir), scd2_hashdiff_merge(spark, data_dir)
+    charges = read_charges(spark, data_dir)
+    dim = scd2_hashdiff_merge(spark, data_dir, target, run_id, load_time)
     return (
         facts.scd2_point_in_time_join(charges, CHARGE, dim, TYPE2, ["customer_key", "plan_tier"])
         .groupBy(

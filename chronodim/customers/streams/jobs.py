@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chronodim.customers.model import (
+    ATTRIBUTES,
     CHARGE,
     CHARGE_COLUMNS,
     CUSTOMER,
@@ -13,20 +14,23 @@ from chronodim.customers.model import (
     KEY,
     LOG_LOAD_TIME,
     SNAPSHOT_TIME,
+    STACKED_TYPE4_NAMES,
     TYPE2,
     TYPE3,
     TYPE4,
+    declared,
     fed_by_updates,
     open_store,
     read,
     with_dimensions,
 )
 from chronodim.customers.reports.revenue import REVENUE
-from chronodim.operators.facts import join_periods, periods_around
-from chronodim.operators.periods import effective_periods
+from chronodim.operators.joins import labelled_union
+from chronodim.plans.enrichment import PeriodTable
 from chronodim.plans.incremental import version_table
 from chronodim.session import new_workspace
 from chronodim.streaming import dimensions, totals
+from chronodim.streaming.feed_load import FeedLoad
 from chronodim.streaming.followers import FeedHistory, FeedReplica
 from chronodim.streaming.replay import in_any_order, in_time_order, replay
 
@@ -86,6 +90,23 @@ def stream_scd4_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(history)
 
 
+def stream_scd4_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load both Type 4 tables from the feed, delivered out of order; returns them stacked."""
+    feed = read(spark, data_dir, "src_customers_stream")
+    store = open_store(spark)
+    load = FeedLoad("scd4", TYPE4)
+    stored = declared(data_dir, "dim_customer_scd4_current")
+    store.run_once("adopt", None, lambda run: load.start_from(run, stored))
+    replay(feed, in_any_order("change_id"), lambda rows: load.follow(rows, store, LOG_LOAD_TIME))
+
+    tables = store.latest()
+    parts = {"current": load.current(tables), "history": load.history(tables)}
+    renamed = {name: rows.withColumnsRenamed(STACKED_TYPE4_NAMES) for name, rows in parts.items()}
+    return labelled_union("table_name", renamed).select(
+        "table_name", "row_key", "change_id", *KEY, *ATTRIBUTES, "stamped_at", "changed_by"
+    )
+
+
 def stream_feed_replica(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a replica of the CRM table from its change feed, delivered out of order."""
     snapshot = read(spark, data_dir, "src_customers")
@@ -144,16 +165,15 @@ def stream_charge_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep daily revenue by the plan and status that each customer had when charged."""
     charges = read(spark, data_dir, "usage_charges")
     store = open_store(spark)
-    version = ["customer_key", "plan_tier", "account_status"]
     groups = ["charge_date", "plan_tier", "account_status"]
-    resolved = effective_periods(read(spark, data_dir, "dim_customer_scd2"), TYPE2, version)
-    store.run_once("periods", None, lambda run: run.replace("periods", resolved))
-    periods = store.read("periods")
+    dim = read(spark, data_dir, "dim_customer_scd2")
+    periods = PeriodTable("periods", TYPE2, ["customer_key", "plan_tier", "account_status"])
+    store.run_once("periods", None, lambda run: periods.store(run, dim))
+    tables = store.latest()
 
     def daily_revenue(batch: DataFrame) -> DataFrame:
-        needed = periods_around(batch, CHARGE, periods, KEY)
         return (
-            join_periods(batch, CHARGE, needed, KEY, version, sized_by=periods)
+            periods.enrich(tables, batch, CHARGE)
             .withColumn("charge_date", F.to_date("charged_at"))
             .groupBy(*groups)
             .agg(

@@ -14,7 +14,6 @@ from chronodim.functions.columns import all_filled, quote
 from chronodim.functions.compare import comparable_struct, is_map
 from chronodim.functions.hashing import hashdiff
 from chronodim.functions.time import instant
-from chronodim.operators.timeline import Timeline
 from chronodim.spec import DimSpec
 
 
@@ -56,22 +55,6 @@ def _one_per_group(
     return chosen.selectExpr(*map(restored, dict.fromkeys([*rows.columns, *aggregates])))
 
 
-def last_per_instant(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    priority: Sequence[str],
-    sized_by: DataFrame | None = None,
-    **aggregates: Column,
-) -> Timeline:
-    """Each key's rows by ``time``, keeping of simultaneous ones that with greatest ``priority``."""
-
-    def dedupe(tied: DataFrame) -> DataFrame:
-        return last_per_group(tied, [*keys, time], priority, **aggregates)
-
-    return Timeline.of(rows, keys, [time], dedupe=dedupe, sized_by=sized_by)
-
-
 def usable_rows(source: DataFrame, spec: DimSpec) -> DataFrame:
     """The dimension's columns of the source rows that have both a key and an event time."""
     columns = dict.fromkeys([*spec.keys, *spec.attributes, *spec.source_order])
@@ -87,7 +70,7 @@ def with_hashdiff(rows: DataFrame, spec: DimSpec) -> DataFrame:
     """Set ``hashdiff`` from the tracked columns, if the dimension stores one."""
     if not spec.hashing:
         return rows
-    return rows.withColumn("hashdiff", hashdiff(spec.tracked, spec.hashing))
+    return rows.withColumn("hashdiff", hashdiff(spec.tracked, spec.hashing, rows.schema))
 
 
 def stage_source(source: DataFrame, spec: DimSpec, run_ts: datetime) -> DataFrame:

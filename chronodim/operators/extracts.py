@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,8 +10,11 @@ from pyspark.sql.types import StructType
 
 from chronodim.functions.columns import quote
 from chronodim.functions.time import instant, instant_sql
+from chronodim.operators.dedupe import last_per_group, usable_rows
 from chronodim.operators.schema import literal_rows
-from chronodim.session import checkpointed
+from chronodim.session import checkpointed, new_workspace
+from chronodim.sources.files import Folder
+from chronodim.spec import DimSpec
 
 
 def extract_times(extracts: DataFrame, taken_at: str) -> list[datetime]:
@@ -21,7 +25,8 @@ def extract_times(extracts: DataFrame, taken_at: str) -> list[datetime]:
 def each_extract(extracts: DataFrame, taken_at: str) -> list[tuple[datetime, DataFrame]]:
     """Each extract's time and rows, oldest first.
 
-    The filter reaches the scan, so a table partitioned by ``taken_at`` is read only once in all.
+    Each is a filter on all rows, which suits a few extracts or a table partitioned by ``taken_at``.
+    For any other backlog, use :func:`staged_extracts`.
     """
     return [
         (time, extracts.where(F.col(taken_at) == instant(time)).drop(taken_at))
@@ -29,6 +34,29 @@ def each_extract(extracts: DataFrame, taken_at: str) -> list[tuple[datetime, Dat
     ]
 
 
+def staged_extracts(
+    extracts: DataFrame, taken_at: str, spec: DimSpec
+) -> list[tuple[datetime, DataFrame]]:
+    """Each extract's time and its newest row per key, oldest first, from one scan of the backlog.
+
+    The rows are written to the shared folder, one partition per extract, so that a load reads only
+    its own.
+    """
+    columns = dict.fromkeys([*spec.keys, *spec.attributes, *spec.source_order])
+    named = extracts.select(*columns, F.col(taken_at).cast("string").alias("_extract"))
+    dated = named.where("_extract IS NOT NULL")
+    rows = last_per_group(dated, ["_extract", *spec.keys], spec.source_order)
+    folder = Folder(extracts.sparkSession, new_workspace(extracts.sparkSession))
+    rows.write.partitionBy("_extract").parquet(folder.location)
+
+    reader = extracts.sparkSession.read.schema(rows.drop("_extract").schema)
+    partitions = {
+        datetime.fromisoformat(unquote(name.partition("=")[2])): f"{folder.location}/{name}"
+        for name in folder.names("_extract=*")
+    }
+    return [(at, usable_rows(reader.parquet(partitions[at]), spec)) for at in sorted(partitions)]
+
+
 def judge_completeness(
     extracts: DataFrame, keys: Sequence[str], taken_at: str, max_missing_percent: float
 ) -> DataFrame:

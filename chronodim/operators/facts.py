@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chronodim.functions.columns import all_filled, quote
+from chronodim.functions.columns import all_filled, pack, quote
 from chronodim.functions.compare import null_safe_change
 from chronodim.operators.dedupe import last_per_group, with_hashdiff
 from chronodim.operators.joins import as_of_join, broadcast_if_small, lookup, union_all
@@ -132,13 +132,13 @@ def inferred_members(
     return with_hashdiff(with_defaults(keyed, schema, dict.fromkeys(spec.stamps, run_ts)), spec)
 
 
-def repoint_facts(
+def moved_facts(
     facts: DataFrame, fact: FactSpec, before: DataFrame, after: DataFrame, spec: DimSpec
 ) -> DataFrame:
-    """Bring facts that were keyed against dimension ``before`` in line with ``after``.
+    """The facts, keyed against dimension ``before``, that point elsewhere under ``after``.
 
     Only facts from the first added or altered version of their key onwards are looked up again.
-    The surrogate key that each fact had is kept as ``previous_key``.
+    Each comes with its id, keys and time, its ``previous_key`` and its new surrogate key.
     """
     window = [*spec.keys, spec.surrogate, "valid_from", "valid_to"]
     altered = checkpointed(
@@ -150,9 +150,40 @@ def repoint_facts(
         .agg(F.expr("min(valid_from) AS _since"))
     )
     altered = broadcast_if_small(altered)
-    marked = lookup(facts.withColumn("previous_key", F.col(spec.surrogate)), altered, spec.keys)
-    is_affected = F.expr(f"({quote(fact.time)} >= _since) IS TRUE")
-    affected = checkpointed(marked.where(is_affected).drop("_since", spec.surrogate))
+    held = facts.select(fact.id, *spec.keys, fact.time, F.col(spec.surrogate).alias("previous_key"))
+    affected = lookup(held, altered, spec.keys, "inner").where(f"{quote(fact.time)} >= _since")
     versions = checkpointed(lookup(after.select(*window), altered, spec.keys, "left_semi"))
-    repointed = scd2_point_in_time_join(affected, fact, versions, spec, [spec.surrogate])
-    return marked.where(~is_affected).drop("_since").unionByName(repointed)
+    return scd2_point_in_time_join(
+        checkpointed(affected.drop("_since")), fact, versions, spec, [spec.surrogate]
+    ).where(f"{quote(spec.surrogate)} IS DISTINCT FROM previous_key")
+
+
+def fact_key_audit(facts: DataFrame, fact: FactSpec, dim: DataFrame, spec: DimSpec) -> DataFrame:
+    """The facts whose surrogate key is not the ``expected_key`` of the version then in effect.
+
+    The ``finding`` says what the key is instead: absent (``unkeyed``), no version's
+    (``unknown_key``), another entity's (``wrong_entity``), that of a version of another time
+    (``outside_window``), or of one that an overlapping version hides (``superseded``).
+    """
+    key = spec.surrogate
+    wrong = (
+        scd2_point_in_time_join(facts.withColumnRenamed(key, "_held"), fact, dim, spec, [key])
+        .withColumnRenamed(key, "expected_key")
+        .where("_held IS DISTINCT FROM expected_key")
+    )
+    window = pack([*spec.keys, "valid_from", "valid_to"])
+    versions = dim.select(F.col(key).alias("_held"), window.alias("_version"))
+    same_entity = " AND ".join(f"{quote(name)} = _version.{quote(name)}" for name in spec.keys)
+    finding = f"""CASE
+        WHEN _held IS NULL THEN 'unkeyed'
+        WHEN _version IS NULL THEN 'unknown_key'
+        WHEN ({same_entity}) IS NOT TRUE THEN 'wrong_entity'
+        WHEN (_version.valid_from <= {quote(fact.time)}) IS NOT TRUE
+            OR _version.valid_to <= {quote(fact.time)} THEN 'outside_window'
+        ELSE 'superseded' END"""
+    return (
+        lookup(wrong, versions, ["_held"])
+        .withColumn("finding", F.expr(finding))
+        .withColumnRenamed("_held", key)
+        .drop("_version")
+    )

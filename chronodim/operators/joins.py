@@ -1,22 +1,18 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronodim.functions.columns import all_filled, pack, quote
-from chronodim.functions.time import HAS_DURATION, WINDOW_END, instant, seconds_between
-from chronodim.operators.timeline import LastFilled, Timeline
+from chronodim.functions.time import HAS_DURATION, WINDOW_END
+from chronodim.operators.timeline import LastFilled, MaxOfKey, RunningCount, Timeline
+from chronodim.session import checkpointed
 
 BROADCAST_BYTES = 50 * 1024 * 1024
 
-# The time grids of an overlap join. Cells are 2 ** n microseconds wide, from about a millisecond
-# through 19 hours (36) and 51 days (42) to one cell for all time.
-_GRID_BITS = (12, 18, 24, 30, 36, 42, 63)
-
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null in its rows."""
@@ -68,7 +64,7 @@ def as_of_join(
     forward, so the work is their sum and never their product.
 
     Args:
-        facts: Rows identified by the non-null ``fact_id``. Exact copies count once.
+        facts: Rows identified by the non-null ``fact_id``. Redeliveries at one time count once.
         histories: By name, frames with one row per key and ``valid_from``. Each becomes a
             struct column of that name, null where no row has started yet.
         sized_by: Cheap stand-ins for costly histories, used only to find hot keys.
@@ -99,48 +95,60 @@ def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     Both sides have ``valid_from`` and ``valid_to``; the result's are the shared period. Their
     other columns must have different names.
 
-    Joining on the key alone would compare all pairs within it. Instead every window belongs to
-    the finest time grid whose cells are at least as long as it is, and also visits the coarser
-    grids. Two windows meet once: on the coarser of their two grids, in the cell where their
-    shared period starts. As a cell holds only a few dozen consecutive windows of its own grid,
-    the comparisons stay proportional to the input and the result.
+    Joining on the key alone would compare all pairs within it. But two windows overlap exactly
+    if one starts within the other, and a segment tree finds that with no false candidates. So
+    the work is the result, plus a logarithmic number of rows per window, however long they are.
     """
-    left_cells = _grid_cells(left, "_left").withColumn(
-        "_host", F.expr("explode(if(_at_home, array('left', 'right'), array('right')))")
-    )
-    right_cells = _grid_cells(right, "_right").withColumn(
-        "_host", F.expr("if(_at_home, 'right', 'left')")
-    )
-    start, end = "greatest(_left.start, _right.start)", "least(_left.end, _right.end)"
-    others = [c for c in [*left.columns, *right.columns] if c not in ("valid_from", "valid_to")]
-    return (
-        left_cells.join(right_cells, [*keys, "_bits", "_cell", "_host"])
-        .where(f"{start} < {end} AND shiftright({start}, _bits) = _cell")
-        .selectExpr(
-            *map(quote, dict.fromkeys(others)),
-            "greatest(_left.valid_from, _right.valid_from) AS valid_from",
-            "least(_left.valid_to, _right.valid_to) AS valid_to",
-        )
+    windows = ("valid_from", "valid_to")
+    return _overlapping(left, right, keys).selectExpr(
+        *(f"_left.{quote(c)}" for c in left.columns if c not in windows),
+        *(f"_right.{quote(c)}" for c in right.columns if c not in (*windows, *keys)),
+        "greatest(_left.valid_from, _right.valid_from) AS valid_from",
+        "least(_left.valid_to, _right.valid_to) AS valid_to",
     )
 
 
-def _grid_cells(rows: DataFrame, side: str) -> DataFrame:
-    """One row per window and cell that it touches, on its own grid and the coarser ones."""
-
-    def microseconds(time: str) -> Column:
-        return (seconds_between(instant(datetime.min), F.expr(time)) * 1_000_000).cast("long")
+def _overlapping(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An equi-join whose every row is an overlapping pair, as ``_left`` and ``_right``.
 
-    window = F.struct(
-        "valid_from",
-        "valid_to",
-        microseconds("valid_from").alias("start"),
-        microseconds(WINDOW_END).alias("end"),
-    )
-    grids = f"filter(array{_GRID_BITS}, n -> shiftright({side}.end - {side}.start - 1, n) = 0)"
-    cells = f"sequence(shiftright({side}.start, _bits), shiftright({side}.end - 1, _bits))"
-    return (
-        rows.where(HAS_DURATION)
-        .withColumn(side, window)
-        .selectExpr("*", f"posexplode({grids}) AS (_coarser, _bits)")
-        .selectExpr("*", "_coarser = 0 AS _at_home", f"explode({cells}) AS _cell")
+    The edges of a key's windows cut its time into numbered steps. A window *hosts* the few aligned
+    blocks of 2 ** level steps that tile it, and its start visits the one block per level that
+    holds it. Of two windows that start together, the left is the host.
+    """
+    windows = union_all(
+        [
+            rows.where(all_filled([*keys, "valid_from"]) & F.expr(HAS_DURATION)).select(
+                *keys, "valid_from", F.expr(f"{WINDOW_END} AS _end"), pack(rows.columns).alias(side)
+            )
+            for side, rows in (("_left", left), ("_right", right))
+        ]
     )
+    edges = windows.select(*keys, F.explode(F.array("valid_from", "_end")).alias("_at"))
+    timeline = Timeline.of_distinct(edges, keys, ["_at"]).scan(_step=RunningCount())
+    steps = timeline.scan(_steps=MaxOfKey("_step")).rows
+    starts = steps.withColumnsRenamed({"_at": "valid_from", "_step": "_from"})
+    ends = steps.drop("_steps").withColumnsRenamed({"_at": "_end", "_step": "_to"})
+    started = lookup(windows, starts, [*keys, "valid_from"], "inner")
+    numbered = checkpointed(lookup(started, ends, [*keys, "_end"], "inner"))
+
+    def blocks(side: str, other_side: str, hosts_from: str) -> DataFrame:
+        return (
+            numbered.where(f"{side} IS NOT NULL")
+            .selectExpr("*", "explode(sequence(0, length(bin(_steps)) - 1)) AS _level")
+            .selectExpr(
+                "*",
+                f"shiftright({hosts_from} - 1, _level) + 1 AS _first",
+                "shiftright(_to, _level) AS _beyond",
+            )
+            .selectExpr(
+                *map(quote, [*keys, side, "_level"]),
+                f"""stack(3,
+                    '{side}', if(_first < _beyond AND _first % 2 = 1, _first, NULL),
+                    '{side}', if(_first < _beyond AND _beyond % 2 = 1, _beyond - 1, NULL),
+                    '{other_side}', shiftright(_from, _level)
+                ) AS (_host, _block)""",
+            )
+        )
+
+    cell = [*keys, "_host", "_level", "_block"]
+    return blocks("_left", "_right", "_from").join(blocks("_right", "_left", "_from + 1"), cell)

@@ -10,9 +10,15 @@ from chronodim.functions.columns import pack, quote
 from chronodim.functions.compare import comparable_struct
 from chronodim.functions.hashing import hashdiff
 from chronodim.functions.time import HAS_DURATION, instant_sql
-from chronodim.operators.dedupe import last_per_instant, with_hashdiff
+from chronodim.operators.dedupe import with_hashdiff
 from chronodim.operators.reads import version_timeline
-from chronodim.operators.timeline import Following, Previous, RunningCount, Timeline
+from chronodim.operators.timeline import (
+    Following,
+    Previous,
+    RunningCount,
+    Timeline,
+    last_per_instant,
+)
 from chronodim.spec import DimSpec, HashEncoding
 
 
@@ -69,10 +75,12 @@ def _number_spells(timeline: Timeline, columns: Sequence[str]) -> DataFrame:
 def scd2_rollback(dim: DataFrame, spec: DimSpec, to: datetime) -> DataFrame:
     """Undo all loads after ``to``: remove the rows they created and reopen those they closed."""
     reopens = f"valid_to > {instant_sql(to)}"
+    when_open = {"valid_to": "NULL", "is_current": "true", "is_deleted": "false"}
     return dim.where(f"{quote(spec.loaded_at or 'valid_from')} <= {instant_sql(to)}").withColumns(
         {
-            "valid_to": F.expr(f"if({reopens}, NULL, valid_to)"),
-            "is_current": F.expr(f"if({reopens}, true, is_current)"),
+            name: F.expr(f"if({reopens}, {value}, {name})")
+            for name, value in when_open.items()
+            if name in dim.columns
         }
     )
 
@@ -82,15 +90,16 @@ def scd2_rehash(dim: DataFrame, spec: DimSpec, encoding: HashEncoding) -> DataFr
 
     Do this before the first load under the new spec, which would otherwise version every key.
     """
-    return dim.withColumn("hashdiff", hashdiff(spec.tracked, encoding))
+    return dim.withColumn("hashdiff", hashdiff(spec.tracked, encoding, dim.schema))
 
 
 def rehash_report(dim: DataFrame, spec: DimSpec, encoding: HashEncoding) -> DataFrame:
     """Per version: its stored hash, whether that fits its values, and its hash in ``encoding``."""
+    due = hashdiff(spec.tracked, spec.hashing, dim.schema)
     return dim.select(
         *(spec.surrogates or ["valid_from"]),
         *spec.keys,
         F.col("hashdiff").alias("old_hashdiff"),
-        F.col("hashdiff").eqNullSafe(hashdiff(spec.tracked, spec.hashing)).alias("old_hash_valid"),
-        hashdiff(spec.tracked, encoding).alias("new_hashdiff"),
+        F.col("hashdiff").eqNullSafe(due).alias("old_hash_valid"),
+        hashdiff(spec.tracked, encoding, dim.schema).alias("new_hashdiff"),
     )

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from chronodim.functions.columns import fan_out, quote
 from chronodim.functions.compare import comparable_struct, version_state
 from chronodim.functions.time import HAS_DURATION, WINDOW_END, instant
-from chronodim.operators.dedupe import last_per_group, last_per_instant, usable_rows, with_hashdiff
+from chronodim.operators.dedupe import last_per_group, usable_rows, with_hashdiff
 from chronodim.operators.feeds import state_changes
 from chronodim.operators.joins import broadcast_if_small, lookup, union_all
 from chronodim.operators.keys import with_new_keys
 from chronodim.operators.schema import with_defaults
-from chronodim.operators.timeline import Following, MaxBefore, Previous, Timeline
+from chronodim.operators.timeline import Following, MaxBefore, Previous, Timeline, last_per_instant
 from chronodim.session import checkpointed
 from chronodim.spec import DimSpec
 
@@ -28,16 +28,16 @@ def scd2_backfill(log: DataFrame, spec: DimSpec) -> DataFrame:
     return _versions(last_per_instant(points, spec.keys, "valid_from", spec.tiebreak), spec)
 
 
-def scd2_log_delta(dim: DataFrame, log: DataFrame, arrived: DataFrame, spec: DimSpec) -> DataFrame:
+def scd2_log_delta(dim: DataFrame, log: DataFrame, since: DataFrame, spec: DimSpec) -> DataFrame:
     """The versions to write or, where ``removed``, to delete, for ``dim`` to match ``log`` again.
 
-    ``dim`` is the backfill of the log as it was before it gained the rows ``arrived``. Only their
-    keys are rebuilt, each from its earliest new row on.
+    ``dim`` is the backfill of the log as it was before it gained some rows. ``since`` has their
+    keys, each with its earliest new event time as ``_since``. Only those are rebuilt, from that
+    time on, and ``dim`` and ``log`` need hold no more than that.
     """
     time = spec.event_time
-    since = broadcast_if_small(arrived.groupBy(*spec.keys).agg(F.min(time).alias("_since")))
     reopened = checkpointed(
-        lookup(union_all([dim, log]), since, spec.keys, "inner").where(
+        lookup(union_all([dim, log]), broadcast_if_small(since), spec.keys, "inner").where(
             f"(coalesce({quote(time)}, valid_to) < _since) IS NOT TRUE"
         )
     )

@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from chronodim.functions.columns import as_column, pack, quote
+from chronodim.functions.compare import comparable
+from chronodim.operators.dedupe import first_per_group, last_per_group
 from chronodim.operators.hot_keys import slice_hot_keys
 from chronodim.session import checkpointed
 
@@ -190,12 +192,18 @@ class Timeline:
         *,
         sized_by: DataFrame | None = None,
     ) -> Self:
-        """Like :meth:`of`, where rows that tie in key and order are copies, to be kept once.
+        """Like :meth:`of`, keeping one of the rows that tie in key and order.
 
-        The sort puts the copies of an ordinary key side by side, so they need no aggregation.
+        If they are not exact copies, it is the least by the other columns, on hot and ordinary keys
+        alike. The sort puts those of an ordinary key side by side, so they need no aggregation.
         """
-        ordinary, hot = _set_hot_keys_aside(rows, keys, order, lambda r: r.distinct(), sized_by)
-        window = Window.partitionBy(*keys).orderBy(*order)
+
+        def least_of_ties(hot: DataFrame) -> DataFrame:
+            return first_per_group(hot, [*keys, *order], [])
+
+        ordinary, hot = _set_hot_keys_aside(rows, keys, order, least_of_ties, sized_by)
+        others = [comparable(c, rows.schema) for c in rows.columns if c not in (*keys, *order)]
+        window = Window.partitionBy(*keys).orderBy(*order, *map(F.expr, others))
         is_first = F.row_number().over(window) == 1
         ties = (F.equal_null(name, F.lag(name).over(window)) for name in order)
         is_copy = reduce(and_, ties, ~is_first)
@@ -251,6 +259,22 @@ class Timeline:
         return joined.withColumns(values).drop("_group", "_inherited")
 
 
+def last_per_instant(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    priority: Sequence[str],
+    sized_by: DataFrame | None = None,
+    **aggregates: Column,
+) -> Timeline:
+    """Each key's rows by ``time``, keeping of simultaneous ones that with greatest ``priority``."""
+
+    def dedupe(tied: DataFrame) -> DataFrame:
+        return last_per_group(tied, [*keys, time], priority, **aggregates)
+
+    return Timeline.of(rows, keys, [time], dedupe=dedupe, sized_by=sized_by)
+
+
 def _set_hot_keys_aside(
     rows: DataFrame,
     keys: Sequence[str],

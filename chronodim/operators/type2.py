@@ -38,11 +38,14 @@ class Type2Rules:
         tombstone: The tracked values that mark such a terminal version.
         keep_matching: For a key whose current rows disagree: keep those that equal the source
             open, instead of closing them all and opening a fresh one.
+        correct_in_place: A change at the very instant when the current version started gives that
+            version the new values, instead of leaving it behind as an empty window.
     """
 
     on_missing: Literal["ignore", "close", "flag", "tombstone"] = "ignore"
     tombstone: Mapping[str, object] = field(default_factory=dict)
     keep_matching: bool = False
+    correct_in_place: bool = False
 
     def __post_init__(self) -> None:
         if self.on_missing not in ("ignore", "close", "flag", "tombstone"):
@@ -110,12 +113,14 @@ def scd2_apply(
 ) -> DataFrame:
     """The dimension after closing and opening the versions that ``changes`` call for.
 
-    Pass closed rows that are stored apart from ``dim`` as ``archive``. They are not returned,
-    but their surrogate keys are not given out again.
+    If closed rows are stored apart from ``dim``, pass their surrogate keys, or just the highest,
+    as ``archive``, so that none is given out again.
     """
     if rules.on_missing == "flag":
         dim = _with_delete_flag(dim)
     stored = dim if archive is None else union_all([dim, archive])
+    if rules.correct_in_place:
+        dim, changes = _correct_in_place(dim, changes, spec, run_ts)
     opened = with_new_keys(_to_open(dim, changes, spec, rules), stored, spec.surrogate, spec.keys)
     defaults = {"is_current": True, "is_deleted": False}
     defaults |= dict.fromkeys(["valid_from", *spec.stamps], run_ts)
@@ -126,6 +131,26 @@ def scd2_apply(
     )
 
 
+def _correct_in_place(
+    dim: DataFrame, changes: DataFrame, spec: DimSpec, run_ts: datetime
+) -> tuple[DataFrame, DataFrame]:
+    """The dimension with the versions that start at ``run_ts`` corrected, and the changes left."""
+    just_opened = f"is_current AND valid_from = {instant_sql(run_ts)}"
+    corrections = (
+        changes.where("change_type = 'changed'")
+        .join(dim.where(just_opened).select(*spec.keys), list(spec.keys), "left_semi")
+        .select(*spec.keys, pack(spec.version_values).alias("_source"))
+    )
+    corrected = {
+        c: F.expr(f"if({just_opened} AND _source IS NOT NULL, _source.{quote(c)}, {quote(c)})")
+        for c in spec.version_values
+    }
+    return (
+        lookup(dim, corrections, spec.keys).withColumns(corrected).drop("_source"),
+        lookup(changes, corrections, spec.keys, "left_anti"),
+    )
+
+
 def _expire(
     current: DataFrame, changes: DataFrame, spec: DimSpec, run_ts: datetime, rules: Type2Rules
 ) -> DataFrame:
@@ -164,7 +189,9 @@ def scd2_soft_delete(
     """
     dim = _with_delete_flag(dim) if flag else dim
     present = source.select(*spec.keys).distinct().withColumn("_present", F.lit(True))
-    marked = lookup(current_rows(dim), present, spec.keys).withColumns(
+    # Both sides have about one row per key, and plain equality lets a bucketed table stay put.
+    marked = current_rows(dim).join(present, list(spec.keys), "left")
+    marked = marked.withColumns(
         {"_closes": F.expr("_present IS NULL"), "_change": F.lit("missing")}
     )
     closed = _close(marked, run_ts, FLAG_MISSING if flag else CLOSE_MISSING)

@@ -38,7 +38,7 @@ def scd4_history_log(
         .join(incoming, list(spec.keys))
         .where(null_safe_change("target", "source", spec.tracked, current.schema))
     )
-    return _logged(changed, [*spec.keys, *spec.tracked], instant(run_ts), changed_by)
+    return logged(changed, [*spec.keys, *spec.tracked], instant(run_ts), changed_by)
 
 
 def scd4_history_from_feed(
@@ -51,17 +51,18 @@ def scd4_history_from_feed(
     """
     columns = ["change_id", *spec.keys, *spec.tracked]
     images = feed.where("change_action = 'INSERT'").select(*columns).dropDuplicates(["change_id"])
-    return _logged(images, columns, instant(run_ts) if run_ts else F.localtimestamp(), changed_by)
+    return logged(images, columns, instant(run_ts) if run_ts else F.localtimestamp(), changed_by)
 
 
-def _logged(rows: DataFrame, columns: Sequence[str], at: Column, author: str) -> DataFrame:
+def logged(rows: DataFrame, columns: Sequence[str], at: Column, author: str) -> DataFrame:
+    """The ``columns`` of ``rows`` as history entries, still without their keys."""
     return rows.select(*columns, at.alias("changed_at"), F.lit(author).alias("changed_by"))
 
 
 def scd4_last_change(history: DataFrame, spec: DimSpec, at: datetime) -> DataFrame:
     """Each key's last history row up to ``at``: what that change replaced, not the state then."""
-    logged = history.where(F.col("changed_at") <= instant(at))
-    return last_per_group(logged, spec.keys, ["changed_at", "history_key"])
+    so_far = history.where(F.col("changed_at") <= instant(at))
+    return last_per_group(so_far, spec.keys, ["changed_at", "history_key"])
 
 
 def scd4_as_of(current: DataFrame, history: DataFrame, spec: DimSpec, at: datetime) -> DataFrame:

@@ -10,6 +10,7 @@ from chronodim.functions.time import instant
 from chronodim.operators.extracts import extract_times, judge_completeness
 from chronodim.sources.store import Run, Store
 
+Backlog = Sequence[tuple[datetime, DataFrame]]
 ExtractStep = Callable[[Run, DataFrame], object]
 
 
@@ -18,9 +19,7 @@ def extract_run_id(time: datetime) -> str:
     return f"extract-{time:%Y%m%dT%H%M%S.%f}"
 
 
-def catch_up(
-    store: Store, backlog: Sequence[tuple[datetime, DataFrame]], step: ExtractStep
-) -> list[datetime]:
+def catch_up(store: Store, backlog: Backlog, step: ExtractStep) -> list[datetime]:
     """Apply ``step`` to each extract in turn, as its own run stamped with the extract's time.
 
     Extracts that an earlier call finished are skipped, so after a failure just call it again.

@@ -1,5 +1,6 @@
 """The daily run: one snapshot into all four dimension types, under one clock."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -16,7 +17,8 @@ from chronodim.operators.schema import history_schema, overwrite_schema, version
 from chronodim.operators.type2 import CLOSE_MISSING
 from chronodim.plans.steps import load_type1, load_type2, load_type3, load_type4
 from chronodim.session import concurrently
-from chronodim.sources.store import Run, Store
+from chronodim.sources.declared import Source
+from chronodim.sources.store import Run, Store, Tables
 from chronodim.spec import DimSpec
 
 # Each dimension is a store of its own, so each finishes, or is retried, on its own.
@@ -26,6 +28,7 @@ DIMENSION_TABLES = {
     "type3": ("scd3",),
     "type4": ("scd4_current", "scd4_history"),
 }
+_OWNERS = {table: dimension for dimension, tables in DIMENSION_TABLES.items() for table in tables}
 
 
 @dataclass(frozen=True)
@@ -39,19 +42,42 @@ class WarehouseSpec:
 
 
 class Warehouse:
-    """The five tables of one entity, under one location."""
+    """The five tables of one entity, under one location.
 
-    def __init__(self, spark: SparkSession, location: str, specs: WarehouseSpec):
+    ``start_from`` names Parquet tables kept elsewhere, which absent tables adopt as their rows.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        specs: WarehouseSpec,
+        start_from: Mapping[str, Source] | None = None,
+    ):
         self.spark = spark
+        self.location = location
         self.specs = specs
         self.stores = {name: Store(spark, f"{location}/{name}") for name in DIMENSION_TABLES}
-
-    def read(self, table: str) -> DataFrame:
-        owners = {t: dimension for dimension, tables in DIMENSION_TABLES.items() for t in tables}
-        return self.stores[owners[table]].read(table)
+        self._start_from = start_from or {}
+
+    def read(self, table: str) -> DataFrame | None:
+        """The table's rows, those that it will adopt if it is absent, or else None."""
+        tables = self.stores[_OWNERS[table]].latest()
+        if table in tables:
+            return tables.read(table)
+        start = self._start_from.get(table)
+        return start and start.read_checked(self.spark)
+
+    def around(self, table: str, run_id: str) -> tuple[Tables, Tables, datetime]:
+        """The store of ``table`` before and after a finished run, and that run's time."""
+        store = self.stores[_OWNERS[table]]
+        receipt = store.finished(run_id)
+        if receipt is None:
+            raise ChronodimError(f"run {run_id} has not finished in {_OWNERS[table]}")
+        return *store.around(receipt), receipt.at
 
     def create(self, source: StructType) -> None:
-        """Create whichever tables are absent, typed after the source. Stored rows are kept."""
+        """Adopt or create whichever tables are absent, typed after the source."""
         schemas = {
             "scd1": overwrite_schema(source, self.specs.type1),
             "scd2": versioned_schema(source, self.specs.type2),
@@ -63,6 +89,8 @@ class Warehouse:
             run = self.stores[dimension].begin("create", None)
             if any(table not in run for table in tables):
                 for table in tables:
+                    if table not in run and table in self._start_from:
+                        run.adopt(table, self._start_from[table].location, self.read(table).schema)
                     run.create(table, schemas[table])
                 run.commit()
 
@@ -72,8 +100,14 @@ class Warehouse:
         A source with a null or repeated key is refused before anything is written. A restart
         keeps the load time of the dimensions that did finish. Returns those that it loaded.
         """
+        require_key(source, self.specs.type1.keys)
+        return self.load_checked(source, run_id, at)
+
+    def load_checked(
+        self, source: DataFrame, run_id: str, at: datetime, spared: DataFrame | None = None
+    ) -> list[str]:
+        """Like :meth:`load`, for keys known to be sound. Those in ``spared`` are not missing."""
         specs = self.specs
-        require_key(source, specs.type1.keys)
         self.create(source.schema)
         receipts = (store.finished(run_id) for store in self.stores.values())
         at = next((receipt.at for receipt in receipts if receipt), at)
@@ -83,7 +117,9 @@ class Warehouse:
             if dimension == "type1":
                 load_type1(run, *tables, source, specs.type1, repeats="none")
             elif dimension == "type2":
-                load_type2(run, *tables, source, specs.type2, CLOSE_MISSING, repeats="none")
+                load_type2(
+                    run, *tables, source, specs.type2, CLOSE_MISSING, repeats="none", spared=spared
+                )
             elif dimension == "type3":
                 load_type3(run, *tables, source, specs.type3, repeats="none")
             else:
@@ -108,14 +144,10 @@ class Warehouse:
             "scd4_history": ("changed_at",),
         }
         counts = {}
-        for dimension, tables in DIMENSION_TABLES.items():
-            receipt = self.stores[dimension].finished(run_id)
-            if receipt is None:
-                raise ChronodimError(f"run {run_id} has not finished in {dimension}")
-            before, after = self.stores[dimension].around(receipt)
-            for table in tables:
-                tests = (f"{quote(stamp)} = {instant_sql(receipt.at)}" for stamp in stamps[table])
-                counts[table] = _tally(before.read(table), after.read(table), " OR ".join(tests))
+        for table, columns in stamps.items():
+            before, after, at = self.around(table, run_id)
+            tests = (f"{quote(stamp)} = {instant_sql(at)}" for stamp in columns)
+            counts[table] = _tally(before.read(table), after.read(table), " OR ".join(tests))
         return (
             labelled_union("table_name", counts)
             .groupBy("table_name", "stamped_row")

@@ -4,9 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronodim.operators.constraints import refuse
-from chronodim.operators.dedupe import usable_rows
 from chronodim.operators.event_time import scd2_initial_load, scd2_slot_delta
-from chronodim.operators.rebuild import scd2_backfill, scd2_log_delta
 from chronodim.operators.schema import require_schema
 from chronodim.plans.steps import Repeats, one_row_per_key
 from chronodim.sources.store import Run
@@ -48,21 +46,6 @@ def incremental_materialize(
     table.upsert(run, delta, removed="removed")
 
 
-def absorb_updates(run: Run, table: UpsertTable, updates: DataFrame, spec: DimSpec) -> None:
-    """Keep the table equal to a backfill from all ``updates`` so far, in whatever order they come.
-
-    Updates that changed nothing matter once a late one lands between them, so all are kept, in
-    ``<table>_log``. A run rebuilds only its own keys, and each only from its earliest update.
-    """
-    log = f"{table.name}_log"
-    arrived = run.append(log, usable_rows(updates, spec))
-    if table.name in run:
-        changes = scd2_log_delta(table.read(run), run.read(log), arrived, spec)
-        table.upsert(run, changes, removed="removed")
-    else:
-        table.reset(run, scd2_backfill(arrived, spec))
-
-
 def _dated(source: DataFrame, spec: DimSpec, repeats: Repeats) -> DataFrame:
     if repeats == "refuse":
         undated = source.where(F.isnull(spec.event_time)).select(*spec.keys)

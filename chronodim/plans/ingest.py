@@ -1,6 +1,7 @@
 """From landed lines to a typed source table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from chronodim.operators.joins import lookup
 from chronodim.sources.lines import (
@@ -13,15 +14,6 @@ from chronodim.sources.lines import (
 from chronodim.sources.store import Run
 
 
-def quarantine_bad_lines(
-    run: Run, quarantine: str, lines: DataFrame, line_format: LineFormat
-) -> DataFrame:
-    """Append rejected lines, with raw text and verdict, to ``quarantine``; return the others."""
-    parsed = parse_lines(lines, line_format)
-    run.append(quarantine, parsed.where(f"NOT {ACCEPTED}").select(*lines.columns, "verdict"))
-    return parsed.where(ACCEPTED).drop("raw_line", "verdict")
-
-
 def ingest_lines(
     run: Run,
     table: str,
@@ -33,12 +25,19 @@ def ingest_lines(
 ) -> None:
     """Append accepted lines to ``table`` as typed rows, and all others to ``quarantine``.
 
+    One job parses each line once and writes both; the quarantine has the raw text and verdict.
     With ``refuse_drift``, any file whose columns differ from the declared ones fails the run
     before it writes. Without, unknown fields are ignored and absent ones are null.
     """
     if refuse_drift:
         require_no_drift(lines, line_format)
-    run.append(table, quarantine_bad_lines(run, quarantine, lines, line_format))
+    parsed = parse_lines(lines, line_format)
+    run.append_apart(
+        parsed.withColumn("raw_line", F.expr(f"if({ACCEPTED}, NULL, raw_line)")),
+        F.expr(ACCEPTED),
+        passing=(table, parsed.drop("raw_line", "verdict").columns),
+        failing=(quarantine, [*lines.columns, "verdict"]),
+    )
 
 
 def ingest_loadable_files(

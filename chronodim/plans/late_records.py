@@ -1,24 +1,46 @@
 """Correcting a Type 2 dimension that facts already point at."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from chronodim.operators.facts import FactSpec, inferred_members, repoint_facts
+from chronodim.functions.columns import pack, quote
+from chronodim.operators.facts import FactSpec, inferred_members, moved_facts
+from chronodim.operators.joins import lookup
 from chronodim.operators.rebuild import scd2_late_arrival_keyed
 from chronodim.plans.steps import stage
+from chronodim.sources.parts import Parts
 from chronodim.sources.store import Run
 from chronodim.spec import DimSpec
 
 
+def fact_parts(fact: FactSpec, spec: DimSpec) -> Parts:
+    """How to store facts that late records may repoint: by month, as those are mostly recent."""
+    return Parts.by_month(fact.time, spec.keys)
+
+
 def absorb_late_records(
     run: Run, dim_table: str, fact_table: str, late: DataFrame, spec: DimSpec, fact: FactSpec
 ) -> None:
     """Slot ``late`` rows into the dimension, and repoint the facts whose version that changes.
 
-    Both tables belong to the one run, so no reader sees new facts beside the old dimension.
+    Both tables belong to the one run, so no reader sees new facts beside the old dimension. Of
+    facts stored in :func:`fact_parts`, only the months with a repointed fact are rewritten.
+    ``<fact_table>_changes`` lists those facts.
     """
     before = run.read(dim_table)
     after = run.replace(dim_table, scd2_late_arrival_keyed(before, late, spec, run.at))
-    stage(run, fact_table, repoint_facts(run.read(fact_table), fact, before, after, spec))
+    moved = moved_facts(run.read(fact_table), fact, before, after, spec)
+    moved = stage(run, f"{fact_table}_changes", moved)
+
+    parts, key = fact_parts(fact, spec), quote(spec.surrogate)
+    if months := parts.earliest(moved, fact.time):
+        moves = moved.select(fact.id, fact.time, pack(spec.surrogates).alias("_move"))
+        repointed = (
+            lookup(run.read(fact_table, parts.holding(months)), moves, [fact.id, fact.time])
+            .withColumn(spec.surrogate, F.expr(f"if(_move IS NULL, {key}, _move.{key})"))
+            .drop("_move")
+        )
+        run.replace(fact_table, repointed, parts, only=parts.holding(months))
 
 
 def add_inferred_members(

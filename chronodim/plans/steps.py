@@ -4,6 +4,7 @@
 writing anything, keep the ``newest`` of them, or trust the caller that there are ``none``.
 """
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,7 @@ from chronodim.operators.dedupe import latest_per_key
 from chronodim.operators.joins import union_all
 from chronodim.operators.keys import with_new_keys
 from chronodim.operators.type2 import IGNORE_MISSING, Type2Rules
+from chronodim.sources.parts import Parts
 from chronodim.sources.store import Run, Tables
 from chronodim.spec import DimSpec
 
@@ -67,13 +69,18 @@ def load_type2(
     rules: Type2Rules = IGNORE_MISSING,
     *,
     repeats: Repeats = "refuse",
+    spared: DataFrame | None = None,
 ) -> None:
     """Load a Type 2 table. ``<table>_changes`` keeps the change set that was applied.
 
-    Once the change set is stored, Spark knows its size, and broadcasts it if it is small.
+    Once the change set is stored, Spark knows its size, and broadcasts it if it is small. Keys in
+    ``spared`` stay as stored, even if the source lacks them.
     """
     dim, source = run.read(table), one_row_per_key(source, spec, repeats)
-    changes = stage(run, f"{table}_changes", type2.scd2_changes(dim, source, spec, rules))
+    changes = type2.scd2_changes(dim, source, spec, rules)
+    if spared is not None:
+        changes = changes.join(spared, list(spec.keys), "left_anti")
+    changes = stage(run, f"{table}_changes", changes)
     loaded = type2.scd2_apply(dim, changes, spec, run.at, rules)
     _allow_delete_flag(run, table, rules)
     run.replace(table, type2.overwrite_history(loaded, source, spec))
@@ -91,18 +98,33 @@ def load_split_type2(
 ) -> None:
     """Load a Type 2 dimension whose current and closed rows are stored apart.
 
-    Old history is never rewritten, so the cost follows the number of keys, not of versions.
+    Old history is neither rewritten nor read, so the cost follows the number of keys alone.
     ``current_table`` may start as a whole dimension; the first load moves its closed rows out.
     """
     if spec.overwritten:
         raise ValueError("overwritten columns need closed rows rewritten; use load_type2")
     current, source = run.read(current_table), one_row_per_key(source, spec, repeats)
-    archive = run.read(closed_table) if closed_table in run else None
+    archive = _archived_keys(run, closed_table, spec)
     changes = type2.scd2_changes(current, source, spec, rules)
     changes = stage(run, f"{current_table}_changes", changes)
     loaded = type2.scd2_apply(current, changes, spec, run.at, rules, archive)
     _allow_delete_flag(run, current_table, rules)
-    run.replace_and_archive(current_table, closed_table, loaded, done=~loaded.is_current)
+    store_split_type2(run, current_table, closed_table, loaded, spec)
+
+
+def store_split_type2(
+    run: Run, current_table: str, closed_table: str, versions: DataFrame, spec: DimSpec
+) -> None:
+    """Make the current ``versions`` one table, and append the closed ones to the other."""
+    keys_before = _archived_keys(run, closed_table, spec)
+    run.replace_and_archive(current_table, closed_table, versions, done=~versions.is_current)
+    if spec.surrogate:
+        run.note_highest(closed_table, spec.surrogate, keys_before)
+
+
+def _archived_keys(run: Run, closed_table: str, spec: DimSpec) -> DataFrame | None:
+    has_keys = spec.surrogate and closed_table in run
+    return run.read_keys(closed_table, spec.surrogate) if has_keys else None
 
 
 def _allow_delete_flag(run: Run, table: str, rules: Type2Rules) -> None:
@@ -142,6 +164,8 @@ def load_type4(
 ) -> None:
     """Log the values that a snapshot replaces, then overwrite the current table."""
     source = one_row_per_key(source, spec, repeats)
+    if repeats == "newest":
+        source = stage(run, f"{current_table}_source", source)
     append_history(run, current_table, history_table, source, spec)
     run.replace(current_table, type1.scd1_merge(run.read(current_table), source, spec, run.at))
 
@@ -151,5 +175,18 @@ def append_history(
 ) -> None:
     """The first write of :func:`load_type4`, for a source of one row per key."""
     logged = type4.scd4_history_log(run.read(current_table), source, spec, run.at)
-    history = run.read(history_table)
-    run.append(history_table, with_new_keys(logged, history, "history_key", spec.keys))
+    append_keyed(run, history_table, logged, "history_key", spec.keys)
+
+
+def append_keyed(
+    run: Run,
+    table: str,
+    rows: DataFrame,
+    key: str,
+    identity: Sequence[str],
+    parts: Parts | None = None,
+) -> None:
+    """Append rows that ``identity`` tells apart, each with a ``key`` above all in the table."""
+    keys_before = run.read_keys(table, key)
+    run.append(table, with_new_keys(rows, keys_before, key, identity), parts)
+    run.note_highest(table, key, keys_before)

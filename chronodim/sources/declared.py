@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from chronodim.errors import SchemaDrift
+from chronodim.sources.footers import file_layouts
 
 # Spark's text defaults trim values, cut times to milliseconds, drop NUL characters and rewrite
 # line breaks. A CSV source whose lines end in CRLF must say so with its own lineSep.
@@ -57,16 +58,29 @@ class Source:
             return spark.read.load(format="jdbc", **options).to(self.schema)
         return spark.read.load(self.location, self.format, self.columns, **self._read_options())
 
-    def require_columns(self, spark: SparkSession) -> None:
-        """Raise :class:`SchemaDrift` if the source's files lack a declared column altogether.
+    def read_checked(self, spark: SparkSession, exact: bool = False) -> DataFrame:
+        """Like :meth:`read`, but first raise :class:`SchemaDrift` if the files do not fit.
 
-        Parquet, ORC and JSON would read it as all null, which a load takes for a change in every
-        row. This costs a look at one footer, or a pass over JSON. Other formats fail when read.
+        Parquet, ORC and JSON read an absent column as all null, which a load takes for a change in
+        every row. So every Parquet or ORC file must have the declared columns with their types,
+        which costs a look at its footer, and JSON must have them somewhere, which costs a pass.
+        Other formats fail when read. With ``exact``, an undeclared column is drift too.
         """
-        if self.format in ("parquet", "orc", "json"):
-            found = spark.read.load(self.location, self.format, **self.options).columns
-            if missing := [name for name in self.schema.names if name not in found]:
-                raise SchemaDrift(f"{self.location} lacks the declared columns {missing}")
+        rows = self.read(spark)
+        if self.format == "json":
+            names = spark.read.load(self.location, self.format, **self.options).columns
+            declared = dict(rows.dtypes)
+            layouts = {self.location: {name: declared.get(name, "any") for name in names}}
+        elif self.format in ("parquet", "orc"):
+            layouts = file_layouts(spark, rows.inputFiles(), self.format)
+        else:
+            layouts = {}
+        for file, found in layouts.items():
+            wanted = {column for column in rows.dtypes if f"/{column[0]}=" not in file}
+            lacking, added = wanted - found.items(), found.keys() - set(rows.columns)
+            if lacking or (exact and added):
+                raise SchemaDrift(f"{file} lacks {sorted(lacking)} and adds {sorted(added)}")
+        return rows
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The files that appear at the location, as a stream."""

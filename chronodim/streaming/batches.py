@@ -14,12 +14,13 @@ BatchStep = Callable[[Run, DataFrame], object]
 def each_batch(stream: DataFrame, store: Store, name: str, step: BatchStep) -> DataStreamWriter:
     """Apply ``step`` to every micro-batch as one run, skipping batches that Spark replays.
 
-    Runs are stamped with the time in UTC. The stream's checkpoint lives inside the store, under
-    ``name``, so that batch numbers and finished runs always belong together.
+    Runs are stamped with the time in UTC, or with the last run's if that is later. The stream's
+    checkpoint lives inside the store, under ``name``, so that batch numbers and finished runs
+    always belong together.
     """
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        now = datetime.now(UTC).replace(tzinfo=None)
+        now = max(datetime.now(UTC).replace(tzinfo=None), store.last_stamp())
         if not store.run_once(f"{name}-batch-{batch_id}", now, lambda run: step(run, batch)):
             # Stateful operators commit their state only when their output is consumed.
             batch.write.save(format="noop", mode="append")

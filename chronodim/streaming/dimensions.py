@@ -5,13 +5,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from chronodim.errors import RunOutOfOrder
+from chronodim.functions.time import instant_sql
 from chronodim.operators.dedupe import latest_per_key
 from chronodim.operators.extracts import each_extract
 from chronodim.operators.type3 import scd3_merge
 from chronodim.operators.type4 import scd4_history_from_feed
-from chronodim.plans.incremental import absorb_updates
-from chronodim.plans.ingest import quarantine_bad_lines
+from chronodim.plans.ingest import ingest_lines
+from chronodim.plans.update_log import absorb_updates
 from chronodim.sources.lines import LineFormat
+from chronodim.sources.parts import KEY_BUCKETS
 from chronodim.sources.store import Run, Store
 from chronodim.sources.upserts import UpsertTable
 from chronodim.spec import DimSpec
@@ -45,8 +48,10 @@ def stream_landed_lines(
     """Quarantine each bad JSON line once, and upsert the rest into a :func:`newest_wins_table`."""
 
     def step(run: Run, batch: DataFrame) -> None:
-        accepted = quarantine_bad_lines(run, quarantine, batch, line_format)
-        table.upsert(run, latest_per_key(accepted, spec))
+        accepted = f"{table.name}_batch"
+        run.drop(accepted)
+        ingest_lines(run, accepted, quarantine, batch, line_format, refuse_drift=False)
+        table.upsert(run, latest_per_key(run.read(accepted), spec))
 
     return each_batch(lines, store, table.name, step)
 
@@ -56,11 +61,20 @@ def stream_scd3_extracts(
 ) -> DataStreamWriter:
     """Apply extracts, arriving oldest first, to a Type 3 table, each under its own time.
 
-    Absence means nothing to Type 3, so a batch may hold several extracts or only part of one.
+    Absence means nothing to Type 3, so a batch may hold several extracts or only part of one. An
+    extract older than the last one applied would undo newer values, and is refused.
     """
+    progress = f"{table}_last_extract"
 
     def step(run: Run, batch: DataFrame) -> None:
-        for time, extract in each_extract(batch, taken_at):
+        backlog = each_extract(batch, taken_at)
+        if not backlog:
+            return
+        oldest, newest = backlog[0][0], backlog[-1][0]
+        if progress in run and oldest < (applied := run.read(progress).first()[0]):
+            raise RunOutOfOrder(f"the extract of {oldest} is older than that of {applied}")
+        run.replace(progress, run.spark.sql(f"SELECT {instant_sql(newest)} AS taken_at"))
+        for time, extract in backlog:
             source = latest_per_key(extract, spec)
             run.replace(table, scd3_merge(run.read(table), source, spec, time))
 
@@ -68,12 +82,14 @@ def stream_scd3_extracts(
 
 
 def stream_scd2_late_updates(
-    updates: DataFrame, store: Store, table: UpsertTable, spec: DimSpec
+    updates: DataFrame, store: Store, table: UpsertTable, spec: DimSpec, buckets: int = KEY_BUCKETS
 ) -> DataStreamWriter:
     """Keep an event-time Type 2 table equal to a backfill from all updates received so far."""
-    return each_batch(
-        updates, store, table.name, lambda run, batch: absorb_updates(run, table, batch, spec)
-    )
+
+    def step(run: Run, batch: DataFrame) -> None:
+        absorb_updates(run, table, batch, spec, buckets)
+
+    return each_batch(updates, store, table.name, step)
 
 
 def stream_scd4_history(

@@ -14,7 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from chronodim.operators.dedupe import last_per_group
 from chronodim.operators.feeds import FEED_ORDER, state_changes
 from chronodim.operators.schema import literal
-from chronodim.plans.incremental import absorb_updates, version_table
+from chronodim.plans.incremental import version_table
+from chronodim.plans.update_log import absorb_updates
+from chronodim.sources.parts import KEY_BUCKETS
 from chronodim.sources.store import Run, Store, Tables
 from chronodim.sources.upserts import UpsertTable
 from chronodim.spec import DimSpec
@@ -49,7 +51,8 @@ class FeedReplica:
 class FeedHistory:
     """Type 2 history of the source table by commit time, with a gap wherever a key was deleted."""
 
-    def __init__(self, name: str, spec: DimSpec):
+    def __init__(self, name: str, spec: DimSpec, buckets: int = KEY_BUCKETS):
+        self._buckets = buckets
         self._spec = replace(
             spec,
             tracked=(*spec.tracked, "is_deleted"),
@@ -61,13 +64,13 @@ class FeedHistory:
 
     def start_from(self, run: Run, snapshot: DataFrame) -> None:
         """Open a version for each row of a snapshot that was taken at the time of ``run``."""
-        absorb_updates(run, self._table, _as_records(snapshot, run.at), self._spec)
+        absorb_updates(run, self._table, _as_records(snapshot, run.at), self._spec, self._buckets)
 
     def follow(self, feed: DataFrame, store: Store) -> DataStreamWriter:
         """Slot each batch of the feed into the history."""
 
         def step(run: Run, batch: DataFrame) -> None:
-            absorb_updates(run, self._table, state_changes(batch), self._spec)
+            absorb_updates(run, self._table, state_changes(batch), self._spec, self._buckets)
 
         return each_batch(feed, store, self._table.name, step)
 

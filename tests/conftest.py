@@ -2,11 +2,13 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameReader, DataFrameWriter
 
 from chronodim import Store
 from chronodim.operators.hot_keys import HOT_ROWS_SETTING
 from chronodim.session import build_session, settings
 from tests.rough_data import RoughWarehouse, write_warehouse
+from tests.support import plan_of
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -59,3 +61,29 @@ def small_slices(spark):
     """Treat keys with more than 30 rows as hot, so that small inputs take the sliced path."""
     with settings(spark, {HOT_ROWS_SETTING: "30"}):
         yield
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """Gains the physical plan of every frame that is written as Parquet."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *args, **options):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
+@pytest.fixture
+def opened_folders(monkeypatch) -> list[str]:
+    """Gains every folder of a stored table that is opened for reading."""
+    folders, read = [], DataFrameReader.parquet
+
+    def recording(reader, *paths, **options):
+        folders.extend(paths)
+        return read(reader, *paths, **options)
+
+    monkeypatch.setattr(DataFrameReader, "parquet", recording)
+    return folders

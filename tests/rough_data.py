@@ -68,6 +68,7 @@ class RoughWarehouse:
             "dim_customer_scd3": self.overwritten(),
             "dim_customer_scd4_current": self.overwritten(),
             "dim_customer_scd4_history": self.numbered("history_key", self.logged_change, 120),
+            "fct_invoices": self.numbered("invoice_id", self.invoice, 600),
         }
 
     def pick(self, *choices):
@@ -160,6 +161,10 @@ class RoughWarehouse:
             "posted_at": self.time(),
         }
 
+    def invoice(self) -> dict:
+        times = {"invoiced_at": self.time(), "loaded_at": self.time()}
+        return {**self.charge(), "customer_key": self.mostly(self.pick(*range(360))), **times}
+
     def overwritten(self) -> list[dict]:
         return [
             {

@@ -31,7 +31,10 @@ def assert_matches_sql(spark, job: Job, data_dir: str, **options) -> None:
     expected = database(data_dir).execute(expected_sql(job))
     assert result.columns == [column[0] for column in expected.description]
     assert bag(result) == bag(expected.fetchall())
-    plan = plan_of(result)
+    assert_scales(plan_of(result))
+
+
+def assert_scales(plan: str) -> None:
     assert not [step for step in ("Cartesian", "NestedLoop", "BatchEvalPython") if step in plan]
 
 
@@ -41,14 +44,21 @@ def test_every_sql_file_belongs_to_a_job():
 
 
 @every_job
-def test_on_rough_tables_and_when_retried(spark, job, rough_dir, tmp_path):
-    if "target" not in inspect.signature(job).parameters:
-        assert_matches_sql(spark, job, rough_dir)
-        return
-    assert_matches_sql(spark, job, rough_dir, target=str(tmp_path))
-    written = files_under(tmp_path)
-    assert_matches_sql(spark, job, rough_dir, target=str(tmp_path))
-    assert written and files_under(tmp_path) == written
+def test_on_rough_tables_and_when_retried(spark, job, rough_dir, tmp_path, written_plans):
+    accepted = inspect.signature(job).parameters
+    options = {k: v for k, v in {"target": str(tmp_path), "run_id": "one"}.items() if k in accepted}
+    assert_matches_sql(spark, job, rough_dir, **options)
+    assert_scales("".join(written_plans))
+    if options:
+        written = files_under(tmp_path)
+        assert_matches_sql(spark, job, rough_dir, **options)
+        assert written and files_under(tmp_path) == written
+
+
+@pytest.mark.parametrize("name", ["scd2_backfill", "scd2_temporal_join", "fact_key_audit"])
+def test_jobs_on_timelines_with_the_hot_customer_sliced(spark, name, rough_dir, small_slices):
+    (job,) = (job for job in jobs_with_sql() if job.__name__ == name)
+    assert_matches_sql(spark, job, rough_dir)
 
 
 @pytest.mark.exhaustive

@@ -3,6 +3,7 @@ import random
 import pytest
 
 from chronodim import DimSpec
+from chronodim.operators import joins
 from chronodim.operators.facts import FactSpec, scd2_point_in_time_join
 from chronodim.operators.joins import broadcast_if_small, lookup, overlap_join
 from chronodim.operators.periods import effective_periods
@@ -102,6 +103,14 @@ def test_two_long_histories_of_one_key_join_without_comparing_all_pairs(spark):
     assert overlap_join(history("a", 0), history("b", 5), ["key"]).count() == 99_999
 
 
+@pytest.mark.parametrize("end", [350, None], ids=["long", "open"])
+def test_long_windows_of_one_key_meet_only_if_they_overlap(end):
+    earlier = windows([*((1, n / 100, 150 + n / 100) for n in range(1000)), (1, 0, 300)], "a")
+    later = windows([(1, 200 + n / 100, end) for n in range(1000)], "b")
+    candidates = joins._overlapping(earlier, later, ["id"])
+    assert candidates.count() == 1000
+
+
 def test_a_hot_key_is_split_even_when_joined_to_an_aggregate(spark):
     rows = spark.range(60_000, numPartitions=8).selectExpr("nullif(greatest(id, 40000), 0) k", "id")
     tiny_partitions = {

@@ -13,9 +13,9 @@ from chronodim.customers.model import (
     read_charges,
     with_dimensions,
 )
-from chronodim.operators.facts import inferred_members, scd2_point_in_time_join
+from chronodim.operators.facts import FactSpec, inferred_members, scd2_point_in_time_join
 from chronodim.operators.rebuild import scd2_backfill, scd2_late_arrival, scd2_late_arrival_keyed
-from chronodim.plans.late_records import absorb_late_records, add_inferred_members
+from chronodim.plans.late_records import absorb_late_records, add_inferred_members, fact_parts
 from tests.support import bag, day, frame, spans
 
 SPEC = DimSpec(keys=("id",), tracked=("v",))
@@ -81,12 +81,30 @@ def test_absorbing_late_records_equals_keying_all_facts_afresh(spark, rough_dir,
     absorb_late_records(run, "scd2", "charges", updates, spec, CHARGE)
     after = run.read("scd2")
 
-    assert bag(run.read("charges").drop("previous_key")) == bag(keyed_against(after))
+    assert bag(run.read("charges")) == bag(keyed_against(after))
     assert bag(before.drop("valid_to", "is_current")) < bag(after.drop("valid_to", "is_current"))
     assert max(bag(after.select("customer_key")).values()) == 1
     assert bag(scd2_late_arrival_keyed(after, updates, spec, day(401))) == bag(after)
 
 
+def test_one_late_record_rewrites_only_the_month_whose_facts_it_repoints(store):
+    fact, run = FactSpec(id="fact", time="at"), store.begin("start", None)
+    rows = [(n, 1, day(at), 1 if at < 50 else 2) for n, at in enumerate([5, 35, 45, 70])]
+    facts = frame("fact INT, id INT, at TIMESTAMP_NTZ, sk BIGINT", rows)
+    run.replace("dim", stored(("A", 1, 50), ("C", 50, None)))
+    before = set(run.replace("facts", facts, fact_parts(fact, KEYED)).inputFiles())
+    run.commit()
+
+    run = store.begin("late", day(99))
+    absorb_late_records(run, "dim", "facts", log(("B", 40)), KEYED, fact)
+    assert (store.read("dim").count(), bag(store.read("facts"))) == (2, bag(rows))
+    run.commit()
+    (replaced,) = before - set(store.read("facts").inputFiles())
+    assert "202402" in replaced
+    joined = store.read("facts").join(store.read("dim"), "sk")
+    assert bag(joined.select("fact", "v")) == bag(enumerate("AABC"))
+
+
 def test_placeholders_leave_no_early_facts(spark, rough_dir, store):
     run = with_dimensions(store, rough_dir, "scd2").begin("placeholders", day(400))
     charges = read_charges(spark, rough_dir)

@@ -6,14 +6,15 @@ from chronodim import DimSpec
 from chronodim.customers.__main__ import main
 from chronodim.customers.model import COLUMNS, WAREHOUSE
 from chronodim.errors import DataCheckFailed, RunOutOfOrder, SchemaDrift
-from chronodim.operators.extracts import each_extract
+from chronodim.operators import type1
+from chronodim.operators.extracts import each_extract, staged_extracts
 from chronodim.operators.schema import history_schema, overwrite_schema, versioned_schema
 from chronodim.operators.type2 import FLAG_MISSING
 from chronodim.plans import daily, steps
 from chronodim.plans.backlog import catch_up, guard_extracts
 from chronodim.plans.incremental import full_refresh, incremental_materialize, version_table
 from chronodim.sources.store import Run
-from tests.support import bag, day, files_under, frame, spans
+from tests.support import bag, day, files_under, frame, lose_connection, spans
 
 SOURCE = "id INT, v STRING, updated_at TIMESTAMP_NTZ"
 SPEC = DimSpec(keys=("id",), tracked=("v",))
@@ -32,10 +33,6 @@ def customers(*ids):
     return frame(COLUMNS["src_customers"], [{"customer_id": key} for key in ids])
 
 
-def lose_connection(*args, **options):
-    raise ConnectionError("made-up failure")
-
-
 @pytest.mark.parametrize("ids", [(1, 1), (1, None)])
 def test_the_daily_load_refuses_bad_keys_before_any_write(tmp_path, ids):
     with pytest.raises(DataCheckFailed):
@@ -86,7 +83,7 @@ def load_across_a_stop(store, monkeypatch, load, history, failing_call):
     catch_up(store, backlog(("A", 1), ("B", 2)), load)
     settled, written = set(store.read(history).inputFiles()), files_under(store.location)
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
-        patched.setattr(Run, failing_call, lose_connection)
+        patched.setattr(*failing_call, lose_connection)
         catch_up(store, backlog(("C", 3)), load)
     assert written.items() < files_under(store.location).items()
     assert set(store.read(history).inputFiles()) == settled
@@ -95,13 +92,14 @@ def load_across_a_stop(store, monkeypatch, load, history, failing_call):
     assert set(store.read(history).inputFiles()) > settled
 
 
-def test_type4_history_is_appended_once_across_a_stop(store, monkeypatch):
-    def load(run, extract):
-        run.create("current", overwrite_schema(extract.schema, SPEC))
-        run.create("history", history_schema(extract.schema, SPEC))
-        steps.load_type4(run, "current", "history", extract, SPEC)
+def load_type4(run, extract):
+    run.create("current", overwrite_schema(extract.schema, SPEC))
+    run.create("history", history_schema(extract.schema, SPEC))
+    steps.load_type4(run, "current", "history", extract, SPEC)
+
 
-    load_across_a_stop(store, monkeypatch, load, "history", failing_call="replace")
+def test_type4_history_is_appended_once_across_a_stop(store, monkeypatch):
+    load_across_a_stop(store, monkeypatch, load_type4, "history", failing_call=(type1, "scd1_merge"))
     logged = store.read("history").orderBy("history_key").select("v", "changed_at").collect()
     assert logged == [("A", day(2)), ("B", day(3))]
 
@@ -112,7 +110,7 @@ def load_split(run, extract):
 
 
 def test_closed_versions_are_appended_once_across_a_stop(store, monkeypatch):
-    load_across_a_stop(store, monkeypatch, load_split, "closed", failing_call="commit")
+    load_across_a_stop(store, monkeypatch, load_split, "closed", failing_call=(Run, "commit"))
     assert spans(store.read("closed")) == [("A", 1, 2), ("B", 2, 3)]
     assert spans(store.read("current")) == [("C", 3, None)]
 
@@ -123,6 +121,28 @@ def test_a_key_held_only_by_a_closed_version_is_not_given_out_again(store):
     assert store.read("current").first().sk > store.read("closed").first().sk
 
 
+@pytest.mark.parametrize(("load", "history"), [(load_split, "closed"), (load_type4, "history")])
+def test_a_later_load_reads_no_old_history(store, opened_folders, load, history):
+    catch_up(store, backlog(("A", 1), ("B", 2)), load)
+    old = store.latest().files[history].folders
+    opened_folders.clear()
+    catch_up(store, backlog(("C", 3)), load)
+    assert opened_folders and not set(old) & set(opened_folders)
+
+
+def test_a_backlog_is_scanned_once_and_each_load_reads_its_own_extract(written_plans):
+    rows = [(1, "old", day(0), day(69.1)), *[(1, "A", day(1), day(69.1))] * 2]
+    rows += [(1, "B", day(1), day(1e-9)), (None, "no key", day(1), day(70))]
+    staged = staged_extracts(frame(f"{SOURCE}, taken TIMESTAMP_NTZ", rows), "taken", SPEC)
+    assert len(written_plans) == 1
+    assert [(at, [row.v for row in extract.collect()]) for at, extract in staged] == [
+        (day(1e-9), ["B"]),
+        (day(69.1), ["A"]),
+        (day(70), []),
+    ]
+    assert max(bag(file for _, extract in staged for file in extract.inputFiles()).values()) == 1
+
+
 def test_an_incremental_table_takes_corrections_and_backdated_rows(store):
     table = version_table("dim", SPEC)
 

@@ -4,10 +4,20 @@ from pathlib import Path
 from tests.support import bag
 
 
-def test_the_quick_start_does_what_it_says():
+def example(number: int) -> str:
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
+    return re.findall(r"```python\n(.*?)```", readme, re.DOTALL)[number]
+
+
+def test_the_revenue_example_prints_a_report(spark, sample_dir, tmp_path, capsys):
+    code = example(1).replace("/data/crm", sample_dir).replace("/data/scratch", str(tmp_path))
+    exec(code, {"spark": spark})
+    assert "charge_month" in capsys.readouterr().out
+
+
+def test_the_quick_start_does_what_it_says():
     names = {}
-    exec(re.search(r"```python\n(.*?)```", readme, re.DOTALL)[1], names)
+    exec(example(0), names)
     assert bag(names["history"].select("sku", "price", "is_current")) == bag(
         [("tea", 3, False), ("tea", 4, True), ("jam", 5, False)]
     )

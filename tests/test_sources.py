@@ -81,9 +81,9 @@ def test_a_file_that_does_not_fit_its_declaration_fails(spark, tmp_path, text):
 def test_an_absent_column_is_told_from_an_empty_one(spark, tmp_path, file_format):
     source = Source(str(tmp_path / "export"), "id INT, town STRING", file_format)
     source.export(frame(source.columns, [(1, None)]))
-    source.require_columns(spark)
+    source.read_checked(spark)
     with pytest.raises(SchemaDrift, match="city"):
-        Source(source.location, "id INT, city STRING", file_format).require_columns(spark)
+        Source(source.location, "id INT, city STRING", file_format).read_checked(spark)
 
 
 def test_a_catalog_table_is_cut_to_the_declared_columns(spark):

@@ -1,17 +1,26 @@
 """Streams delivered file by file, with a restart after every batch."""
 
+from dataclasses import replace
+from datetime import datetime
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from chronodim import DimSpec, Store
+from chronodim.operators.facts import FactSpec
+from chronodim.operators.schema import overwrite_schema
+from chronodim.plans.enrichment import PeriodTable
 from chronodim.plans.incremental import version_table
+from chronodim.plans.update_log import absorb_updates
 from chronodim.sources.declared import Source
 from chronodim.sources.lines import LineFormat
+from chronodim.sources.upserts import UpsertTable
 from chronodim.streaming import dimensions, totals
 from chronodim.streaming.batches import drain
-from chronodim.streaming.followers import FeedReplica
-from tests.support import arrow_table, bag, day, frame, spans
+from chronodim.streaming.feed_load import FeedLoad
+from chronodim.streaming.followers import FeedHistory, FeedReplica
+from tests.support import arrow_table, bag, day, frame, lose_connection, spans
 
 SPEC = DimSpec(keys=("id",), tracked=("v",), tiebreak=("seq",))
 UPDATES = "id INT, v STRING, updated_at TIMESTAMP_NTZ, seq INT"
@@ -110,3 +119,103 @@ def test_each_bad_line_is_quarantined_once(feeding, store):
     deliver((3, '{"id": 4294967296}'))
     assert bag(store.read("bad").drop("raw_line")) == bag([(2, "malformed"), (3, "bad_type")])
     assert bag(table.read(store.latest())) == bag([(1, "A", day(0), 1)])
+
+
+def test_a_stream_goes_on_after_a_load_stamped_ahead_of_utc(feeding, store):
+    store.run_once("ahead", datetime(9000, 1, 1), lambda run: None)
+    table = dimensions.newest_wins_table("dim", SPEC)
+    deliver = feeding(UPDATES, lambda rows: dimensions.stream_scd1_upsert(rows, store, table, SPEC))
+    deliver((1, "A", day(1), 1))
+    assert table.read(store.latest()).count() == 1
+
+
+def test_an_extract_older_than_the_last_one_applied_is_refused(feeding, store):
+    schema = overwrite_schema(frame(UPDATES).schema, SPEC)
+    store.run_once("create", None, lambda run: run.create("dim", schema))
+    deliver = feeding(
+        f"{UPDATES}, taken TIMESTAMP_NTZ",
+        lambda rows: dimensions.stream_scd3_extracts(rows, store, "dim", SPEC, "taken"),
+    )
+    deliver((1, "newer", day(0), 0, day(2)))
+    with pytest.raises(StreamingQueryException, match="RunOutOfOrder"):
+        deliver((1, "older", day(0), 0, day(1)))
+    assert store.read("dim").first().v == "newer"
+
+
+def test_on_time_updates_read_no_history_and_late_ones_only_their_bucket(store, opened_folders):
+    table = version_table("dim", SPEC)
+
+    def old_folders_read(*rows):
+        files = store.latest().files
+        old = {folder for name in files if "heads" not in name for folder in files[name].folders}
+        opened_folders.clear()
+        batch = frame(UPDATES, rows)
+        store.run_once(rows[0][1], None, lambda run: absorb_updates(run, table, batch, SPEC))
+        return old & set(opened_folders)
+
+    old_folders_read(*((key, "A", day(at), at) for key in range(40) for at in (1, 3)))
+    assert not old_folders_read((1, "C", day(4), 4), (99, "C", day(0), 4))
+    log_folders = [folder for folder in old_folders_read((1, "B", day(2), 5)) if "=" in folder]
+    assert len({folder.rpartition("=")[2] for folder in log_folders}) == 1
+    history = spans(table.read(store.latest()).where("id = 1"))
+    assert history == [("A", 1, 2), ("B", 2, 3), ("A", 3, 4), ("C", 4, None)]
+
+
+def test_history_from_a_feed_keeps_the_gap_of_a_delayed_deletion(feeding, store):
+    history, snapshot = FeedHistory("dim", SPEC), frame("id INT, v STRING", [(1, "A")])
+    store.run_once("snapshot", day(0), lambda run: history.start_from(run, snapshot))
+    deliver = feeding(FEED, lambda feed: history.follow(feed, store))
+    deliver(record(200, "INSERT"))
+    deliver(record(100, "DELETE"))
+    assert spans(history.read(store.latest())) == [("A", 0, 1), ("A", 2, None)]
+
+
+def test_a_fact_redelivered_in_a_later_batch_is_enriched_once(feeding, store, opened_folders):
+    edges = [("A", day(0), day(5)), ("B", day(5), None)]
+    dim = frame(
+        "id INT, v STRING, valid_from TIMESTAMP_NTZ, valid_to TIMESTAMP_NTZ",
+        [(key, *version) for key in range(40) for version in edges],
+    )
+    periods = PeriodTable("periods", SPEC, ["v"])
+    store.run_once("periods", None, lambda run: periods.store(run, dim))
+
+    def per_state(batch):
+        return periods.enrich(store.latest(), batch, FactSpec("fact", "at")).groupBy("v").count()
+
+    deliver = feeding(
+        "fact INT, id INT, at TIMESTAMP_NTZ",
+        lambda facts: totals.stream_totals(facts, store, "totals", "fact", per_state, ["v"]),
+    )
+    opened_folders.clear()
+    deliver((1, 7, day(1)))
+    deliver((1, 7, day(1)), (2, 7, day(5)))
+    assert bag(store.read("totals")) == bag([("A", 1), ("B", 1)])
+    assert len({folder for folder in opened_folders if "/periods/" in folder}) == 1
+
+
+def test_a_feed_load_publishes_both_tables_together_across_a_stop(
+    feeding, store, tmp_path, monkeypatch
+):
+    load = FeedLoad("dim", replace(SPEC, surrogate="sk", loaded_at="stamp"))
+    start = Source(str(tmp_path / "start"), "sk BIGINT, id INT, v STRING, stamp TIMESTAMP_NTZ")
+    start.export(frame(start.columns, [(5, 1, "A", day(0))]))
+    store.run_once("adopt", None, lambda run: load.start_from(run, start))
+    deliver = feeding(FEED, lambda feed: load.follow(feed, store, clock=day(9)))
+
+    def published():
+        tables = store.latest()
+        logged = sorted(row.change_id for row in load.history_of(tables, 1).collect())
+        return tuple(load.current(tables).where("id = 1").first()), logged
+
+    deliver(record(3, "INSERT"), *((n, n, "new", "INSERT", False, day(1)) for n in range(10, 40)))
+    settled = bag(load.history(store.latest()))
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(UpsertTable, "upsert", lose_connection)
+        deliver(record(2, "INSERT", "B"), record(3, "INSERT"), record(4, "DELETE"))
+    assert published() == ((5, 1, "A", day(0)), [3])
+
+    deliver()
+    assert published() == ((5, 1, "A", day(9)), [2, 3])
+    history = load.history(store.latest())
+    assert settled < bag(history) and max(bag(history.select("history_key")).values()) == 1
+    assert set(load.history_of(store.latest(), 1).inputFiles()) < set(history.inputFiles())

@@ -14,6 +14,7 @@ from chronodim.operators.timeline import (
     RunningCount,
     Timeline,
 )
+from chronodim.session import settings
 from tests.support import bag, day, frame, plan_of
 
 COLUMNS = "region STRING, id INT, at TIMESTAMP_NTZ, seq INT, value INT"
@@ -81,6 +82,15 @@ def test_a_flood_of_copies_is_reduced_before_it_is_sliced(events, small_slices):
     assert bag(timeline.rows) == bag(events[:20])
 
 
+@pytest.mark.parametrize("hot_rows", [30, 10_000], ids=["sliced", "unsliced"])
+def test_differing_redeliveries_count_once_at_any_size_even_with_maps(spark, hot_rows):
+    twice = spark.range(200).selectExpr("1 AS key", "id DIV 2 AS seq", "map('copy', id % 2) AS m")
+    with settings(spark, {hot_keys.HOT_ROWS_SETTING: str(hot_rows)}):
+        timeline = Timeline.of_distinct(twice, ["key"], ["seq"])
+    assert (timeline.hot is not None) == (hot_rows == 30)
+    assert bag(timeline.rows) == bag((1, seq, {"copy": 0}) for seq in range(100))
+
+
 def test_cuts_may_fall_on_null_and_on_the_end_of_time(spark, small_slices):
     rows = spark.range(200).selectExpr("id", f"if(id < 100, NULL, {END_OF_TIME}) AS at")
     timeline = Timeline.of(rows, [], ["at", "id"])

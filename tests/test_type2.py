@@ -122,3 +122,19 @@ def test_after_a_rehash_the_new_encoding_finds_no_changes():
     dim = after_loading("A")
     assert scd2_changes(dim, source, safe).count() == 1
     assert scd2_changes(maintenance.scd2_rehash(dim, SPEC, "safe"), source, safe).isEmpty()
+
+
+def test_rolling_back_a_flagged_deletion_clears_the_flag():
+    deleted = after_loading(["A", ABSENT], FLAG_MISSING)
+    reopened = maintenance.scd2_rollback(deleted, SPEC, day(1))
+    assert bag(reopened.select("is_current", "is_deleted")) == bag([(True, False)])
+
+
+def test_a_change_at_the_start_of_a_version_can_correct_it_in_place():
+    dim, rules = after_loading("AB"), Type2Rules(correct_in_place=True)
+
+    def load(at):
+        return spans(scd2_merge(dim, frame(SOURCE, [(1, "C")]), SPEC, day(at), rules))
+
+    assert load(2) == [("A", 1, 2), ("C", 2, None)]
+    assert load(3) == [("A", 1, 2), ("B", 2, 3), ("C", 3, None)]
