@@ -99,7 +99,8 @@ def load_type4(run, extract):
 
 
 def test_type4_history_is_appended_once_across_a_stop(store, monkeypatch):
-    load_across_a_stop(store, monkeypatch, load_type4, "history", failing_call=(type1, "scd1_merge"))
+    second_write = (type1, "scd1_merge")
+    load_across_a_stop(store, monkeypatch, load_type4, "history", failing_call=second_write)
     logged = store.read("history").orderBy("history_key").select("v", "changed_at").collect()
     assert logged == [("A", day(2)), ("B", day(3))]
 
