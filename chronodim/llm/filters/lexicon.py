@@ -59,6 +59,9 @@ STEM_LENGTHS = range(3, 13)
 MAX_STEMS = 2000
 # A stem must be this precise on the training documents, and stand in so many toxic ones.
 MIN_PRECISION, MIN_TOXIC_DOCUMENTS = 0.6, 3
+# It must also explain them this much better than chance, and more so where there are more toxic
+# documents, each of which brings new stems that may fit by luck.
+MIN_LIKELIHOOD_RATIO = 20
 # A word is an everyday one unless clean documents are less than this share of those that have it.
 EVERYDAY_SHARE = 0.05
 # Everyday words count per passage of this many characters.
@@ -120,7 +123,7 @@ def learn_lexicon(examples: DataFrame) -> Lexicon:
     evidence += F.col("clean_marks") * F.log((1 - precision) * total / (total - toxic))
     is_telling = (
         (precision >= max(MIN_PRECISION, toxic / total))
-        & (evidence >= log(total))
+        & (evidence >= log(max(toxic, MIN_LIKELIHOOD_RATIO)))
         & (F.col("toxic") >= MIN_TOXIC_DOCUMENTS)
     )
     is_built_in = F.col("stem").isin(list(insults))
