@@ -24,9 +24,9 @@ from chronodim.llm.expressions import (
 )
 from chronodim.llm.runtime import side_table, stored
 
-# Classes of characters besides white space and uncased or lower-case letters: capitals, digits
-# and the punctuation of prose. All other characters form one more class.
-_RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", r".,;:?'\"()\p{Pd}\p{Pi}\p{Pf}、。，")
+# Classes of characters besides white space and uncased or lower-case letters: capitals, and digits
+# with the punctuation of prose. All other characters form one more class.
+_RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}.,;:?'\"()\p{Pd}\p{Pi}\p{Pf}、。，")
 _CHARACTER_BINS = len(_RARER_CLASSES) + 3
 _LETTERS_AND_SPACE = r"[a-z\x20\x09-\x0D]+|[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _NOT_SYMBOLS = r"[^#*$%&|<>]+"
@@ -45,14 +45,14 @@ class QualityRules:
         max_word_distance: Likewise, for the common words.
         min_words_for_word_test: A shorter text has too few common words to be judged by them.
         sampling_allowance: A sample strays from its source by chance. So the square of a limit is
-            raised by this, times the histogram's bins, over the text's words.
+            raised by this, times the histogram's bins, over the characters or words counted.
         common_words: The number of words in a language's histogram.
         min_reference_documents: A language with fewer documents has no reference of its own.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
-    max_character_distance: float = 0.18
+    max_character_distance: float = 0.17
     max_word_distance: float = 0.25
     min_words_for_word_test: int = 60
     sampling_allowance: float = 0.2
@@ -163,8 +163,8 @@ def apply_quality_rules(
             )
         )
 
-    def is_within(distance: str, limit: float, bins: int) -> Column:
-        allowance = F.try_divide(F.lit(rules.sampling_allowance * bins), "n_words")
+    def is_near(distance: str, limit: float, bins: int, sample: str) -> Column:
+        allowance = F.try_divide(F.lit(rules.sampling_allowance * bins), sample)
         return F.coalesce(F.col(distance) ** 2 <= limit**2 + allowance, F.lit(True))
 
     base_failed = F.expr(
@@ -173,8 +173,8 @@ def apply_quality_rules(
     )
     kept = (
         ~base_failed
-        & is_within("character_distance", rules.max_character_distance, _CHARACTER_BINS)
-        & is_within("word_distance", rules.max_word_distance, rules.common_words + 1)
+        & is_near("character_distance", rules.max_character_distance, _CHARACTER_BINS, "word_chars")
+        & is_near("word_distance", rules.max_word_distance, rules.common_words + 1, "n_words")
     )
     joined = rows.join(side_table(references), "lang", "left")
     # A generator evaluates the measures once, whatever is later selected or filtered on.
