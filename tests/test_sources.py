@@ -9,6 +9,7 @@ from chronodim.customers.model import CUSTOMER_LINE, SNAPSHOT_TIME, TYPE2, read
 from chronodim.customers.reads.jobs import scd2_history
 from chronodim.errors import DataCheckFailed, SchemaDrift
 from chronodim.operators.constraints import check_columns
+from chronodim.operators.type2 import scd2_soft_delete
 from chronodim.plans.ingest import ingest_lines, ingest_loadable_files
 from chronodim.session import settings
 from chronodim.sources.declared import Source
@@ -158,3 +159,5 @@ def test_a_lookup_table_prunes_its_reads_in_any_catalog(spark, rough_dir, tmp_pa
         assert "PartitionFilters: [isnotnull(is_current" in plan
         wanted = read(spark, rough_dir, "src_customers")
         assert plan_of(table.join(wanted, "customer_id", "left_semi")).count("Exchange") == 1
+        closing = scd2_soft_delete(table, wanted, TYPE2, day(99))
+        assert plan_of(closing).count("Exchange") == 1
