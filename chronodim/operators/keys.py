@@ -56,6 +56,6 @@ def with_consecutive_keys(
 
 
 def highest_key(stored: DataFrame, name: str) -> Column:
-    """The greatest stored key, or 0 for an empty table, as a scalar subquery."""
+    """The greatest stored key, but at least 0, as a scalar subquery."""
     greatest = stored.select(name).orderBy(name, ascending=False).limit(1)
-    return F.coalesce(greatest.scalar(), F.lit(0)).cast("long")
+    return F.greatest(greatest.scalar(), F.lit(0)).cast("long")

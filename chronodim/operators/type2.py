@@ -188,14 +188,14 @@ def scd2_soft_delete(
     With ``flag``, they are also marked ``is_deleted``; the column is added if need be.
     """
     dim = _with_delete_flag(dim) if flag else dim
-    present = source.select(*spec.keys).distinct().withColumn("_present", F.lit(True))
-    # Both sides have about one row per key, and plain equality lets a bucketed table stay put.
-    marked = current_rows(dim).join(present, list(spec.keys), "left")
-    marked = marked.withColumns(
-        {"_closes": F.expr("_present IS NULL"), "_change": F.lit("missing")}
+    # Plain equality and no aggregate, so that a bucketed dimension stays where it is.
+    staying, missing = (
+        current_rows(dim).join(source.select(*spec.keys), list(spec.keys), how).select(*dim.columns)
+        for how in ("left_semi", "left_anti")
     )
-    closed = _close(marked, run_ts, FLAG_MISSING if flag else CLOSE_MISSING)
-    return dim.where("NOT is_current").unionByName(closed.drop("_present", "_change"))
+    marked = missing.withColumns({"_closes": F.lit(True), "_change": F.lit("missing")})
+    closed = _close(marked, run_ts, FLAG_MISSING if flag else CLOSE_MISSING).drop("_change")
+    return union_all([dim.where("NOT is_current"), staying, closed])
 
 
 def overwrite_history(dim: DataFrame, source: DataFrame, spec: DimSpec) -> DataFrame:

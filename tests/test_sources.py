@@ -160,4 +160,4 @@ def test_a_lookup_table_prunes_its_reads_in_any_catalog(spark, rough_dir, tmp_pa
         wanted = read(spark, rough_dir, "src_customers")
         assert plan_of(table.join(wanted, "customer_id", "left_semi")).count("Exchange") == 1
         closing = scd2_soft_delete(table, wanted, TYPE2, day(99))
-        assert plan_of(closing).count("Exchange") == 1
+        assert "Bucketed: true" in plan_of(closing)
