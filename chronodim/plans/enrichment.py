@@ -1,10 +1,10 @@
 """Point-in-time lookups for many small batches of facts against one dimension."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from chronodim.functions.time import END_OF_TIME, instant_sql
 from chronodim.operators.facts import FactSpec, join_periods, periods_around
 from chronodim.operators.periods import effective_periods
 from chronodim.session import checkpointed
@@ -33,9 +33,6 @@ class PeriodTable:
         """
         keys = self._spec.keys
         earliest = self._parts.earliest(facts.dropna(subset=[*keys, fact.time]), fact.time)
-        start = instant_sql(min(earliest.values())) if earliest else END_OF_TIME
-        recent = tables.read(self._name, self._parts.holding(earliest)).where(
-            f"valid_to IS NULL OR valid_to > {start}"
-        )
+        recent = self._parts.since(partial(tables.read, self._name), "valid_to", earliest)
         needed = checkpointed(periods_around(facts, fact, recent, keys))
         return join_periods(facts, fact, needed, keys, self._columns)

@@ -6,14 +6,15 @@ Beside the versions, two tables are kept:
   that an update after that time needs, so a batch of such updates reads no history.
 - ``<table>_log`` has every update, since one that changed nothing matters once a late one lands
   before it. It is bucketed by key and sorted by time, so a batch reads only the buckets of its
-  late keys, from the earliest of their times on.
+  late keys, each from about the earliest of their times on.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronodim.functions.columns import pack
-from chronodim.functions.time import instant
 from chronodim.operators.dedupe import usable_rows
 from chronodim.operators.joins import broadcast_if_small, lookup
 from chronodim.operators.reads import current_rows
@@ -24,6 +25,8 @@ from chronodim.sources.store import Run, Tables
 from chronodim.sources.upserts import UpsertTable
 from chronodim.spec import DimSpec
 
+_IS_LATE = "_since <= _seen"
+
 
 def absorb_updates(
     run: Run, table: UpsertTable, updates: DataFrame, spec: DimSpec, buckets: int = KEY_BUCKETS
@@ -48,18 +51,17 @@ def absorb_updates(
     spans = arrived.groupBy(*keys).agg(F.min(time).alias("_since"), F.max(time).alias("_until"))
     own_heads = heads.read_some(run, lambda rows: rows.join(spans, keys, "left_semi"))
     touched = checkpointed(spans.join(own_heads, keys, "left"))
-    outdated = touched.where("_since > _seen").select("_open.*")
+    since = broadcast_if_small(touched.drop("_open"))
+    outdated = touched.where(f"NOT {_IS_LATE}").select("_open.*")
     replayed = arrived
 
-    late = touched.where("_since <= _seen").select(*keys, "_since")
-    if earliest := parts.earliest(late, "_since"):
-        late_keys = broadcast_if_small(late.select(*keys))
+    if earliest := parts.earliest(touched.where(_IS_LATE), "_since"):
+        late_keys = since.where(_IS_LATE).select(*keys)
         stored = table.read_some(run, lambda rows: lookup(rows, late_keys, keys, "left_semi"))
         outdated = outdated.unionByName(stored)
-        is_needed = F.col(time) >= instant(min(earliest.values()))
-        replayed = arrived.unionByName(before.read(log, parts.holding(earliest)).where(is_needed))
+        replayed = arrived.unionByName(parts.since(partial(before.read, log), time, earliest))
 
-    changes = scd2_log_delta(outdated, replayed, touched.select(*keys, "_since"), spec)
+    changes = scd2_log_delta(outdated, replayed, since.select(*keys, "_since"), spec)
     opened = _open_versions(table.upsert(run, changes, removed="removed"), spec)
     heads.upsert(
         run,

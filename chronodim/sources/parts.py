@@ -1,6 +1,7 @@
 """Splitting a stored table into folders, so that a run reads or rewrites only some of them."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from typing import Self
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chronodim.functions.columns import quote
+from chronodim.functions.time import instant
+from chronodim.operators.joins import union_all
 
 FolderTest = Callable[[str], bool]
 
@@ -58,3 +61,22 @@ class Parts:
             return name != self.name or int(number) in numbers
 
         return may_hold
+
+    def since(
+        self, read: Callable[[FolderTest], DataFrame], time: str, earliest: Mapping[int, datetime]
+    ) -> DataFrame:
+        """At least the rows of each part whose ``time`` is null or not before its ``earliest``.
+
+        Parts that reach about equally far back share a scan, so one very old time costs only its
+        own part. Rows stored under another rule may come more than once.
+        """
+        newest, by_age = max(earliest.values(), default=None), defaultdict(dict)
+        for part, start in earliest.items():
+            by_age[(newest - start).days.bit_length() // 3][part] = start
+        scans = [
+            read(self.holding(group)).where(
+                F.isnull(time) | (F.col(time) >= instant(min(group.values())))
+            )
+            for group in by_age.values()
+        ]
+        return union_all(scans) if scans else read(lambda folder: False)

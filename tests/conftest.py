@@ -21,9 +21,8 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows up any detour through zoned timestamps.
             "spark.sql.session.timeZone": "America/New_York",
-            # On a few rows, compiling and tracing a query take longer than running it.
+            # On a few rows, compiling a query takes longer than running it.
             "spark.sql.codegen.wholeStage": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
         }
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -1,4 +1,5 @@
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -139,6 +140,14 @@ def test_only_the_chosen_parts_are_read_or_replaced(store):
     assert bag(run.read("t")) == bag([(1,), (3,), (6,)])
 
 
+def test_one_part_that_reaches_far_back_does_not_drag_the_others_along(store):
+    by_number, run = Parts("_n", "n", ["at"]), store.begin("run", None)
+    rows = [(n, day(at)) for n in range(3) for at in (0, 900, None)]
+    run.append("t", frame("n INT, at TIMESTAMP_NTZ", rows), by_number)
+    recent = by_number.since(partial(run.read, "t"), "at", {0: day(0), 1: day(900)})
+    assert bag(recent) == bag(rows[:3] + rows[4:6])
+
+
 def test_fifty_appends_are_merged_into_few_folders_without_losing_a_row(store):
     def step(run):
         run.merge_appends("log")
