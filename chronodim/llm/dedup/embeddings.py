@@ -14,7 +14,7 @@ blocks are compared, as matrix products.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, sqrt
 from typing import Self
 
 import numpy as np
@@ -36,6 +36,8 @@ from chronodim.llm.runtime import ship_package, stored
 from chronodim.operators.joins import lookup
 
 SAMPLES_PER_CELL = 16
+MIN_BLOCK_ROWS, MAX_BLOCK_BYTES = 8192, 32 * 1024 * 1024
+PAIRS_PER_CORE = 4
 
 
 def embedding_groups(
@@ -43,7 +45,7 @@ def embedding_groups(
     min_cosine: float = 0.9,
     key: str = "vec_id",
     vector: str = "embedding",
-    block_rows: int = 8192,
+    block_rows: int | None = None,
     max_cells: int = 512,
 ) -> DataFrame:
     """One row per integer ``key`` with ``n_links``, ``component_id`` and ``kept``.
@@ -56,7 +58,8 @@ def embedding_groups(
     least usable vector. Rows without a key give one kept row with a null component and no links.
 
     Args:
-        block_rows: About how many vectors make a block. A task holds two blocks.
+        block_rows: About how many vectors make a block, of which a task holds two. By default it
+            grows with the input, up to ``MAX_BLOCK_BYTES``.
         max_cells: Bounds the top of the tree, and so the ``SAMPLES_PER_CELL`` times as many
             vectors that it is fitted on.
     """
@@ -74,7 +77,10 @@ def embedding_groups(
     points = stored(
         rows.dropna().groupBy("vector").agg(F.min("key").alias("id"), F.expr("count(*) AS weight"))
     )
-    centres = _top_centres(points, min(ceil(points.count() / block_rows), max_cells))
+    count, longest = points.select(F.count("*"), F.max(F.size("vector"))).first()
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    block_rows = block_rows or _largest_useful_block(count, longest or 1, cores)
+    centres = _top_centres(points, min(ceil(count / block_rows), max_cells))
     placed = stored(_in_cells(points, centres))
     blocks = _Blocks.of(placed, centres, block_rows, min_cosine)
     found = stored(_traverse(_trees(placed, blocks), min_cosine))
@@ -90,6 +96,12 @@ def embedding_groups(
     )
 
 
+def _largest_useful_block(count: int, length: int, cores: int) -> int:
+    """A block is sent to each of its partners, so make only enough to keep all cores busy."""
+    wanted = max(count / sqrt(2 * PAIRS_PER_CORE * cores), MIN_BLOCK_ROWS)
+    return ceil(min(wanted, MAX_BLOCK_BYTES / (length * np.dtype(float).itemsize)))
+
+
 def _unit_rows(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length as the rows of a matrix, scaled to length 1 without overflow."""
     matrix = pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)

@@ -65,6 +65,11 @@ def test_far_apart_cells_are_never_paired_and_a_full_cell_is_split():
     assert [blocks.partners(cell).tolist() for cell in (0, 1)] == [[0, 1, 2, 4], [3, 4]]
 
 
+def test_blocks_grow_with_the_input_until_memory_bounds_them():
+    sizes = [embeddings._largest_useful_block(n, 64, cores=8) for n in (0, 400_000, 10**9)]
+    assert sizes == [embeddings.MIN_BLOCK_ROWS, 50_000, embeddings.MAX_BLOCK_BYTES // 512]
+
+
 def test_odd_vectors_link_with_nothing():
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, inf], [1.0, 1.0, 0.0]]
