@@ -14,13 +14,18 @@ from chronodim.llm.filters.transducers import Arc, Transducer
 
 
 class Role(IntEnum):
-    """What a word or mark does in a clause. ``ABUSE`` is written by the grammar, for a match."""
+    """What a word or mark does in a clause.
+
+    A ``VICTIM`` is a target that can only be an object. ``ABUSE`` is what the grammar writes for
+    a match.
+    """
 
     OTHER = auto()
     INSULT = auto()
     HARM = auto()
     INTENT = auto()
     TARGET = auto()
+    VICTIM = auto()
     NEGATION = auto()
     REPORT = auto()
     QUOTE = auto()
@@ -50,13 +55,19 @@ def _insult(follows_insult: bool, role: Role) -> Arc:
     return Arc(False, role)
 
 
-def _threat(scope: int, role: Role) -> Arc:
-    """A verb of harm is a threat, and more so after an intent: "will kill"."""
-    if role is Role.INTENT:
-        return Arc(INTENT_SCOPE, role)
+def _threat(scopes: tuple[int, int], role: Role) -> Arc:
+    """A verb of harm is a threat, and more so after an intent: "will kill".
+
+    After a victim, as in "dich töten", it is aimed backwards like an insult.
+    """
+    after_intent, after_victim = scopes
     if role is Role.HARM:
-        return Arc(0, role, INTENDED_HARM if scope else BARE_HARM)
-    return Arc(max(scope - 1, 0), role)
+        output = Role.ABUSE if after_victim else role
+        return Arc((0, 0), output, INTENDED_HARM if after_intent else BARE_HARM)
+    after_intent = INTENT_SCOPE if role is Role.INTENT else max(after_intent - 1, 0)
+    if role is Role.VICTIM:
+        return Arc((after_intent, INTENT_SCOPE), Role.TARGET)
+    return Arc((after_intent, max(after_victim - 1, 0)), role)
 
 
 def _target(scopes: tuple[int, int], role: Role) -> Arc:
@@ -96,7 +107,7 @@ def clause_grammar() -> Transducer:
     """The composition of all five, which takes one table lookup per word."""
     parts = [
         (False, _insult),
-        (0, _threat),
+        ((0, 0), _threat),
         ((0, 0), _target),
         (0, _negation),
         ("own", _reported_speech),

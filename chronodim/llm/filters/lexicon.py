@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from chronodim.llm.batches import row_slices
 from chronodim.llm.filters.grammar import Role
 
-# Built-in words by role, in English, German, French and Spanish, one language to a line.
+# Built-in words by role, in English, German, French and Spanish.
 _BUILT_IN = {
     Role.INSULT: """
         asshole bastard bitch cretin dumbass idiot idiots imbecile moron morons scum scumbag
@@ -32,9 +32,10 @@ _BUILT_IN = {
         quiero vamos voy""",
     Role.TARGET: """
         you your yourself yourselves
-        bist dich dir euch
+        bist seid
         toi tu vous
         eres tú usted ustedes""",
+    Role.VICTIM: "dich dir euch te",
     Role.NEGATION: """
         aren't don't isn't never no not wasn't won't wouldn't
         kein keine nicht nie

@@ -48,6 +48,9 @@ def test_composition_feeds_one_output_into_the_next_and_multiplies_weights():
         ("they called you an idiot", 0.6),
         ("i will hurt you", 3.2),
         ("i will never hurt you", 0.32),
+        ("ich werde dich töten", 3.2),
+        ("te voy a matar", 3.2),
+        ("you kill time", 0.4),
         ("nothing here", 0),
     ],
 )
