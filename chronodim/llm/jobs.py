@@ -69,16 +69,20 @@ def mixing_rates(sizes: DataFrame) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mix the sources by :func:`mixing_rates`, and count the words taken from each document."""
+    """Mix the sources by :func:`mixing_rates`, and count the words taken from each document.
+
+    Rows that share an id and a source are reported as one.
+    """
     sizes = mixing.document_sizes(_documents(spark, data_dir))
     rates = mixing_rates(sizes)
     mix = mixing.mix_sources(sizes, rates, key="key")
-    taken = mix.groupBy("key").agg(F.sum("size").alias("taken"))
     targets = side_table(rates.selectExpr("source AS origin", "source_size", "target"))
     return (
-        sizes.join(taken, "key", "left")
+        sizes.withColumn("taken", F.lit(0))
+        .unionByName(mix.withColumns({"taken": F.col("size"), "size": F.lit(0)}))
+        .groupBy("key", "source")
+        .agg(F.sum("size").alias("size"), F.sum("taken").alias("taken"))
         .join(targets, F.expr("source <=> origin"))
-        .fillna({"taken": 0})
         .selectExpr("key AS doc_id", "size", "source_size", "target", "taken", "source")
     )
 

@@ -14,6 +14,7 @@ from chronodim.llm import jobs
 from chronodim.llm.tokens.vocabulary import vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, TABLES, write_corpus
 from tests.support import bag
+from tests.test_readme import example
 
 WITH_SQL = [jobs.embedding_near_duplicates, jobs.text_near_duplicates, jobs.repeated_passages]
 WITHOUT_SQL = [
@@ -92,3 +93,11 @@ def test_digests_are_those_of_the_real_outputs(spark, tmp_path):
     assert bag(jobs.piece_round_trip(spark, data_dir)) == bag(
         [(7, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(text.encode()))]
     )
+
+
+def test_the_readme_example_writes_a_smaller_corpus(spark, sample_dir, tmp_path):
+    code = example(2).replace("/data/corpus", sample_dir).replace("/data/scratch", str(tmp_path))
+    exec(code, {"spark": spark})
+    written = spark.read.parquet(str(tmp_path / "redacted"))
+    assert 0 < written.count() < jobs.read_table(spark, sample_dir, "documents").count()
+    assert written.where("text LIKE '%@%'").isEmpty()
