@@ -161,21 +161,30 @@ def load_type4(
     spec: DimSpec,
     *,
     repeats: Repeats = "refuse",
+    parts: Parts | None = None,
 ) -> None:
-    """Log the values that a snapshot replaces, then overwrite the current table."""
+    """Log the values that a snapshot replaces, then overwrite the current table.
+
+    With ``parts`` from :meth:`Parts.by_key`, one key's history can be read from its bucket alone.
+    """
     source = one_row_per_key(source, spec, repeats)
     if repeats == "newest":
         source = stage(run, f"{current_table}_source", source)
-    append_history(run, current_table, history_table, source, spec)
+    append_history(run, current_table, history_table, source, spec, parts)
     run.replace(current_table, type1.scd1_merge(run.read(current_table), source, spec, run.at))
 
 
 def append_history(
-    run: Run, current_table: str, history_table: str, source: DataFrame, spec: DimSpec
+    run: Run,
+    current_table: str,
+    history_table: str,
+    source: DataFrame,
+    spec: DimSpec,
+    parts: Parts | None = None,
 ) -> None:
     """The first write of :func:`load_type4`, for a source of one row per key."""
     logged = type4.scd4_history_log(run.read(current_table), source, spec, run.at)
-    append_keyed(run, history_table, logged, "history_key", spec.keys)
+    append_keyed(run, history_table, logged, "history_key", spec.keys, parts)
 
 
 def append_keyed(
