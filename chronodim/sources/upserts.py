@@ -11,6 +11,9 @@ from chronodim.operators.joins import union_all
 from chronodim.operators.schema import require_schema
 from chronodim.sources.store import Run, Tables
 
+# The base is rewritten once the changes amount to this share of its rows.
+COMPACTION_SHARE = 0.05
+
 _KEEPS = "_keeps IS NOT FALSE"
 
 
@@ -18,8 +21,9 @@ _KEEPS = "_keeps IS NOT FALSE"
 class UpsertTable:
     """A table of one row per key, kept as a base and the changes since.
 
-    A run writes only its own rows. Reading reconciles just the changed keys with the base, and
-    every ``compact_every`` runs that result becomes the new base.
+    A run writes only its own rows. Reading reconciles just the changed keys with the base. Every
+    ``compact_every`` runs that result becomes the new base, unless the changes are still too few to
+    be worth rewriting it; then only their folders are merged.
 
     Attributes:
         name: The base table. Its keys are unique and never null.
@@ -53,7 +57,11 @@ class UpsertTable:
         require_schema(schema, run.schema(self.name), self.name)
         written = run.append(self._changes, changes)
         if len(run.files[self._changes].folders) >= self.compact_every:
-            self.compact(run)
+            pending = run.read(self._changes)
+            if pending.count() < COMPACTION_SHARE * run.read(self.name).count():
+                run.replace(self._changes, pending)
+            else:
+                self.compact(run)
         return written.where(_KEEPS).select(*schema.names)
 
     def compact(self, run: Run) -> None:

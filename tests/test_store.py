@@ -118,6 +118,15 @@ def test_upserts_write_only_their_own_rows_until_they_are_compacted(store):
     assert list(store.latest().files) == ["t", "t_deletions"]
 
 
+def test_a_few_changes_never_rewrite_a_large_base(store):
+    table, run = UpsertTable("t", ("n",), compact_every=2), store.begin("run", None)
+    base = table.reset(run, numbers(*range(1000))).inputFiles()
+    for n in (-1, -2, -3):
+        table.upsert(run, numbers(n))
+    assert run.read("t").inputFiles() == base
+    assert (len(run.files["t_changes"].folders), table.read(run).count()) == (1, 1003)
+
+
 @pytest.mark.parametrize("compact_every", [1, 2, 24])
 def test_a_deleted_key_stays_deleted_however_often_the_table_is_compacted(store, compact_every):
     table = UpsertTable("t", ("id",), newest_by=("version",), compact_every=compact_every)
