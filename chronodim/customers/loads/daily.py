@@ -14,9 +14,10 @@ from chronodim.customers.model import (
     read,
 )
 from chronodim.operators.joins import labelled_union
-from chronodim.plans.daily import DIMENSION_TABLES, Warehouse
+from chronodim.plans.daily import DIMENSION_TABLES, Warehouse, daily_load
 from chronodim.plans.gated import gated_load
 from chronodim.session import new_workspace
+from chronodim.sources.declared import Source
 
 
 def dimensions_first_load(
@@ -49,9 +50,8 @@ def daily_load_all_types(
     load_time: datetime = SNAPSHOT_TIME,
 ) -> DataFrame:
     """Load the snapshot into all stored dimensions; returns what was written to each table."""
-    warehouse = _stored_warehouse(spark, data_dir, target)
-    warehouse.load(read(spark, data_dir, "src_customers"), run_id, load_time)
-    return warehouse.report(run_id)
+    snapshot, location = read(spark, data_dir, "src_customers"), target or new_workspace(spark)
+    return daily_load(snapshot, location, run_id, load_time, WAREHOUSE, _stored_tables(data_dir))
 
 
 def daily_load_gated(
@@ -67,12 +67,11 @@ def daily_load_gated(
     Returns what happened to each customer in each table. With ``strict``, one failing row refuses
     the whole run.
     """
-    source = declared(data_dir, "src_customers")
-    warehouse = _stored_warehouse(spark, data_dir, target)
+    source, location = declared(data_dir, "src_customers"), target or new_workspace(spark)
+    warehouse = Warehouse(spark, location, WAREHOUSE, _stored_tables(data_dir))
     return gated_load(source, warehouse, run_id, load_time, CUSTOMER_GATE, strict)
 
 
-def _stored_warehouse(spark: SparkSession, data_dir: str, target: str | None) -> Warehouse:
+def _stored_tables(data_dir: str) -> dict[str, Source]:
     tables = (table for names in DIMENSION_TABLES.values() for table in names)
-    stored = {table: declared(data_dir, f"dim_customer_{table}") for table in tables}
-    return Warehouse(spark, target or new_workspace(spark), WAREHOUSE, start_from=stored)
+    return {table: declared(data_dir, f"dim_customer_{table}") for table in tables}

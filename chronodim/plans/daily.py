@@ -176,12 +176,17 @@ def _tally(before: DataFrame, after: DataFrame, is_stamped: str) -> DataFrame:
 
 
 def daily_load(
-    source: DataFrame, location: str, run_id: str, at: datetime, specs: WarehouseSpec
+    source: DataFrame,
+    location: str,
+    run_id: str,
+    at: datetime,
+    specs: WarehouseSpec,
+    start_from: Mapping[str, Source] | None = None,
 ) -> DataFrame:
     """Load a complete snapshot into the warehouse at ``location``, and report what was written.
 
     After a failure, call it again with the same ``run_id``: only unfinished dimensions are loaded.
     """
-    warehouse = Warehouse(source.sparkSession, location, specs)
+    warehouse = Warehouse(source.sparkSession, location, specs, start_from)
     warehouse.load(source, run_id, at)
     return warehouse.report(run_id)

@@ -17,30 +17,32 @@ def file_layouts(
 
     Merging the schemas would hide a file that lacks a column, so every footer is read.
     """
-    read_columns = _parquet_columns if file_format == "parquet" else _inferred_columns
+    footers = _Footers(spark, file_format)
     with ThreadPoolExecutor(FOOTER_READERS) as pool:
-        found = pool.map(lambda file: read_columns(spark, file, file_format), files)
-        distinct = {tuple(columns.items()): file for file, columns in zip(files, found)}
+        found = zip(files, pool.map(footers.columns, files))
+        distinct = {tuple(columns.items()): file for file, columns in found}
     return {file: dict(columns) for columns, file in distinct.items()}
 
 
-def _inferred_columns(spark: SparkSession, file: str, file_format: str) -> dict[str, str]:
-    return dict(spark.read.load(_path(spark, file).toString(), file_format).dtypes)
-
-
-def _parquet_columns(spark: SparkSession, file: str, file_format: str) -> dict[str, str]:
-    """Spark takes a job to name a file's types, so it is asked once per Parquet schema."""
-    parquet = spark._jvm.org.apache.parquet
-    footer = parquet.hadoop.ParquetFileReader.readFooter(
-        spark._jsc.hadoopConfiguration(),
-        _path(spark, file),
-        parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS,
-    )
-    schema = footer.getFileMetaData().getSchema().toString()
-    if schema not in _columns_of_parquet_schema:
-        _columns_of_parquet_schema[schema] = _inferred_columns(spark, file, file_format)
-    return _columns_of_parquet_schema[schema]
-
-
-def _path(spark: SparkSession, uri: str):
-    return spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+class _Footers:
+    def __init__(self, spark: SparkSession, file_format: str):
+        self._spark, self._format = spark, file_format
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._uri, self._path = spark._jvm.java.net.URI, spark._jvm.org.apache.hadoop.fs.Path
+        parquet = spark._jvm.org.apache.parquet
+        self._read_footer = parquet.hadoop.ParquetFileReader.readFooter
+        self._schema_only = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+
+    def columns(self, file: str) -> dict[str, str]:
+        """Spark takes a job to name a Parquet file's types, so it is asked once per schema."""
+        path = self._path(self._uri(file))
+        if self._format != "parquet":
+            return self._inferred(path.toString())
+        footer = self._read_footer(self._settings, path, self._schema_only)
+        schema = footer.getFileMetaData().getSchema().toString()
+        if schema not in _columns_of_parquet_schema:
+            _columns_of_parquet_schema[schema] = self._inferred(path.toString())
+        return _columns_of_parquet_schema[schema]
+
+    def _inferred(self, path: str) -> dict[str, str]:
+        return dict(self._spark.read.load(path, self._format).dtypes)

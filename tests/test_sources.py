@@ -78,7 +78,7 @@ def test_a_file_that_does_not_fit_its_declaration_fails(spark, tmp_path, text):
         Source(str(tmp_path), "id INT, v STRING", "csv").read(spark).collect()
 
 
-@pytest.mark.parametrize("file_format", ["parquet", "json"])
+@pytest.mark.parametrize("file_format", ["parquet", "orc", "json"])
 def test_an_absent_column_is_told_from_an_empty_one(spark, tmp_path, file_format):
     source = Source(str(tmp_path / "export"), "id INT, town STRING", file_format)
     source.export(frame(source.columns, [(1, None)]))
@@ -87,6 +87,12 @@ def test_an_absent_column_is_told_from_an_empty_one(spark, tmp_path, file_format
         Source(source.location, "id INT, city STRING", file_format).read_checked(spark)
 
 
+def test_a_partition_column_need_not_be_in_the_files(spark, tmp_path):
+    source = Source(str(tmp_path / "export"), "id INT, town STRING")
+    frame(source.columns, [(1, "Oslo")]).write.partitionBy("town").parquet(source.location)
+    assert bag(source.read_checked(spark, exact=True)) == bag([(1, "Oslo")])
+
+
 def test_a_catalog_table_is_cut_to_the_declared_columns(spark):
     frame("extra INT, id INT", [(0, 1)]).createOrReplaceTempView("crm_export")
     rows = Source("crm_export", "id BIGINT", "table").read(spark)
