@@ -5,10 +5,13 @@ Beside the versions, two tables are kept:
 - ``<table>_heads`` has each key's open version and the latest event time seen for it. That is all
   that an update after that time needs, so a batch of such updates reads no history.
 - ``<table>_log`` has every update, since one that changed nothing matters once a late one lands
-  before it. It is bucketed by key and sorted by time, so a batch reads only the buckets of its
-  late keys, each from about the earliest of their times on.
+  before it.
+
+All three are bucketed by key. A batch reads the log and the versions only in the buckets of its
+late keys, and each of those only from about the earliest of their times on.
 """
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -35,43 +38,64 @@ def absorb_updates(
 
     A run rebuilds only its own keys, and each only from its earliest update.
     """
-    keys, time = list(spec.keys), spec.event_time
-    log, parts = f"{table.name}_log", Parts.by_key(keys, [time], buckets)
-    heads = UpsertTable(f"{table.name}_heads", spec.keys, compact_every=table.compact_every)
-    run.merge_appends(log, parts)
-    before = Tables(run.spark, dict(run.files))
-    arrived = run.append(log, usable_rows(updates, spec), parts)
-
-    if heads.name not in run:
-        versions = table.reset(run, scd2_backfill(run.read(log), spec))
-        seen = run.read(log).groupBy(*keys).agg(F.max(time).alias("_seen"))
-        heads.reset(run, seen.join(_open_versions(versions, spec), keys))
-        return
-
-    spans = arrived.groupBy(*keys).agg(F.min(time).alias("_since"), F.max(time).alias("_until"))
-    own_heads = heads.read_some(run, lambda rows: rows.join(spans, keys, "left_semi"))
-    touched = checkpointed(spans.join(own_heads, keys, "left"))
-    since = broadcast_if_small(touched.drop("_open"))
-    outdated = touched.where(f"NOT {_IS_LATE}").select("_open.*")
-    replayed = arrived
-
-    if earliest := parts.earliest(touched.where(_IS_LATE), "_since"):
-        late_keys = since.where(_IS_LATE).select(*keys)
-        stored = table.read_some(run, lambda rows: lookup(rows, late_keys, keys, "left_semi"))
-        outdated = outdated.unionByName(stored)
-        replayed = arrived.unionByName(parts.since(partial(before.read, log), time, earliest))
-
-    changes = scd2_log_delta(outdated, replayed, since.select(*keys, "_since"), spec)
-    opened = _open_versions(table.upsert(run, changes, removed="removed"), spec)
-    heads.upsert(
-        run,
-        touched.join(opened.withColumnRenamed("_open", "_opened"), keys, "left").select(
+    _LoggedHistory(table, spec, buckets).absorb(run, usable_rows(updates, spec))
+
+
+class _LoggedHistory:
+    def __init__(self, table: UpsertTable, spec: DimSpec, buckets: int):
+        self._spec, self._keys, self._time = spec, list(spec.keys), spec.event_time
+        sorted_by = partial(Parts.by_key, spec.keys, buckets=buckets)
+        self._log, self._log_parts = f"{table.name}_log", sorted_by([spec.event_time])
+        self._versions = replace(table, parts=sorted_by(["valid_to"]))
+        self._heads = replace(
+            table, name=f"{table.name}_heads", keys=spec.keys, parts=sorted_by(spec.keys)
+        )
+
+    def absorb(self, run: Run, updates: DataFrame) -> None:
+        run.merge_appends(self._log, self._log_parts)
+        before = Tables(run.spark, dict(run.files))
+        arrived = run.append(self._log, updates, self._log_parts)
+        if self._heads.name in run:
+            self._patch(run, before, arrived)
+        else:
+            self._build(run)
+
+    def _build(self, run: Run) -> None:
+        log = run.read(self._log)
+        versions = self._versions.reset(run, scd2_backfill(log, self._spec))
+        seen = log.groupBy(self._keys).agg(F.max(self._time).alias("_seen"))
+        self._heads.reset(run, seen.join(self._open_versions(versions, "_open"), self._keys))
+
+    def _patch(self, run: Run, before: Tables, arrived: DataFrame) -> None:
+        keys, touched = self._keys, self._touched(before, arrived)
+        since = broadcast_if_small(touched.drop("_open"))
+        outdated, replayed = touched.where(f"NOT {_IS_LATE}").select("_open.*"), arrived
+        if earliest := self._log_parts.earliest(touched.where(_IS_LATE), "_since"):
+            late_keys, versions = since.where(_IS_LATE).select(keys), self._versions
+            stored = versions.read_some(
+                before,
+                lambda rows: lookup(rows, late_keys, keys, "left_semi"),
+                versions.parts.since(partial(before.read, versions.name), "valid_to", earliest),
+            )
+            logged = self._log_parts.since(partial(before.read, self._log), self._time, earliest)
+            outdated, replayed = outdated.unionByName(stored), arrived.unionByName(logged)
+
+        changes = scd2_log_delta(outdated, replayed, since.select(*keys, "_since"), self._spec)
+        opened = self._open_versions(self._versions.upsert(run, changes, "removed"), "_opened")
+        heads = touched.join(opened, keys, "left").select(
             *keys,
             F.expr("greatest(_seen, _until) AS _seen"),
             F.expr("coalesce(_opened, _open) AS _open"),
-        ),
-    )
+        )
+        self._heads.upsert(run, heads)
 
+    def _touched(self, tables: Tables, arrived: DataFrame) -> DataFrame:
+        """Per key that arrived: its times ``_since`` and ``_until``, and its head if it has one."""
+        heads, keys, time = self._heads, self._keys, self._time
+        spans = arrived.groupBy(keys).agg(F.min(time).alias("_since"), F.max(time).alias("_until"))
+        base = tables.read(heads.name, heads.parts.holding(heads.parts.earliest(arrived, time)))
+        own = heads.read_some(tables, lambda rows: rows.join(spans, keys, "left_semi"), base)
+        return checkpointed(spans.join(own, keys, "left"))
 
-def _open_versions(versions: DataFrame, spec: DimSpec) -> DataFrame:
-    return current_rows(versions).select(*spec.keys, pack(versions.columns).alias("_open"))
+    def _open_versions(self, versions: DataFrame, name: str) -> DataFrame:
+        return current_rows(versions).select(*self._keys, pack(versions.columns).alias(name))

@@ -53,12 +53,12 @@ class Parts:
         """The parts in which ``rows`` belong, each with the least ``time`` among its rows."""
         return dict(rows.groupBy(F.expr(self.number)).agg(F.min(time)).collect())
 
-    def holding(self, numbers: Collection[int]) -> FolderTest:
-        """A test for the folders that may hold rows of the given parts."""
+    def holding(self, numbers: Collection[int], or_unknown: bool = True) -> FolderTest:
+        """A test for the folders of the given parts, and those written under another rule."""
 
         def may_hold(folder: str) -> bool:
             name, _, number = folder.rpartition("/")[2].partition("=")
-            return name != self.name or int(number) in numbers
+            return int(number) in numbers if name == self.name else or_unknown
 
         return may_hold
 
@@ -68,15 +68,15 @@ class Parts:
         """At least the rows of each part whose ``time`` is null or not before its ``earliest``.
 
         Parts that reach about equally far back share a scan, so one very old time costs only its
-        own part. Rows stored under another rule may come more than once.
+        own part. Folders written under another rule go with the scan that reaches furthest.
         """
         newest, by_age = max(earliest.values(), default=None), defaultdict(dict)
         for part, start in earliest.items():
             by_age[(newest - start).days.bit_length() // 3][part] = start
         scans = [
-            read(self.holding(group)).where(
+            read(self.holding(group, or_unknown=age == max(by_age))).where(
                 F.isnull(time) | (F.col(time) >= instant(min(group.values())))
             )
-            for group in by_age.values()
+            for age, group in by_age.items()
         ]
         return union_all(scans) if scans else read(lambda folder: False)

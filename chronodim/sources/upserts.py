@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from chronodim.operators.dedupe import last_per_group
 from chronodim.operators.joins import union_all
 from chronodim.operators.schema import require_schema
+from chronodim.sources.parts import Parts
 from chronodim.sources.store import Run, Tables
 
 # The base is rewritten once the changes amount to this share of its rows.
@@ -28,12 +29,14 @@ class UpsertTable:
     Attributes:
         name: The base table. Its keys are unique and never null.
         newest_by: Columns that decide which of a key's rows wins. Ties go to the later run.
+        parts: How to lay out the base when it is written.
     """
 
     name: str
     keys: tuple[str, ...]
     newest_by: tuple[str, ...] = ()
     compact_every: int = 24
+    parts: Parts | None = None
 
     @property
     def _changes(self) -> str:
@@ -79,7 +82,7 @@ class UpsertTable:
     def reset(self, run: Run, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, whatever its columns were; returns them as read back."""
         run.drop(self.name, self._changes, self._deletions)
-        return run.replace(self.name, rows)
+        return run.replace(self.name, rows, self.parts)
 
     def read(self, tables: Tables) -> DataFrame:
         base = tables.read(self.name)
@@ -90,9 +93,17 @@ class UpsertTable:
         changed = self.read_some(tables, lambda rows: rows.join(changed_keys, keys, "left_semi"))
         return changed.unionByName(base.join(changed_keys, keys, "left_anti"))
 
-    def read_some(self, tables: Tables, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """Reconcile only the rows that ``choose`` keeps, which must be all or none of a key's."""
-        contenders = choose(self._stored(tables))
+    def read_some(
+        self,
+        tables: Tables,
+        choose: Callable[[DataFrame], DataFrame],
+        base: DataFrame | None = None,
+    ) -> DataFrame:
+        """Reconcile only the rows that ``choose`` keeps, which must be all or none of a key's.
+
+        Pass a pruned scan as ``base`` if the other rows of the base are known not to be needed.
+        """
+        contenders = choose(self._stored(tables, base))
         if self._changes in tables or self._deletions in tables:
             contenders = self._winners(contenders).where(_KEEPS)
         return contenders.select(*tables.schema(self.name).names)
@@ -101,9 +112,9 @@ class UpsertTable:
         """The values of ``column`` in all stored rows, superseded ones too, without a shuffle."""
         return self._stored(tables).select(column)
 
-    def _stored(self, tables: Tables) -> DataFrame:
-        names = (self.name, self._changes, self._deletions)
-        return union_all([tables.read(name) for name in names if name in tables])
+    def _stored(self, tables: Tables, base: DataFrame | None = None) -> DataFrame:
+        later = [tables.read(name) for name in (self._changes, self._deletions) if name in tables]
+        return union_all([tables.read(self.name) if base is None else base, *later])
 
     def _winners(self, contenders: DataFrame) -> DataFrame:
         return last_per_group(contenders, self.keys, [*self.newest_by, "_run", "_keeps"])

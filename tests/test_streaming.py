@@ -1,7 +1,9 @@
 """Streams delivered file by file, with a restart after every batch."""
 
+import random
 from dataclasses import replace
 from datetime import datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from chronodim import DimSpec, Store
 from chronodim.operators.facts import FactSpec
+from chronodim.operators.rebuild import scd2_backfill
 from chronodim.operators.schema import overwrite_schema
 from chronodim.plans.enrichment import PeriodTable
 from chronodim.plans.incremental import version_table
@@ -155,12 +158,24 @@ def test_on_time_updates_read_no_history_and_late_ones_only_their_bucket(store,
 
     old_folders_read(*((key, "A", day(at), at) for key in range(40) for at in (1, 3)))
     assert not old_folders_read((1, "C", day(4), 4), (99, "C", day(0), 4))
-    log_folders = [folder for folder in old_folders_read((1, "B", day(2), 5)) if "=" in folder]
-    assert len({folder.rpartition("=")[2] for folder in log_folders}) == 1
+    late = [folder for folder in old_folders_read((1, "B", day(2), 5)) if "_changes/" not in folder]
+    assert len({folder.rpartition("=")[2] for folder in late}) == 1
     history = spans(table.read(store.latest()).where("id = 1"))
     assert history == [("A", 1, 2), ("B", 2, 3), ("A", 3, 4), ("C", 4, None)]
 
 
+def test_history_equals_a_backfill_across_merges_compactions_and_new_bucket_counts(store):
+    pick = random.Random(0).choice
+    table, log = replace(version_table("dim", SPEC), compact_every=3), []
+    for n in range(10):
+        rows = [(pick(range(6)), pick("AB"), day(30 * n - pick([0, 30, 200])), n) for _ in "123456"]
+        step = partial(absorb_updates, table=table, spec=SPEC, buckets=2 if n < 5 else 3)
+        store.run_once(str(n), None, partial(step, updates=frame(UPDATES, rows)))
+        log += rows
+    assert bag(table.read(store.latest())) == bag(scd2_backfill(frame(UPDATES, log), SPEC))
+    assert len(store.latest().files["dim_log"].writes()) == 3
+
+
 def test_history_from_a_feed_keeps_the_gap_of_a_delayed_deletion(feeding, store):
     history, snapshot = FeedHistory("dim", SPEC), frame("id INT, v STRING", [(1, "A")])
     store.run_once("snapshot", day(0), lambda run: history.start_from(run, snapshot))
