@@ -17,7 +17,8 @@ def or_empty(text: Column | str) -> Column:
 
 def words_of(text: Column | str) -> Column:
     """The words of a text in order; none for null."""
-    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
+    spaced = F.regexp_replace(or_empty(text), r"[\x09-\x0D]", " ")
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def single_spaced(text: Column | str) -> Column:

@@ -8,6 +8,8 @@ Everything here is a DataFrame expression.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -143,25 +145,22 @@ def apply_quality_rules(
     character_shares = F.coalesce("character_shares", F.lit(pool and pool[0]))
     rows = docs.select(*carried(docs), F.col(lang).cast("string").alias("lang"))
     content = or_empty(carried_column(docs, text))
-
-    def measure(words: Column) -> Column:
-        n_words, word_chars = F.size(words), _word_chars(words)
-        counts = {
-            "n_words": n_words,
-            "word_chars": word_chars,
-            "n_symbols": F.length(F.regexp_replace(content, _NOT_SYMBOLS, "")),
-            "n_dup_lines": _repeated_lines(content),
-            "n_repeat_words": _repeated_words(words),
-        }
-        by_character = _distance(_character_counts(content, word_chars), character_shares)
-        by_word = _distance(_word_counts(words, F.col("common_words")), F.col("word_shares"))
-        return F.array(
-            F.struct(
-                *(count.cast("long").alias(name) for name, count in counts.items()),
-                F.when(n_words > 0, by_character).alias("character_distance"),
-                F.when(n_words >= rules.min_words_for_word_test, by_word).alias("word_distance"),
-            )
-        )
+    words = F.col("words")
+    n_words, word_chars = F.size(words), _word_chars(words)
+    counts = {
+        "n_words": n_words,
+        "word_chars": word_chars,
+        "n_symbols": F.length(F.regexp_replace(content, _NOT_SYMBOLS, "")),
+        "n_dup_lines": _repeated_lines(content),
+        "n_repeat_words": _repeated_words(F.col("runs")),
+    }
+    by_character = _distance(_character_counts(content, word_chars), character_shares)
+    by_word = _distance(_word_counts(words, F.col("common_words")), F.col("word_shares"))
+    measures = {
+        **{name: count.cast("long") for name, count in counts.items()},
+        "character_distance": F.when(n_words > 0, by_character),
+        "word_distance": F.when(n_words >= rules.min_words_for_word_test, by_word),
+    }
 
     def is_near(distance: str, limit: float, bins: int, sample: str) -> Column:
         allowance = F.try_divide(F.lit(rules.sampling_allowance * bins), sample)
@@ -176,11 +175,19 @@ def apply_quality_rules(
         & is_near("character_distance", rules.max_character_distance, _CHARACTER_BINS, "word_chars")
         & is_near("word_distance", rules.max_word_distance, rules.common_words + 1, "n_words")
     )
-    joined = rows.join(side_table(references), "lang", "left")
-    # A generator evaluates the measures once, whatever is later selected or filtered on.
-    measured = joined.select("*", F.inline(let(words_of(content), measure)))
-    measures = {name: F.col(name) for name in measured.columns[len(joined.columns) :]}
-    return measured.select(restored(docs, **measures, base_failed=base_failed, kept=kept))
+    rows = _computed(rows.join(side_table(references), "lang", "left"), words=words_of(content))
+    rows = _computed(_computed(rows, runs=_sorted_runs(words)), **measures)
+    measured = {name: F.col(name) for name in measures}
+    return rows.select(restored(docs, **measured, base_failed=base_failed, kept=kept))
+
+
+def _computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns through a generator, which evaluates them once however they are used later.
+
+    Unlike :func:`let`, this leaves expressions without lambdas to generated code.
+    """
+    values = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return rows.select("*", F.inline(F.array(values)))
 
 
 def _shares(counts: Column) -> Column:
@@ -239,23 +246,21 @@ def _repeated_lines(text: Column) -> Column:
     return let(lines, lambda lines: F.size(lines) - F.size(F.array_distinct(lines)))
 
 
-def _repeated_words(words: Column) -> Column:
-    """Sorting "word word word place" puts equal runs side by side, whatever the text's length."""
-
-    def entry(place: Column) -> Column:
-        return F.concat_ws(" ", *(F.get(words, place + n) for n in range(3)), place.cast("string"))
+def _sorted_runs(words: Column) -> Column:
+    """Every three-word run, as fields 0 to 2, with its place as field 3; equal ones adjoin."""
+    count = F.greatest(F.size(words) - 2, F.lit(1))
+    shifted = (F.slice(words, start, count) for start in (1, 2, 3))
+    return F.sort_array(F.arrays_zip(*shifted, F.sequence(F.lit(1), count)))
 
-    def covered(entries: Column) -> Column:
-        def equals_next(n: Column) -> Column:
-            run = F.concat(F.substring_index(F.get(entries, n), " ", 3), F.lit(" "))
-            return F.get(entries, n + 1).startswith(run)
 
-        def places(n: Column) -> Column:
-            starts = (F.substring_index(F.get(entries, m), " ", -1).cast("int") for m in (n, n + 1))
-            return F.concat(*(F.sequence(start, start + 2) for start in starts))
+def _repeated_words(runs: Column) -> Column:
+    def equals_next(n: Column) -> Column:
+        run, following = F.get(runs, n), F.get(runs, n + 1)
+        return reduce(and_, (run[word] == following[word] for word in "210"))
 
-        twins = F.filter(F.sequence(F.lit(0), F.size(entries) - 2), equals_next)
-        return F.size(F.array_distinct(F.flatten(F.transform(twins, places))))
+    def places(n: Column) -> Column:
+        starts = (F.get(runs, twin)["3"] for twin in (n, n + 1))
+        return F.array(*(start + word for start in starts for word in range(3)))
 
-    entries = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), entry))
-    return F.when(F.size(words) > 3, let(entries, covered)).otherwise(0)
+    twins = F.filter(F.sequence(F.lit(0), F.size(runs) - 1), equals_next)
+    return F.size(F.array_distinct(F.flatten(F.transform(twins, places))))
