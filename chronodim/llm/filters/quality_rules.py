@@ -10,6 +10,7 @@ Everything here is a DataFrame expression.
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,9 @@ from chronodim.llm.runtime import side_table, stored
 # with the punctuation of prose. All other characters form one more class.
 _RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}.,;:?'\"()\p{Pd}\p{Pi}\p{Pf}、。，")
 _CHARACTER_BINS = len(_RARER_CLASSES) + 3
-_LETTERS_AND_SPACE = r"[a-z\x20\x09-\x0D]+|[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
+# Spelled out, because Java tests listed characters against a bit set but ranges one by one.
+_COMMONEST = rf"[{ascii_lowercase} \t\n\x0B\f\r]+"
+_OTHER_LETTERS = r"[\p{Ll}\p{Lo}\p{Lm}\p{M}]+"
 _NOT_SYMBOLS = r"[^#*$%&|<>]+"
 # Common words are sought among the words of letters only, up to this length.
 FUNCTION_WORD_CHARS = 6
@@ -71,44 +74,45 @@ def language_references(
     shift them. The last word share is that of all other words. One more row, whose ``lang`` is
     null, has the character shares of all languages together.
     """
-    texts = docs.select(F.col(lang).cast("string").alias("lang"), or_empty(text).alias("text"))
-
-    def profile(words: Column) -> Column:
-        shares = _shares(_character_counts(F.col("text"), _word_chars(words)))
-        # In thousandths, so that an exact median needs a bounded number of counters.
-        rounded = F.transform(shares, lambda share: F.rint(share * 1000).cast("int"))
-        row = F.struct(F.size(words).alias("n_words"), rounded.alias("shares"))
-        return F.when(F.size(words) >= rules.min_words, F.array(row))
+    long_enough = rf"^(?:[\x20\x09-\x0D]*+{WORD}+){{{rules.min_words}}}+"
+    texts = docs.where(F.col(text).rlike(long_enough)).select(
+        F.col(lang).cast("string").alias("lang"), F.col(text).alias("text")
+    )
 
+    content = F.col("text")
+    shares = _shares(_character_counts(content, _word_chars(content), F.col("rarer")))
+    # In thousandths, so that an exact median needs a bounded number of counters.
+    rounded = F.transform(shares, lambda share: F.rint(share * 1000).cast("int"))
     medians = F.array(*(F.median(F.col("shares")[n]) for n in range(_CHARACTER_BINS)))
     characters = (
-        texts.select("lang", F.inline(let(words_of("text"), profile)))
+        _computed(_computed(texts, rarer=_rarer_characters(content)), shares=rounded)
         .rollup("lang")
         .agg(
             F.expr("grouping(lang) = 1 AS is_pool"),
             F.expr("count(*) AS documents"),
-            F.expr("sum(n_words) AS n_words"),
             medians.alias("medians"),
         )
         .where(f"(is_pool OR lang IS NOT NULL) AND documents >= {rules.min_reference_documents}")
     )
 
-    words = let(words_of("text"), lambda words: F.when(F.size(words) >= rules.min_words, words))
+    word = F.col("word")
+    counts = stored(
+        texts.select("lang", F.explode(words_of("text")).alias("word"))
+        .groupBy("lang", F.when(F.length(word) <= FUNCTION_WORD_CHARS, word).alias("word"))
+        .count()
+    )
+    totals = counts.groupBy("lang").agg(F.sum("count").alias("n_words"))
     commonest_first = Window.partitionBy("lang").orderBy(F.desc("count"), "word")
     common = (
-        texts.select("lang", F.explode(words).alias("word"))
-        .where(F.length("word") <= FUNCTION_WORD_CHARS)
-        .groupBy("lang", "word")
-        # Testing the spelling within the aggregate's result does so once per distinct word.
-        .agg(F.when(F.col("word").rlike(r"^\p{L}+$"), F.count("*")).alias("count"))
-        .dropna()
+        counts.where(word.rlike(r"^\p{L}+\z"))
         .withColumn("rank", F.row_number().over(commonest_first))
         .where(F.col("rank") <= rules.common_words)
         .groupBy("lang")
         .agg(F.expr("sort_array(collect_list(struct(rank, word, count))) AS top"))
+        .join(totals, "lang")
     )
-    counts = F.col("top.count").cast("array<double>")
-    word_shares = _shares(F.array_append(counts, F.col("n_words") - array_sum(counts)))
+    top_counts = F.col("top.count").cast("array<double>")
+    word_shares = _shares(F.array_append(top_counts, F.col("n_words") - array_sum(top_counts)))
     return stored(
         characters.join(common, "lang", "left").select(
             "lang",
@@ -145,16 +149,16 @@ def apply_quality_rules(
     character_shares = F.coalesce("character_shares", F.lit(pool and pool[0]))
     rows = docs.select(*carried(docs), F.col(lang).cast("string").alias("lang"))
     content = or_empty(carried_column(docs, text))
-    words = F.col("words")
-    n_words, word_chars = F.size(words), _word_chars(words)
+    words, rarer = F.col("words"), F.col("rarer")
+    n_words, word_chars = F.size(words), F.col("in_words")
     counts = {
         "n_words": n_words,
         "word_chars": word_chars,
-        "n_symbols": F.length(F.regexp_replace(content, _NOT_SYMBOLS, "")),
+        "n_symbols": F.length(F.regexp_replace(rarer, _NOT_SYMBOLS, "")),
         "n_dup_lines": _repeated_lines(content),
         "n_repeat_words": _repeated_words(F.col("runs")),
     }
-    by_character = _distance(_character_counts(content, word_chars), character_shares)
+    by_character = _distance(_character_counts(content, word_chars, rarer), character_shares)
     by_word = _distance(_word_counts(words, F.col("common_words")), F.col("word_shares"))
     measures = {
         **{name: count.cast("long") for name, count in counts.items()},
@@ -175,7 +179,12 @@ def apply_quality_rules(
         & is_near("character_distance", rules.max_character_distance, _CHARACTER_BINS, "word_chars")
         & is_near("word_distance", rules.max_word_distance, rules.common_words + 1, "n_words")
     )
-    rows = _computed(rows.join(side_table(references), "lang", "left"), words=words_of(content))
+    rows = _computed(
+        rows.join(side_table(references), "lang", "left"),
+        words=words_of(content),
+        in_words=_word_chars(content),
+        rarer=_rarer_characters(content),
+    )
     rows = _computed(_computed(rows, runs=_sorted_runs(words)), **measures)
     measured = {name: F.col(name) for name in measures}
     return rows.select(restored(docs, **measured, base_failed=base_failed, kept=kept))
@@ -207,27 +216,21 @@ def _distance(counts: Column, reference: Column) -> Column:
     return F.sqrt(F.abs(array_sum(F.zip_with(_shares(counts), reference, divergence))))
 
 
-def _word_chars(words: Column) -> Column:
-    return F.length(F.concat_ws("", words))
+def _word_chars(text: Column) -> Column:
+    return F.length(F.replace(F.regexp_replace(text, r"[\x09-\x0D]", ""), F.lit(" ")))
 
 
-def _character_counts(text: Column, word_chars: Column) -> Column:
-    """White space, plain letters, each of the rarer classes, and the rest.
+def _rarer_characters(text: Column) -> Column:
+    """The little that is left of a text without its white space and plain letters."""
+    return F.regexp_replace(F.regexp_replace(text, _COMMONEST, ""), _OTHER_LETTERS, "")
 
-    One scan strips the first two, which leaves little for the others to read.
-    """
 
-    def count(rarer: Column, in_words: Column) -> Column:
-        classes = [f"[^{members}]+" for members in _RARER_CLASSES]
-        rest = f"[{''.join(_RARER_CLASSES)}]+"
-        return F.array(
-            F.length(text) - in_words,
-            in_words - F.length(rarer),
-            *(F.length(F.regexp_replace(rarer, others, "")) for others in [*classes, rest]),
-        )
-
-    stripped = F.regexp_replace(text, _LETTERS_AND_SPACE, "")
-    return let(stripped, lambda rarer: let(word_chars, lambda in_words: count(rarer, in_words)))
+def _character_counts(text: Column, word_chars: Column, rarer: Column) -> Column:
+    """White space, plain letters, each of the rarer classes, and the rest."""
+    classes = [f"[^{members}]+" for members in _RARER_CLASSES]
+    rest = f"[{''.join(_RARER_CLASSES)}]+"
+    counts = [F.length(F.regexp_replace(rarer, others, "")) for others in [*classes, rest]]
+    return let(word_chars, lambda n: F.array(F.length(text) - n, n - F.length(rarer), *counts))
 
 
 def _word_counts(words: Column, common: Column) -> Column:
@@ -238,7 +241,12 @@ def _word_counts(words: Column, common: Column) -> Column:
         each = F.transform(common, lambda _, n: found - F.size(F.array_remove(ranks, n + 1)))
         return F.array_append(each, F.size(words) - found)
 
-    return let(F.array_remove(F.transform(words, lambda w: F.array_position(common, w)), 0), count)
+    def ranks_of_words_up_to(longest: Column) -> Column:
+        short = F.filter(words, lambda word: F.octet_length(word) <= longest)
+        return F.array_remove(F.transform(short, lambda word: F.array_position(common, word)), 0)
+
+    lengths = F.transform(common, lambda word: F.octet_length(word))
+    return let(let(F.array_max(lengths), ranks_of_words_up_to), count)
 
 
 def _repeated_lines(text: Column) -> Column:
@@ -254,13 +262,10 @@ def _sorted_runs(words: Column) -> Column:
 
 
 def _repeated_words(runs: Column) -> Column:
-    def equals_next(n: Column) -> Column:
-        run, following = F.get(runs, n), F.get(runs, n + 1)
-        return reduce(and_, (run[word] == following[word] for word in "210"))
-
-    def places(n: Column) -> Column:
-        starts = (F.get(runs, twin)["3"] for twin in (n, n + 1))
-        return F.array(*(start + word for start in starts for word in range(3)))
+    def places_if_equal(run: Column, following: Column) -> Column:
+        is_equal = reduce(and_, (run[word] == following[word] for word in "210"))
+        places = (twin["3"] + word for twin in (run, following) for word in range(3))
+        return F.when(is_equal, F.array(*places)).otherwise(F.array())
 
-    twins = F.filter(F.sequence(F.lit(0), F.size(runs) - 1), equals_next)
-    return F.size(F.array_distinct(F.flatten(F.transform(twins, places))))
+    covered = F.zip_with(runs, F.slice(runs, 2, F.size(runs)), places_if_equal)
+    return F.size(F.array_distinct(F.flatten(covered)))
