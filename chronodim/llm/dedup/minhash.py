@@ -5,7 +5,8 @@
    bucket of any size gives fewer pairs than it has members.
 3. The pairs are confirmed on the full sets, and the confirmed ones form components.
 4. Two members of a bucket may resemble each other but not its centre. Where a bucket's members
-   still lie in several components, an exact prefix filter finds the links between those.
+   still lie in several components, an exact prefix filter finds the links between those. It too
+   starts with stars, and pairs a set with a whole component only where those leave it in doubt.
 
 So any two similar texts that share a bucket end in one component. No step gathers a bucket in a
 task: buckets are aggregated before their shuffle and joined in a way that Spark can split.
@@ -46,10 +47,22 @@ class MinHash:
     bands: int = 64
     rows: int = 8
 
+    def __post_init__(self) -> None:
+        if not 0 < self.similarity <= 1:
+            raise ValueError("the similarity must be above 0 and at most 1")
+
     def is_similar(self, common: Column, union: Column) -> Column:
         """Compare with the threshold in whole numbers, so that it is itself included."""
-        least = Fraction(str(self.similarity)).limit_denominator(1_000_000)
-        return common.cast("long") * least.denominator >= union.cast("long") * least.numerator
+        part, whole = self._threshold()
+        return common.cast("long") * whole >= union.cast("long") * part
+
+    def largest_partner(self, size: Column, common: Column) -> Column:
+        """How large a set can be and still resemble one of ``size`` with so much in ``common``."""
+        part, whole = self._threshold()
+        return F.floor(common.cast("long") * (part + whole) / part) - size
+
+    def _threshold(self) -> tuple[int, int]:
+        return Fraction(str(self.similarity)).limit_denominator(1_000_000).as_integer_ratio()
 
 
 def near_duplicate_groups(
@@ -106,10 +119,8 @@ def _groups(docs: DataFrame, method: MinHash, key: str, text: str) -> DataFrame:
 
     unsettled = stored(_unsettled(with_component(spokes, components)))
     if not unsettled.isEmpty():
-        prefixes = stored(_prefixes(sets.join(unsettled, "id"), method))
-        bridges = stored(_confirmed(_across_components(prefixes, method), sets, method))
-        if not bridges.isEmpty():
-            components = components_of(components.toDF("member", "anchor").union(bridges))
+        prefixes = stored(_prefixes(sets.join(side_table(unsettled), "id"), method))
+        components = _settled(components, prefixes, sets, method)
 
     per_key = sketches.groupBy("id").agg(F.max("size").alias("size"), F.expr("count(*) AS n_rows"))
     return with_component(per_key, components)
@@ -185,40 +196,93 @@ def _unsettled(spokes: DataFrame) -> DataFrame:
 def _prefixes(sets: DataFrame, method: MinHash) -> DataFrame:
     """The rarest shingles of each set: enough of them that any similar set has one too.
 
-    ``rest`` counts a set's shingles from this one on, rarest first. It bounds the overlap with a
-    set that has none of the earlier ones. Boilerplate, which is what fills a bucket with texts
-    that are not alike, comes last and so makes no pairs.
+    A set's shingles from this one on, rarest first, bound its overlap with a set that has none of
+    the earlier ones. ``reach`` is the largest size at which such a set can still be similar.
+    Boilerplate, which is what fills a bucket with texts that are not alike, comes last.
     """
     sized = sets.withColumn("size", F.size("shingles"))
     shingles = sized.withColumn("shingle", F.explode("shingles")).drop("shingles")
     shared = shingles.groupBy("shingle").count().where("count > 1")
     commonest_first = Window.partitionBy("id", "variant").orderBy(F.desc("count"), "shingle")
+    size, rest = F.col("size"), F.col("rest")
     return (
         lookup(shingles, shared, ["shingle"], "inner")
         .withColumn("rest", F.row_number().over(commonest_first))
-        .where(method.is_similar(F.col("rest"), F.col("size")))
-        .select("shingle", "id", "component", "size", "rest")
+        .where(method.is_similar(rest, size))
+        .withColumn("reach", method.largest_partner(size, rest))
+        .select("shingle", "id", "component", "size", "reach")
+    )
+
+
+def _settled(
+    components: DataFrame, prefixes: DataFrame, sets: DataFrame, method: MinHash
+) -> DataFrame:
+    """Merge all components that two similar sets with a common prefix shingle link.
+
+    Under each shingle a set tries the smallest partner of all, which unites a group of near copies
+    in one star. Then it tries the smallest of each component that is within its reach, and the
+    other members only if it is still outside that component.
+    """
+
+    def merged(known: DataFrame, meetings: DataFrame) -> DataFrame:
+        links = _links_among(meetings, sets, method)
+        return known if links.isEmpty() else components_of(links.union(known))
+
+    smallest = F.expr("min(struct(partner_size, partner, other, partner_reach)) AS smallest")
+    centres = _partners(prefixes).groupBy("shingle").agg(smallest).select("shingle", "smallest.*")
+    starred = merged(components, _meetings(prefixes, centres, ["shingle"]))
+    if starred is not components:
+        prefixes = stored(with_component(prefixes.drop("component"), starred))
+
+    partners = _partners(prefixes)
+    summaries = partners.groupBy("shingle", "other").agg(
+        F.expr("min(struct(partner_size, partner)).partner AS partner"),
+        F.expr("min(partner_size) AS partner_size"),
+        F.expr("max(partner_reach) AS partner_reach"),
+        F.expr("count(*) > 1 AS has_more"),
     )
+    leads = stored(_meetings(prefixes, summaries, ["shingle"]))
+    if leads.isEmpty():
+        return starred
+    led = merged(starred, leads)
+    in_doubt = _still_apart(leads.where("has_more"), led).select(*prefixes.columns, "other")
+    return merged(led, _meetings(in_doubt, partners, ["shingle", "other"]))
 
 
-def _across_components(prefixes: DataFrame, method: MinHash) -> DataFrame:
-    """Pairs from different components that meet in a prefix and may overlap enough.
+def _partners(prefixes: DataFrame) -> DataFrame:
+    """The entries that can be the smaller side of a pair, since they reach their own size.
 
-    Only sets outside a shingle's largest component look for partners, so the members of a huge
-    group of near copies never meet each other.
+    Texts that share a template without being alike have none for it, and so never meet.
     """
-    largest = (
-        prefixes.groupBy("shingle", "component")
-        .count()
-        .groupBy("shingle")
-        .agg(F.expr("max(struct(count, component)).component AS largest"))
+    return prefixes.where("size <= reach").selectExpr(
+        "shingle",
+        "id AS partner",
+        "component AS other",
+        "size AS partner_size",
+        "reach AS partner_reach",
     )
-    outsiders = lookup(prefixes, largest, ["shingle"], "inner").where("component != largest")
-    at_most = F.least("a.rest", "b.rest")
+
+
+def _meetings(seekers: DataFrame, partners: DataFrame, keys: list[str]) -> DataFrame:
+    """Pair sets with partners, no larger and of ``other`` components, within each other's reach."""
+    fits = "partner_size <= least(size, reach) AND size <= partner_reach"
+    return lookup(seekers, partners, keys, "inner").where(f"component != other AND {fits}")
+
+
+def _links_among(meetings: DataFrame, sets: DataFrame, method: MinHash) -> DataFrame:
+    """Confirm each pair that met, shuffling only the sets that take part."""
+    ends = "greatest(id, partner) AS member", "least(id, partner) AS anchor"
+    pairs = stored(meetings.selectExpr(*ends).distinct())
+    if pairs.isEmpty():
+        return pairs
+    involved = side_table(pairs.selectExpr("explode(array(member, anchor)) AS id").distinct())
+    return stored(_confirmed(pairs, sets.join(involved, "id", "left_semi"), method))
+
+
+def _still_apart(leads: DataFrame, components: DataFrame) -> DataFrame:
+    """The leads whose ``component`` and ``other`` have not been merged in ``components``."""
     return (
-        outsiders.alias("a")
-        .join(prefixes.alias("b"), "shingle")
-        .where("a.component != b.component")
-        .where(method.is_similar(at_most, F.expr("a.size + b.size") - at_most))
-        .selectExpr("greatest(a.id, b.id) AS member", "least(a.id, b.id) AS anchor")
+        leads.join(components.toDF("component", "own_now"), "component", "left")
+        .join(components.toDF("other", "other_now"), "other", "left")
+        .where("coalesce(own_now, component) != coalesce(other_now, other)")
     )

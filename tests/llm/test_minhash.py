@@ -11,6 +11,7 @@ from chronodim.llm.dedup.sketches import ShingleSets
 from tests.llm.corpus import (
     ODD_TEXTS,
     TABLES,
+    column,
     documents,
     least_reachable,
     prose,
@@ -99,6 +100,44 @@ def test_candidates_stay_linear_in_hot_groups_and_shared_passages(monkeypatch):
     assert sum(candidates) < 10 * 1000
 
 
+def test_pages_of_one_template_are_grouped_exactly_without_meeting_in_pairs(monkeypatch):
+    meetings, met = minhash._meetings, []
+
+    def counting(seekers, partners, keys):
+        met.append((seekers.count(), seekers.join(partners, keys).count()))
+        return meetings(seekers, partners, keys)
+
+    monkeypatch.setattr(minhash, "_meetings", counting)
+    template = " ".join(f"t{n}" for n in range(101))
+    # Two pages are alike if they have at most 25 words of their own between them.
+    own_words = [*[26] * 100, *[20] * 100, *[14] * 100, *[11] * 100, 5]
+    texts = [
+        " ".join([template, *(f"p{page}w{n}" for n in range(count))])
+        for page, count in enumerate(own_words)
+    ]
+    groups = near_duplicate_groups(documents(texts), PAIRS)
+    assert column(groups, "component_id") == [*range(100), *[100] * 301]
+    assert met and all(pairs <= seekers for seekers, pairs in met)
+
+
+def test_a_link_is_found_to_a_member_other_than_the_smallest_of_its_component():
+    seeker, smallest = [*range(1, 21)], [1, *range(4, 18), 30, 31, 32]
+    alike = [1, *range(3, 21), 30]
+    sets = frame("id LONG, shingles ARRAY<LONG>", [(1, smallest), (2, alike), (3, seeker)])
+    prefixes = frame(
+        "shingle LONG, id LONG, component LONG, size INT, reach LONG",
+        [(1, 1, 1, 18, 22), (1, 2, 1, 20, 25), (1, 3, 3, 20, 25)],
+    )
+    components = frame("id LONG, component LONG", [(2, 1)])
+    assert bag(minhash._settled(components, prefixes, sets, PAIRS)) == bag([(2, 1), (3, 1)])
+
+
+@pytest.mark.parametrize("similarity", [0, 1.1])
+def test_an_impossible_similarity_is_refused(similarity):
+    with pytest.raises(ValueError):
+        MinHash(similarity=similarity)
+
+
 def test_dropping_keeps_one_row_per_group_with_all_its_columns():
     text, other = prose(1), prose(2)
     rows = [(1, text), (1, text), (2, f"{text} end"), (3, other), (None, other), (4, None), (5, "")]
