@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import cache
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from chronodim.functions.columns import quote
-from chronodim.functions.time import instant, instant_sql
+from chronodim.functions.time import instant
 from chronodim.operators.dedupe import last_per_group, usable_rows
 from chronodim.operators.schema import literal_rows
 from chronodim.session import checkpointed, new_workspace
@@ -67,7 +68,8 @@ def judge_completeness(
     ``key_count``, and the keys ``missing`` and ``arrived`` against the baseline.
 
     Each verdict depends on earlier ones. The extracts are read once, to count the keys per
-    pattern of presence, and are then judged in turn from those counts.
+    pattern of presence. One job compares each with its predecessor; a baseline that outlasts a
+    held extract takes one more, which compares it with all.
     """
     patterns = checkpointed(
         extracts.groupBy(*keys)
@@ -75,15 +77,22 @@ def judge_completeness(
         .groupBy("seen")
         .agg(F.expr("count(*) AS holders"))
     )
-    sizes = patterns.select(F.explode("seen").alias("time"), "holders").groupBy("time").sum()
+    presence = patterns.selectExpr("seen", "holders", "posexplode(seen) AS (place, time)")
+    steps = presence.groupBy("time").agg(
+        F.sum("holders").alias("size"), F.expr("max(get(seen, place - 1)) AS before")
+    )
+    held_over = F.expr("sum(if(get(seen, place - 1) = before, holders, 0))")
+    measures = presence.join(steps, "time").groupBy("time", "size", "before").agg(held_over)
 
-    def shared_keys(*times: datetime) -> int:
-        in_all = " AND ".join(f"array_contains(seen, {instant_sql(time)})" for time in times)
-        return patterns.where(in_all).selectExpr("coalesce(sum(holders), 0)").first()[0]
+    @cache
+    def shared_with(baseline: datetime) -> dict[datetime, int]:
+        in_both = presence.where(F.array_contains("seen", instant(baseline)))
+        return dict(in_both.groupBy("time").sum("holders").collect())
 
     verdicts, baseline_at, baseline_size = [], None, 0
-    for time, size in sorted(sizes.collect()):
-        shared = shared_keys(baseline_at, time) if baseline_at else 0
+    for time, size, before, shared in sorted(measures.collect()):
+        if baseline_at != before:
+            shared = shared_with(baseline_at).get(time, 0)
         missing = baseline_size - shared
         accepted = 100 * missing <= max_missing_percent * baseline_size
         verdicts.append((time, baseline_at, size, missing, size - shared, accepted))

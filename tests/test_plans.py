@@ -7,7 +7,7 @@ from chronodim.customers.__main__ import main
 from chronodim.customers.model import COLUMNS, WAREHOUSE
 from chronodim.errors import DataCheckFailed, RunOutOfOrder, SchemaDrift
 from chronodim.operators import type1
-from chronodim.operators.extracts import each_extract, staged_extracts
+from chronodim.operators.extracts import each_extract, judge_completeness, staged_extracts
 from chronodim.operators.schema import history_schema, overwrite_schema, versioned_schema
 from chronodim.operators.type2 import FLAG_MISSING
 from chronodim.plans import daily, steps
@@ -191,3 +191,21 @@ def test_a_held_extract_is_set_aside_and_never_a_baseline(store):
         (day(5), day(2), 25, 0, 6, True),
     ]
     assert (run.read("released").count(), run.read("held").count()) == (64, 20)
+
+
+def test_a_long_backlog_is_judged_in_fewer_jobs_than_it_has_extracts(spark):
+    keys = {at: set(range(at, at + 100)) for at in range(60)}
+    keys |= {20: set(range(50)), 21: {-1}, 40: {-1, 45}}
+    expected, baseline_at = [], None
+    for at, present in keys.items():
+        baseline = keys.get(baseline_at, set())
+        missing, arrived = len(baseline - present), len(present - baseline)
+        expected.append((day(at), day(baseline_at), len(present), missing, arrived, missing <= 5))
+        baseline_at = at if missing <= 5 else baseline_at
+
+    extracts = frame(SOURCE, [(key, None, day(at)) for at in keys for key in keys[at]])
+    tracker = spark.sparkContext.statusTracker()
+    earlier_jobs = set(tracker.getJobIdsForGroup())
+    verdicts = judge_completeness(extracts, ["id"], "updated_at", max_missing_percent=5)
+    assert 0 < len(set(tracker.getJobIdsForGroup()) - earlier_jobs) < 20
+    assert bag(verdicts) == bag(expected)
