personal_data (op8): decide cheaply which patterns a text needs

Symptom: Finding personal data took 300 CPU seconds per GB, nearly all of it in JVM regular expressions.
Evidence: Timed alone, the pre-scan that picks the patterns took 16 CPU seconds against 20 for the whole search, as it tried a chain of ranges on every character; a single digit then started eight full searches.
Fix: The pre-scan uses a spelled-out character class and keeps five characters after each hit, so a kind is searched for only where its shape occurs. The patterns and votes are unchanged.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 615 -> 209 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5246 -> 1042 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.09 GB, longest task 65 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 276 -> 285 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -32,6 +32,16 @@ KEY_PREFIXES = "AIza AKIA ghp_ gho_ github_pat_ sk_live_".split()
 # Words after which a number names a thing and not a person.
 IMPERSONAL_CUES = "build|commit|invoice|isbn|model|order|release|section|serial|sku|version"
 
+# Marks are rare in prose, and every candidate but a name holds or follows one. The digits are
+# spelled out because Java looks single characters up in a table, but tries ranges one by one.
+_MARKS = "0123456789@+=:_K"
+
+
+def excerpt(text: Column) -> Column:
+    """Only the marks of a text, each with the five characters after it."""
+    marked = f"[{_MARKS}][^{_MARKS}]{{0,5}}+"
+    return F.array_join(F.regexp_extract_all(text, F.lit(f"{marked}(?:{marked})*+"), 0), "")
+
 
 def _any_of(words: list[str]) -> str:
     return f"(?:{'|'.join(words)})"
@@ -83,7 +93,8 @@ class Kind:
 
     Attributes:
         pattern: Its leftmost, non-overlapping matches are the candidates.
-        needs: Every match has one of these characters, so a text without them is not searched.
+        needs: Every candidate leaves a match of this in the :func:`excerpt` of its text, so a text
+            without one is not searched.
         cues: The context labeler votes for a candidate that follows one of these words.
         is_well_formed: The regex labeler: true, false, or null to abstain.
         known: The gazetteer labeler votes for a candidate that matches this.
@@ -137,7 +148,7 @@ KINDS = (
     Kind(
         "ip",
         r"[0-9](?<![0-9]{2})[0-9]*+\.[0-9]++\.[0-9]++\.[0-9]++",
-        needs="0-9",
+        needs=r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]",
         cues="address|client|from|host|ip",
         is_well_formed=_matches(rf"^(?:{_OCTET}\.){{3}}{_OCTET}$"),
         impersonal=r"^(?:0|10|127|192\.168|255)\.",
@@ -147,7 +158,7 @@ KINDS = (
     Kind(
         "card",
         r"[0-9](?:[\x20-]?+[0-9])++",
-        needs="0-9",
+        needs="[0-9][ -]?[0-9]",
         cues="amex|card|carte|karte|mastercard|tarjeta|visa",
         is_well_formed=_is_card_number,
         known="^(?:3[47]|4|5[1-5]|6011).{10}",
@@ -157,7 +168,7 @@ KINDS = (
     Kind(
         "phone",
         r"\+[0-9][\x20().0-9-]+[0-9]",
-        needs="+",
+        needs=r"\+[0-9]",
         cues=_PHONE_CUES,
         is_well_formed=_is_phone_number,
         known=r"^\+(?:1|33|34|44|49|52|86|91)\b",
@@ -168,7 +179,7 @@ KINDS = (
         "local_phone",
         r"(?=[(0-9])(?<![\w+])(?<![0-9][ ().-]{1,2})"
         r"(?:\([0-9]{3,4}\) ?|[0-9]{3,4}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![ .-]?[0-9])",
-        needs="0-9",
+        needs="[0-9]{3}[ .-][0-9]{3}",
         cues=_PHONE_CUES,
         is_well_formed=_only_for(r"^\(?[2-9][0-9]{2}(?:\) ?|-)[2-9][0-9]{2}-[0-9]{4}$"),
         impersonal=r"^\(?8(?:00|66|77|88)",
@@ -176,27 +187,27 @@ KINDS = (
     Kind(
         "national_id",
         r"[0-9](?<![\w-].)[0-9]{2}-[0-9]{2}-[0-9]{4}(?![\w-])",
-        needs="0-9",
+        needs="[0-9]{3}-[0-9]{2}-[0-9]{4}",
         cues="social security|ssn|tax id",
         is_well_formed=_matches("^(?!000|666|9)...-(?!00)..-(?!0000)"),
     ),
     Kind(
         "iban",
         r"[A-Z]{2}[0-9]{2}(?<!\w.{4})(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?\b",
-        needs="0-9",
+        needs="[0-9]{2} ?[A-Z0-9]{4}",
         cues="account|compte|cuenta|iban|konto",
         is_well_formed=_is_iban,
     ),
     Kind(
         "birth_date",
         r"(?=[0-9])\b(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})\b",
-        needs="0-9",
+        needs="[0-9][./-][0-9]{1,2}[./-][0-9]{2}",
         cues="birth|birthday|born|dob|geboren am|nacid[ao] el|née? le",
     ),
     Kind(
         "address",
         r"[0-9](?<![\w.-].)[0-9]{0,4}(?: \p{Lu}\p{Ll}++){2,4}",
-        needs="0-9",
+        needs=r"[0-9] \p{Lu}\p{Ll}",
         cues="address|deliver to|lives?|living|ship to",
         known=f" {_any_of(STREET_TYPES)}$",
     ),
@@ -204,7 +215,7 @@ KINDS = (
         "secret",
         r"(?<!\w)(?:(?=[A-Za-z]*+[0-9_]|AKIA)\w{16,}+"
         r"""|(?<=[=:][ "']{0,2})[^\s"'=:/][^\s"'=:]{3,}+)""",
-        needs="0-9=:_K",
+        needs="[0-9=:_]|KIA",
         cues="api[ _]?key|passwd|password|passwort|pwd|secret|token",
         is_well_formed=_only_for("^(?=.*[a-z])(?=.*[A-Z])(?=.*[0-9])[A-Za-z0-9]{32,}$"),
         known=rf"^{_any_of(KEY_PREFIXES)}\w{{16}}",

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chronodim.llm.expressions import array_sum, let, or_empty, running
-from chronodim.llm.privacy.kinds import KINDS, LABELERS, Kind
+from chronodim.llm.privacy.kinds import KINDS, LABELERS, Kind, excerpt
 from chronodim.llm.privacy.label_model import SpanModel
 
 CONTEXT_CHARS = 40
@@ -75,13 +75,9 @@ def _candidates(text: Column) -> Column:
             return F.when(F.size(values) > 0, found)
 
         found = let(F.regexp_extract_all(text, F.lit(kind.pattern), 0), with_gaps)
-        return F.when(marks.rlike(f"[{kind.needs}]"), found) if kind.needs else found
+        return F.when(marks.rlike(kind.needs), found) if kind.needs else found
 
-    needed = "".join(dict.fromkeys(kind.needs for kind in KINDS if kind.needs))
-    searches = let(
-        F.regexp_replace(text, f"[^{needed}]+", ""),
-        lambda marks: F.array(*(search(kind, marks) for kind in KINDS)),
-    )
+    searches = let(excerpt(text), lambda marks: F.array(*(search(kind, marks) for kind in KINDS)))
     return F.flatten(F.array_compact(F.transform(searches, _described)))
 
 
