personal_data (op8): search each text once, not once per pass

Symptom: Listing personal data still took 198 CPU seconds per GB, in two stages of equal cost.
Evidence: Fitting the models (48 JVM CPU seconds) and applying them (50) each read every text and ran the same candidate search.
Fix: The job stores each document's id and candidates, without the text, and both passes read those. fit_span_models and find_personal_data take an optional candidates column for this.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 615 -> 209 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 0.61 GB, longest task 26 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5246 -> 1042 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.07 -> 6.09 GB, longest task 65 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 276 -> 285 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.18 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -19,8 +19,8 @@ from chronodim.llm.filters.quality_rules import apply_quality_rules, language_re
 from chronodim.llm.filters.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from chronodim.llm.learning import is_held_out, training_examples
 from chronodim.llm.privacy.kinds import KINDS
-from chronodim.llm.privacy.spans import find_personal_data, fit_span_models
-from chronodim.llm.runtime import side_table, spread
+from chronodim.llm.privacy.spans import find_personal_data, fit_span_models, span_candidates
+from chronodim.llm.runtime import side_table, spread, stored
 from chronodim.llm.tokens.counts import count_tokens
 from chronodim.llm.tokens.pieces import encode_pieces
 from chronodim.llm.tokens.vocabulary import vocabulary_path
@@ -125,7 +125,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter("spans", lambda s: s["kind"] == name)).cast("long")
 
     docs = _documents(spark, data_dir)
-    return find_personal_data(docs, fit_span_models(docs)).select(
+    searched = stored(docs.select("doc_id", span_candidates().alias("found")))
+    models = fit_span_models(searched, candidates="found")
+    return find_personal_data(searched, models, candidates="found").select(
         "doc_id",
         *(count(kind.name).alias(f"n_{kind.name}") for kind in KINDS if kind.is_base),
         F.sha2(listed(F.filter("spans", lambda s: s["is_base"])), 256).alias("base_sha256"),

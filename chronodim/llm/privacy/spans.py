@@ -26,10 +26,21 @@ _VALUE_TRAITS = ("^.{16}", r"\p{L}[0-9]|[0-9]\p{L}")
 _CONTEXT_TRAITS = (r"[=:]\W{0,2}$", r"(?:^|[.!?]\s|\n)\z")
 
 
-def fit_span_models(docs: DataFrame, text: str = "text") -> dict[str, SpanModel]:
+def span_candidates(text: str = "text") -> Column:
+    """The candidates in a text, with their votes. Finding them is nearly all the work of a pass.
+
+    To search a corpus only once, store this column and give its name as ``candidates`` to
+    :func:`fit_span_models` and :func:`find_personal_data`, which then need no text.
+    """
+    return _candidates(or_empty(text))
+
+
+def fit_span_models(
+    docs: DataFrame, text: str = "text", candidates: str | None = None
+) -> dict[str, SpanModel]:
     """Fit a model for each kind on all candidates in ``docs``; with none, on the priors alone."""
-    candidates = docs.select(F.inline(_candidates(or_empty(text))))
-    patterns = candidates.groupBy("rank", "features").count().collect()
+    found = F.col(candidates) if candidates else span_candidates(text)
+    patterns = docs.select(F.inline(found)).groupBy("rank", "features").count().collect()
     width = len(LABELERS) + len(_VALUE_TRAITS) + len(_CONTEXT_TRAITS)
     table = np.array(sorted([rank, *seen, n] for rank, seen, n in patterns)).reshape(-1, width + 2)
     models = {}
@@ -40,7 +51,10 @@ def fit_span_models(docs: DataFrame, text: str = "text") -> dict[str, SpanModel]
 
 
 def find_personal_data(
-    docs: DataFrame, models: Mapping[str, SpanModel], text: str = "text"
+    docs: DataFrame,
+    models: Mapping[str, SpanModel],
+    text: str = "text",
+    candidates: str | None = None,
 ) -> DataFrame:
     """Add ``spans``: an array of ``kind``, ``start``, ``end``, ``is_base`` and ``probability``.
 
@@ -48,7 +62,8 @@ def find_personal_data(
     reported. Candidates of the other kinds are, if the classifier gives them 0.5 or more. Spans
     are ordered by start and then as in ``KINDS``; those of different kinds may overlap.
     """
-    return docs.withColumn("spans", _spans(or_empty(text), models))
+    found = F.col(candidates) if candidates else span_candidates(text)
+    return docs.withColumn("spans", _spans(found, models))
 
 
 def redact_personal_data(
@@ -63,7 +78,7 @@ def redact_personal_data(
     def redact(spans: Column) -> Column:
         return F.when(F.size(spans) > 0, _redacted(content, spans)).otherwise(content)
 
-    return docs.withColumn(text, let(_spans(or_empty(text), models), redact))
+    return docs.withColumn(text, let(_spans(span_candidates(text), models), redact))
 
 
 def _candidates(text: Column) -> Column:
@@ -105,7 +120,7 @@ def _described(found: Column, rank: Column) -> Column:
     return F.when(found.isNotNull(), F.transform(ends, describe))
 
 
-def _spans(text: Column, models: Mapping[str, SpanModel]) -> Column:
+def _spans(candidates: Column, models: Mapping[str, SpanModel]) -> Column:
     names = F.lit([kind.name for kind in KINDS])
     base_flags = F.lit([kind.is_base for kind in KINDS])
     weights = F.lit([list(models[kind.name].weights) for kind in KINDS])
@@ -124,7 +139,7 @@ def _spans(text: Column, models: Mapping[str, SpanModel]) -> Column:
         )
         return F.when(F.when(is_base, is_well_formed).otherwise(logit >= 0), span)
 
-    return F.array_compact(F.transform(F.sort_array(_candidates(text)), judge))
+    return F.array_compact(F.transform(F.sort_array(candidates), judge))
 
 
 def _redacted(text: Column, spans: Column) -> Column:
