scd2_temporal_join: join short histories directly on the key

Symptom: Joining 22 MB of customer and subscription history wrote 230 MB of shuffle and read 246 MB.
Evidence: Every window went through the segment tree, though most keys have a handful: edge numbering, two lookups, then 2.76 million block rows (116 MB) for 669,000 windows.
Fix: overlap_join uses a plain key join with an overlap filter where either side has at most 256 windows, and the tree for the other keys. Their list is broadcast only while it measures under 1 MB. Revisions are built once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 714 -> 418 s, shuffle 2.47 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.12 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 252 -> 92 MB; at 6 GB of input CPU 1920 -> 618 s, shuffle 14.93 -> 1.48 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 0.70 GB, longest task 16 -> 10 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 702 -> 369 s, shuffle 2.81 -> 0.24 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.13 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 336 -> 135 MB.

@@ -24,7 +24,7 @@ from chronodim.customers.model import (
 from chronodim.operators import facts, reads, type3, type4
 from chronodim.operators.joins import overlap_join
 from chronodim.operators.rebuild import scd2_backfill
-from chronodim.session import new_workspace
+from chronodim.session import checkpointed, new_workspace
 from chronodim.sources.layout import LookupTable, buckets_for
 from chronodim.spec import WINDOW_COLUMNS
 
@@ -109,5 +109,5 @@ def scd2_temporal_join(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = read(spark, data_dir, "dim_customer_scd2").select(
         "customer_key", *KEY, "plan_tier", "account_status", "valid_from", "valid_to"
     )
-    periods = overlap_join(revisions.drop("is_current"), versions, KEY)
+    periods = overlap_join(checkpointed(revisions.drop("is_current")), versions, KEY)
     return periods.select(*dict.fromkeys(["revision_id", "customer_key", *periods.columns]))

@@ -13,6 +13,11 @@ from chronodim.session import checkpointed
 
 BROADCAST_BYTES = 50 * 1024 * 1024
 
+# Comparing a window with this many others costs less than entering it into a segment tree.
+FEW_WINDOWS = 256
+# The keys that have more windows are broadcast up to this size, and shuffled beyond it.
+CROWDED_KEYS_BYTES = 1024 * 1024
+
 
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that one of them lacks is null in its rows."""
@@ -93,36 +98,53 @@ def overlap_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Data
     """Pair the rows of a key whose windows share a positive length of time.
 
     Both sides have ``valid_from`` and ``valid_to``; the result's are the shared period. Their
-    other columns must have different names.
+    other columns must have different names. Each side is read three times, so store a costly one.
 
-    Joining on the key alone would compare all pairs within it. But two windows overlap exactly
-    if one starts within the other, and a segment tree finds that with no false candidates. So
-    the work is the result, plus a logarithmic number of rows per window, however long they are.
+    Joining on the key alone compares all pairs within it, which is linear work as long as one side
+    has at most ``FEW_WINDOWS`` there. Keys with more on both sides meet in a segment tree, which
+    has no false candidates: their work is the result, plus a logarithmic number of rows per window.
     """
     windows = ("valid_from", "valid_to")
-    return _overlapping(left, right, keys).selectExpr(
+    columns = [
         *(f"_left.{quote(c)}" for c in left.columns if c not in windows),
         *(f"_right.{quote(c)}" for c in right.columns if c not in (*windows, *keys)),
         "greatest(_left.valid_from, _right.valid_from) AS valid_from",
         "least(_left.valid_to, _right.valid_to) AS valid_to",
-    )
+    ]
+    can_overlap = all_filled([*keys, "valid_from"]) & F.expr(HAS_DURATION)
+    left, right = left.where(can_overlap), right.where(can_overlap)
+    crowded_left = _crowded_keys(left, keys)
+    crowded = _crowded_keys(lookup(right, crowded_left, keys, "left_semi"), keys)
+    few_left, few_right = (lookup(rows, crowded, keys, "left_anti") for rows in (left, right))
+    many_left, many_right = (lookup(rows, crowded, keys, "left_semi") for rows in (left, right))
+    by_key = few_left.alias("_left").join(few_right.alias("_right"), list(keys))
+    by_tree = _overlapping(many_left, many_right, keys)
+    return by_key.selectExpr(*columns).where(HAS_DURATION).union(by_tree.selectExpr(*columns))
+
+
+def _crowded_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys with more than ``FEW_WINDOWS`` rows."""
+    counts = rows.groupBy(*keys).agg(F.expr("count(*) AS _windows"))
+    crowded = checkpointed(counts.where(f"_windows > {FEW_WINDOWS}").select(*keys))
+    return broadcast_if_small(crowded, CROWDED_KEYS_BYTES)
 
 
 def _overlapping(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """An equi-join whose every row is an overlapping pair, as ``_left`` and ``_right``.
 
+    All windows have a positive length, so two overlap exactly if one starts within the other.
+
     The edges of a key's windows cut its time into numbered steps. A window *hosts* the few aligned
     blocks of 2 ** level steps that tile it, and its start visits the one block per level that
     holds it. Of two windows that start together, the left is the host.
     """
-    windows = union_all(
-        [
-            rows.where(all_filled([*keys, "valid_from"]) & F.expr(HAS_DURATION)).select(
-                *keys, "valid_from", F.expr(f"{WINDOW_END} AS _end"), pack(rows.columns).alias(side)
-            )
-            for side, rows in (("_left", left), ("_right", right))
-        ]
-    )
+    sides = [
+        rows.select(
+            *keys, "valid_from", F.expr(f"{WINDOW_END} AS _end"), pack(rows.columns).alias(side)
+        )
+        for side, rows in (("_left", left), ("_right", right))
+    ]
+    windows = checkpointed(union_all(sides))
     edges = windows.select(*keys, F.explode(F.array("valid_from", "_end")).alias("_at"))
     timeline = Timeline.of_distinct(edges, keys, ["_at"]).scan(_step=RunningCount())
     steps = timeline.scan(_steps=MaxOfKey("_step")).rows

@@ -70,7 +70,9 @@ def test_an_inner_join_drops_facts_in_gaps_and_without_a_time():
     assert bag(joined.select("fact", "sk")) == bag([(0, 0), (2, 1)])
 
 
-def test_overlaps_are_found_once_at_every_length_from_microseconds_to_decades():
+@pytest.mark.parametrize("few", [0, 40, 120], ids=["tree", "mixed", "by key"])
+def test_overlaps_are_found_once_at_every_length_from_microseconds_to_decades(monkeypatch, few):
+    monkeypatch.setattr(joins, "FEW_WINDOWS", few)
     generator = random.Random(0)
 
     def window():
@@ -90,6 +92,44 @@ def test_overlaps_are_found_once_at_every_length_from_microseconds_to_decades():
     assert bag(overlap_join(windows(left, "a"), windows(right, "b"), ["id"])) == bag(expected)
 
 
+@pytest.mark.parametrize("few", [0, 100], ids=["tree", "by key"])
+def test_overlaps_keep_repeated_rows_and_skip_those_without_key_start_or_length(monkeypatch, few):
+    monkeypatch.setattr(joins, "FEW_WINDOWS", few)
+    odd = [(None, 0, 9), (1, None, 9), (1, None, None), (1, 2, 2), (1, 3, 1)]
+    left = windows([(1, 0, 4), *odd, (2, 0, None)], "a")
+    right = windows([(1, 1, None), (1, 4, 5), *odd], "b")
+    twice = left.union(left)
+    assert bag(overlap_join(twice, right, ["id"])) == bag([(0, 1, 0, day(1), day(4))] * 2)
+    assert overlap_join(left, windows([], "b"), ["id"]).isEmpty()
+
+
+def test_only_keys_with_many_windows_on_both_sides_enter_the_tree(monkeypatch):
+    def history(name, sizes):
+        return windows([(key, n, n + 1) for key in sizes for n in range(sizes[key])], name)
+
+    entered, tree = set(), joins._overlapping
+
+    def recording(left, right, keys):
+        entered.update(row.id for side in (left, right) for row in side.collect())
+        return tree(left, right, keys)
+
+    monkeypatch.setattr(joins, "_overlapping", recording)
+    left = history("a", {1: 3, 2: 500, 3: 3, 4: 500})
+    right = history("b", {1: 3, 2: 3, 3: 500, 4: 500})
+    assert overlap_join(left, right, ["id"]).count() == 3 + 3 + 3 + 500
+    assert entered == {4}
+
+
+def test_a_long_list_of_crowded_keys_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "FEW_WINDOWS", 1)
+    monkeypatch.setattr(joins, "CROWDED_KEYS_BYTES", 10)
+    rows = [(0, 0, 1), *((key, n, n + 1) for key in (1, 2, 3) for n in (0, 1))]
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = overlap_join(windows(rows, "a"), windows(rows, "b"), ["id"])
+        assert "Broadcast" not in plan_of(joined)
+        assert bag(joined.select("a", "b")) == bag((n, n) for n in range(len(rows)))
+
+
 def test_two_long_histories_of_one_key_join_without_comparing_all_pairs(spark):
     def history(name, offset):
         start = f"TIMESTAMP_NTZ '2020-01-01' + make_dt_interval(0, 0, int(id) * 10 + {offset})"
