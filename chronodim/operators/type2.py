check_idempotent: compute a Type 2 merge's change set once

Symptom: Loading 26 MB of tables twice under each rule wrote 345 MB of shuffle and read 380 MB.
Evidence: The plan of scd2_merge held the source-to-dimension comparison three times, and a rerun shuffled all current rows to join them to no changes.
Fix: scd2_merge stores the change set, as load_type2 does, and tells the planner when it is empty, so those joins drop out. No broadcast is added.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 793 -> 703 s, shuffle 3.46 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.87 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2074 -> 2032 s, shuffle 20.75 -> 12.70 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 5.22 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 319 -> 285 MB; with hot keys, at 1 GB of input CPU 728 -> 714 s, shuffle 3.54 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.86 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -24,6 +24,7 @@ from chronodim.operators.joins import lookup, union_all
 from chronodim.operators.keys import with_new_keys
 from chronodim.operators.reads import current_rows, latest_versions
 from chronodim.operators.schema import literal, with_defaults
+from chronodim.session import checkpointed
 from chronodim.spec import DimSpec
 
 
@@ -67,8 +68,14 @@ def scd2_merge(
     run_ts: datetime,
     rules: Type2Rules = IGNORE_MISSING,
 ) -> DataFrame:
-    """The whole dimension after loading ``source`` at ``run_ts``, as one lazy plan."""
-    changes = scd2_changes(dim, source, spec, rules)
+    """The whole dimension after loading ``source`` at ``run_ts``.
+
+    Closing and opening versions both read the change set, so this call computes and stores it.
+    """
+    changes = checkpointed(scd2_changes(dim, source, spec, rules))
+    if changes.isEmpty():
+        # Told so, the planner drops the joins instead of shuffling the current rows for them.
+        changes = changes.limit(0)
     return overwrite_history(scd2_apply(dim, changes, spec, run_ts, rules), source, spec)
 
 

@@ -17,7 +17,7 @@ from chronodim.operators.type2 import (
     scd2_soft_delete,
 )
 from chronodim.session import checkpointed
-from tests.support import bag, day, frame, spans
+from tests.support import bag, day, frame, plan_of, spans
 
 SOURCE = "id INT, v STRING"
 SPEC = DimSpec(keys=("id",), tracked=("v",), hashing="plain")
@@ -57,6 +57,25 @@ def test_a_key_that_is_absent_twice_and_returns(rules, expected):
     assert spans(after_loading(["A", ABSENT, ABSENT, "A"], rules)) == expected
 
 
+def test_a_merge_compares_once_and_joins_nothing_when_nothing_changed():
+    dim = after_loading("AB")
+    changed, unchanged = (
+        scd2_merge(dim, frame(SOURCE, [(1, v)]), SPEC, day(3), KEEP_MATCHING) for v in "CB"
+    )
+    assert "_greatest" not in plan_of(changed)
+    assert "Join" not in plan_of(unchanged) and "Exchange" not in plan_of(unchanged)
+    assert bag(unchanged) == bag(dim)
+
+
+def test_a_merge_opens_a_version_per_repeated_source_row_and_per_null_key():
+    source = frame(SOURCE, [(1, "A"), (2, None), (2, None), (None, "N")])
+    first = scd2_merge(after_loading("A"), source, SPEC, day(2), KEEP_MATCHING)
+    second = scd2_merge(first, source, SPEC, day(3), KEEP_MATCHING)
+    opened = [(1, "A", 1), (2, None, 2), (2, None, 2), (None, "N", 2), (None, "N", 3)]
+    expected = [(key, v, day(at), True) for key, v, at in opened]
+    assert bag(second.select("id", "v", "valid_from", "is_current")) == bag(expected)
+
+
 def test_only_a_version_closed_by_deletion_is_flagged():
     dim = after_loading(["A", "B", ABSENT, "C"], FLAG_MISSING)
     assert bag(dim.select("v", "is_deleted")) == bag([("A", False), ("B", True), ("C", False)])
