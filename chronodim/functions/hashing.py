check_idempotent: shuffle a fingerprint of each row, not the row

Symptom: Proving that loads of 26 MB of tables are idempotent still wrote and read 316 MB of shuffle.
Evidence: 150 MB of it was the last step, which sent every column of both results through an exchange only to match equal rows.
Fix: Rows are matched on a full SHA-256 of an unambiguous encoding of all their columns, stamps and nulls included; floats and nested values are still grouped by value. Each load still runs twice and repeats still count.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 793 -> 703 s, shuffle 3.46 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.87 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2074 -> 2032 s, shuffle 20.75 -> 12.70 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 5.22 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 319 -> 285 MB; with hot keys, at 1 GB of input CPU 728 -> 714 s, shuffle 3.54 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.86 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -1,5 +1,6 @@
-"""One digest that stands for all tracked columns of a row."""
+"""Digests that stand for the tracked columns of a row, or for the whole row."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -15,6 +16,9 @@ _EXACT_JSON = """map('ignoreNullFields', 'false', 'timeZone', 'UTC',
     'timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS',
     'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"""
 
+# Types whose values are equal exactly if their JSON is. Floats, for one, are not: 0.0 equals -0.0.
+_ONE_SPELLING = r"boolean|(tiny|small|big)?int|decimal\(.*\)|date|timestamp(_ntz)?|string|binary"
+
 
 def hashdiff(
     columns: Sequence[str], encoding: HashEncoding = "plain", schema: StructType | None = None
@@ -31,6 +35,24 @@ def hashdiff(
     return F.expr(f"md5(concat_ws('|', {', '.join(fields)}))")
 
 
+def fingerprint(struct: str, schema: StructType) -> list[Column]:
+    """Narrow columns to group by in place of a struct column that has the given ``schema``.
+
+    Texts, exact numbers, flags and times become the 32 bytes of one SHA-256, over an encoding that
+    different values never share. Fields of other types stay as they are.
+    """
+    digested, kept = [], []
+    for field in schema:
+        value, kind = f"{quote(struct)}.{quote(field.name)}", field.dataType.simpleString()
+        if not re.fullmatch(_ONE_SPELLING, kind):
+            kept.append(F.expr(value))
+        else:
+            # As text, JSON would write all invalid UTF-8 alike.
+            digested.append(f"binary({value})" if kind == "string" else value)
+    encoded = f"to_json(struct({', '.join(digested)}), {_EXACT_JSON})"
+    return [F.expr(f"unhex(sha2({encoded}, 256))"), *kept]
+
+
 def _plain(name: str) -> str:
     return f"coalesce(CAST({quote(name)} AS STRING), '')"
 

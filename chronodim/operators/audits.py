@@ -18,7 +18,7 @@ from chronodim.functions.compare import (
     null_safe_change,
     version_state,
 )
-from chronodim.functions.hashing import hashdiff
+from chronodim.functions.hashing import fingerprint, hashdiff
 from chronodim.functions.time import HAS_DURATION, WINDOW_END
 from chronodim.operators.joins import union_all
 from chronodim.operators.reads import current_rows, latest_versions, version_timeline
@@ -143,7 +143,8 @@ def check_idempotent(
 ) -> DataFrame:
     """Run ``load`` twice and compare the two results row by row; returns one summary row.
 
-    ``load`` takes a dimension and a load time, and applies the same source each time.
+    ``load`` takes a dimension and a load time, and applies the same source each time. Whole rows
+    are compared, stamps and repeats included, but only their fingerprints are shuffled.
     """
     first = checkpointed(load(dim, first_at))
     second = load(first, second_at)
@@ -155,7 +156,7 @@ def check_idempotent(
         ]
     )
     return (
-        both.groupBy("row")
+        both.groupBy(*fingerprint("row", both.schema["row"].dataType))
         .agg(F.expr("count_if(in_first) AS firsts"), F.expr("count_if(!in_first) AS seconds"))
         .selectExpr(
             "coalesce(sum(firsts), 0) AS rows_after_first",
