check_idempotent: hash a Type 2 source after its shuffle

Symptom: The job still wrote and read 226 MB of shuffle for 26 MB of tables.
Evidence: Each Type 2 load shuffled 14 MB for a 4 MB snapshot, as every row carried a 32-character hash that does not compress beside the values it is made from.
Fix: scd2_changes joins the plain source to the stored summary and derives the hash afterwards. Keys missing from the source still get no hash.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 793 -> 703 s, shuffle 3.46 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 0.87 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2074 -> 2032 s, shuffle 20.75 -> 12.70 GB, spill 0.00 -> 0.00 GB, read 5.45 -> 5.22 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 319 -> 285 MB; with hot keys, at 1 GB of input CPU 728 -> 714 s, shuffle 3.54 -> 2.22 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 0.86 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -89,24 +89,28 @@ def scd2_changes(
     """
     if rules.on_missing == "tombstone":
         source = union_all([source, _tombstones(dim, source, spec, rules.tombstone)])
-    incoming = with_hashdiff(source, spec)
     state = version_state(dim, spec)
     stored = (
         current_rows(dim)
         .groupBy(*spec.keys)
         .agg(F.min(state).alias("_least"), F.max(state).alias("_greatest"))
     )
+    how = "full" if rules.on_missing in ("close", "flag") else "left"
+    paired = source.withColumn("_in_source", F.lit(True)).join(stored, list(spec.keys), how)
+    # Hashes do not compress, so the source gets its own after the shuffle.
+    incoming = with_hashdiff(paired, spec)
+    if spec.hashing:
+        incoming = incoming.withColumn("hashdiff", F.expr("if(_in_source, hashdiff, NULL)"))
     change_type = F.expr(
-        """CASE WHEN _state IS NULL THEN 'missing'
+        """CASE WHEN _in_source IS NULL THEN 'missing'
                 WHEN _least IS NULL THEN 'new'
                 WHEN _least != _state OR _greatest != _state THEN 'changed' END"""
     )
     return (
         incoming.withColumn("_state", version_state(incoming, spec))
-        .join(stored, list(spec.keys), "full" if rules.on_missing in ("close", "flag") else "left")
         .withColumn("change_type", change_type)
         .where("change_type IS NOT NULL")
-        .drop("_state", "_least", "_greatest")
+        .drop("_in_source", "_state", "_least", "_greatest")
     )
 
 

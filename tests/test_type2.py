@@ -17,7 +17,7 @@ from chronodim.operators.type2 import (
     scd2_soft_delete,
 )
 from chronodim.session import checkpointed
-from tests.support import bag, day, frame, plan_of, spans
+from tests.support import bag, day, frame, plain_hash, plan_of, spans
 
 SOURCE = "id INT, v STRING"
 SPEC = DimSpec(keys=("id",), tracked=("v",), hashing="plain")
@@ -76,6 +76,15 @@ def test_a_merge_opens_a_version_per_repeated_source_row_and_per_null_key():
     assert bag(second.select("id", "v", "valid_from", "is_current")) == bag(expected)
 
 
+def test_changes_are_hashed_after_the_join_and_missing_keys_get_no_hash():
+    source = frame(SOURCE, [(2, None), (2, None), (None, "N")])
+    changes = scd2_changes(after_loading("A"), checkpointed(source), SPEC, CLOSE_MISSING)
+    above_join, _, below_join = plan_of(changes).partition("Join")
+    assert "md5" in above_join and "md5" not in below_join
+    new = [(key, v, plain_hash(v), "new") for key, v in source.collect()]
+    assert bag(changes) == bag([(1, None, None, "missing"), *new])
+
+
 def test_only_a_version_closed_by_deletion_is_flagged():
     dim = after_loading(["A", "B", ABSENT, "C"], FLAG_MISSING)
     assert bag(dim.select("v", "is_deleted")) == bag([("A", False), ("B", True), ("C", False)])
